@@ -1,5 +1,7 @@
 """From SQL fragments to named columns."""
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,3 +9,14 @@ from pyspark.sql import functions as F
 def named(**fragments: str) -> list[Column]:
     """One column per keyword, for ``select``, ``groupBy`` and ``agg``."""
     return [F.expr(f"{fragment} AS {name}") for name, fragment in fragments.items()]
+
+
+def described(fragment: str, name: str, description: str) -> Column:
+    """A named column whose description is stored with the table that it is written to."""
+    return F.expr(fragment).alias(name, metadata={"comment": description})
+
+
+def as_rows(records: Iterable[Mapping[str, str]]) -> str:
+    """The generator that turns each input row into one row per record. Records map column names to SQL."""
+    structs = (", ".join(f"{fragment} AS {name}" for name, fragment in record.items()) for record in records)
+    return f"inline(array({', '.join(f'struct({fields})' for fields in structs)}))"

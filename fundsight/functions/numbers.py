@@ -23,15 +23,14 @@ def quotient(dividend: str, divisor: str) -> str:
 def round_half_away(value: str, places: int) -> str:
     """The double's shortest decimal form, rounded half away from zero; null unless it is finite.
 
-    That is what Spark's ``round`` computes, but by printing each value and building a BigDecimal.
-    Below 15 digits a value prints as a tie exactly when it is the double nearest to that tie,
-    so one comparison decides the direction, and only larger values take the slow way.
+    That is what Spark's ``round`` computes, but by printing each value and building a BigDecimal. A value
+    that is further from a tie than its own floating-point error gets the same result from plain arithmetic,
+    so only near ties and huge values take the slow way. Adding zero turns a negative zero into zero.
     """
-    scale = f"1e{places}"
-    below = f"floor(abs({value}) * {scale})"
-    nearest = f"({below} + int(abs({value}) >= ({below} + 0.5D) / {scale}))"
+    scaled = f"({value} * 1e{places})"
+    clear_of_ties = f"abs({scaled} - rint({scaled})) + abs({value}) * 1e{places - 15} < 0.5D"
     return (
-        f"CASE WHEN abs({value}) < 1e{14 - places} THEN bigint(signum({value})) * {nearest} / {scale} "
+        f"CASE WHEN {clear_of_ties} THEN rint({scaled}) / 1e{places} + 0D "
         f"WHEN abs({value}) < {INFINITY} THEN round({value}, {places}) END"
     )
 

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from fundsight.functions.columns import as_rows
 from fundsight.functions.text import quoted
 from fundsight.schemas import require_types
 
@@ -47,15 +48,18 @@ def at_most(column: str, threshold: float) -> Check:
 def run_checks(rows: DataFrame, asset: str, types: Mapping[str, str], checks: Sequence[Check]) -> DataFrame:
     """One report row per check, passed or not. A column of the wrong type raises before any data is read."""
     require_types(rows, types, asset)
-    results = ", ".join(
-        f"struct({quoted(check.column)} AS column_name, {quoted(check.name)} AS check_name, "
-        f"double({'NULL' if check.threshold is None else check.threshold}) AS threshold, "
-        f"{check.violations} AS violations)"
-        for check in checks
+    results = as_rows(
+        {
+            "column_name": quoted(check.column),
+            "check_name": quoted(check.name),
+            "threshold": f"double({'NULL' if check.threshold is None else check.threshold})",
+            "violations": f"counts[{position}]",
+        }
+        for position, check in enumerate(checks)
     )
     return (
-        rows.selectExpr(f"array({results}) AS results")
-        .selectExpr(f"{quoted(asset)} AS asset", "inline(results)")
+        rows.selectExpr(f"array({', '.join(check.violations for check in checks)}) AS counts")
+        .selectExpr(f"{quoted(asset)} AS asset", results)
         .selectExpr("*", "violations = 0 AS passed")
     )
 

@@ -2,15 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundsight.sources.scratch import checkpoint
+from fundsight.operators.skew import hot_key_test
+from fundsight.sources.scratch import measured_checkpoint
 
-BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
-# A key is hot from this share of the rows on, so there are at most a thousand hot keys.
-_HOT_SHARE = 0.001
 _MAX_SALTS = 1024
 
 
@@ -24,30 +23,34 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A shuffle join of ``rows`` with a ``lookup`` that has few rows per key.
 
-    One narrow pass finds the hot keys of ``rows``. Their rows are spread over many tasks, and only their
-    lookup rows are copied to each of those. ``how`` is inner, left, left_semi or left_anti.
+    The rows of hot keys are spread over many tasks, and only their lookup rows are copied to each of those.
+    The salt is the input partition, so a retried task sends its rows to the same place again.
+    ``how`` is inner, left, left_semi or left_anti.
     """
-    key_hash = f"xxhash64({', '.join(keys)})"
-    hot_hashes = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], _HOT_SHARE).first()[0]
-    is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot_hashes)})" if hot_hashes else "false"
+    is_hot = hot_key_test(rows, keys)
     salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
-
     spread = rows.selectExpr("*", f"IF({is_hot}, spark_partition_id() % {salts}, 0) AS _salt")
     copied = lookup.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS _salt")
     return join_on(spread, copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join with a lookup that is usually small but can grow with the data.
+class Lookup:
+    """A join side with few rows per key that is usually small but can grow with the data.
 
-    The lookup is computed once and measured. Up to ``BROADCAST_LIMIT_BYTES`` it is broadcast and ``rows``
-    is not shuffled at all; beyond that the join is a ``salted_join``.
+    It is computed once and measured. Up to ``BROADCAST_LIMIT_BYTES`` it is broadcast, and the other side is
+    not shuffled at all; beyond that the join is a ``salted_join``.
     """
-    measured = Observation()
-    stored = checkpoint(lookup.observe(measured, F.expr(f"coalesce(sum({_row_bytes(lookup)}), 0) AS bytes")))
-    if measured.get["bytes"] <= BROADCAST_LIMIT_BYTES:
-        return join_on(rows, F.broadcast(stored), keys, how)
-    return salted_join(rows, stored, keys, how)
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self.keys = keys
+        self.rows, measured = measured_checkpoint(rows, size=f"coalesce(sum({_row_bytes(rows)}), 0)")
+        self.size = measured["size"]
+
+    def join_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Join with ``rows`` on the left."""
+        if self.size <= BROADCAST_LIMIT_BYTES:
+            return join_on(rows, F.broadcast(self.rows), self.keys, how)
+        return salted_join(rows, self.rows, self.keys, how)
 
 
 def _row_bytes(rows: DataFrame) -> str:

@@ -7,19 +7,23 @@ aggregate over those counts.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundsight.functions.columns import named
+from fundsight.operators.joins import Lookup
 from fundsight.operators.ordered import with_running_totals
+from fundsight.session import concurrently
+from fundsight.sources.scratch import scratch_table
 
 # Buckets of about 0.4% in width: a heavy tail is cut finely where it is dense, in a few thousand pieces.
 _MAGNITUDE_BUCKET = "floor(signum(value) * log1p(abs(value)) * 256)"
 
 
-def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One row per group and non-null value, with the columns ``value`` and ``n``."""
+def value_counts(rows: DataFrame, keys: Sequence[str], value: str, **further: str) -> DataFrame:
+    """One row per group and non-null value, with the columns ``value`` and ``n``, and any ``further`` aggregates."""
     present = rows.where(f"{value} IS NOT NULL")
-    return present.groupBy(*keys, F.col(value).alias("value")).agg(F.count("*").alias("n"))
+    return present.groupBy(*keys, *named(value=value)).agg(*named(n="count(*)", **further))
 
 
 def with_positions(counts: DataFrame, keys: Sequence[str], amounts: Sequence[str] = ()) -> DataFrame:
@@ -27,7 +31,7 @@ def with_positions(counts: DataFrame, keys: Sequence[str], amounts: Sequence[str
 
     Further ``amounts`` are totalled alike.
     """
-    return with_running_totals(counts, keys, "value", _MAGNITUDE_BUCKET, ["n", *amounts])
+    return with_running_totals(counts, keys, ["value"], _MAGNITUDE_BUCKET, ["n", *amounts])
 
 
 def value_at(position: str) -> str:
@@ -45,3 +49,32 @@ def quantile(share: float) -> str:
     position = f"({share}D * (n_total - 1))"
     low, high = value_at(f"floor({position})"), value_at(f"ceil({position})")
     return f"({low} + max({position} - floor({position})) * ({high} - {low}))"
+
+
+def with_centred_ranks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace each numeric column by its rank among all rows, scaled to lie between -1 and 1 with mean 0.
+
+    Tied values share the mean of their ranks. Rows with a null in any of the columns must be removed first.
+    """
+    ranked = rows.withColumns({column: F.col(column).cast("double") for column in columns})
+    values = ranked.selectExpr(f"posexplode(array({', '.join(columns)})) AS (column_no, value)")
+    positions = with_positions(value_counts(values, ["column_no"], "value"), ["column_no"])
+    ranks = scratch_table(positions.selectExpr("column_no", "value", "(2 * n_before + n) / n_total - 1 AS _rank"))
+
+    def ranks_of(column: str) -> Lookup:
+        own = ranks.where(f"column_no = {columns.index(column)}")
+        return Lookup(own.selectExpr(f"value AS {column}", "_rank"), [column])
+
+    for lookup in sorted(concurrently(rows.sparkSession, ranks_of, columns), key=lambda lookup: lookup.size):
+        ranked = lookup.join_to(ranked).withColumn(lookup.keys[0], F.col("_rank")).drop("_rank")
+    return ranked
+
+
+def top_values(rows: DataFrame, keys: Sequence[str], value: str, limit: int) -> DataFrame:
+    """Each group's distinct values whose ``rank``, 1 plus the rows with a greater value, is within the limit.
+
+    Spark cuts row numbers before the shuffle, ties included, which it cannot do for ranks.
+    """
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(value)))
+    leaders = rows.select(*keys, value, position.alias("position")).where(f"position <= {limit}")
+    return leaders.groupBy(*keys, value).agg(F.min("position").cast("bigint").alias("rank"))

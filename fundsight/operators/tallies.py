@@ -9,11 +9,11 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from fundsight.functions import amounts
-from fundsight.functions.columns import named
+from fundsight.functions.columns import described, named
 from fundsight.functions.numbers import rounded_percentage, rounded_ratio
+from fundsight.sources.scratch import checkpoint
 
 # The staged columns that tallies are made from.
 TALLIED_COLUMNS = (
@@ -56,6 +56,7 @@ TALLIES = {
     **_amount_tallies("surplus", "(pledged_usd - goal_usd)"),
     **_amount_tallies("ratio", "funding_ratio", amounts.RATIO_PLACES),
 }
+ADDED_TALLIES = {name: f"sum({name})" for name in TALLIES}
 
 
 class Metric(NamedTuple):
@@ -101,23 +102,19 @@ def tally(staged: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     return staged.groupBy(*keys).agg(*named(**TALLIES))
 
 
-def roll_up(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The tallies of coarser groups."""
-    return tallies.groupBy(*keys).agg(*named(**{name: f"sum({name})" for name in TALLIES}))
+def tally_each(staged: DataFrame, grains: Sequence[Sequence[str]]) -> list[DataFrame]:
+    """The tallies at each of several grains that share no column, from a single scan that runs now."""
+    keys = [key for grain in grains for key in grain]
+    markers = {f"_in_{number}": f"grouping({grain[0]}) = 0" for number, grain in enumerate(grains)}
+    stored = checkpoint(staged.groupingSets(grains, *keys).agg(*named(**markers, **TALLIES)))
+    return [stored.where(marker).selectExpr(*grain, *TALLIES) for marker, grain in zip(markers, grains, strict=True)]
 
 
-def negate(tallies: DataFrame) -> DataFrame:
-    """Tallies that cancel the given ones when they are added up with them."""
-    return tallies.selectExpr(*(f"-{name} AS {name}" if name in TALLIES else name for name in tallies.columns))
+def roll_up(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The tallies of coarser groups."""
+    return tallies.groupBy(*keys).agg(*named(**ADDED_TALLIES))
 
 
 def metrics(*names: str) -> list[Column]:
     """The named metrics as columns to select from tallies, each carrying its description."""
-    return [F.expr(METRICS[name].sql).alias(name, metadata={"comment": METRICS[name].description}) for name in names]
-
-
-def count_outcomes(staged: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
-    """Just total_campaigns and successful_campaigns per group."""
-    return staged.groupBy(*keys).agg(
-        *named(total_campaigns=TALLIES["campaigns"], successful_campaigns=TALLIES["successes"])
-    )
+    return [described(METRICS[name].sql, name, METRICS[name].description) for name in names]

@@ -1,29 +1,38 @@
-"""The six marts behind the dashboard. Each is one scan of staging, aggregated before it is shuffled."""
+"""The six marts behind the dashboard.
 
-from collections.abc import Callable
+Each mart is a function of the staged rows' tallies at its grain. One mart alone is one scan of staging,
+aggregated before it is shuffled, and so are all six together.
+"""
+
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundsight.functions import bands
-from fundsight.functions.columns import named
-from fundsight.operators.tallies import METRICS, metrics, roll_up, tally
-from fundsight.plans.staging import STAGED_COLUMNS
+from fundsight.functions.columns import described
+from fundsight.operators.tallies import METRICS, metrics, roll_up, tally, tally_each
+from fundsight.plans.staging import STAGED_COLUMNS, with_bands
+from fundsight.session import concurrently
 from fundsight.sources.warehouse import Warehouse
 
 # Countries with fewer campaigns are too noisy to show.
 MIN_COUNTRY_CAMPAIGNS = 10
-MONTH_KEYS = ("launch_year", "launch_month")
 
 _OUTCOMES = ("total_campaigns", "successful_campaigns", "success_rate_pct")
 
+# Every mart's grain is part of one of these two, and each has only thousands of combinations.
+_SHARED_GRAINS = (
+    ("main_category", "sub_category", "country_code", "country_name", "is_staff_pick"),
+    ("launch_year", "launch_month", "goal_bucket", "duration_bucket"),
+)
+
 
-def success_by_category(staged: DataFrame) -> DataFrame:
+def success_by_category(tallies: DataFrame) -> DataFrame:
     """Success, money, backers and staff picks per main category and sub-category."""
-    keys = ("main_category", "sub_category")
-    return tally(staged, keys).select(
-        *_staged_keys(*keys),
+    return tallies.select(
+        *_staged_keys("main_category", "sub_category"),
         *metrics(
             "total_campaigns",
             "successful_campaigns",
@@ -44,7 +53,7 @@ def success_by_category(staged: DataFrame) -> DataFrame:
     )
 
 
-def campaign_summary(staged: DataFrame) -> DataFrame:
+def campaign_summary(tallies: DataFrame) -> DataFrame:
     """Success, money, backers and the most frequent category of each country with enough campaigns.
 
     A code that comes with two names is two rows, which share the top category of the whole code. A tie
@@ -52,13 +61,10 @@ def campaign_summary(staged: DataFrame) -> DataFrame:
     """
     keys = ("country_code", "country_name")
     of_code = Window.partitionBy("country_code").orderBy(F.desc("in_code"), F.asc_nulls_last("main_category"))
-    tallies = (
-        tally(staged, [*keys, "main_category"])
-        .withColumn("in_code", F.sum("campaigns").over(Window.partitionBy("country_code", "main_category")))
-        .withColumn("leader", F.first("main_category").over(of_code))
-    )
+    in_code = F.sum("campaigns").over(Window.partitionBy("country_code", "main_category"))
+    led = tallies.withColumn("in_code", in_code).withColumn("leader", F.first("main_category").over(of_code))
     return (
-        roll_up(tallies, [*keys, "leader"])
+        roll_up(led, [*keys, "leader"])
         .where(f"campaigns >= {MIN_COUNTRY_CAMPAIGNS}")
         .select(
             *_staged_keys(*keys),
@@ -73,48 +79,39 @@ def campaign_summary(staged: DataFrame) -> DataFrame:
                 "total_backers",
                 "staff_pick_count",
             ),
-            _described("IF(country_code IS NULL, NULL, leader)", "top_category", "The most frequent category"),
+            described("IF(country_code IS NULL, NULL, leader)", "top_category", "The most frequent category"),
         )
     )
 
 
-def duration_analysis(staged: DataFrame) -> DataFrame:
+def duration_analysis(tallies: DataFrame) -> DataFrame:
     """Success and funding per band of campaign length. Implausible lengths are left out."""
-    banded = tally(staged.where(bands.plausible_duration()), named(band=bands.duration_band()))
-    return banded.select(
+    return tallies.where("duration_bucket IS NOT NULL").select(
         *_band_keys("duration_bucket", "campaign length", bands.DURATION_BANDS),
         *metrics(*_OUTCOMES, "avg_goal_usd", "avg_pledged_usd", "avg_backers", "avg_funding_ratio"),
     )
 
 
-def goal_size_analysis(staged: DataFrame) -> DataFrame:
+def goal_size_analysis(tallies: DataFrame) -> DataFrame:
     """Success and funding per band of the goal in dollars. Unknown goals are left out."""
-    banded = tally(staged.where("goal_usd IS NOT NULL"), named(band=bands.goal_band()))
-    return banded.select(
+    return tallies.where("goal_rows > 0").select(
         *_band_keys("goal_bucket", "goal size", bands.GOAL_BANDS),
-        *metrics(
-            *_OUTCOMES, "avg_goal_usd", "avg_pledged_usd", "avg_backers", "avg_duration_days", "staff_pick_count"
-        ),
+        *metrics(*_OUTCOMES, "avg_goal_usd", "avg_pledged_usd", "avg_backers", "avg_duration_days", "staff_pick_count"),
     )
 
 
-def monthly_trends(staged: DataFrame) -> DataFrame:
+def monthly_trends(tallies: DataFrame) -> DataFrame:
     """Launches, success and funding per UTC launch month."""
-    return monthly_trends_from(tally(staged, MONTH_KEYS))
-
-
-def monthly_trends_from(tallies: DataFrame) -> DataFrame:
-    """The monthly mart from tallies by ``MONTH_KEYS``, however they were arrived at."""
     picks = METRICS["staff_pick_count"]
     return tallies.where("launch_year IS NOT NULL").select(
-        *_staged_keys(*MONTH_KEYS),
-        _described("make_date(int(launch_year), int(launch_month), 1)", "month_start", "The month's first day"),
+        *_staged_keys("launch_year", "launch_month"),
+        described("make_date(int(launch_year), int(launch_month), 1)", "month_start", "The month's first day"),
         *metrics(*_OUTCOMES, "total_pledged_usd", "avg_pledged_usd", "avg_goal_usd", "avg_backers"),
-        _described(picks.sql, "staff_picks", picks.description),
+        described(picks.sql, "staff_picks", picks.description),
     )
 
 
-def staff_pick_impact(staged: DataFrame) -> DataFrame:
+def staff_pick_impact(tallies: DataFrame) -> DataFrame:
     """Picked and unpicked campaigns side by side per main category, and the lift between them.
 
     A side without campaigns is all null. Lifts subtract the rounded figures, so the row adds up as shown.
@@ -122,7 +119,7 @@ def staff_pick_impact(staged: DataFrame) -> DataFrame:
     compared = ("total_campaigns", "success_rate_pct", "avg_funding_ratio", "avg_backers", "avg_pledged_usd")
     sides = {"staff_pick": "is_staff_pick", "non_pick": "NOT is_staff_pick"}
     side_by_side = [
-        _described(
+        described(
             f"max(IF({on_side}, {metric}, NULL))",
             f"{side}_{metric.removeprefix('total_')}",
             f"{METRICS[metric].description}, for {side.replace('_', ' ')}s",
@@ -131,18 +128,17 @@ def staff_pick_impact(staged: DataFrame) -> DataFrame:
         for metric in compared
     ]
     return (
-        tally(staged, ["main_category", "is_staff_pick"])
-        .select("main_category", "is_staff_pick", *metrics(*compared))
+        tallies.select("main_category", "is_staff_pick", *metrics(*compared))
         .groupBy("main_category")
         .agg(*side_by_side)
         .select(
             "*",
-            _described(
+            described(
                 "round(staff_pick_success_rate_pct - non_pick_success_rate_pct, 2)",
                 "success_rate_lift_pct",
                 "The picks' lead in success, in percentage points",
             ),
-            _described(
+            described(
                 "round(staff_pick_avg_backers - non_pick_avg_backers, 1)",
                 "backer_lift",
                 "The picks' lead in mean backers",
@@ -160,47 +156,86 @@ class Mart:
     """
 
     name: str
-    build: Callable[[DataFrame], DataFrame]
+    grain: tuple[str, ...]
+    from_tallies: Callable[[DataFrame], DataFrame]
     order: tuple[str, ...]
     counted: str = "total_campaigns"
 
-    def publish(self, warehouse: Warehouse, staged: DataFrame) -> DataFrame:
-        """Replace the mart's table, and return it as stored."""
-        return self.in_order(warehouse.write(self.name, self.build(staged)))
+    def build(self, staged: DataFrame) -> DataFrame:
+        return self.from_tallies(tally(with_bands(staged), self.grain))
 
     def in_order(self, rows: DataFrame) -> DataFrame:
         return rows.orderBy(*(F.desc_nulls_last(key[1:]) if key[0] == "-" else key for key in self.order))
 
 
 CATEGORY_MART = Mart(
-    "mart_success_by_category", success_by_category, ("-total_campaigns", "main_category", "sub_category")
+    "mart_success_by_category",
+    grain=("main_category", "sub_category"),
+    from_tallies=success_by_category,
+    order=("-total_campaigns", "main_category", "sub_category"),
+)
+COUNTRY_MART = Mart(
+    "mart_campaign_summary",
+    grain=("country_code", "country_name", "main_category"),
+    from_tallies=campaign_summary,
+    order=("country_code", "country_name"),
+)
+DURATION_MART = Mart(
+    "mart_duration_analysis",
+    grain=("duration_bucket",),
+    from_tallies=duration_analysis,
+    order=("duration_bucket",),
+)
+GOAL_MART = Mart(
+    "mart_goal_size_analysis",
+    grain=("goal_bucket",),
+    from_tallies=goal_size_analysis,
+    order=("goal_bucket",),
+)
+MONTHLY_MART = Mart(
+    "mart_monthly_trends",
+    grain=("launch_year", "launch_month"),
+    from_tallies=monthly_trends,
+    order=("launch_year", "launch_month"),
 )
-COUNTRY_MART = Mart("mart_campaign_summary", campaign_summary, ("country_code", "country_name"))
-DURATION_MART = Mart("mart_duration_analysis", duration_analysis, ("duration_bucket",))
-GOAL_MART = Mart("mart_goal_size_analysis", goal_size_analysis, ("goal_bucket",))
-MONTHLY_MART = Mart("mart_monthly_trends", monthly_trends, MONTH_KEYS)
 STAFF_PICK_MART = Mart(
     "mart_staff_pick_impact",
-    staff_pick_impact,
-    ("-success_rate_lift_pct", "main_category"),
+    grain=("main_category", "is_staff_pick"),
+    from_tallies=staff_pick_impact,
+    order=("-success_rate_lift_pct", "main_category"),
     counted="coalesce(staff_pick_campaigns, 0) + coalesce(non_pick_campaigns, 0)",
 )
 MARTS = {
-    mart.name: mart
-    for mart in (CATEGORY_MART, COUNTRY_MART, DURATION_MART, GOAL_MART, MONTHLY_MART, STAFF_PICK_MART)
+    mart.name: mart for mart in (CATEGORY_MART, COUNTRY_MART, DURATION_MART, GOAL_MART, MONTHLY_MART, STAFF_PICK_MART)
 }
 
 
-def _described(sql: str, name: str, description: str) -> Column:
-    return F.expr(sql).alias(name, metadata={"comment": description})
+def mart_builder(staged: DataFrame, names: Sequence[str]) -> Callable[[str], DataFrame]:
+    """A function that builds any of the named marts. If there are several, staging is scanned now, once."""
+    if len(names) == 1:
+        return lambda name: MARTS[name].build(staged)
+    shared = tally_each(with_bands(staged), _SHARED_GRAINS)
+
+    def build(name: str) -> DataFrame:
+        mart = MARTS[name]
+        finer = next(tallies for tallies in shared if set(mart.grain) <= set(tallies.columns))
+        return mart.from_tallies(roll_up(finer, mart.grain))
+
+    return build
+
+
+def publish_marts(warehouse: Warehouse, staged: DataFrame, names: Sequence[str] = tuple(MARTS)) -> None:
+    """Replace the tables of the named marts, by default all."""
+    build = mart_builder(staged, names)
+    concurrently(warehouse.spark, lambda name: warehouse.write(name, build(name)), names)
 
 
 def _staged_keys(*names: str) -> list[Column]:
-    return [_described(name, name, STAGED_COLUMNS[name].description) for name in names]
+    return [described(name, name, STAGED_COLUMNS[name].description) for name in names]
 
 
 def _band_keys(name: str, subject: str, all_bands: tuple[bands.Band, ...]) -> list[Column]:
     return [
-        _described("band", name, f"The band of {subject}, as a key that sorts in band order"),
-        _described(bands.band_label("band", all_bands), f"{name}_label", "The band as the dashboard shows it"),
+        described(name, name, f"The band of {subject}, as a key that sorts in band order"),
+        described(bands.band_label(name, all_bands), f"{name}_label", "The band as the dashboard shows it"),
     ]

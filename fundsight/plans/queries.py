@@ -9,7 +9,6 @@ from fundsight.plans.load import load, partition_counts
 from fundsight.plans.refresh import RAW_TABLE
 from fundsight.plans.staging import publish_view, read_staged
 from fundsight.schemas import RAW_SCHEMA
-from fundsight.session import concurrently
 from fundsight.sources.dataset import table_path
 from fundsight.sources.raw_table import RawTable
 from fundsight.sources.scratch import scratch_folder
@@ -84,8 +83,8 @@ def check_staging(spark: SparkSession, data_dir: str, strict: bool = False) -> D
 
 def check_marts(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The violations of each check that is declared on a mart, counted on the stored marts."""
-    warehouse, staged = Warehouse.scratch(spark), read_staged(spark, data_dir)
-    concurrently(spark, lambda name: marts.MARTS[name].publish(warehouse, staged), quality.CHECKED_MARTS)
+    warehouse = Warehouse.scratch(spark)
+    marts.publish_marts(warehouse, read_staged(spark, data_dir), quality.CHECKED_MARTS)
     return quality.check_stored_marts(warehouse, strict=strict)
 
 
@@ -94,4 +93,4 @@ def _loaded(spark: SparkSession, data_dir: str) -> RawTable:
 
 
 def _published(mart: marts.Mart, spark: SparkSession, data_dir: str) -> DataFrame:
-    return mart.publish(Warehouse.scratch(spark), read_staged(spark, data_dir))
+    return mart.in_order(Warehouse.scratch(spark).write(mart.name, mart.build(read_staged(spark, data_dir))))

@@ -13,7 +13,7 @@ from fundsight.functions.text import quoted
 from fundsight.operators.checks import REPORT_SCHEMA, QualityError, describe_failures
 from fundsight.plans.ingest import ingest
 from fundsight.plans.load import load
-from fundsight.plans.marts import MARTS
+from fundsight.plans.marts import MARTS, mart_builder
 from fundsight.plans.quality import EXPECTATIONS, check_asset
 from fundsight.plans.staging import STAGING_VIEW, publish_view
 from fundsight.session import concurrently
@@ -76,10 +76,10 @@ def refresh(
         finish(RAW_TABLE)
     if STAGING_VIEW in todo:
         finish(STAGING_VIEW, _publish_staging(warehouse))
-    marts = [MARTS[asset] for asset in todo if asset in MARTS]
+    marts = [asset for asset in todo if asset in MARTS]
     if marts:
-        staged = staging_view(warehouse)
-        concurrently(warehouse.spark, lambda mart: finish(mart.name, mart.publish(warehouse, staged)), marts)
+        build = mart_builder(staging_view(warehouse), marts)
+        concurrently(warehouse.spark, lambda mart: finish(mart, warehouse.write(mart, build(mart))), marts)
     progress.close()
 
 

@@ -11,12 +11,12 @@ WITH drifted AS (
     FROM drifted_shards
 )
 SELECT * REPLACE (
-    nullif(goal, 'nan') AS goal,
-    nullif(pledged, 'nan') AS pledged,
-    nullif(usd_pledged, 'nan') AS usd_pledged,
-    nullif(fx_rate, 'nan') AS fx_rate,
-    nullif(static_usd_rate, 'nan') AS static_usd_rate,
-    nullif(ratio, 'nan') AS ratio
+    if(isnan(goal), NULL, goal) AS goal,
+    if(isnan(pledged), NULL, pledged) AS pledged,
+    if(isnan(usd_pledged), NULL, usd_pledged) AS usd_pledged,
+    if(isnan(fx_rate), NULL, fx_rate) AS fx_rate,
+    if(isnan(static_usd_rate), NULL, static_usd_rate) AS static_usd_rate,
+    if(isnan(ratio), NULL, ratio) AS ratio
 )
 FROM (SELECT *, 1 AS table_no FROM campaign_shards UNION ALL BY NAME SELECT *, 2 AS table_no FROM drifted)
 WHERE shard_no IN (SELECT shard_no FROM shard_list)

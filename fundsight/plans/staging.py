@@ -8,15 +8,22 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from fundsight.functions.amounts import MONEY_PLACES, RATIO_PLACES
+from fundsight.functions.bands import duration_band, goal_band
 from fundsight.functions.epochs import instant, utc_date
 from fundsight.functions.numbers import INFINITY, quotient, round_half_away
 from fundsight.functions.text import strip
-from fundsight.schemas import FAILED, SUCCESSFUL
+from fundsight.schemas import FAILED, LIVE, SUCCESSFUL
 from fundsight.sources.dataset import read_raw
 from fundsight.sources.warehouse import Warehouse
 
 STAGING_VIEW = "stg_campaigns"
-IS_STAGED = f"(id IS NOT NULL AND state IN ({FAILED}, {SUCCESSFUL}))"
+
+# Rules over the source columns, for the jobs that look at rows before they are staged.
+IS_FINISHED = f"(state IN ({FAILED}, {SUCCESSFUL}))"
+IS_STAGED = f"(id IS NOT NULL AND {IS_FINISHED})"
+IS_LIVE = f"(id IS NOT NULL AND state = {LIVE})"
+HAS_REACHED_GOAL = f"(goal > 0 AND pledged >= goal AND pledged < {INFINITY})"
+RAW_DURATION_DAYS = f"datediff({utc_date('deadline')}, {utc_date('launched_at')})"
 
 _RATE_PLACES = 6
 
@@ -74,10 +81,7 @@ STAGED_COLUMNS = {
     "funding_ratio": StagedColumn(
         round_half_away("_funding_ratio", RATIO_PLACES), "Money pledged per unit of goal; 1 is fully funded"
     ),
-    "is_overfunded": StagedColumn(
-        f"(goal > 0 AND pledged >= goal AND pledged < {INFINITY}) IS TRUE",
-        "Whether the pledges reached a positive goal",
-    ),
+    "is_overfunded": StagedColumn(f"{HAS_REACHED_GOAL} IS TRUE", "Whether the pledges reached a positive goal"),
     "backers_count": StagedColumn("backers_count", "The number of backers"),
     "avg_pledge_usd_per_backer": StagedColumn(
         round_half_away("_per_backer", MONEY_PLACES), "Dollars pledged per backer; null without backers"
@@ -114,6 +118,11 @@ def stage(rows: DataFrame, *kept: str) -> DataFrame:
     return clean(rows.where(IS_STAGED), *kept)
 
 
+def with_bands(staged: DataFrame) -> DataFrame:
+    """Add goal_bucket and duration_bucket, null where the goal is unknown or the duration implausible."""
+    return staged.selectExpr("*", f"{goal_band()} AS goal_bucket", f"{duration_band()} AS duration_bucket")
+
+
 def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows of a data folder's raw table."""
     return stage(read_raw(spark, data_dir))

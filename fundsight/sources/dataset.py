@@ -35,9 +35,13 @@ def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(UPDATE_SCHEMA).parquet(table_path(data_dir, "campaign_updates"))
 
 
+def read_shard_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.schema("shard_no bigint, file_name string").parquet(table_path(data_dir, "shard_list"))
+
+
 def read_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived rows of the listed shards, just as ``shards.read_shards`` returns them from files."""
-    listed = [row.shard_no for row in read_table(spark, data_dir, "shard_list").collect()]
+    listed = [row.shard_no for row in read_shard_list(spark, data_dir).collect()]
     tables = (
         conform(read_table(spark, data_dir, name), "shard_no", "row_no", f"{position} AS list_position")
         for position, name in enumerate(SHARD_TABLES)

@@ -1,25 +1,30 @@
 """Intermediate results, kept where they survive the loss of an executor."""
 
+import atexit
+import shutil
 import tempfile
+import threading
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
+from fundsight.functions.columns import named
 from fundsight.sources import files
 
+_choosing_folder = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave it unset; it then gets a temporary folder.
+    Only a session on a single machine may leave it unset; it then gets a temporary folder until Python exits.
     """
     context = spark.sparkContext
-    named = spark.conf.get("spark.checkpoint.dir", None)
-    if context.getCheckpointDir() is None:
-        if not named and context.master.partition("[")[0] != "local":
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="fundsight-"))
-    return named or context.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    with _choosing_folder:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(configured or _temporary_folder(context.master))
+    return configured or context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -31,3 +36,24 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, for plans that use them repeatedly."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def measured_checkpoint(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+    """A checkpoint of the rows, and the values of some SQL aggregates over them, from one pass."""
+    observation = Observation()
+    return checkpoint(rows.observe(observation, *named(**aggregates))), observation.get
+
+
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: better for wide rows of which later plans read a few columns."""
+    folder = scratch_folder(rows.sparkSession, "table")
+    files.replace_parquet(rows, folder)
+    return files.read_parquet(rows.sparkSession, folder, rows.schema)
+
+
+def _temporary_folder(master: str) -> str:
+    if not master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    folder = tempfile.mkdtemp(prefix="fundsight-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder

@@ -32,6 +32,7 @@ class Warehouse:
         self.root = root
         self.database = database
         self._prefix = f"{database}." if database else f"fundsight_{uuid.uuid4().hex}_"
+        self._schemas: dict[str, StructType] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -55,13 +56,15 @@ class Warehouse:
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table, column descriptions included, and return it as stored."""
         files.replace_parquet(rows, self.path(name))
+        self._schemas[name] = rows.schema
         self.register(name, rows.schema)
-        return self.spark.table(self.catalog_name(name))
+        return self.read(name)
 
     def read(self, name: str) -> DataFrame:
         """A stored table, whichever session wrote it. An unfinished one raises."""
         self.require_complete(name)
-        return self.spark.read.parquet(self.path(name))
+        reader = self.spark.read.schema(self._schemas[name]) if name in self._schemas else self.spark.read
+        return reader.parquet(self.path(name))
 
     def register(self, name: str, schema: StructType, path: str | None = None, partition_by: str = "") -> None:
         """Make the files at ``path``, by default the table's own folder, known to SQL as they are now."""
