@@ -5,17 +5,34 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The order of a campaign's crawls. update_id says nothing about time; it only breaks ties.
+CRAWL_ORDER = ("crawled_at", "update_id")
 
-def keep_first(rows: DataFrame, key: str, order: Sequence[str | Column]) -> DataFrame:
+
+def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """The first row of each key in the given order; all null keys count as one key.
 
     Spark applies the limit before the shuffle as well, so however many copies a key has,
     each input partition sends at most one.
     """
-    position = F.row_number().over(Window.partitionBy(key).orderBy(*order))
-    return rows.withColumn("_position", position).where("_position = 1").drop("_position")
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.select("*", position.alias("_position")).where("_position = 1").drop("_position")
+
+
+def keep_first_unseen(rows: DataFrame, keys: Sequence[str], order: Sequence[str], seen: DataFrame) -> DataFrame:
+    """Like ``keep_first``, without the keys that occur in ``seen``.
+
+    Those compete as the earliest copies, so one shuffle does both, and hot or null keys need no special care.
+    """
+    earlier = seen.selectExpr(*keys, "false AS _is_new")
+    both = rows.selectExpr("*", "true AS _is_new").unionByName(earlier, allowMissingColumns=True)
+    return keep_first(both, keys, ["_is_new", *order]).where("_is_new").drop("_is_new")
+
+
+def newest_first() -> list[Column]:
+    return [F.desc(name) for name in CRAWL_ORDER]
 
 
-def latest_crawls(updates: DataFrame) -> DataFrame:
-    """Each campaign's update with the greatest crawled_at, then update_id. Null ids are ignored."""
-    return keep_first(updates.where("id IS NOT NULL"), "id", [F.desc("crawled_at"), F.desc("update_id")])
+def latest_crawls(updates: DataFrame, *further_keys: str) -> DataFrame:
+    """Each campaign's last update in ``CRAWL_ORDER``. Null ids are ignored."""
+    return keep_first(updates.where("id IS NOT NULL"), ["id", *further_keys], newest_first())

@@ -43,8 +43,13 @@ class Lookup:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self.keys = keys
-        self.rows, measured = measured_checkpoint(rows, size=f"coalesce(sum({_row_bytes(rows)}), 0)")
-        self.size = measured["size"]
+        self.rows, measured = measured_checkpoint(rows, n="count(*)", size=f"coalesce(sum({_row_bytes(rows)}), 0)")
+        self.count, self.size = measured["n"], measured["size"]
+
+    @classmethod
+    def of_keys(cls, rows: DataFrame, key: str) -> "Lookup":
+        """The distinct keys of some rows, to pick their partners out of a much larger table."""
+        return cls(rows.select(key).distinct(), [key])
 
     def join_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join with ``rows`` on the left."""

@@ -15,48 +15,44 @@ from fundsight.functions.columns import described, named
 from fundsight.functions.numbers import rounded_percentage, rounded_ratio
 from fundsight.sources.scratch import checkpoint
 
-# The staged columns that tallies are made from.
-TALLIED_COLUMNS = (
-    "is_successful",
-    "is_staff_pick",
-    "goal_usd",
-    "pledged_usd",
-    "funding_ratio",
-    "backers_count",
-    "campaign_duration_days",
-)
-
-
-def _amount_tallies(name: str, amount: str, places: int = amounts.MONEY_PLACES) -> dict[str, str]:
+
+def _amount_summands(name: str, amount: str, places: int = amounts.MONEY_PLACES) -> dict[str, str]:
     return {
-        f"{name}_rows": f"count({amount})",
-        f"{name}_whole": f"sum({amounts.whole(amount)})",
-        f"{name}_fraction": f"sum({amounts.fraction(amount, places)})",
+        f"{name}_rows": _one_if(f"{amount} IS NOT NULL"),
+        f"{name}_whole": amounts.whole(amount),
+        f"{name}_fraction": amounts.fraction(amount, places),
     }
 
 
+def _one_if(condition: str) -> str:
+    return f"IF({condition}, 1L, 0L)"
+
+
 def _mean(name: str, places: int = amounts.MONEY_PLACES) -> str:
     return amounts.mean(f"{name}_whole", f"{name}_fraction", f"{name}_rows", places)
 
 
-# A null staff-pick flag makes a campaign neither a pick nor a non-pick.
-TALLIES = {
-    "campaigns": "count(*)",
-    "successes": "count_if(is_successful)",
-    "picks": "count_if(is_staff_pick)",
-    "pick_successes": "count_if(is_staff_pick AND is_successful)",
-    "non_picks": "count_if(NOT is_staff_pick)",
-    "non_pick_successes": "count_if(NOT is_staff_pick AND is_successful)",
-    "backers_rows": "count(backers_count)",
-    "backers_sum": "sum(backers_count)",
-    "days_rows": "count(campaign_duration_days)",
-    "days_sum": "sum(campaign_duration_days)",
-    **_amount_tallies("goal", "goal_usd"),
-    **_amount_tallies("pledged", "pledged_usd"),
-    **_amount_tallies("surplus", "(pledged_usd - goal_usd)"),
-    **_amount_tallies("ratio", "funding_ratio", amounts.RATIO_PLACES),
+# What one staged row adds to each tally. A null staff-pick flag makes it neither a pick nor a non-pick.
+SUMMANDS = {
+    "campaigns": "1L",
+    "successes": _one_if("is_successful"),
+    "picks": _one_if("is_staff_pick"),
+    "pick_successes": _one_if("is_staff_pick AND is_successful"),
+    "non_picks": _one_if("NOT is_staff_pick"),
+    "non_pick_successes": _one_if("NOT is_staff_pick AND is_successful"),
+    "backers_rows": _one_if("backers_count IS NOT NULL"),
+    "backers_sum": "backers_count",
+    "days_rows": _one_if("campaign_duration_days IS NOT NULL"),
+    "days_sum": "campaign_duration_days",
+    **_amount_summands("goal", "goal_usd"),
+    **_amount_summands("pledged", "pledged_usd"),
+    **_amount_summands("surplus", "(pledged_usd - goal_usd)"),
+    **_amount_summands("ratio", "funding_ratio", amounts.RATIO_PLACES),
 }
-ADDED_TALLIES = {name: f"sum({name})" for name in TALLIES}
+
+# The aggregates that make tallies of staged rows, and those that add tallies up.
+TALLIES = {name: f"sum({summand})" for name, summand in SUMMANDS.items()}
+ADDED_TALLIES = {name: f"sum({name})" for name in SUMMANDS}
 
 
 class Metric(NamedTuple):

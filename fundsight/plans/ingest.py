@@ -16,7 +16,7 @@ log = logging.getLogger(__name__)
 
 def merge_dump(dump: DataFrame) -> DataFrame:
     """The first sighting of each id in reading order, whatever its state, in the raw schema."""
-    return as_raw(keep_first(dump, "id", READING_ORDER))
+    return as_raw(keep_first(dump, ["id"], READING_ORDER))
 
 
 def ingest(spark: SparkSession, shards: Sequence[Shard], target: str) -> DataFrame:

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from fundsight.functions.columns import named
 from fundsight.schemas import RAW_COLUMNS, RAW_SCHEMA, require_schema
 from fundsight.sources import files
+from fundsight.sources.dataset import table_path
 from fundsight.sources.raw_table import MONTH, RawTable
+from fundsight.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +31,11 @@ def load(spark: SparkSession, source: str, target: str) -> RawTable:
     return table
 
 
+def load_scratch_copy(spark: SparkSession, data_dir: str) -> RawTable:
+    """Load a data folder's raw rows into a new table in the cluster's shared folder."""
+    return load(spark, table_path(data_dir, "raw_campaigns"), scratch_folder(spark, "raw_table"))
+
+
 def partition_counts(table: RawTable, limit: int = PARTITION_LIMIT) -> DataFrame:
     """Rows, date range and distinct clustering keys of each stored month; warns of too many months."""
     partitions = len(files.data_entries(table.spark, table.path))

@@ -5,38 +5,36 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fundsight.plans import marts, quality
-from fundsight.plans.load import load, partition_counts
+from fundsight.plans.load import load_scratch_copy, partition_counts
 from fundsight.plans.refresh import RAW_TABLE
 from fundsight.plans.staging import publish_view, read_staged
 from fundsight.schemas import RAW_SCHEMA
 from fundsight.sources.dataset import table_path
-from fundsight.sources.raw_table import RawTable
-from fundsight.sources.scratch import scratch_folder
 from fundsight.sources.warehouse import Warehouse
 
 
 def load_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows after a load into the month-partitioned, clustered table."""
-    return _loaded(spark, data_dir).read()
+    return load_scratch_copy(spark, data_dir).read()
 
 
 def load_partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and date range of each month that a load stored."""
-    return partition_counts(_loaded(spark, data_dir))
+    return partition_counts(load_scratch_copy(spark, data_dir))
 
 
 def raw_launched_between(
     spark: SparkSession, data_dir: str, first_day: date = date(2019, 3, 15), last_day: date = date(2020, 2, 14)
 ) -> DataFrame:
     """The raw rows launched in a range of days, read from the months that it overlaps."""
-    return _loaded(spark, data_dir).launched_between(first_day, last_day)
+    return load_scratch_copy(spark, data_dir).launched_between(first_day, last_day)
 
 
 def raw_category_country_lookup(
     spark: SparkSession, data_dir: str, category: str = "games/board games", country: str = "GB"
 ) -> DataFrame:
     """The raw rows of one category in one country, the read that the clustering serves."""
-    return _loaded(spark, data_dir).lookup(category, country)
+    return load_scratch_copy(spark, data_dir).lookup(category, country)
 
 
 def stg_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,9 +86,5 @@ def check_marts(spark: SparkSession, data_dir: str, strict: bool = False) -> Dat
     return quality.check_stored_marts(warehouse, strict=strict)
 
 
-def _loaded(spark: SparkSession, data_dir: str) -> RawTable:
-    return load(spark, table_path(data_dir, "raw_campaigns"), scratch_folder(spark, RAW_TABLE))
-
-
 def _published(mart: marts.Mart, spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.in_order(Warehouse.scratch(spark).write(mart.name, mart.build(read_staged(spark, data_dir))))

@@ -1,5 +1,6 @@
 """Paths and Parquet folders on any file system that Spark can reach."""
 
+import re
 import secrets
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -28,12 +29,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[Entry]:
-    """The files and folders that match a glob pattern, ordered by path."""
-    file_system, location = _locate(spark, pattern)
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[Entry]:
+    """The files and folders under a folder that match a glob pattern, ordered by path."""
+    file_system, location = _locate(spark, join(glob_escaped(folder), pattern))
     return sorted(_entry(status) for status in file_system.globStatus(location) or ())
 
 
+def glob_escaped(path: str) -> str:
+    """A glob pattern that matches just this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def data_entries(spark: SparkSession, path: str) -> list[Entry]:
     """What a folder holds, or the file itself, without the hidden names that Spark skips too."""
     file_system, location = _locate(spark, path)
