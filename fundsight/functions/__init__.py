@@ -2,4 +2,7 @@
 
 Each function takes SQL text and returns SQL text, so one definition serves ``selectExpr``, ``F.expr``
 and the text of a catalog view alike. An argument must be a column name, a call or a bracketed expression.
+
+Conditions name their argument as few times as they can: a filter that Catalyst pushes down to the scan derives
+its staged columns anew for every mention.
 """

@@ -1,5 +1,6 @@
 """The fixed bands of campaign length and goal size."""
 
+from itertools import pairwise
 from typing import NamedTuple
 
 from fundsight.functions.text import quoted
@@ -38,27 +39,29 @@ GOAL_BANDS = (
 
 
 def plausible_duration(days: str = "campaign_duration_days") -> str:
-    """Whether a campaign can have run for that many days."""
-    return f"({days} >= {MIN_DURATION_DAYS} AND {days} <= {MAX_DURATION_DAYS})"
+    """Whether a campaign can have run for that many days. As a distance from the middle, it derives them once."""
+    middle = (MIN_DURATION_DAYS + MAX_DURATION_DAYS) / 2
+    return f"(abs({days} - {middle}D) <= {MAX_DURATION_DAYS - middle}D)"
 
 
 def duration_band(days: str = "campaign_duration_days") -> str:
-    """The key of the duration's band; null for a null or implausible duration."""
-    return f"CASE WHEN {plausible_duration(days)} THEN {_band_key(days, DURATION_BANDS)} END"
+    """The key of the duration's band, from a constant array by day; null for a null or implausible duration."""
+    spans = pairwise([MIN_DURATION_DAYS, *(band.limit or MAX_DURATION_DAYS + 1 for band in DURATION_BANDS)])
+    runs = (
+        f"array_repeat({quoted(band.key)}, {end - start})"
+        for band, (start, end) in zip(DURATION_BANDS, spans, strict=True)
+    )
+    return f"get(concat({', '.join(runs)}), int({days} - {MIN_DURATION_DAYS}))"
 
 
 def goal_band(dollars: str = "goal_usd") -> str:
     """The key of the goal's band; null for a null goal. Zero and negative goals take the first band."""
-    return _band_key(dollars, GOAL_BANDS)
+    *limited, last = GOAL_BANDS
+    arms = " ".join(f"WHEN {dollars} < {band.limit} THEN {quoted(band.key)}" for band in limited)
+    return f"CASE {arms} WHEN {dollars} IS NOT NULL THEN {quoted(last.key)} END"
 
 
 def band_label(key: str, bands: tuple[Band, ...]) -> str:
     """The label that belongs to a band key."""
     arms = " ".join(f"WHEN {quoted(band.key)} THEN {quoted(band.label)}" for band in bands)
     return f"CASE {key} {arms} END"
-
-
-def _band_key(value: str, bands: tuple[Band, ...]) -> str:
-    *limited, last = bands
-    arms = " ".join(f"WHEN {value} < {band.limit} THEN {quoted(band.key)}" for band in limited)
-    return f"CASE {arms} WHEN {value} IS NOT NULL THEN {quoted(last.key)} END"

@@ -11,7 +11,7 @@ from fundsight.models.evaluation import report, success_quality
 from fundsight.models.periods import FIRST_TEST_DAY, ended_before, launched_since
 from fundsight.models.predictors import predictor_cells, predictor_terms
 from fundsight.models.regression import fit_success
-from fundsight.models.scorecard import Scorecard, Term
+from fundsight.models.scorecard import Scorecard, Term, chance, total_of
 from fundsight.plans.staging import IS_LIVE, clean, stage
 from fundsight.session import concurrently
 from fundsight.sources.scratch import measured_checkpoint
@@ -28,6 +28,9 @@ BACKTEST_YEARS = range(2018, 2023)
 # The penalty on the summed loss. It keeps rare levels near average, and matters less the more data there is.
 _PRIOR_STRENGTH = 4
 
+# Predictions settle long before the coefficients of overlapping predictors do.
+_TOLERANCE = 1e-3
+
 
 def train(staged: DataFrame) -> Scorecard | None:
     """The model of these finished campaigns; None if there are none."""
@@ -89,21 +92,23 @@ def _score_by_year(staged: DataFrame, cells: DataFrame, training_rows: dict[int,
         return score(None, staged, "launch_year", "campaign_id", "0L AS training_rows", "is_successful")
     terms = predictor_terms(cells)
 
-    def chance_in(year: int) -> str:
-        return _fit(cells.where(f"known_from <= {year}"), terms, training_rows[year]).probability()
-
-    def by_year(values: Sequence) -> str:
-        arms = (f"WHEN {year} THEN {value}" for year, value in zip(training_rows, values, strict=True))
-        return f"CASE launch_year {' '.join(arms)} END"
-
-    return staged.where(staged.launch_year.isin(*training_rows)).selectExpr(
-        "launch_year",
-        "campaign_id",
-        f"bigint({by_year(list(training_rows.values()))}) AS training_rows",
-        "is_successful",
-        f"{by_year(concurrently(staged.sparkSession, chance_in, training_rows))} AS success_probability",
+    def fit_before(year: int) -> Scorecard:
+        return _fit(cells.where(f"known_from <= {year}"), terms, training_rows[year])
+
+    models = concurrently(staged.sparkSession, fit_before, training_rows)
+    years, rows = (", ".join(f"{number}L" for number in numbers) for numbers in (training_rows, training_rows.values()))
+    return (
+        staged.where(f"launch_year IN ({years})")
+        .selectExpr("*", f"int(array_position(array({years}), launch_year)) - 1 AS model_no")
+        .selectExpr(
+            "launch_year",
+            "campaign_id",
+            f"get(array({rows}), model_no) AS training_rows",
+            "is_successful",
+            f"{chance(total_of(models, 'model_no'))} AS success_probability",
+        )
     )
 
 
 def _fit(cells: DataFrame, terms: Sequence[Term], campaigns: int) -> Scorecard:
-    return fit_success(cells, terms, campaigns, _PRIOR_STRENGTH / campaigns)
+    return fit_success(cells, terms, campaigns, _PRIOR_STRENGTH / campaigns, _TOLERANCE)

@@ -13,6 +13,7 @@ from fundsight.functions.epochs import instant, utc_date
 from fundsight.functions.numbers import INFINITY, quotient, round_half_away
 from fundsight.functions.text import strip
 from fundsight.schemas import FAILED, LIVE, SUCCESSFUL
+from fundsight.session import keep_code_compilable
 from fundsight.sources.dataset import read_raw
 from fundsight.sources.warehouse import Warehouse
 
@@ -110,6 +111,7 @@ _STAGED_SQL = [f"{column.sql} AS {name}" for name, column in STAGED_COLUMNS.item
 
 def clean(rows: DataFrame, *kept: str) -> DataFrame:
     """The ``kept`` columns or SQL expressions, then the staged columns, for source rows of any state."""
+    keep_code_compilable(rows.sparkSession)
     return rows.selectExpr("*", *_SHARED_SQL).selectExpr(*kept, *_STAGED_SQL)
 
 
@@ -130,6 +132,7 @@ def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_view(warehouse: Warehouse, raw_table: str) -> DataFrame:
     """Publish staging as a view over a registered table, so that it follows every reload."""
+    keep_code_compilable(warehouse.spark)
     finished = f"SELECT *, {', '.join(_SHARED_SQL)} FROM {warehouse.catalog_name(raw_table)} WHERE {IS_STAGED}"
     descriptions = {name: column.description for name, column in STAGED_COLUMNS.items()}
     return warehouse.create_view(STAGING_VIEW, f"SELECT {', '.join(_STAGED_SQL)} FROM ({finished})", descriptions)

@@ -1,4 +1,4 @@
-"""The Spark session of the command line, and running independent jobs side by side in one."""
+"""Setting up a Spark session, and running independent jobs side by side in one."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -10,17 +10,31 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_METHOD_LIMIT_SETTING, _MAX_COMPILED_METHOD_BYTES = "spark.sql.codegen.hugeMethodLimit", 8000
+
 _CONCURRENT_JOBS = 8
 
 
 def build_session(name: str) -> SparkSession:
     """A session for one job. Master, sizing and ``spark.checkpoint.dir`` are left to spark-submit."""
-    return (
+    spark = (
         SparkSession.builder.appName(f"fundsight {name}")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
+    keep_code_compilable(spark)
+    return spark
+
+
+def keep_code_compilable(spark: SparkSession) -> None:
+    """Tell Spark the size of the largest method that the JVM compiles, unless the session has its own value.
+
+    Spark fuses a scan and all its expressions into one method. With every staged column in it, that method
+    is interpreted and runs five times slower than the smaller ones that Spark generates under this setting.
+    """
+    if spark.conf.get(_METHOD_LIMIT_SETTING, None) is None:
+        spark.conf.set(_METHOD_LIMIT_SETTING, _MAX_COMPILED_METHOD_BYTES)
 
 
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
