@@ -4,28 +4,34 @@ from pyspark.sql import DataFrame
 
 from fundsight.functions.columns import named
 from fundsight.functions.text import names_where
-from fundsight.sources.shards import conform
+from fundsight.sources.shards import READING_ORDER, conform
 
+DIFF_TABLE = "refresh_diff"
 COMPARED_COLUMNS = ("state", "goal", "pledged", "backers_count", "staff_pick", "category", "country")
 
 
-def diff(old: DataFrame, new: DataFrame) -> DataFrame:
-    """One row per id that is added, removed or changed. ``new`` has one row per id, ``old`` may have many.
+def diff(raw: DataFrame, dump: DataFrame) -> DataFrame:
+    """One row per id that ingesting the dump in place of the raw rows would add, remove or change.
 
-    A column has changed unless all the id's rows, old and new, agree on it. That takes an aggregate
-    and no join, so an id with very many old rows is reduced before the shuffle.
+    A column has changed unless all the id's raw rows agree with its first sighting in the dump. That takes
+    one aggregate over both sides and no join, so an id with very many rows is reduced before the shuffle.
     """
-    disagreements = {
-        name: f"min({name}) < max({name}) OR count({name}) BETWEEN 1 AND count(*) - 1" for name in COMPARED_COLUMNS
+    compared = ", ".join(COMPARED_COLUMNS)
+    old = conform(raw).selectExpr("id", *COMPARED_COLUMNS)
+    new = dump.selectExpr("id", f"struct({', '.join(READING_ORDER)}, {compared}) AS sighting")
+    old_values = {
+        f"{function}_{name}": f"{function}({name})" for name in COMPARED_COLUMNS for function in ("min", "max", "count")
     }
-    change = "CASE WHEN old_rows = 0 THEN 'added' WHEN NOT stays THEN 'removed' WHEN differing != '' THEN 'changed' END"
+    agree = "new.{0} <=> min_{0} AND new.{0} <=> max_{0} AND count_{0} IN (0, old_rows)"
+    differing = names_where({name: f"NOT ({agree.format(name)})" for name in COMPARED_COLUMNS})
+    change = "CASE WHEN old_rows = 0 THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END"
     return (
-        conform(old, "true AS is_old")
-        .unionByName(conform(new, "false AS is_old"))
+        old.unionByName(new, allowMissingColumns=True)
         .where("id IS NOT NULL")
         .groupBy("id")
-        .agg(*named(old_rows="count_if(is_old)", stays="bool_or(NOT is_old)", differing=names_where(disagreements)))
-        .selectExpr("*", f"{change} AS change")
-        .where("change IS NOT NULL")
-        .selectExpr("id", "change", "IF(change = 'changed', differing, NULL) AS changed_columns", "old_rows")
+        .agg(*named(old_rows="count_if(sighting IS NULL)", new="min(sighting)", **old_values))
+        .select(
+            "id", *named(change=change, changed_columns=f"IF({change} = 'changed', {differing}, NULL)"), "old_rows"
+        )
+        .where("changed_columns IS DISTINCT FROM ''")
     )

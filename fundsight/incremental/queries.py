@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from fundsight.incremental import history, raw_changes
 from fundsight.incremental.diff import diff
 from fundsight.incremental.monthly import by_arrival_month, update_monthly_mart
-from fundsight.plans.ingest import merge_dump
 from fundsight.plans.load import load_scratch_copy
 from fundsight.plans.marts import MONTHLY_MART
 from fundsight.schemas import RAW_COLUMNS
@@ -30,7 +29,7 @@ def raw_append_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after the dump's unseen campaigns were added: the first copy ever loaded stays."""
     table = load_scratch_copy(spark, data_dir)
     raw_changes.append_new(table, read_dump(spark, data_dir))
-    return table.read().select(*RAW_COLUMNS)
+    return table.rows()
 
 
 def raw_month_backfill(
@@ -39,12 +38,12 @@ def raw_month_backfill(
     """The raw table after a range of launch months was reloaded from the dump."""
     table = load_scratch_copy(spark, data_dir)
     raw_changes.backfill(table, read_dump(spark, data_dir), first_month, last_month)
-    return table.read().select(*RAW_COLUMNS)
+    return table.rows()
 
 
 def refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The campaigns that replacing the raw table with the dump would add, remove or change."""
-    return diff(read_raw(spark, data_dir), merge_dump(read_dump(spark, data_dir)))
+    return diff(read_raw(spark, data_dir), read_dump(spark, data_dir))
 
 
 def mart_monthly_incremental(spark: SparkSession, data_dir: str) -> DataFrame:

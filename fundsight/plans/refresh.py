@@ -18,7 +18,7 @@ from fundsight.plans.quality import EXPECTATIONS, check_asset
 from fundsight.plans.staging import STAGING_VIEW, publish_view
 from fundsight.session import concurrently
 from fundsight.sources import files
-from fundsight.sources.raw_table import MONTH, STORED_SCHEMA
+from fundsight.sources.raw_table import MONTH, STORED_SCHEMA, RawTable
 from fundsight.sources.shards import Shard
 from fundsight.sources.warehouse import Warehouse
 
@@ -89,7 +89,14 @@ def load_raw(warehouse: Warehouse, source: str) -> None:
     register_raw(warehouse)
 
 
+def raw_table(warehouse: Warehouse) -> RawTable:
+    """The warehouse's raw table. One whose load never finished raises."""
+    warehouse.require_complete(RAW_TABLE)
+    return RawTable(warehouse.spark, warehouse.path(RAW_TABLE))
+
+
 def register_raw(warehouse: Warehouse) -> None:
+    """Show the raw table's present files to SQL, and so to the staging view."""
     warehouse.register(RAW_TABLE, STORED_SCHEMA, partition_by=MONTH)
 
 

@@ -24,6 +24,12 @@ def join(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from its root. A catalog would resolve a relative one elsewhere."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)

@@ -45,6 +45,10 @@ class RawTable:
         fields = [*RAW_SCHEMA, *(VERSION_FIELDS if with_versions else ()), STORED_SCHEMA[MONTH]]
         return files.read_parquet(self.spark, self.path, StructType(fields))
 
+    def rows(self) -> DataFrame:
+        """All rows in the raw schema."""
+        return self.read().select(*RAW_COLUMNS)
+
     def launched_between(self, first_day: date, last_day: date) -> DataFrame:
         """The rows launched in a range of days, ends included, read from the overlapping months only."""
         months = F.col(MONTH).between(first_day.replace(day=1), last_day)

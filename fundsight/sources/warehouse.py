@@ -29,7 +29,7 @@ class Warehouse:
         if database is not None and not re.fullmatch(r"\w+", database, re.ASCII):
             raise ValueError(f"not a valid database name: {database!r}")
         self.spark = spark
-        self.root = root
+        self.root = files.qualified(spark, root)
         self.database = database
         self._prefix = f"{database}." if database else f"fundsight_{uuid.uuid4().hex}_"
         self._schemas: dict[str, StructType] = {}
@@ -77,6 +77,8 @@ class Warehouse:
             return
         self._create_database()
         partitioning = f"PARTITIONED BY ({partition_by})" if partition_by else ""
+        if self.is_registered(name) and self.spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} exists and is not an external table; dropping it could delete its data")
         self.spark.sql(f"DROP TABLE IF EXISTS {table}")
         self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {partitioning} LOCATION {location}")
         if partition_by:

@@ -9,7 +9,6 @@ from fundsight.incremental.raw_changes import append_new
 from fundsight.operators.dedup import CRAWL_ORDER, keep_first, keep_first_unseen
 from fundsight.operators.joins import Lookup
 from fundsight.plans.staging import HAS_REACHED_GOAL, IS_LIVE, IS_STAGED, clean
-from fundsight.schemas import RAW_COLUMNS
 from fundsight.sources import files
 from fundsight.sources.raw_table import RawTable
 from fundsight.sources.shards import conform
@@ -32,7 +31,7 @@ def ingest_shards(shards: DataFrame, folder: str) -> Stream:
     def write(batch: DataFrame, _: int) -> None:
         append_new(table, conform(batch, "shard_no", "row_no", "0 AS list_position"), keep_null_id=True)
 
-    return Stream([each_batch(shards, folder, write)], lambda: table.read().select(*RAW_COLUMNS))
+    return Stream([each_batch(shards, folder, write)], table.rows)
 
 
 def stage_updates(updates: DataFrame, folder: str) -> Stream:
