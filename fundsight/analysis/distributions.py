@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundsight.functions.columns import named
+from fundsight.functions.columns import as_rows, named
 from fundsight.functions.numbers import percentage
+from fundsight.functions.text import quoted
 from fundsight.operators.outcomes import SUCCESS_RATE, count_outcomes
-from fundsight.operators.ranks import quantile, rows_between, value_at, value_counts, with_positions
+from fundsight.operators.quantiles import neighbours, quantile, rows_between, value_at, value_spans
+from fundsight.operators.ranks import value_counts, with_positions
 from fundsight.operators.totals import with_total_group
 
 ROBUST_MEASURES = ("goal_usd", "pledged_usd", "funding_ratio")
@@ -15,21 +17,25 @@ ROBUST_MEASURES = ("goal_usd", "pledged_usd", "funding_ratio")
 def goal_quantiles(staged: DataFrame) -> DataFrame:
     """The exact quartiles of the goal in dollars, per main category and overall."""
     keys = ["is_total", "main_category"]
-    counts = value_counts(with_total_group(staged.select("main_category", "goal_usd")), keys, "goal_usd")
-    quartiles = named(campaigns="sum(n)", goal_q1=quantile(0.25), goal_median=quantile(0.5), goal_q3=quantile(0.75))
-    return with_positions(counts, keys).groupBy(*keys).agg(*quartiles)
+    shares = {"goal_q1": 0.25, "goal_median": 0.5, "goal_q3": 0.75}
+    positions = [position for share in shares.values() for position in neighbours(share)]
+    return (
+        value_spans(with_total_group(staged.select("main_category", "goal_usd")), keys, "goal_usd", positions)
+        .groupBy(*keys)
+        .agg(*named(campaigns="sum(n)", **{name: quantile(share) for name, share in shares.items()}))
+    )
 
 
 def goal_deciles(staged: DataFrame) -> DataFrame:
     """Success by exact goal decile within each main category. Equal goals share the decile of the first of them."""
-    counts = value_counts(staged, ["main_category"], "goal_usd", successes="count_if(is_successful)")
+    first_positions = [f"(({tenths} * n_total + 9) div 10)" for tenths in range(1, 10)]
     return (
-        with_positions(counts, ["main_category"])
+        value_spans(staged, ["main_category"], "goal_usd", first_positions, successes="count_if(is_successful)")
         .groupBy("main_category", *named(decile="1 + (10 * n_before) div n_total"))
         .agg(
             *named(
-                min_goal_usd="min(value)",
-                max_goal_usd="max(value)",
+                min_goal_usd="min(low)",
+                max_goal_usd="max(high)",
                 total_campaigns="sum(n)",
                 successful_campaigns="sum(successes)",
             )
@@ -41,22 +47,23 @@ def goal_deciles(staged: DataFrame) -> DataFrame:
 def robust_means(staged: DataFrame) -> DataFrame:
     """Per main category and measure: the mean, the median, and the mean with the outer 1% at each end clipped."""
     keys = ["main_category", "measure"]
-    amounts = staged.unpivot("main_category", list(ROBUST_MEASURES), "measure", "amount")
-    low, high = "((n_total - 1) div 100)", "((99 * n_total - 1) div 100)"
+    measures = as_rows({"measure": quoted(name), "amount": name} for name in ROBUST_MEASURES)
+    first, last = "((n_total - 1) div 100)", "((99 * n_total - 1) div 100)"
     clipped_sum = (
-        f"sum(value * {rows_between(low, high)}) "
-        f"+ {value_at(low)} * max({low}) + {value_at(high)} * max(n_total - {high})"
+        f"sum(mean * {rows_between(first, last)}) "
+        f"+ {value_at(first)} * max({first}) + {value_at(last)} * max(n_total - {last})"
     )
+    positions = [first, last, *neighbours(0.5)]
     return (
-        with_positions(value_counts(amounts, keys, "amount"), keys)
+        value_spans(staged.selectExpr("main_category", measures), keys, "amount", positions, mean="avg(amount)")
         .groupBy(*keys)
         .agg(
             *named(
                 campaigns="sum(n)",
-                low_limit=value_at(low),
-                high_limit=value_at(high),
+                low_limit=value_at(first),
+                high_limit=value_at(last),
                 median=quantile(0.5),
-                plain_mean="sum(value * n) / sum(n)",
+                plain_mean="sum(mean * n) / sum(n)",
                 clipped_mean=f"({clipped_sum}) / sum(n)",
             )
         )

@@ -35,6 +35,11 @@ def round_half_away(value: str, places: int) -> str:
     )
 
 
+def magnitude_bucket(value: str) -> str:
+    """A number that never falls as the value rises. At 0.4% a step, a heavy tail takes a few thousand of them."""
+    return f"floor(signum({value}) * log1p(abs({value})) * 256)"
+
+
 def percentage(part: str, total: str) -> str:
     """The unrounded percentage; null where the total is zero."""
     return f"try_divide(100D * {part}, {total})"

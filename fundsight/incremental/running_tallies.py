@@ -7,13 +7,18 @@ from pyspark.sql import functions as F
 
 from fundsight.operators.dedup import CRAWL_ORDER, keep_first, newest_first
 from fundsight.operators.joins import Lookup
-from fundsight.operators.tallies import SUMMANDS, tally
+from fundsight.operators.tallies import SUMMANDS, roll_up, tally
 from fundsight.plans.staging import IS_FINISHED, clean, stage
 from fundsight.schemas import UPDATE_SCHEMA
 from fundsight.sources import files
 from fundsight.sources.literals import literal_table
 from fundsight.sources.versioned import VersionedTable
 
+# An absurd amount swamps the digits of any sum that it is in, and subtracting it does not bring them back. So from
+# ten billion up, each order of magnitude is tallied apart, in a row that goes when its last campaign does.
+_ORDERS = (f"greatest(floor(log10(abs({name}))), 9)" for name in ("goal_usd", "pledged_usd", "funding_ratio"))
+_MAGNITUDES = f"hash({', '.join(_ORDERS)}) AS magnitudes"
+
 
 class RunningTallies:
     """The tallies by ``keys`` of every campaign's latest crawl, stored in a folder.
@@ -26,17 +31,18 @@ class RunningTallies:
     """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], raw: DataFrame | None = None):
-        self._keys = keys
-        self._loaded = None if raw is None else stage(raw, "id")
+        self._reported_keys = keys
+        self._keys = (*keys, "magnitudes")
+        self._loaded = None if raw is None else stage(raw, "id").selectExpr("*", _MAGNITUDES)
         entries = self._entries(literal_table(spark, [], UPDATE_SCHEMA), batch=0)
         self._ledger = VersionedTable(spark, files.join(folder, "ledger"), entries.schema, _newest_entries)
-        tallies = entries.selectExpr(*keys, *SUMMANDS)
-        self._tallies = VersionedTable.of_sums(spark, files.join(folder, "tallies"), tallies.schema, keys)
+        tallies = entries.selectExpr(*self._keys, *SUMMANDS)
+        self._tallies = VersionedTable.of_sums(spark, files.join(folder, "tallies"), tallies.schema, self._keys)
 
     def read(self) -> DataFrame:
         """The current tallies, one row per group that has finished campaigns."""
         self._count_loaded()
-        return self._tallies.read()
+        return roll_up(self._tallies.read(), self._reported_keys)
 
     def apply(self, updates: DataFrame) -> None:
         """Take in a batch of crawls. The tallies are written last, so a stopped batch counts for nothing."""
@@ -57,7 +63,7 @@ class RunningTallies:
         crawl = ("id", *CRAWL_ORDER)
         cleaned = clean(updates.where("id IS NOT NULL"), *crawl, f"{IS_FINISHED} AS is_finished")
         summands = (f"IF(is_finished, {summand}, 0) AS {name}" for name, summand in SUMMANDS.items())
-        return cleaned.selectExpr(*crawl, f"{batch}L AS batch", *self._keys, *summands)
+        return cleaned.selectExpr(*crawl, f"{batch}L AS batch", *self._reported_keys, _MAGNITUDES, *summands)
 
     def _corrections(self, new: DataFrame, batch: int) -> DataFrame:
         """For each campaign whose newest crawl is in this batch: that crawl, less what counted before it."""

@@ -4,10 +4,12 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundsight.sources.scratch import checkpoint, measured_checkpoint
+from fundsight.functions.columns import named
+from fundsight.operators.joins import Lookup
+from fundsight.sources.scratch import measured_checkpoint, scratch_table
 
 # Each step needs the one before. Up to this many cells, one task beats a shuffle per step.
 SINGLE_TASK_CELLS = 1_000_000
@@ -20,7 +22,7 @@ def rake(cells: DataFrame, margins: Sequence[str], *, weight: str, target: str,
     A level whose weights add up to zero is left alone. The cells are counted first, to choose the method.
     """
     stored, measured = measured_checkpoint(cells, cells="count(*)")
-    method = _rake_in_one_task if measured["cells"] <= SINGLE_TASK_CELLS else _rake_by_windows
+    method = _rake_in_one_task if measured["cells"] <= SINGLE_TASK_CELLS else _rake_by_joins
     return method(stored, margins, weight, target, sweeps)
 
 
@@ -36,11 +38,12 @@ def _rake_in_one_task(cells: DataFrame, margins: Sequence[str], weight: str, tar
     return cells.groupBy().applyInPandas(rake_table, cells.schema)
 
 
-def _rake_by_windows(cells: DataFrame, margins: Sequence[str], weight: str, target: str, sweeps: int) -> DataFrame:
+def _rake_by_joins(cells: DataFrame, margins: Sequence[str], weight: str, target: str, sweeps: int) -> DataFrame:
+    """A checkpoint would carry on Spark's size estimate, which every step squares, so each sweep is written out."""
+    scale = named(_scale=f"coalesce(try_divide(sum({target}), sum({weight})), 1)")
     for _ in range(sweeps):
         for margin in margins:
-            level = Window.partitionBy(margin)
-            scale = F.try_divide(F.sum(target).over(level), F.sum(weight).over(level))
-            cells = cells.withColumn(weight, F.col(weight) * F.coalesce(scale, F.lit(1)))
-        cells = checkpoint(cells)
+            scales = Lookup(cells.groupBy(margin).agg(*scale), [margin])
+            cells = scales.join_to(cells).withColumn(weight, F.col(weight) * F.col("_scale")).drop("_scale")
+        cells = scratch_table(cells)
     return cells

@@ -1,8 +1,6 @@
-"""Exact ranks and quantiles without sorting a group in one task.
+"""Exact ranks without sorting a group in one task.
 
-Spark's ``percentile`` holds all values of a group in one task's memory. Here equal values are counted
-first, and each distinct value learns how many rows lie below it. Any order statistic is then an ordinary
-aggregate over those counts.
+Equal values are counted first, and each distinct value then learns how many rows lie below it.
 """
 
 from collections.abc import Sequence
@@ -11,14 +9,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundsight.functions.columns import named
+from fundsight.functions.numbers import magnitude_bucket
 from fundsight.operators.joins import Lookup
 from fundsight.operators.ordered import with_running_totals
 from fundsight.session import concurrently
 from fundsight.sources.scratch import scratch_table
 
-# Buckets of about 0.4% in width: a heavy tail is cut finely where it is dense, in a few thousand pieces.
-_MAGNITUDE_BUCKET = "floor(signum(value) * log1p(abs(value)) * 256)"
-
 
 def value_counts(rows: DataFrame, keys: Sequence[str], value: str, **further: str) -> DataFrame:
     """One row per group and non-null value, with the columns ``value`` and ``n``, and any ``further`` aggregates."""
@@ -31,24 +27,7 @@ def with_positions(counts: DataFrame, keys: Sequence[str], amounts: Sequence[str
 
     Further ``amounts`` are totalled alike.
     """
-    return with_running_totals(counts, keys, ["value"], _MAGNITUDE_BUCKET, ["n", *amounts])
-
-
-def value_at(position: str) -> str:
-    """The aggregate that picks the value at a position of the ascending values, counted from 0."""
-    return f"max(CASE WHEN n_before <= {position} AND {position} < n_before + n THEN value END)"
-
-
-def rows_between(start: str, end: str) -> str:
-    """How many of a value's rows take positions from ``start`` up to, but not including, ``end``."""
-    return f"greatest(0, least(n_before + n, {end}) - greatest(n_before, {start}))"
-
-
-def quantile(share: float) -> str:
-    """The aggregate for an exact quantile, interpolated linearly between neighbouring values."""
-    position = f"({share}D * (n_total - 1))"
-    low, high = value_at(f"floor({position})"), value_at(f"ceil({position})")
-    return f"({low} + max({position} - floor({position})) * ({high} - {low}))"
+    return with_running_totals(counts, keys, ["value"], magnitude_bucket("value"), ["n", *amounts])
 
 
 def with_centred_ranks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

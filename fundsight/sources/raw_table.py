@@ -67,10 +67,13 @@ class RawTable:
         return written.get["rows"]
 
     def append(self, rows: DataFrame) -> int:
-        """Add rows in new files, leaving the stored ones alone, and return their number."""
+        """Add rows in new files, leaving the stored ones alone, and return their number.
+
+        New files overlap the old ones' ranges anyway, so they are cut by size, which computes the rows only once.
+        """
         self.finish_pending_rewrite()
         written = Observation()
-        files.append_parquet(_sorted(_ranged(rows), written), self.path, [MONTH])
+        files.append_parquet(_sorted(with_month(rows).hint("rebalance", MONTH), written), self.path, [MONTH])
         return written.get["rows"]
 
     def replace_months(self, rows: DataFrame, months: Collection[Month]) -> None:

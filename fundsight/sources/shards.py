@@ -60,10 +60,10 @@ def read_shards(spark: SparkSession, shards: Sequence[Shard]) -> DataFrame:
         raise FileNotFoundError(f"none of the {len(shards)} listed shards exists")
 
     reader = spark.read.option("ignoreCorruptFiles", "false").option("ignoreMissingFiles", "false")
-    opened = concurrently(spark, lambda shard: reader.parquet(shard.path), present)
+    opened = concurrently(spark, lambda shard: reader.parquet(files.glob_escaped(shard.path)), present)
     paths, placements = defaultdict(set), defaultdict(list)
     for position, (shard, rows) in enumerate(zip(present, opened, strict=True)):
-        paths[rows.schema].add(shard.path)
+        paths[rows.schema].add(files.glob_escaped(shard.path))
         for file_no, uri in enumerate(sorted(rows.inputFiles())):
             placements[rows.schema].append((uri.replace(":///", ":/", 1), shard.number, position, file_no))
 

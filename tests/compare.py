@@ -1,6 +1,8 @@
 """Comparing Spark's results with DuckDB's."""
 
 import math
+from collections import defaultdict
+from collections.abc import Iterable
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -31,6 +33,19 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    with connect(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def grouped(rows: Iterable[tuple]) -> dict[tuple, list]:
+    """The rows' last values, listed under their other values."""
+    groups = defaultdict(list)
+    for *key, value in rows:
+        groups[tuple(key)].append(value)
+    return groups
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, tolerance: float = 1e-9) -> None:
     """The result has the statement's columns, types and rows, in any order."""
     with connect(data_dir) as connection:

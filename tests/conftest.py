@@ -1,4 +1,5 @@
 import os
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -25,6 +26,20 @@ def spark(tmp_path_factory) -> SparkSession:
     return session
 
 
+@pytest.fixture
+def configure(spark) -> Iterator[Callable[[str, str], None]]:
+    """Changes a setting of the session until the test ends."""
+    before = {}
+
+    def change(setting: str, value: str) -> None:
+        before.setdefault(setting, spark.conf.get(setting))
+        spark.conf.set(setting, value)
+
+    yield change
+    for setting, value in before.items():
+        spark.conf.set(setting, value)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
