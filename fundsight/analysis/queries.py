@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundsight.analysis import distributions, estimates, factors, staff_picks, timing
+from fundsight.analysis import distributions, estimates, factors, pace, staff_picks, timing, wording
 from fundsight.plans.staging import read_staged
-from fundsight.sources.dataset import read_raw, read_table
+from fundsight.sources.dataset import read_raw, read_table, read_updates
 from fundsight.sources.scratch import scratch_folder
 from fundsight.sources.warehouse import Warehouse
 
@@ -100,3 +100,13 @@ def success_sample_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's success rate, estimated from a stored, weighted sample."""
     sample = estimates.weighted_sample(read_raw(spark, data_dir))
     return estimates.estimated_success(Warehouse.scratch(spark).write(estimates.SAMPLE_TABLE, sample))
+
+
+def funding_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eventual success of running campaigns, by how much of their time had gone and of their goal was raised."""
+    return pace.funding_pace(read_updates(spark, data_dir))
+
+
+def pitch_word_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of titles and pitches that go with more or less success than category and goal explain."""
+    return wording.word_effects(read_staged(spark, data_dir))

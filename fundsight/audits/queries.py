@@ -1,8 +1,11 @@
 """The audits on a data folder. What they store goes to a scratch warehouse."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fundsight.audits import dumps, staged
+from fundsight.audits.freshness import overdue_outcomes
 from fundsight.audits.profile import column_profile
 from fundsight.audits.quarantine import quarantine
 from fundsight.audits.reconciliation import reconcile
@@ -59,3 +62,8 @@ def outcome_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings that split one category or one country over several mart rows."""
     return staged.key_spellings(read_staged(spark, data_dir))
+
+
+def overdue_outcome_audit(spark: SparkSession, data_dir: str, today: date = date(2023, 1, 1)) -> DataFrame:
+    """Per launch month, the campaigns still marked live after their deadline, and how far they could move its rate."""
+    return overdue_outcomes(read_raw(spark, data_dir), today)

@@ -53,6 +53,11 @@ def monthly_rolling_success(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.rolling_success(read_staged(spark, data_dir))
 
 
+def success_mix_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's change in success, split into what the mix of categories did and what their own rates did."""
+    return trends.mix_shift(read_staged(spark, data_dir))
+
+
 def country_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most frequent main categories of each country."""
     return drilldowns.top_categories(read_staged(spark, data_dir))

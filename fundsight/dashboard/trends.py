@@ -1,13 +1,13 @@
-"""Launches and success over time. Every window here runs over monthly figures, not over campaigns."""
+"""Launches and success over time. Every window here runs over monthly or yearly figures, not over campaigns."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundsight.functions import amounts
-from fundsight.functions.columns import named
+from fundsight.functions.columns import as_rows, named
 from fundsight.functions.epochs import month_no, month_start
 from fundsight.functions.numbers import percentage, rounded_percentage
-from fundsight.operators.outcomes import SUCCESS_RATE, add_outcomes
+from fundsight.operators.outcomes import SUCCESS_RATE, add_outcomes, count_outcomes
 from fundsight.operators.tallies import tally
 
 MONTHS_PER_YEAR = 12
@@ -70,3 +70,38 @@ def rolling_success(staged: DataFrame, months: int = MONTHS_PER_YEAR) -> DataFra
             f"coalesce({amounts.total('dollars', 'cents')}, 0) AS cumulative_pledged_usd",
         )
     )
+
+
+def mix_shift(staged: DataFrame) -> DataFrame:
+    """Why success moved from one launch year to the next, in percentage points per main category.
+
+    mix_effect comes from the category's share of launches changing, and rate_effect from its own success
+    changing. Over all categories the two add up to the change in the overall rate (Kitagawa, 1955). A category
+    that is absent in one of the two years has only a mix effect.
+    """
+    counts = count_outcomes(staged.where("launch_year IS NOT NULL"), ["launch_year", "main_category"])
+    own = {"share": "year_share", "rate": percentage("successful_campaigns", "total_campaigns")}
+    prior = {f"prior_{name}": sql for name, sql in own.items()}
+    both_years = as_rows(
+        [
+            {"year": "launch_year", **own, **dict.fromkeys(prior, "NULL")},
+            {"year": "launch_year + 1", **dict.fromkeys(own, "NULL"), **prior},
+        ]
+    )
+    launched, compared = Window.partitionBy("launch_year"), Window.partitionBy("year")
+    return (
+        counts.withColumn("year_share", F.col("total_campaigns") / F.sum("total_campaigns").over(launched))
+        .selectExpr("main_category", both_years)
+        .groupBy("year", "main_category")
+        .agg(*named(**{name: f"max({name})" for name in own | prior}))
+        .withColumn("comparable", (F.count("share").over(compared) > 0) & (F.count("prior_share").over(compared) > 0))
+        .where("comparable")
+        .fillna(0, ["share", "prior_share"])
+        .selectExpr(
+            "year AS launch_year",
+            "main_category",
+            "100 * (share - prior_share) AS share_change",
+            "(share - prior_share) * coalesce((rate + prior_rate) / 2, rate, prior_rate) AS mix_effect",
+            "coalesce(rate - prior_rate, 0) * (share + prior_share) / 2 AS rate_effect",
+        )
+    )

@@ -17,6 +17,8 @@ from fundsight.sources.shards import READING_ORDER, as_raw, conform
 
 log = logging.getLogger(__name__)
 
+SMALL_FILE_BYTES = 16 * 1024 * 1024
+
 _VERSION = "struct(last_crawled_at, last_update_id)"
 
 
@@ -88,6 +90,18 @@ def backfill(table: RawTable, dump: DataFrame, first_month: date, last_month: da
     log.info("replaced %d months of %s", len(months), table.path)
 
 
+def compact(table: RawTable, max_small_files: int = 8) -> None:
+    """Recluster the months in which appends have left more than so many small files. No row changes."""
+    table.finish_pending_rewrite()
+    stored = table.read(with_versions=True)
+    small_files = stored.where(f"_metadata.file_size < {SMALL_FILE_BYTES}").select(MONTH, "_metadata.file_path")
+    fragmented = small_files.distinct().groupBy(MONTH).count().where(f"count > {max_small_files}")
+    months = [month for month, _ in fragmented.collect()]
+    if months:
+        table.rewrite_months(stored.where(in_months(months)), months)
+    log.info("compacted %d months of %s", len(months), table.path)
+
+
 def _months_between(first: date, last: date) -> list[date]:
     start, end = (day.year * 12 + day.month - 1 for day in (first, last))
     return [date(number // 12, number % 12 + 1, 1) for number in range(start, end + 1)]

@@ -4,11 +4,12 @@ Tiles read the stored marts where those have their grain, so that the dashboard
 """
 
 from collections.abc import Callable, Collection
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from fundsight.analysis import distributions, estimates, factors, staff_picks, timing
-from fundsight.audits import profile, quarantine, reconciliation, staged
+from fundsight.analysis import distributions, estimates, factors, staff_picks, timing, wording
+from fundsight.audits import freshness, profile, quarantine, reconciliation, staged
 from fundsight.dashboard import drilldowns, tiles, trends
 from fundsight.models import odds, pledges, recommendation, rules, segments, success
 from fundsight.plans import load, marts
@@ -27,6 +28,10 @@ def _of_mart(mart: marts.Mart, transform: Callable[[DataFrame], DataFrame]) -> R
     return lambda warehouse: transform(warehouse.read(mart.name))
 
 
+def _overdue_outcomes(warehouse: Warehouse) -> DataFrame:
+    return freshness.overdue_outcomes(raw_table(warehouse).rows(), datetime.now(UTC).date())
+
+
 def _pledge_quantiles(warehouse: Warehouse) -> DataFrame:
     sketches = estimates.monthly_pledge_sketches(staging_view(warehouse))
     return estimates.pledge_quantiles(warehouse.write(estimates.PLEDGE_SKETCH_TABLE, sketches))
@@ -48,6 +53,7 @@ _COMPUTED: dict[str, Report] = {
     "monthly_yoy": _of_mart(marts.MONTHLY_MART, trends.year_over_year),
     "monthly_seasonality": _of_mart(marts.MONTHLY_MART, trends.seasonality),
     "monthly_rolling_success": _of_staging(trends.rolling_success),
+    "success_mix_shift": _of_staging(trends.mix_shift),
     "country_top_categories": _of_staging(drilldowns.top_categories),
     "top_funded_campaigns": _of_staging(drilldowns.top_funded),
     "success_cube": _of_staging(drilldowns.success_cube),
@@ -57,6 +63,7 @@ _COMPUTED: dict[str, Report] = {
     "fx_conversion_audit": _of_staging(staged.fx_conversion),
     "outcome_consistency_audit": _of_staging(staged.outcome_consistency),
     "key_spelling_audit": _of_staging(staged.key_spellings),
+    "overdue_outcome_audit": _overdue_outcomes,
     "success_factor_ranking": _of_staging(factors.factor_ranking),
     "success_rate_intervals": _of_staging(factors.rate_intervals),
     "factor_rank_correlation": _of_staging(factors.rank_correlations),
@@ -68,6 +75,7 @@ _COMPUTED: dict[str, Report] = {
     "launch_timing_success": _of_staging(timing.launch_slots),
     "launch_competition": _of_staging(timing.competition),
     "category_track_record": _of_staging(timing.track_record),
+    "pitch_word_effects": _of_staging(wording.word_effects),
     "staff_pick_adjusted_lift": _of_staging(staff_picks.adjusted_lift),
     "staff_pick_raking": _of_staging(staff_picks.raked_success),
     "staff_pick_lift_bootstrap": _of_staging(staff_picks.bootstrap_lift),

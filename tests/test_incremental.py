@@ -4,7 +4,7 @@ import pytest
 
 from fundsight import crosscheck
 from fundsight.incremental.monthly import update_monthly_mart
-from fundsight.incremental.raw_changes import append_new, backfill, upsert
+from fundsight.incremental.raw_changes import append_new, backfill, compact, upsert
 from fundsight.schemas import UPDATE_SCHEMA
 from fundsight.sources import files
 from fundsight.sources.dataset import read_raw, read_updates
@@ -73,6 +73,14 @@ def test_the_finished_tasks_of_a_stopped_append_are_not_published_by_the_next(sp
     assert contents(table).count((4, APRIL)) == 1
 
 
+def test_compaction_merges_the_small_files_of_fragmented_months_only(spark, table):
+    for id in range(4, 8):
+        append_new(table, dump(spark, [campaign(id, MARCH)]))
+    rows, before = contents(table), stamps(table, FEBRUARY)
+    compact(table, max_small_files=4)
+    assert (contents(table), len(stamps(table, MARCH)), stamps(table, FEBRUARY)) == (rows, 1, before)
+
+
 def test_a_backfill_replaces_just_its_months_and_empties_those_without_rows(spark, table):
     before = stamps(table, MARCH)
     sightings = dump(spark, [campaign(5, APRIL), campaign(5, JANUARY), campaign(3, FEBRUARY)])
