@@ -3,6 +3,7 @@
 Days are derived by arithmetic, so no result depends on the session's time zone.
 """
 
+SECONDS_PER_MINUTE = 60
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
 

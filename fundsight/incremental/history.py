@@ -23,7 +23,7 @@ def state_history(updates: DataFrame) -> DataFrame:
     """The periods in which each campaign's state and staff-pick flag stayed the same, without gaps or overlaps.
 
     Of the updates crawled at one instant, the greatest update_id counts. A much-crawled campaign is cut into
-    hours, so its history is built by many tasks.
+    minutes, so its history is built by many tasks.
     """
     identified = updates.where("id IS NOT NULL")
     observations = identified.groupBy("id", "crawled_at").agg(

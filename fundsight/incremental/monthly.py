@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fundsight.functions.epochs import SECONDS_PER_DAY, utc_date_of
 from fundsight.incremental.running_tallies import RunningTallies
-from fundsight.plans.marts import MONTHLY_MART
+from fundsight.plans.marts import MONTHLY_MART, MONTHLY_METRICS
 from fundsight.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -22,7 +22,7 @@ def update_monthly_mart(
     Only the crawled campaigns are looked at; the other months keep their tallies and so their rows. Later calls
     with the same ``state_folder`` carry on from there. After a reload of the raw table, take a new folder.
     """
-    tallies = RunningTallies(warehouse.spark, state_folder, MONTHLY_MART.grain, raw)
+    tallies = RunningTallies(warehouse.spark, state_folder, MONTHLY_MART.grain, MONTHLY_METRICS, raw)
 
     def store() -> DataFrame:
         return warehouse.write(MONTHLY_MART.name, MONTHLY_MART.from_tallies(tallies.read()))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundsight.operators.dedup import CRAWL_ORDER, keep_first, newest_first
 from fundsight.operators.joins import Lookup
-from fundsight.operators.tallies import SUMMANDS, roll_up, tally
+from fundsight.operators.tallies import roll_up, summands_of
 from fundsight.plans.staging import IS_FINISHED, clean, stage
 from fundsight.schemas import UPDATE_SCHEMA
 from fundsight.sources import files
@@ -21,7 +21,7 @@ _MAGNITUDES = f"hash({', '.join(_ORDERS)}) AS magnitudes"
 
 
 class RunningTallies:
-    """The tallies by ``keys`` of every campaign's latest crawl, stored in a folder.
+    """The tallies behind some ``metrics`` by ``keys``, over every campaign's latest crawl, stored in a folder.
 
     A ledger holds what each crawled campaign contributes. When a newer crawl comes, the old contribution is
     taken back and the new one added. So late, repeated or differently batched crawls all end in the same tallies.
@@ -30,13 +30,22 @@ class RunningTallies:
     for the life of the folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], raw: DataFrame | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str],
+        metrics: Sequence[str],
+        raw: DataFrame | None = None,
+    ):
         self._reported_keys = keys
         self._keys = (*keys, "magnitudes")
-        self._loaded = None if raw is None else stage(raw, "id").selectExpr("*", _MAGNITUDES)
+        self._summands = summands_of(metrics)
+        contribution = [*keys, _MAGNITUDES, *(f"{sql} AS {name}" for name, sql in self._summands.items())]
+        self._loaded = None if raw is None else stage(raw, "id").selectExpr("id", *contribution)
         entries = self._entries(literal_table(spark, [], UPDATE_SCHEMA), batch=0)
         self._ledger = VersionedTable(spark, files.join(folder, "ledger"), entries.schema, _newest_entries)
-        tallies = entries.selectExpr(*self._keys, *SUMMANDS)
+        tallies = entries.selectExpr(*self._keys, *self._summands)
         self._tallies = VersionedTable.of_sums(spark, files.join(folder, "tallies"), tallies.schema, self._keys)
 
     def read(self) -> DataFrame:
@@ -50,19 +59,19 @@ class RunningTallies:
         batch = self._tallies.last_batch() + 1
         self._ledger.commit(batch, self._entries(updates, batch))
         new = self._ledger.written_by(batch).where(f"batch = {batch}")
-        changes = self._corrections(new, batch) if batch else new.selectExpr(*self._keys, *SUMMANDS)
+        changes = self._corrections(new, batch) if batch else new.selectExpr(*self._keys, *self._summands)
         self._tallies.commit(batch, changes)
 
     def _count_loaded(self) -> None:
         if self._loaded is not None and self._tallies.last_batch() < 0:
             self._ledger.commit(0, self._ledger.written_by())
-            self._tallies.commit(0, tally(self._loaded, self._keys))
+            self._tallies.commit(0, self._loaded)
 
     def _entries(self, updates: DataFrame, batch: int) -> DataFrame:
         """What each crawl would contribute: its summands if the campaign has finished, and otherwise zeros."""
         crawl = ("id", *CRAWL_ORDER)
         cleaned = clean(updates.where("id IS NOT NULL"), *crawl, f"{IS_FINISHED} AS is_finished")
-        summands = (f"IF(is_finished, {summand}, 0) AS {name}" for name, summand in SUMMANDS.items())
+        summands = (f"IF(is_finished, {summand}, 0) AS {name}" for name, summand in self._summands.items())
         return cleaned.selectExpr(*crawl, f"{batch}L AS batch", *self._reported_keys, _MAGNITUDES, *summands)
 
     def _corrections(self, new: DataFrame, batch: int) -> DataFrame:
@@ -70,7 +79,7 @@ class RunningTallies:
         crawled = Lookup(new.select("id"), ["id"])
         entries = new.unionByName(crawled.join_to(self._ledger.unmerged(batch - 1), "left_semi"))
         if self._loaded is not None:
-            loaded = tally(crawled.join_to(self._loaded, "left_semi"), ["id", *self._keys])
+            loaded = roll_up(crawled.join_to(self._loaded, "left_semi"), ["id", *self._keys])
             entries = entries.unionByName(loaded, allowMissingColumns=True)
 
         # Loaded rows have no crawl, so they tie for the last place and are taken back together.
@@ -78,7 +87,7 @@ class RunningTallies:
         return (
             entries.withColumns({"place": F.rank().over(by_age), "newest_batch": F.first("batch").over(by_age)})
             .where(f"newest_batch = {batch} AND place <= 2")
-            .selectExpr(*self._keys, *(f"IF(place = 1, {name}, -{name}) AS {name}" for name in SUMMANDS))
+            .selectExpr(*self._keys, *(f"IF(place = 1, {name}, -{name}) AS {name}" for name in self._summands))
         )
 
 

@@ -2,22 +2,22 @@
 
 An interval adds its amounts where it starts and takes them back where it ends, so the total at any moment
 is a running sum along the group's timeline. That is one sort, where a range join is quadratic in the group.
+The timeline is cut into days, each of which opens with the balance of all days before it.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from fundsight.functions.columns import as_rows, named
 from fundsight.functions.epochs import SECONDS_PER_DAY
-from fundsight.operators.joins import salted_join
-from fundsight.operators.ordered import with_running_totals
+from fundsight.operators.joins import Lookup
+from fundsight.sources.scratch import measured_checkpoint
 
 # The most timeline entries of one group and day that are sorted in one task as they are.
 CROWDED_DAY_ENTRIES = 4 * SECONDS_PER_DAY
 
-_DAY = f"floor(_second / {SECONDS_PER_DAY})"
-
 
 def with_covering_totals(
     rows: DataFrame, keys: Sequence[str], *, moment: str, start: str, end: str, amounts: Mapping[str, str]
@@ -25,23 +25,43 @@ def with_covering_totals(
     """Add, for each of the ``amounts``, its sum over the group's rows whose interval covers this row's moment.
 
     ``moment``, ``start`` and ``end`` are SQL for epoch seconds; an interval includes its start but not its end.
-    Rows ride along on the timeline, a day to a task. If some day is crowded, the timeline is first reduced to
-    one entry per second, and the rows look their second up afterwards.
+    The rows ride along on the timeline, so nothing has to be joined back to them.
     """
     entries = [
         {"_second": moment, "_asks": "true", **dict.fromkeys(amounts, "0")},
         {"_second": start, "_asks": "false", **amounts},
         {"_second": end, "_asks": "false", **{name: f"-{amount}" for name, amount in amounts.items()}},
     ]
-    timeline = rows.selectExpr("*", as_rows(entries))
-    if timeline.groupBy(*keys, *named(day=_DAY)).count().where(f"count > {CROWDED_DAY_ENTRIES}").isEmpty():
-        return _answers(timeline, keys, list(amounts), rows.columns)
+    day = ["_day", *keys]
+    timeline = rows.selectExpr("*", as_rows(entries)).withColumn("_day", F.floor(F.col("_second") / SECONDS_PER_DAY))
+    sums = {name: f"sum({name})" for name in amounts}
+    days, found = measured_checkpoint(
+        timeline.groupBy(*day).agg(*named(_parts=f"ceil(count(*) / {CROWDED_DAY_ENTRIES})", **sums)),
+        is_crowded="bool_or(_parts > 1)",
+    )
+    so_far = Window.partitionBy(*keys).orderBy("_day")
+    openings = days.withColumns({name: F.sum(name).over(so_far) - F.col(name) for name in amounts})
+    if found["is_crowded"]:
+        pieces, piece = _split_crowded_days(timeline, openings, day, sums), [*day, "_part"]
+    else:
+        pieces, piece = timeline.unionByName(openings, allowMissingColumns=True), day
+
+    # An opening balance has no second, and so sorts first.
+    earlier = Window.partitionBy(*piece).orderBy("_second", "_asks").rowsBetween(Window.unboundedPreceding, 0)
+    totals = pieces.withColumns({name: F.sum(name).over(earlier) for name in amounts})
+    return totals.where("_asks").select(*rows.columns, *amounts)
 
-    seconds = timeline.groupBy(*keys, "_second", "_asks").agg(*named(**{name: f"sum({name})" for name in amounts}))
-    answers = _answers(seconds, keys, list(amounts), [*keys, "_second"])
-    return salted_join(rows.selectExpr("*", f"{moment} AS _second"), answers, [*keys, "_second"]).drop("_second")
 
+def _split_crowded_days(
+    timeline: DataFrame, openings: DataFrame, day: Sequence[str], sums: Mapping[str, str]
+) -> DataFrame:
+    """Deal each day's rows out to its parts, and give every part a copy of the day's changes, summed per second."""
+    crowded = Lookup(openings.where("_parts > 1").select(*day, "_parts"), day)
+
+    def with_parts(entries: DataFrame) -> DataFrame:
+        return crowded.join_to(entries, "left").fillna(1, ["_parts"])
 
-def _answers(timeline: DataFrame, keys: Sequence[str], amounts: Sequence[str], kept: Sequence[str]) -> DataFrame:
-    totals = with_running_totals(timeline, keys, ["_second", "_asks"], _DAY, amounts)
-    return totals.where("_asks").selectExpr(*kept, *(f"{name}_before AS {name}" for name in amounts))
+    dealt = with_parts(timeline.where("_asks")).selectExpr("*", "pmod(hash(spark_partition_id()), _parts) AS _part")
+    changes = with_parts(timeline.where("NOT _asks").groupBy(*day, "_second").agg(*named(**sums)))
+    copied = changes.unionByName(openings, allowMissingColumns=True)
+    return dealt.unionByName(copied.selectExpr("*", "explode(sequence(0, _parts - 1)) AS _part"), allowMissingColumns=True)

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from fundsight.functions.epochs import SECONDS_PER_HOUR, period_no
+from fundsight.functions.epochs import SECONDS_PER_MINUTE, period_no
 
 # A key is hot from this share of the rows on, so there are at most a thousand hot keys.
 HOT_SHARE = 0.001
@@ -21,5 +21,5 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> str:
 
 
 def time_bucket(rows: DataFrame, key: str, timestamp: str) -> str:
-    """A SQL bucket for the ``ordered`` operators: the hour for a hot key, and a single bucket for any other."""
-    return f"IF({hot_key_test(rows, [key])}, {period_no(timestamp, SECONDS_PER_HOUR)}, 0)"
+    """A SQL bucket for the ``ordered`` operators: the minute for a hot numeric key, and one bucket for any other."""
+    return f"IF({hot_key_test(rows, [key])}, {period_no(timestamp, SECONDS_PER_MINUTE)}, {key})"

@@ -5,6 +5,7 @@ rolled up to coarser groups, or corrected by subtracting rows, without reading t
 means are derived from them last. Catalyst prunes the tallies, and so the input columns, that go unused.
 """
 
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -107,8 +108,15 @@ def tally_each(staged: DataFrame, grains: Sequence[Sequence[str]]) -> list[DataF
 
 
 def roll_up(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The tallies of coarser groups."""
-    return tallies.groupBy(*keys).agg(*named(**ADDED_TALLIES))
+    """The same tallies for coarser groups."""
+    present = {name: ADDED_TALLIES[name] for name in tallies.columns if name in ADDED_TALLIES}
+    return tallies.groupBy(*keys).agg(*named(**present))
+
+
+def summands_of(metric_names: Sequence[str]) -> dict[str, str]:
+    """Just the ``SUMMANDS`` that these metrics need, for tallies that are stored and so cannot be pruned."""
+    needed = {"campaigns", *(word for name in metric_names for word in re.findall(r"\w+", METRICS[name].sql))}
+    return {name: summand for name, summand in SUMMANDS.items() if name in needed}
 
 
 def metrics(*names: str) -> list[Column]:

@@ -21,6 +21,7 @@ from fundsight.sources.warehouse import Warehouse
 MIN_COUNTRY_CAMPAIGNS = 10
 
 _OUTCOMES = ("total_campaigns", "successful_campaigns", "success_rate_pct")
+MONTHLY_METRICS = (*_OUTCOMES, "total_pledged_usd", "avg_pledged_usd", "avg_goal_usd", "avg_backers", "staff_pick_count")
 
 # Every mart's grain is part of one of these two, and each has only thousands of combinations.
 _SHARED_GRAINS = (
@@ -102,13 +103,12 @@ def goal_size_analysis(tallies: DataFrame) -> DataFrame:
 
 def monthly_trends(tallies: DataFrame) -> DataFrame:
     """Launches, success and funding per UTC launch month."""
-    picks = METRICS["staff_pick_count"]
-    return tallies.where("launch_year IS NOT NULL").select(
+    dated = tallies.where("launch_year IS NOT NULL")
+    return dated.select(
         *_staged_keys("launch_year", "launch_month"),
         described("make_date(int(launch_year), int(launch_month), 1)", "month_start", "The month's first day"),
-        *metrics(*_OUTCOMES, "total_pledged_usd", "avg_pledged_usd", "avg_goal_usd", "avg_backers"),
-        described(picks.sql, "staff_picks", picks.description),
-    )
+        *metrics(*MONTHLY_METRICS),
+    ).withColumnRenamed("staff_pick_count", "staff_picks")
 
 
 def staff_pick_impact(tallies: DataFrame) -> DataFrame:

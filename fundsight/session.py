@@ -10,7 +10,10 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_METHOD_LIMIT_SETTING, _MAX_COMPILED_METHOD_BYTES = "spark.sql.codegen.hugeMethodLimit", 8000
+_MAX_COMPILED_METHOD_BYTES = 8000
+
+# Some streams remember a key for good, which would outgrow the default store on the executors' heaps.
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 _CONCURRENT_JOBS = 8
 
@@ -24,6 +27,7 @@ def build_session(name: str) -> SparkSession:
         .getOrCreate()
     )
     keep_code_compilable(spark)
+    _unless_set(spark, "spark.sql.streaming.stateStore.providerClass", _STATE_ON_DISK)
     return spark
 
 
@@ -33,8 +37,7 @@ def keep_code_compilable(spark: SparkSession) -> None:
     Spark fuses a scan and all its expressions into one method. With every staged column in it, that method
     is interpreted and runs five times slower than the smaller ones that Spark generates under this setting.
     """
-    if spark.conf.get(_METHOD_LIMIT_SETTING, None) is None:
-        spark.conf.set(_METHOD_LIMIT_SETTING, _MAX_COMPILED_METHOD_BYTES)
+    _unless_set(spark, "spark.sql.codegen.hugeMethodLimit", _MAX_COMPILED_METHOD_BYTES)
 
 
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
@@ -45,3 +48,8 @@ def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Ite
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
+
+
+def _unless_set(spark: SparkSession, setting: str, value: str | int) -> None:
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, value)

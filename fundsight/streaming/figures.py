@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from fundsight.functions.bands import plausible_duration
 from fundsight.functions.columns import named
 from fundsight.functions.epochs import utc_date_of
-from fundsight.functions.numbers import percentage
 from fundsight.incremental.running_tallies import RunningTallies
+from fundsight.operators.outcomes import OUTCOME_COLUMNS, SUCCESS_RATE
 from fundsight.operators.tallies import metrics
 from fundsight.plans.staging import IS_LIVE, RAW_DURATION_DAYS, clean
 from fundsight.sources import files
@@ -28,15 +28,12 @@ FLAWS = {
 
 def category_success(updates: DataFrame, folder: str) -> Stream:
     """Keep success and money per main category, counting each campaign once, by its latest crawl."""
-    tallies = RunningTallies(updates.sparkSession, folder, ["main_category"])
+    reported = (*OUTCOME_COLUMNS, "total_pledged_usd")
+    tallies = RunningTallies(updates.sparkSession, folder, ["main_category"], reported)
 
     def figures() -> DataFrame:
-        return tallies.read().select(
-            "main_category",
-            *metrics("total_campaigns", "successful_campaigns"),
-            *named(success_rate_pct=percentage("successes", "campaigns")),
-            *metrics("total_pledged_usd"),
-        )
+        categories = tallies.read().select("main_category", *metrics(*reported))
+        return categories.selectExpr("main_category", *OUTCOME_COLUMNS, SUCCESS_RATE, "total_pledged_usd")
 
     return Stream([each_batch(updates, folder, lambda batch, _: tallies.apply(batch))], figures)
 

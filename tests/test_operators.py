@@ -125,7 +125,7 @@ def test_results_are_the_same_when_nothing_is_small_enough_for_a_shortcut(
 ):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
-    monkeypatch.setattr(intervals, "CROWDED_DAY_ENTRIES", 0)
+    monkeypatch.setattr(intervals, "CROWDED_DAY_ENTRIES", 1)
     assert_matches_sql(query(spark, awkward_data), crosscheck.statement(query.__name__), awkward_data)
 
 
