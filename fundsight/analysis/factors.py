@@ -55,8 +55,10 @@ def factor_ranking(staged: DataFrame) -> DataFrame:
             )
         )
         .withColumn("all_five", F.collect_list("information_bits").over(Window.partitionBy()))
-        .withColumn("factor_rank", F.expr(f"1L + size(filter(all_five, bits -> bits - information_bits > {_TIE_BITS}))"))
-        .drop("all_five")
+        .selectExpr(
+            "* EXCEPT (all_five)",
+            f"1L + size(filter(all_five, bits -> bits - information_bits > {_TIE_BITS})) AS factor_rank",
+        )
     )
 
 
@@ -66,8 +68,8 @@ def rate_intervals(staged: DataFrame, z: float = Z_95) -> DataFrame:
     cells = count_outcomes(with_bands(staged.where("goal_usd IS NOT NULL")), keys)
     overall = cells.selectExpr(percentage("sum(successful_campaigns)", "sum(total_campaigns)")).scalar()
     low, high = wilson_interval("successful_campaigns", "total_campaigns", z)
-    verdict = F.when(F.col("low_pct") > overall, "above").when(F.col("high_pct") < overall, "below").otherwise("unclear")
-    return cells.select("*", *named(low_pct=low, high_pct=high)).withColumn("verdict", verdict)
+    side = F.when(F.col("low_pct") > overall, "above").when(F.col("high_pct") < overall, "below")
+    return cells.select("*", *named(low_pct=low, high_pct=high)).withColumn("verdict", side.otherwise("unclear"))
 
 
 def wilson_interval(successes: str, trials: str, z: float = Z_95) -> tuple[str, str]:

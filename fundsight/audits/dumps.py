@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from fundsight.functions.columns import as_rows, named
@@ -108,5 +107,5 @@ def _coverage(table: str, rows: DataFrame) -> DataFrame:
         }
 
     counts = {f"filled_{name}": filled(name) for name in SOURCE_SCHEMA.names}
-    per_shard = rows.groupBy(F.lit(table).alias("source_table"), "shard_no").agg(*named(shard_rows="count(*)", **counts))
-    return per_shard.selectExpr("source_table", "shard_no", as_rows(map(entry, SOURCE_SCHEMA)))
+    per_shard = rows.groupBy("shard_no").agg(*named(shard_rows="count(*)", **counts))
+    return per_shard.selectExpr(f"{quoted(table)} AS source_table", "shard_no", as_rows(map(entry, SOURCE_SCHEMA)))

@@ -1,5 +1,5 @@
 -- uses: raw_rows as source_rows, cleaned_rows
-WITH judged AS (
+WITH examined AS (
     SELECT *, campaign_id IS NULL OR coalesce(state_raw, -1) NOT IN (0, 1) AS dropped FROM cleaned_rows
 )
 SELECT
@@ -14,5 +14,5 @@ SELECT
         if(NOT dropped AND campaign_duration_days < 1, 'duration_below_1', NULL),
         if(NOT dropped AND campaign_duration_days > 120, 'duration_above_120', NULL)
     ) AS reasons
-FROM judged
+FROM examined
 QUALIFY reasons != ''

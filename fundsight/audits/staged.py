@@ -24,9 +24,10 @@ def fx_conversion(staged: DataFrame) -> DataFrame:
     """
     comparable = "goal_usd IS NOT NULL AND fx_rate > 0"
     return (
-        staged.select(
+        staged.selectExpr(
             "currency_code",
-            *named(divided=f"IF({comparable}, goal_usd, NULL)", product=f"IF({comparable}, goal_local * fx_rate, NULL)"),
+            f"IF({comparable}, goal_usd, NULL) AS divided",
+            f"IF({comparable}, goal_local * fx_rate, NULL) AS product",
         )
         .groupBy("currency_code")
         .agg(

@@ -76,6 +76,8 @@ class Levels(NamedTuple):
         return f"{self.column} {for_one} {listed}" if len(literals) == 1 else f"{self.column} {for_many} ({listed})"
 
 
+Axis = Steps | Levels
+
 _FIXED_AXES = (
     Steps("goal_usd", [step * 10**power for power in range(1, 6) for step in (10, 15, 20, 30, 50, 75)], 5000),
     Steps("campaign_duration_days", (8, 15, 22, 29, 31, 36, 41, 46, 61, 91), 30),
@@ -86,7 +88,7 @@ _LISTED_COLUMNS = ("main_category", "country_code")
 
 def learn_rules(staged: DataFrame, depth: int = 4, min_share: float = 0.01) -> DataFrame:
     """Up to 2**depth SQL conditions, best chance first, of which every campaign meets exactly one."""
-    fixed_bins = named(**{f"{axis.column}_bin": axis.bin_no() for axis in _FIXED_AXES})
+    fixed_bins = named(**_bin_columns(_FIXED_AXES))
     cells, counted = measured_checkpoint(
         count_outcomes(staged, [*_LISTED_COLUMNS, *fixed_bins]), campaigns="sum(total_campaigns)"
     )
@@ -94,12 +96,9 @@ def learn_rules(staged: DataFrame, depth: int = 4, min_share: float = 0.01) -> D
         return literal_table(staged.sparkSession, [], _RULES_SCHEMA)
     listed = _levels_by_success(cells, counted["campaigns"])
     axes = [*listed, *_FIXED_AXES]
-    binned = cells.selectExpr(
-        "*",
-        "successful_campaigns / total_campaigns AS label",
-        *(f"{axis.bin_no()} AS {axis.column}_bin" for axis in listed),
-    )
-    examples = VectorAssembler(inputCols=[f"{axis.column}_bin" for axis in axes], outputCol="features").transform(binned)
+    assembler = VectorAssembler(inputCols=list(_bin_columns(axes)), outputCol="features")
+    rate = "successful_campaigns / total_campaigns"
+    examples = assembler.transform(cells.select("*", *named(label=rate, **_bin_columns(listed))))
     tree = DecisionTreeRegressor(
         weightCol="total_campaigns",
         leafCol="leaf",
@@ -110,14 +109,17 @@ def learn_rules(staged: DataFrame, depth: int = 4, min_share: float = 0.01) -> D
     ).fit(examples)
 
     # PySpark wraps no tree nodes, so the splits are read from the JVM's model.
-    leaves = _leaves(tree._java_obj.rootNode(), {number: axis.bins for number, axis in enumerate(axes)})
-    texts = [" AND ".join(test for number, bins in leaf.items() for test in axes[number].tests(bins)) for leaf in leaves]
+    texts = [_rule_text(axes, leaf) for leaf in _leaves(tree._java_obj.rootNode(), [axis.bins for axis in axes])]
     counts = add_outcomes(tree.transform(examples), ["leaf"]).collect()
     best_first = sorted(counts, key=lambda row: (-row.successful_campaigns / row.total_campaigns, row.leaf))
-    rules = [(number, texts[int(leaf)] or _ALWAYS, *outcomes) for number, (leaf, *outcomes) in enumerate(best_first, 1)]
+    rules = [(number, texts[int(leaf)], *outcomes) for number, (leaf, *outcomes) in enumerate(best_first, 1)]
     return literal_table(staged.sparkSession, rules, _RULES_SCHEMA)
 
 
+def _bin_columns(axes: Sequence[Axis]) -> dict[str, str]:
+    return {f"{axis.column}_bin": axis.bin_no() for axis in axes}
+
+
 def _levels_by_success(cells: DataFrame, campaigns: int) -> list[Levels]:
     """Each listed column's common levels in order of success rate, so that one cut parts the good from the bad."""
     stacked = cells.unpivot(list(OUTCOME_COLUMNS), list(_LISTED_COLUMNS), "column", "level")
@@ -134,14 +136,19 @@ def _ascending(rate_of: Mapping[str | None, float]) -> list[str | None]:
     return sorted(rate_of, key=lambda literal: (rate_of[literal], literal or ""))
 
 
-def _leaves(node, bins: dict[int, range]) -> Iterator[dict[int, range]]:
-    """For each leaf under a node, from left to right, the bins of each feature that lead to it."""
+def _leaves(node, bins: list[range]) -> Iterator[list[range]]:
+    """For each leaf under a node, from left to right, the bins of each axis that lead to it."""
     if node.numDescendants() == 0:
         yield bins
         return
-    feature, cut = node.split().featureIndex(), math.floor(node.split().threshold()) + 1
-    yield from _leaves(node.leftChild(), bins | {feature: range(bins[feature].start, cut)})
-    yield from _leaves(node.rightChild(), bins | {feature: range(cut, bins[feature].stop)})
+    axis, cut = node.split().featureIndex(), math.floor(node.split().threshold()) + 1
+    sides = [(node.leftChild(), range(bins[axis].start, cut)), (node.rightChild(), range(cut, bins[axis].stop))]
+    for child, narrowed in sides:
+        yield from _leaves(child, [*bins[:axis], narrowed, *bins[axis + 1 :]])
+
+
+def _rule_text(axes: Sequence[Axis], leaf: Sequence[range]) -> str:
+    return " AND ".join(test for axis, bins in zip(axes, leaf, strict=True) for test in axis.tests(bins)) or _ALWAYS
 
 
 def _or_null(test: str, column: str) -> str:

@@ -49,7 +49,7 @@ def score(model: Scorecard | None, campaigns: DataFrame, *kept: str) -> DataFram
 
 
 def predict_later(warehouse: Warehouse, staged: DataFrame, first_test_day: date = FIRST_TEST_DAY) -> DataFrame:
-    """Save a model of the campaigns that ended before a day, and store and judge its scores of the later ones."""
+    """Save a model of the campaigns that ended before a day, and store its later scores and their quality."""
     model = train(staged.where(ended_before(first_test_day)))
     if model is not None:
         model.save(warehouse, HOLDOUT_MODEL)
@@ -71,7 +71,7 @@ def score_live(warehouse: Warehouse, raw: DataFrame, *, retrain: bool = True) ->
 
 
 def backtest(warehouse: Warehouse, staged: DataFrame, years: Sequence[int] = BACKTEST_YEARS) -> DataFrame:
-    """Score each year's launches with a model of the campaigns that ended before it, and judge each year.
+    """Score each year's launches with a model of the campaigns that ended before it, and report on each year.
 
     However many years there are, one scan counts the cells of all their models and a second one scores.
     """

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Rows drawn at a time, so that their counts for all resamples stay in the processor's cache.
@@ -24,7 +25,11 @@ def resampled_sums(rows: DataFrame, keys: Sequence[str], value: str, resamples:
     """Partial counts ``n`` and sums ``total`` of the value per group and ``resample_no``, for the caller to add up.
 
     Resample 0 is the data as it is. Each partition seeds its own generator, so a retried task repeats its draws.
+    The helpers are closures, which travel with the task, so executors need no copy of this package.
     """
+    schema = StructType([*rows.select(*keys).schema, *StructType.fromDDL("counts array<double>, totals array<double>")])
+    arrow_schema = to_arrow_schema(schema)
+
     # The inverse of the Poisson distribution for each 16-bit number: a draw is then one lookup.
     cumulative = np.cumsum([math.exp(-1) / math.factorial(copies) for copies in range(12)])
     poisson = np.searchsorted(cumulative, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
@@ -39,26 +44,22 @@ def resampled_sums(rows: DataFrame, keys: Sequence[str], value: str, resamples:
             sums[:, 1:] += block @ poisson.take(draws).astype(float)
         return sums
 
+    def release(held: dict[tuple, np.ndarray]) -> pa.RecordBatch:
+        columns = zip(*((*key, *held.pop(key)) for key in list(held)), strict=True)
+        return pa.record_batch([list(column) for column in columns], schema=arrow_schema)
+
     def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng([seed, TaskContext.get().partitionId()])
-        held, key_fields = {}, []
-
-        def release() -> pa.RecordBatch:
-            fields = [*key_fields, pa.field("counts", pa.list_(pa.float64())), pa.field("totals", pa.list_(pa.float64()))]
-            columns = zip(*((*key, *held.pop(key)) for key in list(held)), strict=True)
-            return pa.record_batch([list(column) for column in columns], schema=pa.schema(fields))
-
+        held = {}
         for batch in batches:
-            key_fields = [batch.schema.field(key) for key in keys]
             groups = pa.table(batch).group_by(list(keys), use_threads=False).aggregate([(value, "list")])
             for *key, values in zip(*(groups[key].to_pylist() for key in keys), groups[f"{value}_list"], strict=True):
                 held[tuple(key)] = held.get(tuple(key), 0) + sums_of(values.values.to_numpy(), random)
             if len(held) > _HELD_GROUPS:
-                yield release()
+                yield release(held)
         if held:
-            yield release()
+            yield release(held)
 
-    schema = StructType([*rows.select(*keys).schema, *StructType.fromDDL("counts array<double>, totals array<double>")])
     return (
         rows.selectExpr(*keys, f"double({value}) AS {value}")
         .mapInArrow(resample, schema)

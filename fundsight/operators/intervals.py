@@ -63,5 +63,6 @@ def _split_crowded_days(
 
     dealt = with_parts(timeline.where("_asks")).selectExpr("*", "pmod(hash(spark_partition_id()), _parts) AS _part")
     changes = with_parts(timeline.where("NOT _asks").groupBy(*day, "_second").agg(*named(**sums)))
-    copied = changes.unionByName(openings, allowMissingColumns=True)
-    return dealt.unionByName(copied.selectExpr("*", "explode(sequence(0, _parts - 1)) AS _part"), allowMissingColumns=True)
+    shared = changes.unionByName(openings, allowMissingColumns=True)
+    copies = shared.selectExpr("*", "explode(sequence(0, _parts - 1)) AS _part")
+    return dealt.unionByName(copies, allowMissingColumns=True)

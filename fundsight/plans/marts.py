@@ -21,7 +21,14 @@ from fundsight.sources.warehouse import Warehouse
 MIN_COUNTRY_CAMPAIGNS = 10
 
 _OUTCOMES = ("total_campaigns", "successful_campaigns", "success_rate_pct")
-MONTHLY_METRICS = (*_OUTCOMES, "total_pledged_usd", "avg_pledged_usd", "avg_goal_usd", "avg_backers", "staff_pick_count")
+MONTHLY_METRICS = (
+    *_OUTCOMES,
+    "total_pledged_usd",
+    "avg_pledged_usd",
+    "avg_goal_usd",
+    "avg_backers",
+    "staff_pick_count",
+)
 
 # Every mart's grain is part of one of these two, and each has only thousands of combinations.
 _SHARED_GRAINS = (

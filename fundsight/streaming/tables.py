@@ -1,6 +1,6 @@
 """Streams that keep a table of campaigns or of crawls current. Each stores all it needs in its own folder."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundsight.functions.columns import named
@@ -89,8 +89,8 @@ def funded_alerts(updates: DataFrame, folder: str) -> Stream:
     """
     path = files.join(folder, "table")
     funded = updates.where(f"{IS_LIVE} AND {HAS_REACHED_GOAL}")
-    alerts = first_sightings(funded, ["id"], alert="min(struct(arrived_at, update_id, crawled_at, goal, pledged))")
-    alerts = alerts.select("id", "alert.update_id", "alert.crawled_at", "alert.arrived_at", "alert.goal", "alert.pledged")
+    firsts = first_sightings(funded, ["id"], alert="min(struct(arrived_at, update_id, crawled_at, goal, pledged))")
+    alerts = firsts.select("id", "alert.*").select("id", "update_id", "crawled_at", "arrived_at", "goal", "pledged")
 
     def write(rows: DataFrame, batch: int) -> None:
         files.replace_parquet(rows.hint("rebalance"), files.join(path, f"batch={batch}"))
@@ -101,5 +101,5 @@ def funded_alerts(updates: DataFrame, folder: str) -> Stream:
     return Stream([each_batch(alerts, folder, write)], stored)
 
 
-def _instant(micros: int | None):
+def _instant(micros: int | None) -> Column:
     return F.timestamp_micros(F.lit(micros).cast("bigint"))

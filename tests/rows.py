@@ -112,9 +112,12 @@ def file_stamps(folder: str | Path) -> dict[str, int]:
 
 
 _AWKWARD_VALUES = {
-    "name": ["Plain", "", None, "It's \"quoted\"\t🎲\n", "é", "é"],
-    "category": [*["games/board games"] * 7, "Games/Video", " art/ Oil ", "　ART ", "art/", "/", "a/b/c", ""]
-    + [None, "music", "música/jazz", "o'clock\\${x}=1"],
+    "name": ["Plain", "", None, "It's \"quoted\"\t🎲\n", "\u00e9", "e\u0301"],
+    "category": [
+        *["games/board games"] * 7,
+        *("Games/Video", " art/ Oil ", "\u3000ART\u00a0", "art/", "/", "a/b/c", "", None),
+        *("music", "música/jazz", "o'clock\\${x}=1"),
+    ],
     "country": [*["US"] * 5, " us\t", "GB", "GB", "de", "", None],
     "country_displayable_name": ["One", "One", "One", "Another", None],
     "state": [0, 0, 0, 0, 1, 1, 1, 2, 2, 3, -1, None],
@@ -147,7 +150,8 @@ def awkward_tables(size: int = 600, seed: int = 1) -> dict[str, list[dict]]:
         return row | ({"launched_date": None} if chance.random() < 0.05 else {})
 
     def drifted(row: dict) -> dict:
-        blurred = {name: NAN if row[name] is None else row[name] + chance.choice([0.0, 0.0, 0.5]) for name in _AS_DOUBLES}
+        fractions = [0.0, 0.0, 0.5]
+        blurred = {name: NAN if row[name] is None else row[name] + chance.choice(fractions) for name in _AS_DOUBLES}
         return row | blurred | {"goal": chance.choice([0, 1000, None]), "has_video": True}
 
     def crawl(update_id: int) -> dict:

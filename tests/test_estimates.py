@@ -19,7 +19,8 @@ def data_dir(request) -> str:
 
 
 def staged_rows(data_dir: str, *columns: str, where: str = "true") -> list:
-    return sql_rows(f"SELECT {', '.join(columns)} FROM ({crosscheck.statement('stg_campaigns')}) WHERE {where}", data_dir)
+    staged = crosscheck.statement("stg_campaigns")
+    return sql_rows(f"SELECT {', '.join(columns)} FROM ({staged}) WHERE {where}", data_dir)
 
 
 def assert_near_in_rank(estimate: float, values: list[float], share: float, error: float) -> None:
@@ -38,7 +39,8 @@ def test_approximate_goal_quantiles(spark, data_dir):
 
 
 def test_pledge_quantiles_from_monthly_sketches(spark, data_dir):
-    rows = staged_rows(data_dir, "launch_year", "launch_month", "pledged_usd", where="launch_year + pledged_usd NOT NULL")
+    known = "launch_year IS NOT NULL AND pledged_usd IS NOT NULL"
+    rows = staged_rows(data_dir, "launch_year", "launch_month", "pledged_usd", where=known)
     result = queries.pledged_quantile_rollup(spark, data_dir).collect()
     assert {row.launch_year for row in result} == {None, *(year for year, _, _ in rows)}
     for row in result:

@@ -92,7 +92,8 @@ def test_the_fit_converges_quickly_when_some_levels_are_a_billion_times_rarer_th
 
 
 def test_factor_importance_is_that_of_the_exact_solutions(spark, data_dir):
-    (training, levels, outcomes), (test, _, later_outcomes) = (factor_rows(data_dir, part) for part in (TRAINING, LATER))
+    training, levels, outcomes = factor_rows(data_dir, TRAINING)
+    test, _, later_outcomes = factor_rows(data_dir, LATER)
     losses = {}
     for left_out in ("none", *FACTORS):
         kept = [level for level in levels if level[0] != left_out]
@@ -109,7 +110,8 @@ def test_there_are_no_odds_without_both_outcomes(spark):
 
 def test_success_is_predicted_well_and_the_stored_report_says_how_well(spark, warehouse, typical_data):
     scores = success.predict_later(warehouse, read_staged(spark, typical_data)).collect()
-    assert_same_rows([row[:3] for row in scores], campaigns(typical_data, "campaign_id, launched_date, is_successful", LATER))
+    later = campaigns(typical_data, "campaign_id, launched_date, is_successful", LATER)
+    assert_same_rows([row[:3] for row in scores], later)
     _, _, outcomes, chances = zip(*scores)
     ((usual_rate,),) = campaigns(typical_data, "avg(state_raw)", TRAINING)
     assert roc_auc(outcomes, chances) >= 0.70
@@ -129,9 +131,9 @@ def test_running_campaigns_are_scored_well_by_their_later_outcomes(spark, large_
     outcomes, scores = dict(sql_rows(ended, large_data)), queries.live_campaign_scores(spark, large_data).collect()
     running = sql_rows("SELECT id FROM raw_campaigns WHERE state = 2 AND id IS NOT NULL", large_data)
     assert_same_rows([row[:1] for row in scores], running)
-    judged = [(outcomes[row.campaign_id], row.success_probability) for row in scores if row.campaign_id in outcomes]
-    assert len(judged) >= 400
-    assert roc_auc(*zip(*judged)) >= 0.66
+    decided = [(outcomes[row.campaign_id], row.success_probability) for row in scores if row.campaign_id in outcomes]
+    assert len(decided) >= 400
+    assert roc_auc(*zip(*decided)) >= 0.66
 
 
 def test_the_backtest_holds_up_in_every_year(spark, typical_data):
@@ -139,10 +141,10 @@ def test_the_backtest_holds_up_in_every_year(spark, typical_data):
     years = grouped((row.launch_year, row.training_rows, row[3:]) for row in scores)
     assert sorted(year for year, _ in years) == list(success.BACKTEST_YEARS)
     assert roc_auc(*zip(*(row[3:] for row in scores))) >= 0.70
-    for (year, training_rows), judged in years.items():
+    for (year, training_rows), decided in years.items():
         counts = f"count_if(launch_year < {year} AND year(deadline_date) < {year}), count_if(launch_year = {year})"
-        assert [(training_rows, len(judged))] == campaigns(typical_data, counts)
-        assert roc_auc(*zip(*judged)) >= 0.65
+        assert [(training_rows, len(decided))] == campaigns(typical_data, counts)
+        assert roc_auc(*zip(*decided)) >= 0.65
 
 
 def test_pledges_are_predicted_better_than_by_their_mean(spark, typical_data):
@@ -187,8 +189,8 @@ def test_one_campaign_is_enough_to_learn_pledges_from(spark, warehouse, pledged)
 def test_segments_are_compact_and_their_stored_centres_reproduce_them(spark, warehouse, typical_data):
     rows = read_staged(spark, typical_data)
     result = segments.segment(warehouse, rows).collect()
-    usable = "least(goal_usd, pledged_usd, backers_count) >= 0 AND goal_usd + pledged_usd + backers_count IS NOT NULL"
-    expected = campaigns(typical_data, f"campaign_id, {', '.join(segments.FEATURES)}", f"{usable} AND duration_bucket > ''")
+    usable = "goal_usd >= 0 AND pledged_usd >= 0 AND backers_count >= 0 AND campaign_duration_days BETWEEN 1 AND 120"
+    expected = campaigns(typical_data, f"campaign_id, {', '.join(segments.FEATURES)}", usable)
     assert_same_rows([row[:5] for row in result], expected)
 
     points = pd.DataFrame([[*np.log1p(row[1:4]), row[4]] for row in result])
@@ -211,7 +213,8 @@ def test_every_campaign_meets_exactly_one_rule_in_either_engine(spark, data_dir)
     met = " + ".join(f"CAST(({rule.rule_text}) IS TRUE AS INT)" for rule in rules)
     assert campaigns(data_dir, f"DISTINCT {met}") == read_staged(spark, data_dir).selectExpr(met).distinct().collect()
     assert campaigns(data_dir, f"DISTINCT {met}") == [(1,)]
-    assert [rule[2:] for rule in rules] == [campaigns(data_dir, "count(*), sum(state_raw)", rule[1])[0] for rule in rules]
+    for rule in rules:
+        assert [rule[2:]] == campaigns(data_dir, "count(*), sum(state_raw)", rule.rule_text)
     totals, successes = np.array([rule[2:] for rule in rules]).T
     assert 1 < len(rules) <= 16
     assert totals.min() >= totals.sum() / 100

@@ -22,7 +22,8 @@ from fundsight.sources.literals import literal_table
 from tests.compare import assert_matches_sql, assert_same_rows
 
 _chance = random.Random(0)
-SERIES = [(_chance.choice(["hot", "hot", "hot", "cold", None]), time, _chance.choice([1, 1, 1, 2])) for time in range(400)]
+_KEYS = ["hot", "hot", "hot", "cold", None]
+SERIES = [(_chance.choice(_KEYS), time, _chance.choice([1, 1, 1, 2])) for time in range(400)]
 
 
 @pytest.fixture
@@ -140,7 +141,8 @@ def test_raking_cells_equals_raking_the_campaigns_one_by_one(spark, awkward_data
         wanted, current = Counter(row[margin] for row in picks), Counter()
         for row, weight in zip(others, weights):
             current[row[margin]] += weight
-        weights = [weight and weight * wanted[row[margin]] / current[row[margin]] for row, weight in zip(others, weights)]
+        scales = {level: wanted[level] / total if total else 1 for level, total in current.items()}
+        weights = [weight * scales[row[margin]] for row, weight in zip(others, weights)]
 
     expected = []
     for category in {row.main_category for row in picks + others}:

@@ -41,7 +41,8 @@ def test_copies_of_a_campaign_are_cut_before_the_shuffle(spark, typical_data, pl
 
 
 def test_reads_of_the_raw_table_prune_months_and_push_the_clustering_keys_down(spark, awkward_data, plan_of):
-    assert re.search(r"PartitionFilters: .*launched_month.* >= 2019-03-01", plan_of(raw_launched_between(spark, awkward_data)))
+    date_range = plan_of(raw_launched_between(spark, awkward_data))
+    assert re.search(r"PartitionFilters: .*launched_month.* >= 2019-03-01", date_range)
     lookup = plan_of(raw_category_country_lookup(spark, awkward_data))
     assert "EqualTo(category,games/board games), EqualTo(country,GB)" in lookup
 
