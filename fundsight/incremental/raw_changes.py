@@ -4,7 +4,7 @@ import logging
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundsight.functions.columns import named
@@ -54,8 +54,7 @@ def upsert(table: RawTable, updates: DataFrame) -> None:
         log.info("no crawl is newer than what %s holds", table.path)
         return
     replaced = Lookup(newer.select("id"), ["id"])
-    kept = replaced.join_to(stored.where(in_months(months)), "left_anti")
-    table.rewrite_months(kept.unionByName(newer.select(*stored.columns)), months)
+    table.rewrite_months(newer.select(*stored.columns), months, _without(stored.where(in_months(months)), replaced))
     log.info("merged %d campaigns into %d months of %s", replaced.count, len(months), table.path)
 
 
@@ -102,6 +101,25 @@ def compact(table: RawTable, max_small_files: int = 8) -> None:
     log.info("compacted %d months of %s", len(months), table.path)
 
 
+def _without(stored: DataFrame, ids: Lookup) -> DataFrame:
+    """The stored rows that have none of the ids, with the rows of each file still together.
+
+    A shuffle join would scatter them. So many ids are first traced to their files, from the id column alone,
+    and then sent to meet each file's rows. No task gets more of a hot id than a few files hold.
+    """
+    if ids.is_small:
+        return ids.join_to(stored, "left_anti")
+    located = stored.withColumn("_file", F.xxhash64("_metadata.file_path"))
+    removals = ids.join_to(located.select("id", "_file"), "left_semi").withColumn("_is_removal", F.lit(True))
+    return (
+        located.unionByName(removals, allowMissingColumns=True)
+        .repartition("_file")
+        .withColumn("_removals", F.count("_is_removal").over(Window.partitionBy("id", "_file")))
+        .where("_removals = 0")
+        .select(*stored.columns)
+    )
+
+
 def _months_between(first: date, last: date) -> list[date]:
     start, end = (day.year * 12 + day.month - 1 for day in (first, last))
     return [date(number // 12, number % 12 + 1, 1) for number in range(start, end + 1)]

@@ -51,9 +51,13 @@ class Lookup:
         """The distinct keys of some rows, to pick their partners out of a much larger table."""
         return cls(rows.select(key).distinct(), [key])
 
+    @property
+    def is_small(self) -> bool:
+        return self.size <= BROADCAST_LIMIT_BYTES
+
     def join_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join with ``rows`` on the left."""
-        if self.size <= BROADCAST_LIMIT_BYTES:
+        if self.is_small:
             return join_on(rows, F.broadcast(self.rows), self.keys, how)
         return salted_join(rows, self.rows, self.keys, how)
 

@@ -102,7 +102,7 @@ def register_raw(warehouse: Warehouse) -> None:
 
 def staging_view(warehouse: Warehouse) -> DataFrame:
     """The published view. A catalog that has forgotten it, as one in memory does, is told again."""
-    warehouse.require_complete(RAW_TABLE)
+    raw_table(warehouse).require_whole()
     if warehouse.is_registered(STAGING_VIEW):
         return warehouse.spark.table(warehouse.catalog_name(STAGING_VIEW))
     return _publish_staging(warehouse)
@@ -140,7 +140,7 @@ def _size(asset: str, rows: DataFrame, counted: str) -> DataFrame:
 
 
 def _publish_staging(warehouse: Warehouse) -> DataFrame:
-    warehouse.require_complete(RAW_TABLE)
+    raw_table(warehouse).require_whole()
     if not warehouse.is_registered(RAW_TABLE):
         register_raw(warehouse)
     return publish_view(warehouse, RAW_TABLE)

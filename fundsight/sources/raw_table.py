@@ -42,6 +42,7 @@ class RawTable:
 
     def read(self, *, with_versions: bool = False) -> DataFrame:
         """All rows, with launched_month, and on request the crawl that each was last merged from."""
+        self.require_whole()
         fields = [*RAW_SCHEMA, *(VERSION_FIELDS if with_versions else ()), STORED_SCHEMA[MONTH]]
         return files.read_parquet(self.spark, self.path, StructType(fields))
 
@@ -84,27 +85,37 @@ class RawTable:
         self.finish_pending_rewrite()
         self._overwrite(_ranged(rows), months)
 
-    def rewrite_months(self, rows: DataFrame, months: Collection[Month]) -> None:
+    def rewrite_months(self, rows: DataFrame, months: Collection[Month], kept: DataFrame | None = None) -> None:
         """Like ``replace_months``, for rows that are derived from the table itself.
 
+        ``kept`` are further rows that still lie as they did in their files, and so need no new clustering.
         Spark swaps partitions one by one, so a stop can take a month's only copy. The new content is
         therefore written to a journal first, from which the next writer can finish the swap.
         """
         name = uuid.uuid4().hex
-        files.replace_parquet(_ranged(rows), files.join(self._journal, name))
+        content = _ranged(rows) if kept is None else kept.unionByName(_ranged(rows))
+        files.replace_parquet(content, files.join(self._journal, name))
         days = [month and month.toordinal() for month in months]
         files.write_text(self.spark, self._pending, json.dumps({"rows": name, "months": days}))
         self._publish(name, months)
         files.remove_own_folder(self.spark, files.join(self._journal, name))
 
     def finish_pending_rewrite(self) -> None:
-        """Complete a ``rewrite_months`` that was stopped. Call it before reading rows to write back."""
+        """Complete a ``rewrite_months`` that was stopped. Until then the table cannot be read."""
+        if pending := self._pending_rewrite():
+            log.warning("finishing an interrupted rewrite of %d months of %s", len(pending["months"]), self.path)
+            self._publish(pending["rows"], [day and date.fromordinal(day) for day in pending["months"]])
+
+    def require_whole(self) -> None:
+        if self._pending_rewrite():
+            raise files.UnfinishedTableError(f"a rewrite of {self.path} is unfinished; if it stopped, run it again")
+
+    def _pending_rewrite(self) -> dict | None:
+        """The note of a swap that has begun. An empty or torn note means that none has."""
         try:
-            pending = json.loads(files.read_text(self.spark, self._pending))
+            return json.loads(files.read_text(self.spark, self._pending))
         except json.JSONDecodeError:
-            return
-        log.warning("finishing an interrupted rewrite of %d months of %s", len(pending["months"]), self.path)
-        self._publish(pending["rows"], [day and date.fromordinal(day) for day in pending["months"]])
+            return None
 
     def _publish(self, name: str, months: Collection[Month]) -> None:
         self._overwrite(self.spark.read.parquet(files.join(self._journal, name)), months)

@@ -12,10 +12,6 @@ from fundsight.sources import files
 from fundsight.sources.scratch import scratch_folder
 
 
-class UnfinishedTableError(RuntimeError):
-    """A table was never written, or its last write was stopped halfway."""
-
-
 class Warehouse:
     """Tables under ``root``, one folder each.
 
@@ -51,7 +47,7 @@ class Warehouse:
 
     def require_complete(self, name: str) -> None:
         if not files.is_complete(self.spark, self.path(name)):
-            raise UnfinishedTableError(f"{name} has no finished copy at {self.path(name)}; build it first")
+            raise files.UnfinishedTableError(f"{name} has no finished copy at {self.path(name)}; build it first")
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table, column descriptions included, and return it as stored."""

@@ -53,6 +53,8 @@ def test_an_upsert_that_stopped_with_a_month_missing_is_finished_by_the_next(spa
     with stopped_at(files, "write_text", after=True):
         upsert(table, crawls)
     files.replace_parquet(frame(spark, []), files.join(table.path, f"launched_month={FEBRUARY}"))
+    with pytest.raises(files.UnfinishedTableError):
+        table.read()
     upsert(table, crawls)
     assert contents(table) == [(1, FEBRUARY), (2, FEBRUARY), (3, MARCH)]
 

@@ -7,8 +7,9 @@ from fundsight.plans.refresh import MERGED_FILE, RAW_TABLE, quality_report, refr
 from fundsight.plans.staging import STAGING_VIEW
 from fundsight.sources import files
 from fundsight.sources.dataset import SHARD_TABLES
+from fundsight.sources.files import UnfinishedTableError
 from fundsight.sources.shards import Shard
-from fundsight.sources.warehouse import UnfinishedTableError, Warehouse
+from fundsight.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql
 from tests.rows import SCHEMAS, SOURCE, awkward_tables, campaign, file_stamps, write_parquet
 from tests.stops import stopped_at
