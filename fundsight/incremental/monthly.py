@@ -20,9 +20,10 @@ def update_monthly_mart(
     """Apply batches of crawls on top of the raw table, store the mart after each, and return it as last stored.
 
     Only the crawled campaigns are looked at; the other months keep their tallies and so their rows. Later calls
-    with the same ``state_folder`` carry on from there. After a reload of the raw table, take a new folder.
+    with the same ``state_folder`` carry on from there and ignore ``raw``; to start from a new load, take a new one.
     """
-    tallies = RunningTallies(warehouse.spark, state_folder, MONTHLY_MART.grain, MONTHLY_METRICS, raw)
+    tallies = RunningTallies(warehouse.spark, state_folder, MONTHLY_MART.grain, MONTHLY_METRICS)
+    tallies.start_from(raw)
 
     def store() -> DataFrame:
         return warehouse.write(MONTHLY_MART.name, MONTHLY_MART.from_tallies(tallies.read()))

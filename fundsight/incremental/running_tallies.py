@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fundsight.operators.dedup import CRAWL_ORDER, keep_first, newest_first
 from fundsight.operators.joins import Lookup
 from fundsight.operators.tallies import roll_up, summands_of
-from fundsight.plans.staging import IS_FINISHED, clean, stage
+from fundsight.plans.staging import IS_FINISHED, IS_STAGED, clean
 from fundsight.schemas import UPDATE_SCHEMA
 from fundsight.sources import files
 from fundsight.sources.literals import literal_table
@@ -25,61 +25,60 @@ class RunningTallies:
 
     A ledger holds what each crawled campaign contributes. When a newer crawl comes, the old contribution is
     taken back and the new one added. So late, repeated or differently batched crawls all end in the same tallies.
-
-    ``raw`` holds the campaigns to start from, each of which counts until its first crawl. It must stay the same
-    for the life of the folder.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        keys: Sequence[str],
-        metrics: Sequence[str],
-        raw: DataFrame | None = None,
-    ):
-        self._reported_keys = keys
-        self._keys = (*keys, "magnitudes")
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], metrics: Sequence[str]):
+        self._spark = spark
+        self._keys = keys
+        self._groups = (*keys, "magnitudes")
         self._summands = summands_of(metrics)
-        contribution = [*keys, _MAGNITUDES, *(f"{sql} AS {name}" for name, sql in self._summands.items())]
-        self._loaded = None if raw is None else stage(raw, "id").selectExpr("id", *contribution)
+        self._loaded_folder = files.join(folder, "loaded")
         entries = self._entries(literal_table(spark, [], UPDATE_SCHEMA), batch=0)
+        tallies = entries.select(*self._groups, *self._summands)
         self._ledger = VersionedTable(spark, files.join(folder, "ledger"), entries.schema, _newest_entries)
-        tallies = entries.selectExpr(*self._keys, *self._summands)
-        self._tallies = VersionedTable.of_sums(spark, files.join(folder, "tallies"), tallies.schema, self._keys)
+        self._tallies = VersionedTable.of_sums(spark, files.join(folder, "tallies"), tallies.schema, self._groups)
+
+    def start_from(self, raw: DataFrame) -> None:
+        """In a new folder, count these raw rows, each until its campaign's first crawl; otherwise do nothing.
+
+        What they contribute is copied, so later batches neither read the raw table nor mind if it changes.
+        """
+        if self._tallies.last_batch() < 0:
+            files.replace_parquet(self._contributions(raw.where(IS_STAGED), "id"), self._loaded_folder)
+            self._ledger.commit(0, self._ledger.written_by())
+            self._tallies.commit(0, self._loaded().select(*self._groups, *self._summands))
 
     def read(self) -> DataFrame:
         """The current tallies, one row per group that has finished campaigns."""
-        self._count_loaded()
-        return roll_up(self._tallies.read(), self._reported_keys)
+        return roll_up(self._tallies.read(), self._keys)
 
     def apply(self, updates: DataFrame) -> None:
         """Take in a batch of crawls. The tallies are written last, so a stopped batch counts for nothing."""
-        self._count_loaded()
         batch = self._tallies.last_batch() + 1
         self._ledger.commit(batch, self._entries(updates, batch))
         new = self._ledger.written_by(batch).where(f"batch = {batch}")
-        changes = self._corrections(new, batch) if batch else new.selectExpr(*self._keys, *self._summands)
+        changes = self._corrections(new, batch) if batch else new.select(*self._groups, *self._summands)
         self._tallies.commit(batch, changes)
 
-    def _count_loaded(self) -> None:
-        if self._loaded is not None and self._tallies.last_batch() < 0:
-            self._ledger.commit(0, self._ledger.written_by())
-            self._tallies.commit(0, self._loaded)
+    def _loaded(self) -> DataFrame:
+        return files.read_parquet(self._spark, self._loaded_folder, self._ledger.schema)
 
     def _entries(self, updates: DataFrame, batch: int) -> DataFrame:
-        """What each crawl would contribute: its summands if the campaign has finished, and otherwise zeros."""
-        crawl = ("id", *CRAWL_ORDER)
-        cleaned = clean(updates.where("id IS NOT NULL"), *crawl, f"{IS_FINISHED} AS is_finished")
+        crawls = self._contributions(updates.where("id IS NOT NULL"), "id", *CRAWL_ORDER)
+        return crawls.withColumn("batch", F.lit(batch).cast("bigint"))
+
+    def _contributions(self, rows: DataFrame, *kept: str) -> DataFrame:
+        """What each source row would contribute: its summands if the campaign has finished, and otherwise zeros."""
+        cleaned = clean(rows, *kept, f"{IS_FINISHED} AS is_finished")
         summands = (f"IF(is_finished, {summand}, 0) AS {name}" for name, summand in self._summands.items())
-        return cleaned.selectExpr(*crawl, f"{batch}L AS batch", *self._reported_keys, _MAGNITUDES, *summands)
+        return cleaned.selectExpr(*kept, *self._keys, _MAGNITUDES, *summands)
 
     def _corrections(self, new: DataFrame, batch: int) -> DataFrame:
         """For each campaign whose newest crawl is in this batch: that crawl, less what counted before it."""
         crawled = Lookup(new.select("id"), ["id"])
         entries = new.unionByName(crawled.join_to(self._ledger.unmerged(batch - 1), "left_semi"))
-        if self._loaded is not None:
-            loaded = roll_up(crawled.join_to(self._loaded, "left_semi"), ["id", *self._keys])
+        if files.exists(self._spark, self._loaded_folder):
+            loaded = roll_up(crawled.join_to(self._loaded(), "left_semi"), ["id", *self._groups])
             entries = entries.unionByName(loaded, allowMissingColumns=True)
 
         # Loaded rows have no crawl, so they tie for the last place and are taken back together.
@@ -87,7 +86,7 @@ class RunningTallies:
         return (
             entries.withColumns({"place": F.rank().over(by_age), "newest_batch": F.first("batch").over(by_age)})
             .where(f"newest_batch = {batch} AND place <= 2")
-            .selectExpr(*self._keys, *(f"IF(place = 1, {name}, -{name}) AS {name}" for name in self._summands))
+            .selectExpr(*self._groups, *(f"IF(place = 1, {name}, -{name}) AS {name}" for name in self._summands))
         )
 
 

@@ -104,6 +104,14 @@ def test_the_monthly_mart_ends_the_same_after_unordered_repeated_and_stopped_bat
     assert_matches_sql(mart, crosscheck.statement("mart_monthly_incremental"), awkward_data, tolerance=0)
 
 
+def test_the_monthly_mart_stays_right_when_the_same_crawls_were_merged_into_the_raw_table(spark, warehouse, table):
+    state, crawls = warehouse.path("state"), frame(spark, [update(1, 1, on=FEBRUARY)], UPDATE_SCHEMA)
+    update_monthly_mart(warehouse, state, table.rows(), [])
+    upsert(table, crawls)
+    mart = update_monthly_mart(warehouse, state, table.rows(), [crawls])
+    assert sorted(mart.select("month_start", "total_campaigns").collect()) == [(FEBRUARY, 2), (MARCH, 1)]
+
+
 def test_a_corrected_absurd_amount_leaves_no_trace_in_its_month(spark, warehouse, tmp_path):
     raw = frame(spark, [campaign(1, goal=1e30), campaign(2, goal=1000.01)])
     batches = [frame(spark, [crawl], UPDATE_SCHEMA) for crawl in (update(1, 1, goal=1e25), update(2, 1, 1, goal=3.0))]
