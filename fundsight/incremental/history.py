@@ -16,6 +16,7 @@ from fundsight.operators.skew import time_bucket
 from fundsight.plans.staging import stage
 
 HISTORY_TABLE = "campaign_state_history"
+AS_OF_TABLE = "category_success_as_of"
 TRACKED_COLUMNS = ("state", "staff_pick")
 
 

@@ -3,18 +3,21 @@
 Tiles read the stored marts where those have their grain, so that the dashboard costs no scan of the campaigns.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
 from fundsight.analysis import distributions, estimates, factors, staff_picks, timing, wording
-from fundsight.audits import freshness, profile, quarantine, reconciliation, staged
+from fundsight.audits import dumps, freshness, profile, quarantine, reconciliation, staged
 from fundsight.dashboard import drilldowns, tiles, trends
 from fundsight.models import odds, pledges, recommendation, rules, segments, success
 from fundsight.plans import load, marts
 from fundsight.plans.refresh import raw_table, staging_view
+from fundsight.schemas import SHARD_LIST_SCHEMA
 from fundsight.session import concurrently
+from fundsight.sources.literals import literal_table
+from fundsight.sources.shards import Shard, conform_dump, read_as_written
 from fundsight.sources.warehouse import Warehouse
 
 Report = Callable[[Warehouse], DataFrame]
@@ -101,6 +104,19 @@ _SELF_STORING: dict[str, Report] = {
 REPORTS = (*_COMPUTED, *_SELF_STORING)
 
 
+def audit_dump(warehouse: Warehouse, shards: Sequence[Shard]) -> None:
+    """Replace the tables that show what ingesting these shards would skip, convert and throw away."""
+    spark = warehouse.spark
+    as_written = read_as_written(spark, shards)
+    dump = conform_dump(as_written.values())
+    audits = {
+        "ingest_shard_report": dumps.shard_report(dump, literal_table(spark, shards, SHARD_LIST_SCHEMA)),
+        "ingest_column_coverage": dumps.column_coverage(as_written),
+        "ingest_duplicate_audit": dumps.duplicate_audit(dump),
+    }
+    concurrently(spark, lambda name: warehouse.write(name, audits[name]), audits)
+
+
 def publish(warehouse: Warehouse, names: Collection[str]) -> None:
     """Replace the tables of the named reports. An unknown name is refused before any work."""
     unknown = sorted(set(names) - set(REPORTS))

@@ -49,9 +49,10 @@ RAW_COLUMNS = tuple(RAW_SCHEMA.names)
 SOURCE_SCHEMA = StructType([field for field in RAW_SCHEMA if field.name != "launched_date"])
 
 # A row of a dump, with the shard it came from and its position there.
-SHARD_SCHEMA = StructType(
-    [*SOURCE_SCHEMA, StructField("shard_no", LongType()), StructField("row_no", LongType())]
-)
+SHARD_SCHEMA = StructType([*SOURCE_SCHEMA, StructField("shard_no", LongType()), StructField("row_no", LongType())])
+
+# The shards that make up a dump, in reading order.
+SHARD_LIST_SCHEMA = StructType([StructField("shard_no", LongType()), StructField("file_name", StringType())])
 
 # A later crawl of one campaign. A redelivery is an exact copy, update_id included.
 UPDATE_SCHEMA = StructType(

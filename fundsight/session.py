@@ -20,12 +20,8 @@ _CONCURRENT_JOBS = 8
 
 def build_session(name: str) -> SparkSession:
     """A session for one job. Master, sizing and ``spark.checkpoint.dir`` are left to spark-submit."""
-    spark = (
-        SparkSession.builder.appName(f"fundsight {name}")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
+    builder = SparkSession.builder.appName(f"fundsight {name}")
+    spark = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true").getOrCreate()
     keep_code_compilable(spark)
     _unless_set(spark, "spark.sql.streaming.stateStore.providerClass", _STATE_ON_DISK)
     return spark

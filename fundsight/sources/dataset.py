@@ -6,14 +6,12 @@
 - shard_list: the shard_no and file_name of the shards that make up the dump.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundsight.schemas import RAW_SCHEMA, UPDATE_SCHEMA
+from fundsight.schemas import RAW_SCHEMA, SHARD_LIST_SCHEMA, UPDATE_SCHEMA
 from fundsight.sources import files
-from fundsight.sources.shards import conform
+from fundsight.sources.shards import conform_dump
 
 SHARD_TABLES = ("campaign_shards", "drifted_shards")
 
@@ -36,14 +34,14 @@ def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_shard_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.schema("shard_no bigint, file_name string").parquet(table_path(data_dir, "shard_list"))
+    return spark.read.schema(SHARD_LIST_SCHEMA).parquet(table_path(data_dir, "shard_list"))
 
 
 def read_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived rows of the listed shards, just as ``shards.read_shards`` returns them from files."""
     listed = [row.shard_no for row in read_shard_list(spark, data_dir).collect()]
     tables = (
-        conform(read_table(spark, data_dir, name), "shard_no", "row_no", f"{position} AS list_position")
+        read_table(spark, data_dir, name).withColumn("list_position", F.lit(position))
         for position, name in enumerate(SHARD_TABLES)
     )
-    return reduce(DataFrame.unionByName, tables).where(F.col("shard_no").isin(listed))
+    return conform_dump(tables).where(F.col("shard_no").isin(listed))

@@ -2,7 +2,7 @@
 
 import logging
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -45,7 +45,12 @@ def list_shards(spark: SparkSession, source: str, shard_list: str | None = None)
 
 
 def read_shards(spark: SparkSession, shards: Sequence[Shard]) -> DataFrame:
-    """All rows of the shards in the source schema, with the columns of ``READING_ORDER``.
+    """All rows of the shards in the source schema, with the columns of ``READING_ORDER``."""
+    return conform_dump(read_as_written(spark, shards).values())
+
+
+def read_as_written(spark: SparkSession, shards: Sequence[Shard]) -> dict[str, DataFrame]:
+    """The rows of each schema, with the columns of ``READING_ORDER``, under the path of a shard that has it.
 
     A missing shard is skipped with a warning; an unreadable one raises, as does a dump without any.
     Shards that share a schema are read in one scan, so the plan stays small however many there are.
@@ -63,12 +68,19 @@ def read_shards(spark: SparkSession, shards: Sequence[Shard]) -> DataFrame:
     opened = concurrently(spark, lambda shard: reader.parquet(files.glob_escaped(shard.path)), present)
     paths, placements = defaultdict(set), defaultdict(list)
     for position, (shard, rows) in enumerate(zip(present, opened, strict=True)):
-        paths[rows.schema].add(files.glob_escaped(shard.path))
+        paths[rows.schema].add(shard.path)
         for file_no, uri in enumerate(sorted(rows.inputFiles())):
             placements[rows.schema].append((uri.replace(":///", ":/", 1), shard.number, position, file_no))
 
-    scans = [_place(reader.schema(schema).parquet(*paths[schema]), placements[schema]) for schema in paths]
-    return reduce(DataFrame.unionByName, scans)
+    return {
+        min(alike): _place(reader.schema(schema).parquet(*map(files.glob_escaped, alike)), placements[schema])
+        for schema, alike in paths.items()
+    }
+
+
+def conform_dump(parts: Iterable[DataFrame]) -> DataFrame:
+    """The parts of a dump, whatever their schemas, as one in the source schema with its ``READING_ORDER``."""
+    return reduce(DataFrame.unionByName, (conform(rows, *READING_ORDER) for rows in parts))
 
 
 def conform(rows: DataFrame, *kept: str) -> DataFrame:
@@ -100,22 +112,18 @@ def _conformed(field: StructField, found_type: str | None) -> str:
 
 
 def _place(scan: DataFrame, placements: list[tuple[str, int, int, int]]) -> DataFrame:
-    """Conform a scan and give each row its place: the shard's own row_no, or else its position on disk.
+    """A scan's source columns, and each row's place: the shard's own row_no, or else its position on disk.
 
     The broadcast side is the file listing, which every scan has to hold in memory anyway.
     """
     listing = literal_table(
         scan.sparkSession, placements, "_file string, shard_no bigint, list_position int, _file_no bigint"
     )
-    has_row_no = "row_no" in scan.columns
-    located = conform(
-        scan,
-        "_metadata.file_path AS _file",
-        "bigint(row_no) AS row_no" if has_row_no else "_metadata.row_index AS row_no",
-    ).join(F.broadcast(listing), "_file", "left")
-    return located.selectExpr(
-        *SOURCE_SCHEMA.names,
+    row_no = "bigint(row_no)" if "row_no" in scan.columns else f"_file_no * {_MAX_ROWS_PER_FILE} + _row_index"
+    located = scan.drop("shard_no").selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _row_index")
+    return located.join(F.broadcast(listing), "_file", "left").selectExpr(
+        *(name for name in SOURCE_SCHEMA.names if name in scan.columns),
         "coalesce(shard_no, raise_error('no listed shard holds the file ' || _file)) AS shard_no",
-        "row_no" if has_row_no else f"_file_no * {_MAX_ROWS_PER_FILE} + row_no AS row_no",
+        f"{row_no} AS row_no",
         "list_position",
     )
