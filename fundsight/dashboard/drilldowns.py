@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundsight.functions.amounts import exact_sum
 from fundsight.functions.columns import named
-from fundsight.functions.numbers import percentage
+from fundsight.functions.numbers import magnitude_bucket, percentage
 from fundsight.functions.text import names_where
-from fundsight.operators.joins import Lookup, join_on
+from fundsight.operators.joins import Lookup
 from fundsight.operators.outcomes import SUCCESS_RATE, count_outcomes
 from fundsight.operators.ranks import top_values
 from fundsight.operators.tallies import ADDED_TALLIES, metrics, tally
 from fundsight.plans.staging import with_bands
+from fundsight.sources.scratch import checkpoint
 
 CUBE_TABLE = "success_cube"
 CUBE_DIMENSIONS = ("main_category", "country_code", "goal_bucket", "duration_bucket", "is_staff_pick")
@@ -39,16 +39,19 @@ def top_categories(staged: DataFrame, limit: int = 3) -> DataFrame:
 def top_funded(staged: DataFrame, limit: int = 10) -> DataFrame:
     """The best-funded campaigns of each main category and launch year, with their share of its money.
 
-    Ties share a rank. The leading amounts are found first, from three columns, and the campaigns are then
-    fetched by amount. So no title is sorted or shuffled, and a huge tie does not gather in one task.
+    Ties share a rank. A histogram of the amounts shows where each group's leaders start, so the other campaigns
+    are neither sorted nor shuffled. Ranks go by amount, so a huge tie does not gather in one task either.
     """
     keys = ["main_category", "launch_year"]
     funded = staged.where("pledged_usd > 0")
-    totals = funded.groupBy(*keys).agg(*named(in_group=exact_sum("pledged_usd")))
-    leading = join_on(top_values(funded, keys, "pledged_usd", limit), totals, keys)
+    contenders = checkpoint(
+        Lookup(_thresholds(funded, keys, limit), keys)
+        .join_to(staged.select(*keys, "campaign_id", "campaign_name", "pledged_usd", "is_successful"))
+        .where("pledged_usd >= threshold")
+    )
     return (
-        Lookup(leading, [*keys, "pledged_usd"])
-        .join_to(staged)
+        Lookup(top_values(contenders, keys, "pledged_usd", limit), [*keys, "pledged_usd"])
+        .join_to(contenders)
         .selectExpr(
             *keys,
             "rank AS pledged_rank",
@@ -80,3 +83,13 @@ def success_cube(staged: DataFrame) -> DataFrame:
             *metrics("total_pledged_usd"),
         )
     )
+
+
+def _thresholds(funded: DataFrame, keys: list[str], limit: int) -> DataFrame:
+    """Per group: all its money, and an amount that its ``limit`` best-funded campaigns reach but few others do."""
+    buckets = funded.groupBy(*keys, *named(bucket=magnitude_bucket("pledged_usd", width=0.5))).agg(
+        *named(n="count(*)", low="min(pledged_usd)", dollars="sum(pledged_usd)")
+    )
+    above = F.sum("n").over(Window.partitionBy(*keys).orderBy(F.desc("bucket"))) - F.col("n")
+    figures = named(threshold=f"min(low) FILTER (WHERE above < {limit})", in_group="sum(dollars)")
+    return buckets.withColumn("above", above).groupBy(*keys).agg(*figures)

@@ -33,11 +33,6 @@ def mean(wholes: str, fractions: str, count: str, places: int = MONEY_PLACES) ->
     return f"coalesce({exact}, {round_half_away(f'try_divide({wholes}, {count})', places)})"
 
 
-def exact_sum(amount: str) -> str:
-    """The aggregate that sums amounts of money; null without any."""
-    return total(f"sum({whole(amount)})", f"sum({fraction(amount)})")
-
-
 def _as_decimal(wholes: str, fractions: str, places: int) -> str:
     """The exact sum, or null where it is too large for its fraction to matter."""
     return f"(try_cast({wholes} AS DECIMAL(18, 0)) + try_cast({fractions} AS DECIMAL(18, 0)) * 1e-{places}BD)"

@@ -35,9 +35,9 @@ def round_half_away(value: str, places: int) -> str:
     )
 
 
-def magnitude_bucket(value: str) -> str:
-    """A number that never falls as the value rises. At 0.4% a step, a heavy tail takes a few thousand of them."""
-    return f"floor(signum({value}) * log1p(abs({value})) * 256)"
+def magnitude_bucket(value: str, width: float = 0.004) -> str:
+    """A number that never falls as the value rises, and goes up by one whenever the value grows by ``width``."""
+    return f"floor(signum({value}) * log1p(abs({value})) * {round(1 / width)})"
 
 
 def percentage(part: str, total: str) -> str:

@@ -10,11 +10,16 @@ WHITE_SPACE = (
     *(0x2028, 0x2029, 0x202F, 0x205F, 0x3000),
 )
 
+_PRINTABLE_ASCII = r"\A[ -~]*\z"
+
 
 def strip(text: str) -> str:
-    """The text without white space at either end. Spark's own ``trim`` removes only the ASCII space."""
+    """The text without white space at either end.
+
+    Spark's own ``trim`` removes only the plain space. That is enough for printable ASCII, and several times faster.
+    """
     escapes = "".join(f"\\u{code:04X}" for code in WHITE_SPACE)
-    return f"btrim({text}, '{escapes}')"
+    return f"IF({text} RLIKE {quoted(_PRINTABLE_ASCII)}, trim({text}), btrim({text}, '{escapes}'))"
 
 
 def quoted(value: str) -> str:

@@ -57,7 +57,7 @@ STAGED_COLUMNS = {
         "The category up to its first slash, such as games",
     ),
     "sub_category": StagedColumn(
-        "IF(contains(category, '/'), lower(split_part(category, '/', 2)), NULL)",
+        "IF(contains(category, '/'), lower(substring_index(substring_index(category, '/', 2), '/', -1)), NULL)",
         "The category's second piece; null if it has no slash",
     ),
     "country_code": StagedColumn(f"upper({strip('country')})", "Two letters for the country, in upper case"),

@@ -52,9 +52,10 @@ def test_money_adds_up_exactly_in_any_order(spark, partitions):
     chance = random.Random(0)
     cents = [chance.randrange(-(10**6), 10**12) for _ in range(2000)]
     rows = literal_table(spark, [(amount / 100,) for amount in cents], "x double").repartition(partitions)
-    mean = amounts.mean(f"sum({amounts.whole('x')})", f"sum({amounts.fraction('x')})", "count(x)")
+    sums = (f"sum({amounts.whole('x')})", f"sum({amounts.fraction('x')})")
+    found = rows.selectExpr(amounts.total(*sums), amounts.mean(*sums, "count(x)")).first()
     total = Decimal(sum(cents)) / 100
-    assert rows.selectExpr(amounts.exact_sum("x"), mean).first() == (float(total), rounded(total / len(cents), 2))
+    assert found == (float(total), rounded(total / len(cents), 2))
 
 
 def test_epochs_give_utc_dates_within_their_range_only(spark):
@@ -79,8 +80,8 @@ def test_goal_bands_exclude_their_upper_ends(spark):
 
 def test_strip_removes_unicode_white_space_and_nothing_else(spark):
     padding = "".join(map(chr, WHITE_SPACE))
-    texts = [f"{padding}a b{padding}", padding, "\u200ba\x1f", None]
-    assert evaluate(spark, strip("x"), texts, "string") == ["a b", "", "\u200ba\x1f", None]
+    texts = [f"{padding}a b{padding}", padding, " a b ", "a\n", "\u200ba\x1f", None]
+    assert evaluate(spark, strip("x"), texts, "string") == ["a b", "", "a b", "a", "\u200ba\x1f", None]
 
 
 @settings(max_examples=20, deadline=None, database=None)
