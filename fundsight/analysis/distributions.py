@@ -74,26 +74,29 @@ def pledge_concentration(staged: DataFrame) -> DataFrame:
     """Per main category: the Gini coefficient of the pledges, the top 1%'s share, and the fewest that raise half.
 
     Gini's sum over all pairs is a sum over values, each weighted by the rows below it less the rows above it.
-    Money is counted in whole cents, so that reaching exactly half is decided exactly.
+    Money is counted in whole cents, so that reaching exactly half is decided exactly. Only a category with
+    a pledge too absurd for a decimal falls back on floating point.
     """
     counts = (
         value_counts(staged.where("pledged_usd >= 0"), ["main_category"], "pledged_usd")
-        .withColumn("unit_cents", F.expr("CAST(rint(value * 100) AS DECIMAL(30, 0))"))
-        .withColumn("cents", F.expr("unit_cents * n"))
+        .withColumn("unit_cents", F.expr("try_cast(rint(value * 100) AS DECIMAL(24, 0))"))
+        .selectExpr("*", "unit_cents * n AS cents", "value * n AS dollars")
     )
+    is_exact = "count(cents) = count(*)"
     twice_missing = "(2 * (cents_before + cents) - cents_total)"
     needed = f"IF({twice_missing} > 0, least(n, ({twice_missing} - 1) div (2 * unit_cents) + 1), 0)"
+    roughly_needed = "greatest(0, least(n, ceil(try_divide(dollars_before + dollars - dollars_total / 2, value))))"
     top_percent = rows_between("(99 * n_total) div 100", "n_total")
     return (
-        with_positions(counts, ["main_category"], ["cents"])
+        with_positions(counts, ["main_category"], ["cents", "dollars"])
         .groupBy("main_category")
         .agg(
             *named(
                 campaigns="sum(n)",
-                total_pledged_usd="double(sum(cents)) / 100",
-                gini="try_divide(sum(value * n * (2 * n_before + n - n_total)), sum(n) * sum(value * n))",
-                top_percent_share_pct=percentage(f"sum(value * {top_percent})", "sum(value * n)"),
-                campaigns_for_half=f"nullif(sum({needed}), 0)",
+                total_pledged_usd=f"IF({is_exact}, double(sum(cents)) / 100, sum(dollars))",
+                gini="try_divide(sum(dollars * (2 * n_before + n - n_total)), sum(n) * sum(dollars))",
+                top_percent_share_pct=percentage(f"sum(value * {top_percent})", "sum(dollars)"),
+                campaigns_for_half=f"nullif(IF({is_exact}, sum({needed}), sum(IF(value > 0, {roughly_needed}, 0))), 0)",
             )
         )
     )
