@@ -7,32 +7,45 @@ from pyspark.sql import functions as F
 
 from fundsight.operators.joins import Lookup
 
-# Draws are counted in 4096 equal ranges, so only that share of a group is ever sorted.
-_RANGE_BITS = 12
+# The most draws of one group that are sorted in one task.
+MAX_SORTED_DRAWS = 1_000_000
+
+# Each pass counts the draws in 4096 equal parts of the range that is left.
+_BITS_PER_PASS = 12
 
 
 def stratified_sample(rows: DataFrame, keys: Sequence[str], draw: str, size: str) -> DataFrame:
     """The rows with the smallest draws in each group, with ``group_rows`` and ``sample_rows`` added.
 
     The column ``draw`` holds a random 64-bit number that is the same whenever the row is read. ``size`` is SQL
-    over ``group_rows``. Two narrow passes find the draw at which each group's sample ends, and the rows
-    themselves are only filtered.
+    over ``group_rows``. Narrow passes close in on the draw at which each group's sample ends, and the rows
+    themselves are only filtered. It takes two such passes for groups of up to four billion rows, then three.
     """
-    draws = rows.selectExpr(*keys, draw, f"shiftright({draw}, {64 - _RANGE_BITS}) AS _range")
-    ranges = Window.partitionBy(*keys).orderBy("_range")
-    last_ranges = (
-        draws.groupBy(*keys, "_range")
-        .count()
-        .withColumn("group_rows", F.sum("count").over(Window.partitionBy(*keys)))
-        .withColumn("sample_rows", F.expr(f"bigint(least({size}, group_rows))"))
-        .withColumn("_needed", F.col("sample_rows") - F.sum("count").over(ranges) + F.col("count"))
-        .where("_needed BETWEEN 1 AND count")
-    )
+    group, sizes = Window.partitionBy(*keys), ("group_rows", "sample_rows")
+    draws = rows.select(*keys, draw)
+    for pass_no, shift in enumerate(range(64 - _BITS_PER_PASS, 0, -_BITS_PER_PASS)):
+        draws = draws.withColumn("_range", F.shiftright(draw, shift))
+        ranges = draws.groupBy(*(name for name in draws.columns if name != draw)).count()
+        if pass_no == 0:
+            ranges = (
+                ranges.withColumn("group_rows", F.sum("count").over(group))
+                .withColumn("sample_rows", F.expr(f"bigint(least({size}, group_rows))"))
+                .withColumn("_needed", F.col("sample_rows"))
+            )
+        last_ranges = _last_ranges(ranges, keys)
+        draws = last_ranges.join_to(draws.select(*keys, draw, "_range")).drop("count")
+        if last_ranges.rows.where(f"count > {MAX_SORTED_DRAWS}").isEmpty():
+            break
     cutoffs = (
-        Lookup(last_ranges, [*keys, "_range"])
-        .join_to(draws)
-        .withColumn("_position", F.row_number().over(Window.partitionBy(*keys).orderBy(draw)))
+        draws.withColumn("_position", F.row_number().over(group.orderBy(draw)))
         .where("_position = _needed")
-        .selectExpr(*keys, "group_rows", "sample_rows", f"{draw} AS _cutoff")
+        .selectExpr(*keys, *sizes, f"{draw} AS _cutoff")
     )
     return Lookup(cutoffs, keys).join_to(rows).where(f"{draw} <= _cutoff").drop("_cutoff")
+
+
+def _last_ranges(ranges: DataFrame, keys: Sequence[str]) -> Lookup:
+    """The range in which each group's sample ends, with the number of its draws that are ``_needed``."""
+    below = F.sum("count").over(Window.partitionBy(*keys).orderBy("_range")) - F.col("count")
+    last = ranges.withColumn("_needed", F.col("_needed") - below).where("_needed BETWEEN 1 AND count")
+    return Lookup(last, [*keys, "_range"])

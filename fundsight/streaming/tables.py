@@ -23,15 +23,22 @@ _CRAWL_MONTH = f"trunc({utc_date_of('crawled_at')}, 'month')"
 def ingest_shards(shards: DataFrame, folder: str) -> Stream:
     """Append each campaign to a month-partitioned raw table the first time that a shard shows it.
 
-    Shards must come whole and in ascending order. The table itself is the record of what was seen, so no
-    state grows beside it, and a replayed batch adds only the rows that it had not yet written.
+    Shards must come as whole files and in ascending order. Files without shard_no and row_no count in order of
+    name and position. The table itself is the record of what was seen, so no state grows beside it, and
+    a replayed batch adds only the rows that it had not yet written.
     """
     table = RawTable(shards.sparkSession, files.join(folder, "table"))
+    dump = conform(
+        shards,
+        "struct(shard_no, IF(shard_no IS NULL, _metadata.file_name, NULL) AS file_name) AS shard_no",
+        "coalesce(row_no, _metadata.row_index) AS row_no",
+        "0 AS list_position",
+    )
 
     def write(batch: DataFrame, _: int) -> None:
-        append_new(table, conform(batch, "shard_no", "row_no", "0 AS list_position"), keep_null_id=True)
+        append_new(table, batch, keep_null_id=True)
 
-    return Stream([each_batch(shards, folder, write)], table.rows)
+    return Stream([each_batch(dump, folder, write)], table.rows)
 
 
 def stage_updates(updates: DataFrame, folder: str) -> Stream:

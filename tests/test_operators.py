@@ -13,10 +13,9 @@ from fundsight.audits.queries import staging_quarantine
 from fundsight.dashboard.queries import top_funded_campaigns
 from fundsight.functions.columns import named
 from fundsight.incremental import queries as incremental
-from fundsight.operators import intervals, joins, raking
+from fundsight.operators import intervals, joins, raking, sampling
 from fundsight.operators.ordered import collapse_runs, with_previous, with_running_totals
 from fundsight.operators.quantiles import neighbours, quantile, value_spans
-from fundsight.operators.sampling import stratified_sample
 from fundsight.plans.staging import read_staged, with_bands
 from fundsight.sources.literals import literal_table
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -80,13 +79,15 @@ def test_quantiles_are_exact_across_signs_and_magnitudes(spark):
     assert list(found.first()) == pytest.approx(np.quantile(values, shares), rel=1e-12)
 
 
-def test_a_stratified_sample_takes_exactly_the_smallest_draws(series):
-    rows = series.selectExpr("key", "xxhash64(time) AS draw")
+@pytest.mark.parametrize("numbers", ["xxhash64(time)", "shiftright(xxhash64(time), 22)"], ids=["spread", "crowded"])
+def test_a_stratified_sample_takes_exactly_the_smallest_draws(series, monkeypatch, numbers):
+    monkeypatch.setattr(sampling, "MAX_SORTED_DRAWS", 5)
+    rows = series.selectExpr("key", f"{numbers} AS draw")
     draws = defaultdict(list)
     for key, draw in rows.collect():
         draws[key].append(draw)
     expected = [(key, draw) for key, own in draws.items() for draw in sorted(own)[: max(len(own) // 2, 90)]]
-    sample = stratified_sample(rows, ["key"], "draw", "greatest(group_rows div 2, 90)")
+    sample = sampling.stratified_sample(rows, ["key"], "draw", "greatest(group_rows div 2, 90)")
     assert_same_rows(sample.select("key", "draw").collect(), expected)
 
 

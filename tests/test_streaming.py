@@ -13,7 +13,7 @@ from fundsight.sources import files
 from fundsight.streaming import backers, figures, tables
 from fundsight.streaming.stream import read_stream
 from tests.compare import assert_matches_sql
-from tests.rows import SCHEMAS, awkward_tables, update, write_parquet
+from tests.rows import SCHEMAS, SOURCE, awkward_tables, campaign, update, write_parquet
 from tests.stops import stopped_at
 
 
@@ -85,6 +85,13 @@ def test_the_stream_of_shards_survives_a_stop_and_a_replay(spark, tmp_path, awkw
     assert_matches_sql(result, crosscheck.statement("stream_ingest_campaigns"), awkward_data)
 
 
+def test_shard_files_without_numbers_count_in_order_of_name_and_position(spark, tmp_path):
+    for file, names in (("b", ["third"] * 50), ("a", ["first", "second"])):
+        write_parquet(tmp_path / "in" / f"{file}.parquet", [campaign(name=name) for name in names], SOURCE)
+    stream = tables.ingest_shards(read_stream(spark, str(tmp_path / "in"), SHARD_SCHEMA), str(tmp_path / "state"))
+    assert [row.name for row in stream.catch_up().collect()] == ["first"]
+
+
 def test_a_campaign_that_changes_category_leaves_nothing_behind(spark, tmp_path):
     feed = Feed(spark, tmp_path, figures.category_success)
     assert feed.deliver([update(1, category="art")]).catch_up().collect() == [("art", 1, 1, 100, 1500)]
