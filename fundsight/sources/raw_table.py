@@ -51,10 +51,12 @@ class RawTable:
         return self.read().select(*RAW_COLUMNS)
 
     def launched_between(self, first_day: date, last_day: date) -> DataFrame:
-        """The rows launched in a range of days, ends included, read from the overlapping months only."""
-        months = F.col(MONTH).between(first_day.replace(day=1), last_day)
-        days = F.col("launched_date").between(first_day, last_day)
-        return self.read().where(months & days).select(*RAW_COLUMNS)
+        """The rows launched in a range of days, ends included. Files of other months are not even listed."""
+        self.require_whole()
+        first, last = f"{MONTH}={first_day.replace(day=1)}", f"{MONTH}={last_day}"
+        folders = [entry.path for entry in files.data_entries(self.spark, self.path) if first <= entry.name <= last]
+        overlapping = self.spark.read.schema(RAW_SCHEMA).parquet(*folders)
+        return overlapping.where(F.col("launched_date").between(first_day, last_day))
 
     def lookup(self, category: str, country: str) -> DataFrame:
         """The rows of one raw category and country. Clustering lets Parquet statistics skip the rest."""

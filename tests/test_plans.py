@@ -40,9 +40,12 @@ def test_copies_of_a_campaign_are_cut_before_the_shuffle(spark, typical_data, pl
     assert re.search(r"row_number\(\), 1, Partial", plan_of(merge_dump(read_dump(spark, typical_data))))
 
 
-def test_reads_of_the_raw_table_prune_months_and_push_the_clustering_keys_down(spark, awkward_data, plan_of):
-    date_range = plan_of(raw_launched_between(spark, awkward_data))
-    assert re.search(r"PartitionFilters: .*launched_month.* >= 2019-03-01", date_range)
+def test_a_date_range_lists_only_the_months_that_it_overlaps(spark, awkward_data):
+    listed = raw_launched_between(spark, awkward_data).inputFiles()
+    assert {re.search(r"launched_month=(.*)/", path)[1] for path in listed} == {"2019-03-01", "2020-02-01"}
+
+
+def test_a_lookup_pushes_the_clustering_keys_down(spark, awkward_data, plan_of):
     lookup = plan_of(raw_category_country_lookup(spark, awkward_data))
     assert "EqualTo(category,games/board games), EqualTo(country,GB)" in lookup
 
