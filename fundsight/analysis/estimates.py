@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fundsight.functions.columns import named
 from fundsight.functions.numbers import percentage
 from fundsight.operators.sampling import stratified_sample
-from fundsight.plans.staging import STAGED_COLUMNS, stage
+from fundsight.plans.staging import IS_STAGED, MAIN_CATEGORY, clean
 from fundsight.sources import files
 
 PLEDGE_SKETCH_TABLE = "monthly_pledge_sketches"
@@ -93,8 +93,9 @@ def weighted_sample(stored_raw: DataFrame, one_in: int = 10, at_least: int = 100
     """
     draw = f"xxhash64({seed}L, id, launched_date, _metadata.file_name, _metadata.row_index) AS draw"
     size = f"greatest((group_rows + {one_in - 1}) div {one_in}, {at_least})"
-    sample = stratified_sample(stage(stored_raw.selectExpr("*", draw), "draw"), ["main_category"], "draw", size)
-    return sample.selectExpr(*STAGED_COLUMNS, "group_rows AS category_campaigns", "group_rows / sample_rows AS weight")
+    finished = stored_raw.where(IS_STAGED).selectExpr("*", f"{MAIN_CATEGORY} AS stratum", draw)
+    sample = stratified_sample(finished, ["stratum"], "draw", size)
+    return clean(sample, "group_rows AS category_campaigns", "group_rows / sample_rows AS weight")
 
 
 def estimated_success(sample: DataFrame) -> DataFrame:

@@ -26,6 +26,10 @@ IS_LIVE = f"(id IS NOT NULL AND state = {LIVE})"
 HAS_REACHED_GOAL = f"(goal > 0 AND pledged >= goal AND pledged < {INFINITY})"
 RAW_DURATION_DAYS = f"datediff({utc_date('deadline')}, {utc_date('launched_at')})"
 
+# The pieces of a category with a slash keep their padding; key_spelling_audit finds the keys this splits.
+_WHOLE_CATEGORY = f"lower({strip('category')})"
+MAIN_CATEGORY = f"IF(contains(category, '/'), lower(substring_index(category, '/', 1)), {_WHOLE_CATEGORY})"
+
 _RATE_PLACES = 6
 
 
@@ -37,7 +41,6 @@ class StagedColumn(NamedTuple):
 # Values that several columns use, or that one uses several times. Quotients divide unrounded values.
 # The goal is divided by fx_rate, as the published figures always have; fx_conversion_audit shows the effect.
 _SHARED = {
-    "_category": f"lower({strip('category')})",
     "_goal_usd": quotient("goal", "fx_rate"),
     "_funding_ratio": quotient("pledged", "goal"),
     "_per_backer": quotient("usd_pledged", "backers_count"),
@@ -45,17 +48,13 @@ _SHARED = {
     "_deadline_day": utc_date("deadline"),
 }
 
-# The pieces of a category with a slash keep their padding; key_spelling_audit finds the keys this splits.
 STAGED_COLUMNS = {
     "campaign_id": StagedColumn("id", "The site's id of the campaign; expected once per campaign"),
     "campaign_slug": StagedColumn("slug", "The title as it appears in the address"),
     "campaign_name": StagedColumn("name", "The title"),
     "campaign_blurb": StagedColumn("blurb", "The short pitch"),
-    "category_slug": StagedColumn("_category", "The whole category, trimmed and in lower case"),
-    "main_category": StagedColumn(
-        "IF(contains(category, '/'), lower(substring_index(category, '/', 1)), _category)",
-        "The category up to its first slash, such as games",
-    ),
+    "category_slug": StagedColumn(_WHOLE_CATEGORY, "The whole category, trimmed and in lower case"),
+    "main_category": StagedColumn(MAIN_CATEGORY, "The category up to its first slash, such as games"),
     "sub_category": StagedColumn(
         "IF(contains(category, '/'), lower(substring_index(substring_index(category, '/', 2), '/', -1)), NULL)",
         "The category's second piece; null if it has no slash",

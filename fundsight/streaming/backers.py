@@ -34,12 +34,14 @@ def daily_backers(updates: DataFrame, folder: str) -> Stream:
     days = VersionedTable.of_sums(spark, files.join(folder, "table"), StructType.fromDDL(_DAYS_SCHEMA), _DAY_KEYS)
 
     def write(new: DataFrame, batch: int) -> None:
-        signed = new.selectExpr("*", "1 AS sign")
-        if batch:
+        readings.commit(batch, new)
+        if batch == 0:
+            signed = readings.written_by(batch).selectExpr("*", "1 AS sign")
+        else:
             affected = checkpoint(_affected(readings.unmerged(batch - 1), new))
-            signed = signed.unionByName(affected.selectExpr("*", "explode(array(1, -1)) AS sign"))
+            now_and_before = affected.selectExpr("*", "explode(array(1, -1)) AS sign")
+            signed = new.selectExpr("*", "1 AS sign").unionByName(now_and_before).distinct()
         days.commit(batch, _gains(signed))
-        readings.commit(batch, new)
 
     return Stream([each_batch(incoming, folder, write)], days.read)
 
@@ -53,10 +55,10 @@ def _affected(stored: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _gains(signed: DataFrame) -> DataFrame:
-    """The daily figures of the readings with sign 1, less those of the readings with sign -1."""
+    """The daily figures of the distinct readings with sign 1, less those of the ones with sign -1."""
     bucket = time_bucket(signed, "id", "crawled_at")
     return (
-        with_previous(signed.distinct(), ["id", "sign"], CRAWL_ORDER, bucket, "backers_count")
+        with_previous(signed, ["id", "sign"], CRAWL_ORDER, bucket, "backers_count")
         .where("previous_backers_count IS NOT NULL")
         .groupBy(*_DAY_KEYS, "id", "sign")
         .agg(*named(steps="count(*)", gain="sum(backers_count - previous_backers_count)"))
