@@ -84,7 +84,7 @@ def test_strip_removes_unicode_white_space_and_nothing_else(spark):
     assert evaluate(spark, strip("x"), texts, "string") == ["a b", "", "a b", "a", "\u200ba\x1f", None]
 
 
-@settings(max_examples=20, deadline=None, database=None)
+@settings(max_examples=20, deadline=None, derandomize=True)
 @given(st.lists(st.text() | st.text("\\'\"${}%_nu0:"), min_size=1))
 def test_any_text_survives_quoting(spark, texts):
     texts = [*texts, "${spark.app.name}", "\\${x}"]
