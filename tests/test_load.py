@@ -4,9 +4,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from fundsight.incremental.raw_changes import append_new, upsert
 from fundsight.plans.load import load, partition_counts
 from fundsight.schemas import SchemaError
-from fundsight.sources.dataset import table_path
+from fundsight.sources.dataset import read_dump, read_updates, table_path
 from tests.rows import SCHEMAS, campaign, write_parquet
 
 RAW = SCHEMAS["raw_campaigns"]
@@ -40,8 +41,11 @@ def test_source_and_target_must_be_named(spark, source, target):
         load(spark, source, target)
 
 
-def test_each_file_holds_one_month_in_order_of_category_and_country(spark, tmp_path, awkward_data):
-    load(spark, table_path(awkward_data, "raw_campaigns"), str(tmp_path))
+@pytest.mark.parametrize(("change", "read_input"), [(None, None), (upsert, read_updates), (append_new, read_dump)])
+def test_each_file_holds_one_month_in_order_of_category_and_country(spark, tmp_path, awkward_data, change, read_input):
+    table = load(spark, table_path(awkward_data, "raw_campaigns"), str(tmp_path))
+    if change:
+        change(table, read_input(spark, awkward_data))
     stored = [pq.ParquetFile(path).read().to_pylist() for path in tmp_path.glob("launched_month=*/*.parquet")]
     assert stored
     for rows in stored:
