@@ -80,6 +80,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not taken yet."""
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a uniquely named folder that the caller has just written itself."""
     file_system, location = _locate(spark, path)

@@ -5,6 +5,8 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
@@ -46,9 +48,27 @@ def measured_checkpoint(rows: DataFrame, **aggregates: str) -> tuple[DataFrame,
 
 def scratch_table(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: better for wide rows of which later plans read a few columns."""
-    folder = scratch_folder(rows.sparkSession, "table")
-    files.replace_parquet(rows, folder)
-    return files.read_parquet(rows.sparkSession, folder, rows.schema)
+    return _stored(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yields a function like ``scratch_table`` whose tables are removed when the block ends."""
+    folder = scratch_folder(spark, "temporary")
+    try:
+        yield lambda rows: _stored(rows, files.join(folder, uuid.uuid4().hex))
+    finally:
+        files.remove_own_folder(spark, folder)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark free the shuffle files that no plan needs any more, which it otherwise does twice an hour."""
+    spark._jvm.System.gc()
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.option("compression", "zstd").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def _temporary_folder(master: str) -> str:
