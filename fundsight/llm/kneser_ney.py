@@ -5,7 +5,7 @@ the lower orders. Each class discounts its own counts and gives the freed mass t
 that is rare in both gets nearly the same probability from both.
 
 A gram is a long that holds ``ORDER`` bytes, the predicted one lowest. Zeros pad a word's start and mark its end.
-Several models are fitted side by side, told apart by a column ``model``.
+Several such pairs of models are fitted side by side, in columns that end in their numbers.
 """
 
 import numpy as np
@@ -16,14 +16,12 @@ from pyspark.sql import functions as F
 from fundsight.llm.arrays import Texts, list_array, owners, ranges
 from fundsight.llm.frames import annotate
 
-ORDER = 5
+ORDER = 7
 DISCOUNT = 0.75
 
 # A class's own counts outweigh the shared model once a context has been seen about this often.
 SHARED_STRENGTH = 10
 
-_CLASSES = ("toxic", "ordinary")
-
 
 def word_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The offsets and the grams of the words: one for each byte and one for the end."""
@@ -46,40 +44,52 @@ def context_key(gram):
     return -1 - (F.shiftright(gram, 8) if isinstance(gram, Column) else gram >> 8)
 
 
-def log_ratio_weights(counts: DataFrame) -> DataFrame:
-    """From rows of model, gram and the counts toxic and ordinary, rows of model, key and weight.
+def log_ratio_weights(counts: DataFrame, models: range) -> DataFrame:
+    """From rows of gram and the counts toxic_k and ordinary_k of each model k, rows of key and weight_k.
 
     The log of a gram's toxic over its ordinary probability is the weight of the gram plus that of its context, where
     an absent key weighs zero. For an unseen gram the shared probability cancels, so no lower order is needed later.
     """
-    same_context = Window.partitionBy("model", F.shiftright("gram", 8))
-    grams = _interpolated(counts.withColumn("n", F.col("toxic") + F.col("ordinary")), ORDER)
-    backoff, boost = {}, {}
-    for name in _CLASSES:
-        freed = SHARED_STRENGTH + DISCOUNT * F.count_if(F.col(name) > 0).over(same_context)
-        backoff[name] = freed / (F.sum(name).over(same_context) + SHARED_STRENGTH)
-        boost[name] = 1 + F.greatest(F.col(name) - DISCOUNT, F.lit(0)) / (freed * F.col("p"))
-    weighted = grams.select(
-        "model",
-        "gram",
-        F.log(boost["toxic"] / boost["ordinary"]).alias("of_gram"),
-        F.log(backoff["toxic"] / backoff["ordinary"]).alias("of_context"),
-        (F.col("gram") == F.min("gram").over(same_context)).alias("is_first"),
-    )
-    context = F.when(F.col("is_first"), context_key(F.col("gram")))
-    return weighted.select("model", F.stack(F.lit(2), "gram", "of_gram", context, "of_context").alias("key", "weight")).dropna()
-
-
-def _interpolated(counts: DataFrame, order: int) -> DataFrame:
-    """Adds ``p``, the probability of each gram's last byte after the others, given the grams' counts ``n``."""
+    same_context = Window.partitionBy("context")
+    pooled = counts.withColumns({f"n_{k}": F.col(f"toxic_{k}") + F.col(f"ordinary_{k}") for k in models})
+
+    def terms(count: Column, shared: Column) -> tuple[Column, Column]:
+        """A class's probability is the shared one times these two factors, of the gram and of its context."""
+        freed = SHARED_STRENGTH + DISCOUNT * F.count_if(count > 0).over(same_context)
+        own = F.greatest(count - DISCOUNT, F.lit(0))
+        return 1 + own / (freed * shared), freed / (F.sum(count).over(same_context) + SHARED_STRENGTH)
+
+    factors = [[terms(F.col(f"{name}_{k}"), F.col(f"p_{k}")) for name in ("toxic", "ordinary")] for k in models]
+
+    def entry(key: Column, term: int) -> Column:
+        weights = (F.log(toxic[term] / ordinary[term]).cast("float") for toxic, ordinary in factors)
+        return F.struct(key.alias("key"), *(weight.alias(f"weight_{k}") for k, weight in zip(models, weights)))
+
+    context_once = F.when(F.col("gram") == F.min("gram").over(same_context), context_key(F.col("gram")))
+    entries = F.array(entry(F.col("gram"), 0), entry(context_once, 1)).alias("entries")
+    return _interpolated(pooled, ORDER, models).select(entries).select(F.inline("entries")).where("key IS NOT NULL")
+
+
+def _interpolated(counts: DataFrame, order: int, models: range) -> DataFrame:
+    """Adds p_k, the probability of each gram's last byte after the others, given the grams' counts n_k.
+
+    A context has at most 256 grams, and so has a suffix: neither the windows nor the joins can be skewed.
+    """
     if order == 1:
-        counts = counts.withColumn("lower_p", F.lit(1 / 256))
+        counts = counts.withColumns({f"lower_{k}": F.lit(1 / 256) for k in models})
     else:
         counts = counts.withColumn("suffix", F.col("gram") % 256 ** (order - 1))
-        continuations = counts.groupBy("model", F.col("suffix").alias("gram")).agg(F.count("*").alias("n"))
-        lower = _interpolated(continuations, order - 1).selectExpr("model", "gram AS suffix", "p AS lower_p")
-        counts = counts.join(lower, ["model", "suffix"])
-    # A context has at most 256 grams, and so has a suffix: neither the window nor the join can be skewed.
-    same_context = Window.partitionBy("model", F.shiftright("gram", 8))
-    freed = DISCOUNT * F.count("*").over(same_context)
-    return counts.withColumn("p", (F.col("n") - DISCOUNT + freed * F.col("lower_p")) / F.sum("n").over(same_context))
+        continuations = counts.groupBy(F.col("suffix").alias("gram")).agg(
+            *(F.count_if(F.col(f"n_{k}") > 0).alias(f"n_{k}") for k in models)
+        )
+        lower = _interpolated(continuations, order - 1, models)
+        of_suffix = lower.selectExpr("gram AS suffix", *(f"p_{k} AS lower_{k}" for k in models))
+        counts = counts.join(of_suffix, "suffix", "left")
+    counts, same_context = counts.withColumn("context", F.shiftright("gram", 8)), Window.partitionBy("context")
+
+    def probability(count: Column, lower_order: Column) -> Column:
+        freed = DISCOUNT * F.count_if(count > 0).over(same_context)
+        mass = F.greatest(count - DISCOUNT, F.lit(0)) + freed * lower_order
+        return F.coalesce(F.try_divide(mass, F.sum(count).over(same_context)), lower_order)
+
+    return counts.withColumns({f"p_{k}": probability(F.col(f"n_{k}"), F.col(f"lower_{k}")) for k in models})

@@ -6,7 +6,7 @@ interpolated with its ordinary one. The difference of the two log-likelihoods pe
 a logistic curve, which is fitted on every labelled text as scored by models that have not seen it.
 """
 
-from functools import partial
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -18,23 +18,53 @@ from fundsight.llm.arrays import Texts, list_array, owners, sums
 from fundsight.llm.frames import annotate, blocks, pack, unpack
 from fundsight.llm.kneser_ney import context_key, log_ratio_weights, with_grams, word_grams
 from fundsight.llm.words import Words
-from fundsight.operators.joins import Lookup, salted_join
-from fundsight.sources.scratch import scratch_table, temporary_tables
+from fundsight.operators.joins import salted_join
+from fundsight.sources.scratch import release_shuffles, scratch_table, temporary_tables
+
+# The weight of the toxic model in a word's toxic likelihood. It is small, so that only strong evidence counts.
+TOXIC_WORD_SHARE = 0.003
+
+# How many false alarms one missed toxic text is as bad as.
+MISS_COST = 2
 
-TOXIC_WORD_SHARE = 0.02
 FOLDS = 3
+SHIPPED_BYTES_LIMIT = 128 * 1024 * 1024
 
-# Model number k has not seen fold k, so this one has seen all.
-_FULL_MODEL = FOLDS
+# Model number k has not seen fold k, so the last has seen all.
+_MODELS = range(FOLDS + 1)
+_WEIGHTS = [f"weight_{k}" for k in _MODELS]
 
 _BLOCK_BYTES = 4 * 1024 * 1024
-_RATIO_DIGITS = 3
+_RATIO_DIGITS = 4
+
+
+class _Rater:
+    """Applies weights to texts: by sending them to the texts if they measure little, and else by joins."""
+
+    def __init__(self, weights: DataFrame):
+        self.weights, self.shipped = weights, None
+        if weights.count() * (8 + 4 * len(_MODELS)) <= SHIPPED_BYTES_LIMIT:
+            table = weights.toArrow().sort_by("key")
+            # One more entry, without weight, stands for every absent key.
+            keys = np.append(table["key"].to_numpy(), np.iinfo(np.int64).max)
+            by_model = [np.append(table[name].to_numpy(), np.float32(0)) for name in _WEIGHTS]
+            self.shipped = weights.sparkSession.sparkContext.broadcast((keys, by_model))
+
+    def rate(self, docs: DataFrame, by_fold: bool) -> DataFrame:
+        """Adds ``log_ratio``, from the full model or from the one that has not seen the text's fold."""
+        if (shipped := self.shipped) is None:
+            return _log_ratios_by_join(docs, self.weights, by_fold)
+
+        def rate_block(texts: pa.Array) -> list[np.ndarray]:
+            return [_log_ratios(Words.of(Texts.of(texts)), *shipped.value, by_fold)]
+
+        return annotate(docs, ["text"], "log_ratio double", rate_block, _BLOCK_BYTES)
 
 
 class ToxicityModel(NamedTuple):
-    """Rows of model, key and weight (see ``kneser_ney``), and the logistic curve."""
+    """The two language models, and the logistic curve."""
 
-    weights: DataFrame
+    rater: _Rater
     slope: float
     intercept: float
 
@@ -43,41 +73,44 @@ class ToxicityModel(NamedTuple):
 
         The score lies between 0 and 1 and rises with the ratio. A text that is null or has no word has the ratio 0.
         """
-        rated = _with_log_ratios(docs, self.weights, by_fold=False)
+        rated = self.rater.rate(docs, by_fold=False)
         return rated.withColumn("score", 1 / (1 + F.exp(-self.slope * F.col("log_ratio") - self.intercept)))
 
 
-def fit_toxicity_model(labelled: DataFrame) -> ToxicityModel:
+def fit_toxicity_model(labelled: DataFrame, miss_cost: float = MISS_COST) -> ToxicityModel:
     """Learn from all rows that have a ``text`` and a ``toxic`` of 0 or 1.
 
-    A word counts once per text, so that a text which repeats it does not speak for its class. If either class has
-    no rows, all texts get the same score: the share of toxic rows, smoothed.
+    A word counts once per text, so that a text which repeats it does not speak for its class; a repeated row counts
+    again. If either class has no rows, all texts get the same score: the smoothed share of toxic rows.
     """
     examples = labelled.selectExpr("string(text) AS text", "try_cast(toxic AS int) AS toxic").where(
         "text IS NOT NULL AND toxic IN (0, 1)"
     )
     with temporary_tables(labelled.sparkSession) as store:
-        weights = store(log_ratio_weights(store(_gram_counts(examples))))
-        held_out = _with_log_ratios(examples, weights.where(F.col("model") != _FULL_MODEL), by_fold=True)
-        # On this scale all finite doubles fall into a bounded number of bins.
-        bins = held_out.groupBy(F.round(F.asinh("log_ratio"), _RATIO_DIGITS).alias("bin")).agg(
-            F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)
-        )
-        ratios, toxic, ordinary = np.array(sorted(bins.collect()), float).reshape(-1, 3).T
-        full = scratch_table(weights.where(F.col("model") == _FULL_MODEL))
-    return ToxicityModel(full, *_logistic_curve(np.sinh(ratios), toxic, ordinary))
+        examples = store(examples)
+        counts = store(_gram_counts(examples))
+        release_shuffles(labelled.sparkSession)
+        rater = _Rater(scratch_table(log_ratio_weights(counts, _MODELS)))
+        # On this scale the ratios fall into few bins, however many texts there are.
+        by_bin = rater.rate(examples, by_fold=True).groupBy(F.round(F.asinh("log_ratio"), _RATIO_DIGITS))
+        bins = by_bin.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).collect()
+    ratios, toxic, ordinary = np.array(sorted(bins), float).reshape(-1, 3).T
+    return ToxicityModel(rater, *_logistic_curve(np.sinh(ratios), miss_cost * toxic, ordinary))
 
 
 def _gram_counts(examples: DataFrame) -> DataFrame:
-    """Rows of model, gram, toxic and ordinary. Words are counted first, so each is spelt out once per fold."""
-    totals = [F.sum(name).alias(name) for name in ("toxic", "ordinary")]
+    """Each gram's count per class and model. Words are counted first, so that each is spelt out only once."""
+    counts = {
+        f"{name}_{k}": F.when(F.col("fold") != k, F.col(name)).otherwise(0)
+        for name in ("toxic", "ordinary")
+        for k in _MODELS
+    }
     words = examples.mapInArrow(_count_words, "fold int, word binary, toxic long, ordinary long")
-    by_fold = with_grams(words.groupBy("fold", "word").agg(*totals)).groupBy("fold", "gram").agg(*totals)
-    models = F.array_remove(F.sequence(F.lit(0), F.lit(_FULL_MODEL)), F.col("fold"))
-    return by_fold.withColumn("model", F.explode(models)).groupBy("model", "gram").agg(*totals)
+    vocabulary = words.groupBy("word").agg(*(F.sum(count).alias(name) for name, count in counts.items()))
+    return with_grams(vocabulary).groupBy("gram").agg(*(F.sum(name).alias(name) for name in counts))
 
 
-def _count_words(batches):
+def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches, "text", _BLOCK_BYTES):
         words = Words.of(Texts.of(block["text"]))
         size = max(len(words.vocabulary), 1)
@@ -97,45 +130,29 @@ def _count_words(batches):
 
 
 def _folds(words: Words) -> np.ndarray:
-    """A fold for each text by its length in words, which keeps copies, and most near copies, together."""
+    """A fold for each text by its number of words, which keeps copies together."""
     return np.diff(words.offsets) % FOLDS
 
 
 def _model_numbers(words: Words, by_fold: bool) -> np.ndarray:
-    return _folds(words) if by_fold else np.full(len(words.offsets) - 1, _FULL_MODEL)
-
-
-def _with_log_ratios(docs: DataFrame, weights: DataFrame, by_fold: bool) -> DataFrame:
-    """Adds ``log_ratio``. Weights of a measured small size go to the texts; larger ones are joined to their words."""
-    lookup = Lookup(weights, ["model", "key"])
-    if not lookup.is_small:
-        return _log_ratios_by_join(docs, lookup, by_fold)
-    table = lookup.rows.toArrow().sort_by("key")
-    shipped = docs.sparkSession.sparkContext.broadcast([table[name].to_numpy() for name in ("model", "key", "weight")])
-    return annotate(
-        docs, ["text"], "log_ratio double", lambda texts: [_log_ratios(texts, *shipped.value, by_fold)], _BLOCK_BYTES
-    )
+    return _folds(words) if by_fold else np.full(len(words.offsets) - 1, _MODELS[-1])
 
 
-def _log_ratios(column: pa.Array, models: np.ndarray, keys: np.ndarray, weights: np.ndarray, by_fold: bool):
-    words = Words.of(Texts.of(column))
+def _log_ratios(words: Words, keys: np.ndarray, by_model: list[np.ndarray], by_fold: bool) -> np.ndarray:
     offsets, grams = word_grams(words.vocabulary)
     grams, gram_no = np.unique(grams, return_inverse=True)
-    model_of_text, totals = _model_numbers(words, by_fold), np.zeros(len(column))
+    wanted = np.stack((grams, context_key(grams)))
+    places = np.searchsorted(keys, wanted)
+    places[keys[places] != wanted] = -1
+    model_of_text, totals = _model_numbers(words, by_fold), np.zeros(len(words.offsets) - 1)
     for model in np.unique(model_of_text):
-        weight_of = partial(_looked_up, keys[models == model], weights[models == model])
-        by_word = sums((weight_of(grams) + weight_of(context_key(grams)))[gram_no], offsets)
+        by_word = sums(by_model[model][places].sum(axis=0, dtype=float)[gram_no], offsets)
         interpolated = np.logaddexp(np.log1p(-TOXIC_WORD_SHARE), np.log(TOXIC_WORD_SHARE) + by_word)
         totals += sums(interpolated[words.ids], words.offsets) * (model_of_text == model)
     return totals / np.maximum(np.diff(words.offsets), 1)
 
 
-def _looked_up(keys: np.ndarray, weights: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    places = np.searchsorted(keys, wanted)
-    return np.append(weights, 0)[places] * (np.append(keys, 0)[places] == wanted)
-
-
-def _log_ratios_by_join(docs: DataFrame, weights: Lookup, by_fold: bool) -> DataFrame:
+def _log_ratios_by_join(docs: DataFrame, weights: DataFrame, by_fold: bool) -> DataFrame:
     def split(column: pa.Array) -> tuple:
         words = Words.of(Texts.of(column))
         return _model_numbers(words, by_fold), list_array(words.offsets, words.vocabulary.take(words.ids))
@@ -143,12 +160,13 @@ def _log_ratios_by_join(docs: DataFrame, weights: Lookup, by_fold: bool) -> Data
     numbered = scratch_table(pack(docs, row_no=F.monotonically_increasing_id()))
     split_texts = annotate(numbered.select("row_no", "row.text"), ["text"], "model int, words array<binary>", split)
     uses = split_texts.select("row_no", "model", F.explode("words").alias("word"))
-    keys = with_grams(uses.select("model", "word").distinct()).withColumn(
-        "key", F.explode(F.array("gram", context_key(F.col("gram"))))
-    )
-    toxic, ordinary = F.nvl(F.sum("weight"), F.lit(0)) + np.log(TOXIC_WORD_SHARE), F.lit(np.log1p(-TOXIC_WORD_SHARE))
+    grams = with_grams(uses.select("model", "word").distinct())
+    keys = grams.withColumn("key", F.explode(F.array("gram", context_key(F.col("gram")))))
+
+    toxic = F.nvl(F.sum(F.array(*_WEIGHTS)[F.col("model")]), F.lit(0)) + np.log(TOXIC_WORD_SHARE)
+    ordinary = F.lit(np.log1p(-TOXIC_WORD_SHARE))
     interpolated = F.greatest(toxic, ordinary) + F.log1p(F.exp(-F.abs(toxic - ordinary)))
-    by_word = weights.join_to(keys, "left").groupBy("model", "word").agg(interpolated.alias("ratio"))
+    by_word = salted_join(keys, weights, ["key"], "left").groupBy("model", "word").agg(interpolated.alias("ratio"))
     by_row = salted_join(uses, by_word, ["model", "word"]).groupBy("row_no").agg(F.avg("ratio").alias("log_ratio"))
     return unpack(numbered.join(by_row, "row_no", "left").fillna(0, "log_ratio"), "log_ratio")
 
