@@ -5,6 +5,7 @@ It takes its partition a few megabytes at a time, so memory is bounded and nothi
 """
 
 import json
+from collections.abc import Callable
 from pathlib import Path
 from typing import NamedTuple
 
@@ -23,6 +24,19 @@ INDEXED_BYTES = 8 * 1024 * 1024
 # The published pattern by which byte-level tokenizers split text into words.
 _WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Letters and digits that came after Unicode 16, and that the tokenizers library therefore takes for punctuation.
+_NEWER_CHARACTERS = (
+    "\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4\uA7DD\uA7E2\uA7F1\uAB6C-\uAB6D"
+    "\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7\U00010ED9-\U00010EEE\U00011B0A"
+    "\U00011DB0-\U00011DDB\U00011DE0-\U00011DE9\U00011DF1\U0001246F\U00012475-\U0001247F\U00012550-\U00012686"
+    "\U00016EA0-\U00016EB8\U00016EBB-\U00016ED3\U00016FF2-\U00016FF6\U000187F8-\U000187FF\U00018CD6-\U00018CDA"
+    "\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191\U000191A0-\U000191D2\U0001B123-\U0001B128"
+    "\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DF81\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF"
+    "\U0001E6C0-\U0001E6DE\U0001E6E0-\U0001E6E2\U0001E6E4-\U0001E6E5\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4"
+    "\U0001E6FE-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD\U000323B0-\U00033479"
+    "\U0003D000-\U0003FC3F"
+)
+
 # The bytes that vocabulary files write as themselves. The others are written as the code points from 256 on.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
@@ -53,7 +67,7 @@ class Vocabulary(NamedTuple):
         return cls(pa.array(spellings, pa.large_binary()), byte_ids, merges, special_ids)
 
     def encode(self, column: pa.Array) -> list[pa.Array]:
-        split = self._splitter()
+        split = self._splitter(column)
         by_text = [pa.array(split(data.decode(errors="replace")), pa.string()) for data in Texts.of(column).each()]
         words = pa.concat_arrays(by_text).dictionary_encode()
         encoded = list_array(*reversed(merge_words(*self._first_tokens(words.dictionary), self.merges)))
@@ -67,9 +81,13 @@ class Vocabulary(NamedTuple):
         firsts = offsets_of(pc.list_value_length(column).fill_null(0).to_numpy())
         return [[data.decode(errors="replace") for data in Texts(tokens.data, tokens.offsets[firsts]).each()]]
 
-    def _splitter(self):
-        """A function from a text to its words, among which each special token is one."""
-        find_words = regex.compile(_WORD_PATTERN).findall
+    def _splitter(self, column: pa.Array) -> Callable[[str], list[str]]:
+        """A function from a text of the column to its words, among which each special token is one."""
+        pattern = _WORD_PATTERN
+        # Excluding the newer characters makes the pattern much slower, so that is done only where some occur.
+        if pc.any(pc.match_substring_regex(column.cast(pa.large_string()), f"[{_NEWER_CHARACTERS}]")).as_py():
+            pattern = "(?V1)" + regex.sub(r"\\p\{.\}", rf"[\g<0>--[{_NEWER_CHARACTERS}]]", pattern)
+        find_words = regex.compile(pattern).findall
         specials = regex.compile(f"({'|'.join(map(regex.escape, sorted(self.special_ids, key=len, reverse=True)))})")
 
         def split(text: str) -> list[str]:
