@@ -10,6 +10,7 @@ difference that matters. A coordinate that is constant in most rows then does no
 
 from collections.abc import Callable
 from functools import partial
+from itertools import product
 from math import sqrt
 from statistics import NormalDist
 
@@ -65,17 +66,19 @@ def _cube_root_law(degrees: int) -> NormalDist:
 
 
 def _starts(vectors: DataFrame, dimensions: int) -> DataFrame:
-    def start(name: str, centres: list[str], variances: list[str]) -> str:
-        diagonal = (
-            f"1 / sqrt(1 + {variances[row]})" if row == at else "0D" for row in range(dimensions) for at in range(dimensions)
-        )
-        return f"struct('{name}' AS start, array({', '.join(centres)}) AS centre, array({', '.join(diagonal)}) AS whitening)"
-
-    coordinates = [f"x[{at}]" for at in range(dimensions)]
-    quartiles = [f"percentile_approx(round({x}, 1), array(0.25, 0.5, 0.75), 1000)" for x in coordinates]
-    mean = start("mean", [f"avg({x})" for x in coordinates], [f"var_pop({x})" for x in coordinates])
-    median = start("median", [f"{q}[1]" for q in quartiles], [f"pow(least({q}[2] - {q}[1], {q}[1] - {q}[0]) / 0.6745, 2)" for q in quartiles])
-    both = vectors.groupBy("stratum").agg(F.expr(f"array({mean}, {median})").alias("starts"))
+    """Two estimates per stratum that ignore correlations. The median's scale is the distance to the nearer quartile."""
+
+    def start(name: str, centres: list[Column], variances: list[Column]) -> Column:
+        cells = product(range(dimensions), repeat=2)
+        whitening = F.array(*(1 / F.sqrt(1 + variances[row]) if row == at else F.lit(0.0) for row, at in cells))
+        return F.struct(F.lit(name).alias("start"), F.array(*centres).alias("centre"), whitening.alias("whitening"))
+
+    coordinates = [F.col("x")[at] for at in range(dimensions)]
+    quartiles = [F.percentile_approx(x, [0.25, 0.5, 0.75], 1000) for x in coordinates]
+    spreads = [(F.least(q[2] - q[1], q[1] - q[0]) / NormalDist().inv_cdf(0.75)) ** 2 for q in quartiles]
+    mean = start("mean", list(map(F.avg, coordinates)), list(map(F.var_pop, coordinates)))
+    median = start("median", [q[1] for q in quartiles], spreads)
+    both = vectors.groupBy("stratum").agg(F.array(mean, median).alias("starts"))
     return both.selectExpr("stratum", "inline(starts)", "double('inf') AS log_det", "double('inf') AS gain")
 
 

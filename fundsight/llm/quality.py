@@ -1,5 +1,6 @@
 """Judging text quality by two fixed rules, and by how far a text's statistics lie from those of its peers."""
 
+import operator
 import string
 from collections import Counter
 from collections.abc import Sequence
@@ -19,10 +20,11 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 REPEAT_WINDOW = 5
 
-MAX_DISTANCE = 6.0
+MAX_DISTANCE = 7.0
 MIN_PEERS = 50
 
-STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_marks")
+BASE_STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+STATISTICS = (*BASE_STATISTICS, "n_echo_words", "n_lines", "n_capitals", "n_marks")
 
 # The peers of a text: the first of these groups that has enough rows.
 _PEER_GROUPS = (("lang", "source"), ("lang",), ())
@@ -35,6 +37,7 @@ _COORDINATES = {
     "sqrt(n_symbols / (n_words + 20))": 0.06,
     "sqrt(n_dup_lines / (n_lines + 2))": 0.1,
     "sqrt(n_repeat_words / (n_words + 20))": 0.1,
+    "sqrt(n_echo_words / (n_words + 20))": 0.05,
     "sqrt(n_capitals / (word_chars + 20))": 0.05,
     "sqrt(n_marks / (word_chars + 20))": 0.07,
 }
@@ -50,6 +53,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     - n_capitals: A-Z. n_marks: ASCII digits and punctuation.
     - n_lines: lines with a word. n_dup_lines: those that equal an earlier line.
     - n_repeat_words: words in any window of ``REPEAT_WINDOW`` words that the text has more than once.
+    - n_echo_words: words that equal the word before them.
     """
 
     def measure(column: pa.Array) -> np.ndarray:
@@ -92,9 +96,11 @@ def _stratum(columns: Sequence[str]) -> Column:
 
 def _peer_strata(rows: DataFrame, min_peers: int) -> DataFrame:
     """For each finest stratum, the first stratum above it that is large enough, if there is one."""
-    groups = rows.groupBy("strata").count().selectExpr("strata[0] AS finest", "count", "posexplode(strata) AS (level, stratum)")
+    counts = rows.groupBy("strata").count()
+    groups = counts.selectExpr("strata[0] AS finest", "count", "posexplode(strata) AS (level, stratum)")
     large = groups.groupBy("stratum").agg(F.sum("count").alias("n")).where(F.col("n") >= min_peers)
-    return Lookup(large, ["stratum"]).join_to(groups).groupBy("finest").agg(F.min_by("stratum", "level").alias("stratum"))
+    candidates = Lookup(large, ["stratum"]).join_to(groups)
+    return candidates.groupBy("finest").agg(F.min_by("stratum", "level").alias("stratum"))
 
 
 def _statistics(data: bytes) -> tuple[int, ...]:
@@ -108,6 +114,7 @@ def _statistics(data: bytes) -> tuple[int, ...]:
         count(_SYMBOLS),
         len(lines) - len(set(lines)),
         _repeated_words(words),
+        sum(map(operator.eq, words, words[1:])),
         len(lines),
         count(string.ascii_uppercase.encode()),
         count((string.digits + string.punctuation).encode()),

@@ -101,9 +101,8 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", "source")
-    return quality.judge_quality(quality.with_statistics(docs).drop("text")).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"
-    )
+    judged = quality.judge_quality(quality.with_statistics(docs).drop("text"))
+    return judged.select("doc_id", *quality.BASE_STATISTICS, "base_failed", "kept", "distance")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
