@@ -83,7 +83,7 @@ def _starts(vectors: DataFrame, dimensions: int) -> DataFrame:
 
 
 def _refitted(vectors: DataFrame, estimates: Lookup, dimensions: int, weigh: Callable, coverage: float) -> DataFrame:
-    """New estimates from the shells that ``weigh`` selects, and how much lower their log-determinant is."""
+    """New estimates from the shells that ``weigh`` selects, the lowest log-determinant so far, and its fall."""
     offsets = [f"(x[{at}] - centre[{at}])" for at in range(dimensions)]
     products = (f"{offsets[row]} * {offsets[at]}" for row, at in zip(*np.tril_indices(dimensions), strict=True))
     moments = ", ".join(f"sum({term})" for term in ("1D", *offsets, *products))
@@ -100,7 +100,8 @@ def _refitted(vectors: DataFrame, estimates: Lookup, dimensions: int, weigh: Cal
     consistency = coverage / _cube_root_law(dimensions + 2).cdf((limit / (dimensions + 2)) ** (1 / 3))
     solve = partial(_solve, weigh=weigh, consistency=consistency)
     solved = annotate(shells, ["shells", "centre"], _ESTIMATE, solve, _SHELLS_PER_BLOCK)
-    return solved.withColumn("gain", F.col("before") - F.col("log_det")).drop("shells", "before")
+    lowest = {"gain": F.col("before") - F.col("log_det"), "log_det": F.least("before", "log_det")}
+    return solved.withColumns(lowest).drop("shells", "before")
 
 
 def _solve(shell_lists: pa.Array, centres: pa.Array, weigh: Callable, consistency: float) -> list[list]:
