@@ -5,6 +5,7 @@ second copy behind.
 """
 
 import gzip
+import logging
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
@@ -21,8 +22,11 @@ from fundsight.llm.frames import BLOCK_BYTES, blocks
 from fundsight.llm.warc_salvage import Gap, digest, salvage
 from fundsight.operators.dedup import keep_first
 from fundsight.operators.joins import Lookup
+from fundsight.session import concurrently
 from fundsight.sources import files
 
+log = logging.getLogger(__name__)
+
 FILE_BYTES = 16 * 1024 * 1024
 
 _COMPRESSION_LEVEL = 3
@@ -68,8 +72,8 @@ def write_archives(
     )
     writer = members.selectExpr("segment", "string(member)").write.partitionBy("segment")
     writer.text(folder, compression="none", lineSep=_LAST_BYTE.decode())
-    for written in files.matching(spark, folder, "*/part-*.txt"):
-        files.rename(spark, written.path, written.path.removesuffix(".txt") + ".warc.gz")
+    written = [entry.path for entry in files.matching(spark, folder, "*/part-*.txt")]
+    concurrently(spark, lambda path: files.rename(spark, path, path.removesuffix(".txt") + ".warc.gz"), written)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -84,7 +88,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def records(entries: DataFrame) -> DataFrame:
-    """The sound records, with their main fields as columns. payload_bytes and payload_digest are of the full payload."""
+    """The sound records with their main fields as columns. A revisit has the size and digest of the full payload."""
     return entries.where("damage IS NULL").selectExpr(
         "try_cast(fields['page-id'] AS long) AS page_id",
         "fields['warc-target-uri'] AS url",
@@ -106,7 +110,8 @@ def with_revisited_payloads(sound: DataFrame) -> DataFrame:
     revisits = sound.where("record_type = 'revisit'").withColumn("record_id", F.col("fields")["warc-refers-to"])
     others = sound.where("record_type != 'revisit'")
     payloads = others.select(F.col("fields")["warc-record-id"].alias("record_id"), "payload")
-    wanted = keep_first(Lookup.of_keys(revisits, "record_id").join_to(payloads, "left_semi"), ["record_id"], ["payload"])
+    revisited = Lookup.of_keys(revisits, "record_id").join_to(payloads, "left_semi")
+    wanted = keep_first(revisited, ["record_id"], ["payload"])
     return others.unionByName(Lookup(wanted, ["record_id"]).join_to(revisits.drop("payload"), "left").drop("record_id"))
 
 
@@ -161,6 +166,7 @@ def _entries(batches: Iterable[pa.RecordBatch], row_type: pa.DataType) -> Iterat
             rows, size = [], 0
             for found in salvage(content.as_py()):
                 if isinstance(found, Gap):
+                    log.warning("quarantined bytes %d to %d of %s: %s", found.start, found.end, file, found.reason)
                     rows.append((file, found.start, found.end, None, None, found.reason))
                 else:
                     rows.append((file, *found, None))
