@@ -1,4 +1,4 @@
-"""Changing part of the raw table. Each job can simply be run again after a stop, and then ends the same."""
+"""Changing part of the raw table. Each job takes effect all at once, and running it again changes nothing more."""
 
 import logging
 from datetime import date
@@ -11,15 +11,18 @@ from fundsight.functions.columns import named
 from fundsight.functions.epochs import utc_date
 from fundsight.operators.dedup import keep_first, keep_first_unseen, latest_crawls
 from fundsight.operators.joins import Lookup
-from fundsight.sources.raw_table import MONTH, RawTable, in_months, with_month
-from fundsight.sources.scratch import scratch_table
+from fundsight.sources.literals import literal_table
+from fundsight.sources.raw_table import MONTH, Month, RawTable, in_months, with_month
+from fundsight.sources.scratch import temporary_tables
 from fundsight.sources.shards import READING_ORDER, as_raw, conform
 
 log = logging.getLogger(__name__)
 
-SMALL_FILE_BYTES = 16 * 1024 * 1024
+SMALL_FILE_BYTES = 32 * 1024 * 1024
+MAX_SMALL_FILES = 4
 
 _VERSION = "struct(last_crawled_at, last_update_id)"
+_COMPACTION_SCHEMA = f"{MONTH} date, small_files_before bigint, small_files_after bigint, compacted boolean"
 
 
 class Appended(NamedTuple):
@@ -34,7 +37,6 @@ def upsert(table: RawTable, updates: DataFrame) -> None:
 
     Merged rows remember their crawl, so a repeated or older one changes nothing, whichever call brings it.
     """
-    table.finish_pending_rewrite()
     stored = table.read(with_versions=True)
     held = (
         Lookup.of_keys(updates.where("id IS NOT NULL"), "id")
@@ -43,18 +45,19 @@ def upsert(table: RawTable, updates: DataFrame) -> None:
         .agg(*named(held_version=f"max({_VERSION})", held_months=f"collect_set(struct({MONTH}))"))
     )
     latest = conform(latest_crawls(updates), "crawled_at", "update_id")
-    newer = scratch_table(
-        with_month(as_raw(latest, "crawled_at AS last_crawled_at", "update_id AS last_update_id"))
-        .join(held, "id", "left")
-        .where(f"held_version IS NULL OR {_VERSION} > held_version")
-    )
-    touched = newer.selectExpr(f"inline(array_append(coalesce(held_months, array()), struct({MONTH})))")
-    months = [month for (month,) in touched.distinct().collect()]
-    if not months:
-        log.info("no crawl is newer than what %s holds", table.path)
-        return
-    replaced = Lookup(newer.select("id"), ["id"])
-    table.rewrite_months(newer.select(*stored.columns), months, _without(stored.where(in_months(months)), replaced))
+    with temporary_tables(table.spark) as store:
+        newer = store(
+            with_month(as_raw(latest, "crawled_at AS last_crawled_at", "update_id AS last_update_id"))
+            .join(held, "id", "left")
+            .where(f"held_version IS NULL OR {_VERSION} > held_version")
+        )
+        touched = newer.selectExpr(f"inline(array_append(coalesce(held_months, array()), struct({MONTH})))")
+        months = [month for (month,) in touched.distinct().collect()]
+        if not months:
+            log.info("no crawl is newer than what %s holds", table.path)
+            return
+        replaced = Lookup(newer.select("id"), ["id"])
+        table.replace_months(newer.select(*stored.columns), months, _without(stored.where(in_months(months)), replaced))
     log.info("merged %d campaigns into %d months of %s", replaced.count, len(months), table.path)
 
 
@@ -63,7 +66,6 @@ def append_new(table: RawTable, dump: DataFrame, *, keep_null_id: bool = False)
 
     With ``keep_null_id``, the rows without an id count as one more campaign, as they do in a full ingestion.
     """
-    table.finish_pending_rewrite()
     candidates = Lookup.of_keys(dump, "id")
     seen = candidates.join_to(table.read(), "left_semi")
     sightings = dump if keep_null_id else dump.where("id IS NOT NULL")
@@ -89,16 +91,26 @@ def backfill(table: RawTable, dump: DataFrame, first_month: date, last_month: da
     log.info("replaced %d months of %s", len(months), table.path)
 
 
-def compact(table: RawTable, max_small_files: int = 8) -> None:
-    """Recluster the months in which appends have left more than so many small files. No row changes."""
-    table.finish_pending_rewrite()
-    stored = table.read(with_versions=True)
-    small_files = stored.where(f"_metadata.file_size < {SMALL_FILE_BYTES}").select(MONTH, "_metadata.file_path")
-    fragmented = small_files.distinct().groupBy(MONTH).count().where(f"count > {max_small_files}")
-    months = [month for month, _ in fragmented.collect()]
+def small_files(table: RawTable, small_file_bytes: int = SMALL_FILE_BYTES) -> dict[Month, int]:
+    """The number of small files in each month of the table."""
+    return dict(table.data_files().groupBy(MONTH).agg(F.count_if(F.col("length") < small_file_bytes)).collect())
+
+
+def compact(
+    table: RawTable, max_small_files: int = MAX_SMALL_FILES, small_file_bytes: int = SMALL_FILE_BYTES
+) -> DataFrame:
+    """Recluster the months in which appends have left more than so many small files. No row changes.
+
+    Returns each month with its small files before and after, and whether it was compacted.
+    """
+    before = after = small_files(table, small_file_bytes)
+    months = {month for month, count in before.items() if count > max_small_files}
     if months:
-        table.rewrite_months(stored.where(in_months(months)), months)
+        table.replace_months(table.read(with_versions=True).where(in_months(months)), months)
+        after = small_files(table, small_file_bytes)
     log.info("compacted %d months of %s", len(months), table.path)
+    report = ((month, count, after[month], month in months) for month, count in before.items())
+    return literal_table(table.spark, report, _COMPACTION_SCHEMA)
 
 
 def _without(stored: DataFrame, ids: Lookup) -> DataFrame:

@@ -1,12 +1,13 @@
 """Equi-joins in which null is a key like any other, and in which one key may hold much of the data."""
 
+import copy
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundsight.operators.skew import hot_key_test
-from fundsight.sources.scratch import measured_checkpoint
+from fundsight.sources.scratch import measured_checkpoint, scratch_table
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
@@ -55,12 +56,26 @@ class Lookup:
     def is_small(self) -> bool:
         return self.size <= BROADCAST_LIMIT_BYTES
 
+    def select(self, *columns: str) -> "Lookup":
+        """The same lookup with just its keys and these columns."""
+        return self._with_rows(self.rows.select(*self.keys, *columns))
+
+    def with_values(self, rows: DataFrame) -> "Lookup":
+        """A lookup of other numbers for the same keys, for iterations: its size is known, and it has no lineage."""
+        spark = rows.sparkSession
+        return self._with_rows(spark.createDataFrame(rows.toArrow()) if self.is_small else scratch_table(rows))
+
     def join_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join with ``rows`` on the left."""
         if self.is_small:
             return join_on(rows, F.broadcast(self.rows), self.keys, how)
         return salted_join(rows, self.rows, self.keys, how)
 
+    def _with_rows(self, rows: DataFrame) -> "Lookup":
+        other = copy.copy(self)
+        other.rows = rows
+        return other
+
 
 def _row_bytes(rows: DataFrame) -> str:
     """A generous estimate of the memory that a row takes in a hash table."""

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from fundsight.operators.dedup import keep_first
 from fundsight.schemas import RAW_SCHEMA
-from fundsight.sources import files
 from fundsight.sources.shards import READING_ORDER, Shard, as_raw, read_shards
+from fundsight.sources.versions import Versions
 
 log = logging.getLogger(__name__)
 
@@ -20,9 +20,9 @@ def merge_dump(dump: DataFrame) -> DataFrame:
 
 
 def ingest(spark: SparkSession, shards: Sequence[Shard], target: str) -> DataFrame:
-    """Replace the Parquet folder ``target`` with the merged shards, and return what was written.
+    """Publish the merged shards as the next version of the table at ``target``, and return what was written.
 
-    The shards are opened and counted first, so a dump that cannot be read leaves the last output in place.
+    The earlier versions stay, so a bad dump can be undone, and one that cannot be read changes nothing.
     """
     if not target:
         raise ValueError("the folder for the merged rows is required")
@@ -33,6 +33,6 @@ def ingest(spark: SparkSession, shards: Sequence[Shard], target: str) -> DataFra
     log.info("read %d rows in total", sum(rows for _, rows in shard_rows))
 
     kept = Observation()
-    files.replace_parquet(merge_dump(dump).observe(kept, F.count("*").alias("rows")), target)
+    written = Versions(spark, target).replace(merge_dump(dump).observe(kept, F.count("*").alias("rows")))
     log.info("kept %d rows after deduplication in %s", kept.get["rows"], target)
-    return spark.read.schema(RAW_SCHEMA).parquet(target)
+    return spark.read.schema(RAW_SCHEMA).parquet(written)

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundsight.functions.columns import named
 from fundsight.schemas import RAW_COLUMNS, RAW_SCHEMA, require_schema
-from fundsight.sources import files
 from fundsight.sources.dataset import table_path
-from fundsight.sources.raw_table import MONTH, RawTable
+from fundsight.sources.raw_table import MONTH, RawTable, month_of
 from fundsight.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -25,12 +24,16 @@ def load(spark: SparkSession, source: str, target: str) -> RawTable:
     if not source:
         raise ValueError("the path of the merged rows is required")
     table = RawTable(spark, target)
-    merged = spark.read.parquet(source)
-    require_schema(merged, RAW_SCHEMA, source)
-    log.info("loaded %d rows into %s", table.replace(merged.select(*RAW_COLUMNS)), target)
+    load_rows(table, spark.read.parquet(source), source)
     return table
 
 
+def load_rows(table: RawTable, merged: DataFrame, origin: str) -> None:
+    """Like ``load``, for rows that are open already. ``origin`` names them in messages."""
+    require_schema(merged, RAW_SCHEMA, origin)
+    log.info("loaded %d rows into %s", table.replace(merged.select(*RAW_COLUMNS)), table.path)
+
+
 def load_scratch_copy(spark: SparkSession, data_dir: str) -> RawTable:
     """Load a data folder's raw rows into a new table in the cluster's shared folder."""
     return load(spark, table_path(data_dir, "raw_campaigns"), scratch_folder(spark, "raw_table"))
@@ -38,7 +41,7 @@ def load_scratch_copy(spark: SparkSession, data_dir: str) -> RawTable:
 
 def partition_counts(table: RawTable, limit: int = PARTITION_LIMIT) -> DataFrame:
     """Rows, date range and distinct clustering keys of each stored month; warns of too many months."""
-    partitions = len(files.data_entries(table.spark, table.path))
+    partitions = len(set(map(month_of, table.folders())))
     if partitions > limit:
         log.warning("%s has %d partitions, more than %d", table.path, partitions, limit)
     return (

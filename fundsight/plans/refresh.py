@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame
 from fundsight.functions.text import quoted
 from fundsight.operators.checks import REPORT_SCHEMA, QualityError, describe_failures
 from fundsight.plans.ingest import ingest
-from fundsight.plans.load import load
+from fundsight.plans.load import load_rows
 from fundsight.plans.marts import MARTS, mart_builder
 from fundsight.plans.quality import EXPECTATIONS, check_asset
 from fundsight.plans.staging import STAGING_VIEW, publish_view
 from fundsight.session import concurrently
 from fundsight.sources import files
-from fundsight.sources.raw_table import MONTH, STORED_SCHEMA, RawTable
+from fundsight.sources.raw_table import RawTable
 from fundsight.sources.shards import Shard
 from fundsight.sources.warehouse import Warehouse
 
@@ -50,8 +50,8 @@ def refresh(
     Nothing upstream or downstream of the selection runs. An error ends the run before anything that depends
     on the failed step. Failed checks are only reported, unless ``strict`` makes them such an error.
 
-    A stopped run needs no clean-up. Started again on unchanged shards, it keeps the assets that it had
-    finished and rebuilds the others; any other start rebuilds all that is selected.
+    Each table is replaced all at once, so its last good copy stays in service through a failure. Started again on
+    unchanged shards, a stopped run keeps the assets that it had finished; any other start rebuilds all that is selected.
     """
     assets = select_assets(select)
     if MERGED_FILE in assets and not shards:
@@ -71,8 +71,7 @@ def refresh(
         ingest(warehouse.spark, shards, warehouse.path(MERGED_FILE))
         finish(MERGED_FILE)
     if RAW_TABLE in todo:
-        warehouse.require_complete(MERGED_FILE)
-        load_raw(warehouse, warehouse.path(MERGED_FILE))
+        _load(warehouse, warehouse.read(MERGED_FILE), MERGED_FILE)
         finish(RAW_TABLE)
     if STAGING_VIEW in todo:
         finish(STAGING_VIEW, _publish_staging(warehouse))
@@ -83,26 +82,31 @@ def refresh(
     progress.close()
 
 
+def restore(warehouse: Warehouse, version: int, *, strict: bool = False) -> None:
+    """Undo a bad dump: make an earlier version of the merged file current, and rebuild all that comes from it.
+
+    An unknown version is refused before anything changes. Later versions stay, and can be restored in their turn.
+    """
+    warehouse.versions(MERGED_FILE).restore(version)
+    refresh(warehouse, select=ASSETS[1:], strict=strict)
+
+
 def load_raw(warehouse: Warehouse, source: str) -> None:
-    """Load merged rows into the warehouse's raw table, and show the new files to the views over it."""
-    load(warehouse.spark, source, warehouse.path(RAW_TABLE))
-    register_raw(warehouse)
+    """Load the merged rows at a path into the warehouse's raw table, and show them to the views over it."""
+    _load(warehouse, warehouse.spark.read.parquet(source), source)
 
 
 def raw_table(warehouse: Warehouse) -> RawTable:
-    """The warehouse's raw table. One whose load never finished raises."""
-    warehouse.require_complete(RAW_TABLE)
-    return RawTable(warehouse.spark, warehouse.path(RAW_TABLE))
+    return warehouse.raw_table(RAW_TABLE)
 
 
 def register_raw(warehouse: Warehouse) -> None:
-    """Show the raw table's present files to SQL, and so to the staging view."""
-    warehouse.register(RAW_TABLE, STORED_SCHEMA, partition_by=MONTH)
+    """Show the raw table's current version to SQL, and so to the staging view."""
+    warehouse.register_raw(RAW_TABLE)
 
 
 def staging_view(warehouse: Warehouse) -> DataFrame:
     """The published view. A catalog that has forgotten it, as one in memory does, is told again."""
-    raw_table(warehouse).require_whole()
     if warehouse.is_registered(STAGING_VIEW):
         return warehouse.spark.table(warehouse.catalog_name(STAGING_VIEW))
     return _publish_staging(warehouse)
@@ -110,15 +114,15 @@ def staging_view(warehouse: Warehouse) -> DataFrame:
 
 def quality_report(warehouse: Warehouse) -> DataFrame:
     """The results of the checks, for each asset as of when it was last built."""
-    folders = [warehouse.path(f"{QUALITY_REPORT}/{asset}") for asset in EXPECTATIONS]
-    finished = [folder for folder in folders if files.is_complete(warehouse.spark, folder)]
-    return warehouse.spark.read.schema(REPORT_SCHEMA).parquet(*finished)
+    reports = (warehouse.versions(f"{QUALITY_REPORT}/{asset}") for asset in EXPECTATIONS)
+    paths = [path for report in reports if report.latest() for path in report.paths(report.note()["folders"])]
+    return warehouse.spark.read.schema(REPORT_SCHEMA).parquet(*paths)
 
 
 def summarize(warehouse: Warehouse) -> DataFrame:
     """Rows, campaigns counted and failed checks of the raw table, the view and each finished mart."""
     spark = warehouse.spark
-    stored = [mart for mart in MARTS.values() if files.is_complete(spark, warehouse.path(mart.name))]
+    stored = [mart for mart in MARTS.values() if warehouse.versions(mart.name).latest()]
     staged = staging_view(warehouse)
     sizes = [
         _size(RAW_TABLE, spark.table(warehouse.catalog_name(RAW_TABLE)), "1L"),
@@ -133,6 +137,19 @@ def summarize(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def summarize_versions(warehouse: Warehouse, numbers: Collection[int] | None = None) -> DataFrame:
+    """Like ``summarize``, for the current merged file and for these of its versions, by default all."""
+    merged = warehouse.versions(MERGED_FILE)
+    names = {f"merged_version_{number}": number for number in numbers or range(1, merged.latest() + 1)}
+    sizes = (_size(name, merged.read(number), "1L") for name, number in (names | {"merged_current": None}).items())
+    return reduce(DataFrame.unionByName, sizes).selectExpr("*", "0L AS failed_checks")
+
+
+def _load(warehouse: Warehouse, merged: DataFrame, origin: str) -> None:
+    load_rows(raw_table(warehouse), merged, origin)
+    register_raw(warehouse)
+
+
 def _size(asset: str, rows: DataFrame, counted: str) -> DataFrame:
     return rows.selectExpr(
         f"{quoted(asset)} AS asset", "count(*) AS row_count", f"coalesce(sum({counted}), 0) AS campaigns"
@@ -140,16 +157,15 @@ def _size(asset: str, rows: DataFrame, counted: str) -> DataFrame:
 
 
 def _publish_staging(warehouse: Warehouse) -> DataFrame:
-    raw_table(warehouse).require_whole()
     if not warehouse.is_registered(RAW_TABLE):
         register_raw(warehouse)
     return publish_view(warehouse, RAW_TABLE)
 
 
 def _check(warehouse: Warehouse, asset: str, rows: DataFrame, strict: bool) -> None:
-    folder = warehouse.path(f"{QUALITY_REPORT}/{asset}")
-    files.replace_parquet(check_asset(asset, rows), folder)
-    failures = describe_failures(files.read_parquet(warehouse.spark, folder, REPORT_SCHEMA))
+    report = warehouse.versions(f"{QUALITY_REPORT}/{asset}")
+    report.replace(check_asset(asset, rows))
+    failures = describe_failures(report.read())
     for failure in failures:
         log.warning(failure)
     if failures and strict:
@@ -157,12 +173,11 @@ def _check(warehouse: Warehouse, asset: str, rows: DataFrame, strict: bool) -> N
 
 
 def _fingerprint(warehouse: Warehouse, shards: Sequence[Shard], assets: Sequence[str], strict: bool) -> str:
-    """What identifies a run: its arguments, and the sizes and times of the files that it starts from."""
-    inputs = [shard.path for shard in shards]
+    """What identifies a run: its arguments, and the files or the version that it starts from."""
+    inputs = [files.data_entries(warehouse.spark, shard.path) for shard in shards]
     if assets and assets[0] != MERGED_FILE:
-        inputs = [warehouse.path(MERGED_FILE if assets[0] == RAW_TABLE else RAW_TABLE)]
-    listings = [files.data_entries(warehouse.spark, path) for path in inputs]
-    return hashlib.sha256(json.dumps([shards, assets, strict, listings]).encode()).hexdigest()
+        inputs = [warehouse.versions(MERGED_FILE if assets[0] == RAW_TABLE else RAW_TABLE).latest()]
+    return hashlib.sha256(json.dumps([shards, assets, strict, inputs]).encode()).hexdigest()
 
 
 class _Progress:

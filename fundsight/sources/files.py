@@ -8,11 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_SUCCESS_MARKER = "_SUCCESS"
-
 
 class UnfinishedTableError(RuntimeError):
-    """A table was never written, or its last write was stopped halfway."""
+    """No write of a table has ever run to its end."""
 
 
 class Entry(NamedTuple):
@@ -93,26 +91,9 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     file_system.delete(location, True)
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether the write that last replaced the folder ran to its end."""
-    return exists(spark, join(folder, _SUCCESS_MARKER))
-
-
-def read_parquet(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """The rows of a folder that this library writes; none if it has not been written yet."""
-    reader = spark.read.schema(schema)
-    return reader.parquet(folder) if exists(spark, folder) else reader.parquet()
-
-
-def replace_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace all that the folder holds, whatever overwrite mode the session prefers."""
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        .partitionBy(*partition_by)
-        .parquet(folder)
-    )
+def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a folder that does not exist yet. To replace a table, see ``versions``."""
+    rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(folder)
 
 
 def append_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:

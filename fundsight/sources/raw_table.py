@@ -1,20 +1,17 @@
 """The raw table: Parquet partitioned by launch month and clustered by category and country."""
 
-import json
-import logging
-import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
 from fundsight.functions.columns import named
+from fundsight.operators.joins import Lookup
 from fundsight.schemas import RAW_COLUMNS, RAW_SCHEMA
 from fundsight.sources import files
-
-log = logging.getLogger(__name__)
+from fundsight.sources.versions import WRITE_ID, Versions
 
 MONTH = "launched_month"
 CLUSTER_COLUMNS = ("category", "country")
@@ -26,25 +23,39 @@ VERSION_FIELDS = (StructField("last_crawled_at", TimestampType()), StructField("
 # A month is its first day; None stands for the partition of the rows without a launch date.
 Month = date | None
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A month with more rows is cut into files of about so many, which is some hundred megabytes.
+ROWS_PER_FILE = 2_000_000
+
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class RawTable:
-    """One raw table at a path. It expects one writer at a time."""
+    """One raw table at a path. It expects one writer at a time.
+
+    A write puts its months into a new folder and publishes them together with the months that it leaves alone.
+    So each row is written once, in its final layout, and readers see every change whole or not at all.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         if not path:
             raise ValueError("the raw table's path is required")
         self.spark = spark
         self.path = path
-        self._journal = files.join(path, "_journal")
-        self._pending = files.join(self._journal, "pending.json")
+        self.versions = Versions(spark, path)
+
+    def create_if_missing(self) -> "RawTable":
+        """Publish an empty table unless there is one. Reading a table that was never published raises."""
+        if not self.versions.latest():
+            self.versions.publish([])
+        return self
+
+    def folders(self) -> list[str]:
+        """The current month folders, from the table's path. A month has one for each write that added to it."""
+        return self.versions.note()["folders"]
 
     def read(self, *, with_versions: bool = False) -> DataFrame:
         """All rows, with launched_month, and on request the crawl that each was last merged from."""
-        self.require_whole()
-        fields = [*RAW_SCHEMA, *(VERSION_FIELDS if with_versions else ()), STORED_SCHEMA[MONTH]]
-        return files.read_parquet(self.spark, self.path, StructType(fields))
+        return self._read(self.folders(), VERSION_FIELDS if with_versions else ())
 
     def rows(self) -> DataFrame:
         """All rows in the raw schema."""
@@ -52,86 +63,59 @@ class RawTable:
 
     def launched_between(self, first_day: date, last_day: date) -> DataFrame:
         """The rows launched in a range of days, ends included. Files of other months are not even listed."""
-        self.require_whole()
-        first, last = f"{MONTH}={first_day.replace(day=1)}", f"{MONTH}={last_day}"
-        folders = [entry.path for entry in files.data_entries(self.spark, self.path) if first <= entry.name <= last]
-        overlapping = self.spark.read.schema(RAW_SCHEMA).parquet(*folders)
-        return overlapping.where(F.col("launched_date").between(first_day, last_day))
+        first = first_day.replace(day=1)
+        overlapping = [folder for folder in self.folders() if (month := month_of(folder)) and first <= month <= last_day]
+        return self._read(overlapping).where(F.col("launched_date").between(first_day, last_day)).drop(MONTH)
 
     def lookup(self, category: str, country: str) -> DataFrame:
         """The rows of one raw category and country. Clustering lets Parquet statistics skip the rest."""
         wanted = (F.col("category") == category) & (F.col("country") == country)
         return self.read().where(wanted).select(*RAW_COLUMNS)
 
+    def data_files(self) -> DataFrame:
+        """The path, length and launched_month of each file. No file is opened."""
+        listed = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        month = F.regexp_extract("path", f"{MONTH}=([^/]*)/[^/]*$", 1).try_cast("date")
+        return listed.load(self.versions.paths(self.folders())).select("path", "length", month.alias(MONTH))
+
     def replace(self, rows: DataFrame) -> int:
         """Replace the whole table, and return the number of rows written."""
-        written = Observation()
-        files.replace_parquet(_sorted(_ranged(rows), written), self.path, [MONTH])
-        return written.get["rows"]
+        return self.publish(_sliced(rows), [])
 
     def append(self, rows: DataFrame) -> int:
         """Add rows in new files, leaving the stored ones alone, and return their number.
 
         New files overlap the old ones' ranges anyway, so they are cut by size, which computes the rows only once.
         """
-        self.finish_pending_rewrite()
-        written = Observation()
-        files.append_parquet(_sorted(with_month(rows).hint("rebalance", MONTH), written), self.path, [MONTH])
-        return written.get["rows"]
-
-    def replace_months(self, rows: DataFrame, months: Collection[Month]) -> None:
-        """Make ``rows`` the whole content of these months. Other months are not written.
+        return self.publish(with_month(rows).hint("rebalance", MONTH), self.folders())
 
-        ``rows`` must not come from this table: repeating the call is what repairs a stopped one.
-        """
-        self.finish_pending_rewrite()
-        self._overwrite(_ranged(rows), months)
-
-    def rewrite_months(self, rows: DataFrame, months: Collection[Month], kept: DataFrame | None = None) -> None:
-        """Like ``replace_months``, for rows that are derived from the table itself.
+    def replace_months(self, rows: DataFrame, months: Collection[Month], kept: DataFrame | None = None) -> None:
+        """Make ``rows`` the whole content of these months. They may be derived from the table itself.
 
         ``kept`` are further rows that still lie as they did in their files, and so need no new clustering.
-        Spark swaps partitions one by one, so a stop can take a month's only copy. The new content is
-        therefore written to a journal first, from which the next writer can finish the swap.
         """
-        name = uuid.uuid4().hex
-        content = _ranged(rows) if kept is None else kept.unionByName(_ranged(rows))
-        files.replace_parquet(content, files.join(self._journal, name))
-        days = [month and month.toordinal() for month in months]
-        files.write_text(self.spark, self._pending, json.dumps({"rows": name, "months": days}))
-        self._publish(name, months)
-        files.remove_own_folder(self.spark, files.join(self._journal, name))
-
-    def finish_pending_rewrite(self) -> None:
-        """Complete a ``rewrite_months`` that was stopped. Until then the table cannot be read."""
-        if pending := self._pending_rewrite():
-            log.warning("finishing an interrupted rewrite of %d months of %s", len(pending["months"]), self.path)
-            self._publish(pending["rows"], [day and date.fromordinal(day) for day in pending["months"]])
-
-    def require_whole(self) -> None:
-        if self._pending_rewrite():
-            raise files.UnfinishedTableError(f"a rewrite of {self.path} is unfinished; if it stopped, run it again")
-
-    def _pending_rewrite(self) -> dict | None:
-        """The note of a swap that has begun. An empty or torn note means that none has."""
-        try:
-            return json.loads(files.read_text(self.spark, self._pending))
-        except json.JSONDecodeError:
-            return None
-
-    def _publish(self, name: str, months: Collection[Month]) -> None:
-        self._overwrite(self.spark.read.parquet(files.join(self._journal, name)), months)
-        files.write_text(self.spark, self._pending, "")
-
-    def _overwrite(self, ranged: DataFrame, months: Collection[Month]) -> None:
-        """Swap in the months that have rows, then empty those that have none."""
+        content, replaced = _sliced(rows) if kept is None else kept.unionByName(_sliced(rows)), set(months)
+        self.publish(content, [folder for folder in self.folders() if month_of(folder) not in replaced])
+
+    def publish(self, partitioned: DataFrame, kept_folders: Sequence[str]) -> int:
+        """Write rows with launched_month as they are partitioned, publish them beside these folders, and count them."""
         written = Observation()
-        writer = _sorted(ranged, written).write.mode("overwrite").partitionBy(MONTH)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        for month in {str(month or _NULL_PARTITION) for month in months} - set(written.get["months"]):
-            folder = files.join(self.path, f"{MONTH}={month}")
-            if files.exists(self.spark, folder):
-                files.replace_parquet(ranged.drop(MONTH).limit(0), folder)
+        facts = named(rows="count(*)", months=f"collect_set(coalesce(string({MONTH}), '{NULL_PARTITION}'))")
+        in_order = partitioned.observe(written, *facts).sortWithinPartitions(MONTH, *CLUSTER_COLUMNS)
+        with self.versions.new_folder() as (folder, path):
+            files.write_parquet(in_order, path, [MONTH])
+        self.versions.publish([*kept_folders, *(f"{folder}/{MONTH}={month}" for month in written.get["months"])])
+        return written.get["rows"]
+
+    def _read(self, folders: Sequence[str], further_fields: Sequence[StructField] = ()) -> DataFrame:
+        schema = StructType([*RAW_SCHEMA, *further_fields, StructField(WRITE_ID, StringType()), STORED_SCHEMA[MONTH]])
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*self.versions.paths(folders)).drop(WRITE_ID)
+
+
+def month_of(folder: str) -> Month:
+    value = folder.rpartition("=")[2]
+    return None if value == NULL_PARTITION else date.fromisoformat(value)
 
 
 def in_months(months: Collection[Month]) -> Column:
@@ -145,23 +129,18 @@ def with_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn(MONTH, F.trunc("launched_date", "month"))
 
 
-def _ranged(rows: DataFrame) -> DataFrame:
-    """Rows partitioned so that each task, and so each file, covers a narrow range of the clustering.
+def _sliced(rows: DataFrame) -> DataFrame:
+    """Rows partitioned by month, and a large month by slices that each cover a narrow range of the clustering.
 
-    Ranges split a large month over many tasks. The input partition is the last key, so that
-    even a single huge cluster of identical rows is split.
+    The slices follow from a count that reads only the clustering columns. A cluster that spans several is spread over
+    them by id and input partition, so that even a single huge cluster of identical rows is split.
     """
-    return (
-        with_month(rows)
-        .withColumn("_input_partition", F.spark_partition_id())
-        .repartitionByRange(MONTH, *CLUSTER_COLUMNS, "_input_partition")
-        .drop("_input_partition")
-    )
-
-
-def _sorted(ranged: DataFrame, written: Observation) -> DataFrame:
-    """Rows in the order to store them. ``written`` learns their number and months during the write."""
-    return ranged.observe(
-        written,
-        *named(rows="count(*)", months=f"collect_set(coalesce(string({MONTH}), '{_NULL_PARTITION}'))"),
-    ).sortWithinPartitions(MONTH, *CLUSTER_COLUMNS)
+    dated, keys, month = with_month(rows), [MONTH, *CLUSTER_COLUMNS], Window.partitionBy(MONTH)
+    ends = F.sum("_rows").over(month.orderBy(*CLUSTER_COLUMNS))
+    clusters = dated.groupBy(*keys).agg(*named(_rows="count(*)")).withColumn("_end", ends)
+    beyond_first = Lookup(clusters.where(F.col("_end") > ROWS_PER_FILE), keys)
+    if not beyond_first.count:
+        return dated.repartition(MONTH)
+    place = "_end - 1 - pmod(xxhash64(id, spark_partition_id()), _rows)"
+    placed = beyond_first.join_to(dated, "left").selectExpr("*", f"coalesce(({place}) div {ROWS_PER_FILE}, 0) AS _slice")
+    return placed.repartition(MONTH, "_slice").select(*dated.columns)

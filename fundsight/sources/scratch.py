@@ -48,7 +48,7 @@ def measured_checkpoint(rows: DataFrame, **aggregates: str) -> tuple[DataFrame,
 
 def scratch_table(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: better for wide rows of which later plans read a few columns."""
-    return _stored(rows, scratch_folder(rows.sparkSession, "table"))
+    return _stored(rows.sparkSession, rows, scratch_folder(rows.sparkSession, "table"))
 
 
 @contextmanager
@@ -56,7 +56,7 @@ def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], Data
     """Yields a function like ``scratch_table`` whose tables are removed when the block ends."""
     folder = scratch_folder(spark, "temporary")
     try:
-        yield lambda rows: _stored(rows, files.join(folder, uuid.uuid4().hex))
+        yield lambda rows: _stored(spark, rows, files.join(folder, uuid.uuid4().hex))
     finally:
         files.remove_own_folder(spark, folder)
 
@@ -66,9 +66,9 @@ def release_shuffles(spark: SparkSession) -> None:
     spark._jvm.System.gc()
 
 
-def _stored(rows: DataFrame, folder: str) -> DataFrame:
+def _stored(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
     rows.write.option("compression", "zstd").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def _temporary_folder(master: str) -> str:

@@ -56,8 +56,8 @@ def read_as_written(spark: SparkSession, shards: Sequence[Shard]) -> dict[str, D
     Shards that share a schema are read in one scan, so the plan stays small however many there are.
     """
     present = []
-    for shard in shards:
-        if files.exists(spark, shard.path):
+    for shard, exists in zip(shards, _existing(spark, shards), strict=True):
+        if exists:
             present.append(shard)
         else:
             log.warning("shard %d is missing and is skipped: %s", shard.number, shard.path)
@@ -100,6 +100,14 @@ def as_raw(conformed: DataFrame, *kept: str) -> DataFrame:
     return conformed.selectExpr(*(launched_date if name == "launched_date" else name for name in RAW_COLUMNS), *kept)
 
 
+def _existing(spark: SparkSession, shards: Sequence[Shard]) -> list[bool]:
+    """Whether each shard is there, from one listing of each folder."""
+    places = [shard.path.rstrip("/").rpartition("/") for shard in shards]
+    folders = {folder + slash for folder, slash, _ in places}
+    names = {folder: {entry.name for entry in files.matching(spark, folder or ".", "*")} for folder in folders}
+    return [name in names[folder + slash] for folder, slash, name in places]
+
+
 def _conformed(field: StructField, found_type: str | None) -> str:
     wanted_type = field.dataType.simpleString()
     if found_type is None:

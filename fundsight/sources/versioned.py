@@ -1,25 +1,43 @@
 """Parquet tables that change batch by batch, and that a stop at any point leaves whole.
 
-Parquet cannot update a row. So a batch writes its changes to a folder of its own, marks that folder as
-finished, and readers merge the finished folders. Every few batches the merged table is written in place
-of the changes, which bounds the reading. The folders are reused in a ring, which bounds the storage.
+Parquet cannot update a row. So a batch publishes its changes as a folder of their own (see ``versions``), and readers
+merge the folders. Whenever a few folders of like age have gathered, they are merged into one. So their number, and the
+number of times that a row is rewritten, grow only with the logarithm of the number of batches.
 """
 
+import time
+from collections import deque
 from collections.abc import Callable, Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fundsight.functions.columns import named
-from fundsight.sources import files
+from fundsight.operators.joins import Lookup
+from fundsight.sources import buckets, files
+from fundsight.sources.versions import Versions
 
-_MARKER = "_BATCH_"
+# How long a reader may go on reading a version after the next one has been published.
+READERS_GRACE_SECONDS = 3600
+
+_NEVER_MERGED = -1
+
+
+class _Part(NamedTuple):
+    """A folder, how many rounds of merging made it, and its number of buckets if it has any."""
+
+    folder: str
+    tier: int
+    buckets: int
 
 
 class VersionedTable:
     """One such table at a path. It expects one writer at a time, and batches numbered from 0 without gaps.
 
     ``merge`` reduces any rows of the schema to one per key, and must not care in what portions it is applied.
+    With a ``bucket_key``, every folder that holds more than one batch is bucketed by that column.
     """
 
     def __init__(
@@ -28,13 +46,18 @@ class VersionedTable:
         path: str,
         schema: StructType,
         merge: Callable[[DataFrame], DataFrame],
-        compact_every: int = 16,
+        compact_every: int = 8,
+        bucket_key: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.merge = merge
         self.compact_every = compact_every
+        self.bucket_key = bucket_key
+        self._versions = Versions(spark, path)
+        self._written: set[str] = set()
+        self._superseded: deque[tuple[float, str]] = deque()
 
     @classmethod
     def of_sums(cls, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> "VersionedTable":
@@ -48,35 +71,75 @@ class VersionedTable:
 
     def last_batch(self) -> int:
         """The number of the last finished batch; -1 if there is none."""
-        markers = files.matching(self.spark, self.path, f"*/{_MARKER}*")
-        return max((int(marker.name.removeprefix(_MARKER)) for marker in markers if marker.size), default=-1)
+        return self._note()["batch"]
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
-        last = self.last_batch()
-        return self.merge(self.unmerged(last)) if last % self.compact_every else self.unmerged(last)
-
-    def unmerged(self, through_batch: int) -> DataFrame:
-        """Rows that merge to the table as of a recent batch. Picking keys from them first spares a large shuffle."""
-        last_compaction = max(through_batch - through_batch % self.compact_every, 0)
-        return self.written_by(*range(last_compaction, through_batch + 1))
-
-    def written_by(self, *batches: int) -> DataFrame:
-        """The rows in the folders of recent batches."""
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder, batches))
-
-    def commit(self, batch: int, changes: DataFrame) -> None:
-        """Apply the next batch. Committing the last one again replaces it, so a replay counts once."""
-        last = self.last_batch()
-        if batch not in (last, last + 1):
-            raise ValueError(f"{self.path} has got to batch {last}, and cannot take batch {batch}")
-        marker = files.join(self._folder(batch), f"{_MARKER}{batch}")
-        if batch == last:
-            files.write_text(self.spark, marker, "")
-        if batch and batch % self.compact_every == 0:
-            changes = self.unmerged(batch - 1).unionByName(changes)
-        files.replace_parquet(self.merge(changes), self._folder(batch))
-        files.write_text(self.spark, marker, "finished")
-
-    def _folder(self, batch: int) -> str:
-        return files.join(self.path, f"slot-{batch % (2 * self.compact_every)}")
+        parts = self._note()["parts"]
+        return self.merge(self._rows(parts)) if len(parts) > 1 else self._rows(parts)
+
+    def before(self, batch: int) -> DataFrame:
+        """Rows that merge to the table as it was before this batch, which is the next one or the last again."""
+        return self._rows(self._parts_before(batch))
+
+    def matching(self, keys: Lookup, batch: int) -> DataFrame:
+        """Like ``before``, for just these values of the bucket key. No bucketed row is shuffled to find them."""
+        if keys.is_small:
+            return keys.join_to(self.before(batch), "left_semi")
+        parts = self._parts_before(batch)
+        sides = [self._rows([part for part in parts if not part.buckets])] + [
+            buckets.read(self.spark, files.join(self.path, part.folder), self.schema, self.bucket_key, part.buckets)
+            for part in parts
+            if part.buckets
+        ]
+        wanted = keys.rows.hint("shuffle_hash")
+        return reduce(DataFrame.unionByName, (rows.join(wanted, self.bucket_key, "left_semi") for rows in sides))
+
+    def start_from(self, rows: DataFrame) -> DataFrame:
+        """Store a snapshot as batch 0 and return it as stored. It is not merged, and never written again."""
+        return self._publish(0, [], [], rows, _NEVER_MERGED)
+
+    def commit(self, batch: int, changes: DataFrame) -> DataFrame:
+        """Apply the next batch, and return the folder that holds it. Committing the last one again replaces it."""
+        earlier = self._parts_before(batch)
+        kept, tier, others = list(earlier), 0, self.compact_every - 1
+        while others and [part.tier for part in kept[-others:]] == [tier] * others:
+            kept, tier = kept[:-others], tier + 1
+        kept = kept if others else []
+        if absorbed := earlier[len(kept) :]:
+            changes = self._rows(absorbed).unionByName(changes)
+        return self._publish(batch, earlier, kept, self.merge(changes), tier)
+
+    def _publish(self, batch: int, earlier: list[_Part], kept: list[_Part], rows: DataFrame, tier: int) -> DataFrame:
+        n_buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions")) if self.bucket_key and tier else 0
+        with self._versions.new_folder() as (folder, path):
+            if n_buckets:
+                buckets.write(rows, path, self.bucket_key, n_buckets)
+            else:
+                files.write_parquet(rows, path)
+        part, was_needed = _Part(folder, tier, n_buckets), self._note()["folders"]
+        # The earlier folders stay needed until the next batch, in case this one is replayed.
+        needed = [folder for folder, *_ in (*earlier, part)]
+        self._versions.publish(needed, batch=batch, earlier=earlier, parts=[*kept, part])
+        self._written.add(folder)
+        self._retire(set(was_needed) - set(needed))
+        return self._rows([part])
+
+    def _retire(self, folders: set[str]) -> None:
+        """Remove the folders that this writer made itself, once their readers have had time to finish."""
+        self._superseded.extend((time.monotonic(), folder) for folder in folders & self._written)
+        self._written -= folders
+        while self._superseded and time.monotonic() - self._superseded[0][0] >= READERS_GRACE_SECONDS:
+            files.remove_own_folder(self.spark, files.join(self.path, self._superseded.popleft()[1]))
+
+    def _parts_before(self, batch: int) -> list[_Part]:
+        note = self._note()
+        if batch not in (note["batch"], note["batch"] + 1):
+            raise ValueError(f"{self.path} has got to batch {note['batch']}, and cannot take batch {batch}")
+        return [_Part(*part) for part in note["earlier" if batch == note["batch"] else "parts"]]
+
+    def _note(self) -> dict:
+        return self._versions.note() if self._versions.latest() else {"batch": -1, "parts": [], "folders": []}
+
+    def _rows(self, parts: Sequence[Sequence]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*self._versions.paths([folder for folder, *_ in parts]))

@@ -1,5 +1,6 @@
 """A folder of Parquet tables, and the catalog names under which SQL users find them."""
 
+import hashlib
 import re
 import uuid
 from collections.abc import Mapping
@@ -9,14 +10,19 @@ from pyspark.sql.types import StructType
 
 from fundsight.functions.text import quoted
 from fundsight.sources import files
+from fundsight.sources.raw_table import MONTH, NULL_PARTITION, STORED_SCHEMA, RawTable, month_of
 from fundsight.sources.scratch import scratch_folder
+from fundsight.sources.versions import WRITE_ID, Versions
+
+# The table property that tells whether a catalog entry still has the wanted columns.
+_DEFINITION = "fundsight.definition"
 
 
 class Warehouse:
-    """Tables under ``root``, one folder each.
+    """Tables under ``root``, one folder of versions each. A table stays readable while it is replaced.
 
-    With a ``database`` they are registered there as external tables, beside permanent views. Without
-    one, tables and views get session-scoped names and leave nothing behind in a shared metastore.
+    With a ``database`` they are registered there as external tables, beside permanent views, and a new version is
+    one alteration of its entry. Without one, they get session-scoped names and leave nothing in a shared metastore.
     """
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
@@ -28,7 +34,6 @@ class Warehouse:
         self.root = files.qualified(spark, root)
         self.database = database
         self._prefix = f"{database}." if database else f"fundsight_{uuid.uuid4().hex}_"
-        self._schemas: dict[str, StructType] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -45,49 +50,93 @@ class Warehouse:
     def is_registered(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self.catalog_name(name))
 
-    def require_complete(self, name: str) -> None:
-        if not files.is_complete(self.spark, self.path(name)):
-            raise files.UnfinishedTableError(f"{name} has no finished copy at {self.path(name)}; build it first")
+    def versions(self, name: str) -> Versions:
+        return Versions(self.spark, self.path(name))
+
+    def raw_table(self, name: str) -> RawTable:
+        return RawTable(self.spark, self.path(name))
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table, column descriptions included, and return it as stored."""
-        files.replace_parquet(rows, self.path(name))
-        self._schemas[name] = rows.schema
-        self.register(name, rows.schema)
-        return self.read(name)
-
-    def read(self, name: str) -> DataFrame:
-        """A stored table, whichever session wrote it. An unfinished one raises."""
-        self.require_complete(name)
-        reader = self.spark.read.schema(self._schemas[name]) if name in self._schemas else self.spark.read
-        return reader.parquet(self.path(name))
-
-    def register(self, name: str, schema: StructType, path: str | None = None, partition_by: str = "") -> None:
-        """Make the files at ``path``, by default the table's own folder, known to SQL as they are now."""
-        table, columns = self.catalog_name(name), schema.toNullable().toDDL()
-        location = quoted(path or self.path(name))
+        """Replace a table all at once, column descriptions included, and return it as stored."""
+        path = self.versions(name).replace(rows)
+        self.register(name, rows.schema, path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def read(self, name: str, version: int | None = None) -> DataFrame:
+        """A stored table, or an earlier version of it, whichever session wrote it. One that was never built raises."""
+        return self.versions(name).read(version)
+
+    def register(self, name: str, schema: StructType, path: str, partition_by: str = "") -> None:
+        """Make the files at a path known to SQL as they are now."""
+        table, location = self.catalog_name(name), quoted(path)
+        definition = f"({schema.toNullable().toDDL()}) USING parquet"
         if not self.database:
-            self.spark.sql(
-                f"CREATE OR REPLACE TEMPORARY VIEW {table} ({columns}) USING parquet OPTIONS (path {location})"
-            )
+            self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {table} {definition} OPTIONS (path {location})")
             return
-        self._create_database()
-        partitioning = f"PARTITIONED BY ({partition_by})" if partition_by else ""
-        if self.is_registered(name) and self.spark.catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"{table} exists and is not an external table; dropping it could delete its data")
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-        self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {partitioning} LOCATION {location}")
-        if partition_by:
-            self.spark.catalog.recoverPartitions(table)
+        definition += f" PARTITIONED BY ({partition_by})" if partition_by else ""
+        if self._is_defined_as(name, definition):
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
+            self.spark.catalog.refreshTable(table)
+        else:
+            self._drop_external_table(name)
+            self.spark.sql(f"CREATE TABLE {table} {definition} LOCATION {location} {_properties(definition)}")
+
+    def register_raw(self, name: str) -> None:
+        """Make the current version of a raw table known to SQL. Filters on its month prune partitions.
+
+        In a database it is a view that picks the current partitions from a table of all that were ever published.
+        """
+        raw, view, stored = self.raw_table(name), self.catalog_name(name), self.catalog_name(f"{name}_partitions")
+        if not self.database:
+            raw.read().createOrReplaceTempView(view)
+            return
+        folders = raw.folders()
+        schema = StructType([*STORED_SCHEMA]).add(WRITE_ID, "string")
+        self.register(f"{name}_partitions", schema, raw.path, f"{WRITE_ID}, {MONTH}")
+        if folders:
+            self.spark.sql(f"ALTER TABLE {stored} ADD IF NOT EXISTS {' '.join(map(_partition, folders))}")
+        folder = f"concat('{WRITE_ID}=', {WRITE_ID}, '/{MONTH}=', nvl(string({MONTH}), '{NULL_PARTITION}'))"
+        current = ", ".join(map(quoted, folders or [""]))
+        query = f"SELECT {', '.join(STORED_SCHEMA.names)} FROM {stored} WHERE {folder} IN ({current})"
+        if self.is_registered(name) and self.spark.catalog.getTable(view).tableType == "VIEW":
+            self.spark.sql(f"ALTER VIEW {view} AS {query}")
+        else:
+            self._drop_external_table(name)
+            self.spark.sql(f"CREATE VIEW {view} AS {query}")
 
     def create_view(self, name: str, query: str, descriptions: Mapping[str, str]) -> DataFrame:
         """Publish a query, with a description for each of its columns. The view follows its tables."""
-        self._create_database()
+        view = self.catalog_name(name)
         columns = ", ".join(f"{column} COMMENT {quoted(text)}" for column, text in descriptions.items())
-        kind = "VIEW" if self.database else "TEMPORARY VIEW"
-        self.spark.sql(f"CREATE OR REPLACE {kind} {self.catalog_name(name)} ({columns}) AS {query}")
-        return self.spark.table(self.catalog_name(name))
+        if not self.database:
+            self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} ({columns}) AS {query}")
+        # Spark replaces a permanent view by dropping it first, so one that is unchanged is left alone.
+        elif not self._is_defined_as(name, columns + query):
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} ({columns}) {_properties(columns + query)} AS {query}")
+        return self.spark.table(view)
+
+    def _is_defined_as(self, name: str, definition: str) -> bool:
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {quoted(self.root)}")
+        if not self.is_registered(name):
+            return False
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.catalog_name(name)}").collect())
+        return properties.get(_DEFINITION) == _digest(definition)
+
+    def _drop_external_table(self, name: str) -> None:
+        table = self.catalog_name(name)
+        if self.is_registered(name) and self.spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} exists and is not an external table; dropping it could delete its data")
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
+def _partition(folder: str) -> str:
+    write_id, month = folder.split("/")[0].partition("=")[2], month_of(folder)
+    return f"PARTITION ({WRITE_ID} = {quoted(write_id)}, {MONTH} = {quoted(str(month)) if month else 'NULL'})"
+
+
+def _properties(definition: str) -> str:
+    return f"TBLPROPERTIES ('{_DEFINITION}' = '{_digest(definition)}')"
+
 
-    def _create_database(self) -> None:
-        if self.database:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {quoted(self.root)}")
+def _digest(definition: str) -> str:
+    return hashlib.sha256(definition.encode()).hexdigest()

@@ -9,6 +9,7 @@ from fundsight import crosscheck
 from fundsight.plans.ingest import ingest, merge_dump
 from fundsight.sources.dataset import read_dump
 from fundsight.sources.shards import Shard, list_shards
+from fundsight.sources.versions import Versions
 from tests.compare import assert_matches_sql
 from tests.rows import NAN, SCHEMAS, SOURCE, campaign, write_parquet
 
@@ -67,4 +68,4 @@ def test_a_dump_that_cannot_be_read_fails_and_leaves_the_last_output(spark, tmp_
         ingest(spark, [good, Shard(2, str(tmp_path / "2.parquet"))], target)
     with pytest.raises(FileNotFoundError):
         ingest(spark, [Shard(1, str(tmp_path / "absent.parquet"))], target)
-    assert spark.read.parquet(target).count() == 1
+    assert Versions(spark, target).read().count() == 1

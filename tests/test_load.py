@@ -7,7 +7,9 @@ import pytest
 from fundsight.incremental.raw_changes import append_new, upsert
 from fundsight.plans.load import load, partition_counts
 from fundsight.schemas import SchemaError
+from fundsight.sources import raw_table
 from fundsight.sources.dataset import read_dump, read_updates, table_path
+from fundsight.sources.files import UnfinishedTableError
 from tests.rows import SCHEMAS, campaign, write_parquet
 
 RAW = SCHEMAS["raw_campaigns"]
@@ -46,7 +48,7 @@ def test_each_file_holds_one_month_in_order_of_category_and_country(spark, tmp_p
     table = load(spark, table_path(awkward_data, "raw_campaigns"), str(tmp_path))
     if change:
         change(table, read_input(spark, awkward_data))
-    stored = [pq.ParquetFile(path).read().to_pylist() for path in tmp_path.glob("launched_month=*/*.parquet")]
+    stored = [pq.ParquetFile(path).read().to_pylist() for path in tmp_path.glob("*/launched_month=*/*.parquet")]
     assert stored
     for rows in stored:
         keys = [[(row[name] is not None, row[name]) for name in ("category", "country")] for row in rows]
@@ -58,11 +60,25 @@ def test_a_date_range_opens_no_other_month(spark, tmp_path):
     table = load_rows(spark, tmp_path, QUARTER)
 
     # Deliberately corrupt, so that opening these months would fail.
-    for path in tmp_path.glob("raw/launched_month=2021-0[13]-01/*.parquet"):
+    first, last = tmp_path.glob("raw/*/launched_month=2021-0[13]-01/*.parquet")
+    for path in (first, last):
         path.write_text("this is not Parquet")
     assert [row.id for row in table.launched_between(date(2021, 2, 15), date(2021, 2, 28)).collect()] == [2]
 
 
+def test_a_large_month_is_cut_into_files_even_within_one_cluster(spark, tmp_path, monkeypatch, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr(raw_table, "ROWS_PER_FILE", 50)
+    table = load_rows(spark, tmp_path, [campaign(id, country="US" if id % 4 else "GB") for id in range(400)])
+    assert sorted(row.id for row in table.read().collect()) == list(range(400))
+    assert table.data_files().count() >= 4
+
+
+def test_a_mistyped_path_is_not_an_empty_table(spark, tmp_path):
+    with pytest.raises(UnfinishedTableError):
+        raw_table.RawTable(spark, str(tmp_path / "mistyped")).read()
+
+
 def test_too_many_partitions_are_reported(spark, tmp_path, caplog):
     partition_counts(load_rows(spark, tmp_path, QUARTER), limit=2)
     assert "3 partitions, more than 2" in caplog.text

@@ -3,7 +3,7 @@ import pytest
 from fundsight import crosscheck
 from fundsight.operators.checks import QualityError
 from fundsight.plans.marts import COUNTRY_MART, MARTS, MONTHLY_MART
-from fundsight.plans.refresh import MERGED_FILE, RAW_TABLE, quality_report, refresh, select_assets, summarize
+from fundsight.plans.refresh import MERGED_FILE, RAW_TABLE, quality_report, refresh, restore, select_assets, summarize
 from fundsight.plans.staging import STAGING_VIEW
 from fundsight.sources import files
 from fundsight.sources.dataset import SHARD_TABLES
@@ -27,7 +27,7 @@ def campaigns_in(warehouse) -> dict[str, int]:
 
 
 def writing(asset: str):
-    return lambda rows, folder, *_: folder.endswith(f"warehouse/{asset}")
+    return lambda rows, folder, *_: f"warehouse/{asset}/" in folder
 
 
 def test_a_full_run_matches_its_statement(warehouse, tmp_path, awkward_data):
@@ -44,7 +44,7 @@ def test_a_full_run_matches_its_statement(warehouse, tmp_path, awkward_data):
 def test_a_stopped_run_is_finished_by_starting_it_again(spark, warehouse, tmp_path, asset, after):
     refresh(warehouse, dump_of(tmp_path, 11))
     shards = dump_of(tmp_path, 12)
-    with stopped_at(files, "replace_parquet", writing(asset), after=after):
+    with stopped_at(files, "write_parquet", writing(asset), after=after):
         refresh(warehouse, shards)
     merged, restarted = file_stamps(warehouse.path(MERGED_FILE)), Warehouse(spark, warehouse.root)
     refresh(restarted, shards)
@@ -53,20 +53,59 @@ def test_a_stopped_run_is_finished_by_starting_it_again(spark, warehouse, tmp_pa
 
 
 def test_a_stopped_run_is_not_resumed_once_the_shards_have_changed(warehouse, tmp_path):
-    with stopped_at(files, "replace_parquet", writing(RAW_TABLE)):
+    with stopped_at(files, "write_parquet", writing(RAW_TABLE)):
         refresh(warehouse, dump_of(tmp_path, 11))
     assert not any(files.exists(warehouse.spark, warehouse.path(mart)) for mart in MARTS)
     refresh(warehouse, dump_of(tmp_path, 12))
     assert campaigns_in(warehouse) == dict.fromkeys(SUMMARIZED, 12)
 
 
-def test_a_table_whose_write_failed_is_not_taken_for_finished(spark, warehouse):
-    warehouse.write("numbers", spark.range(3))
+@pytest.mark.parametrize("database", [None, "served"])
+def test_a_table_whose_write_failed_stays_as_it_was(spark, tmp_path, database):
+    warehouse = Warehouse(spark, str(tmp_path), database)
+    failing = spark.range(9).selectExpr("1 div (id - 8) AS id")
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
-        warehouse.write("numbers", spark.range(9).selectExpr("1 div (id - 8) AS id"))
+        warehouse.write("numbers", failing)
     with pytest.raises(UnfinishedTableError):
         warehouse.read("numbers")
 
+    begun = warehouse.write("numbers", spark.range(3))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        warehouse.write("numbers", failing)
+    assert warehouse.read("numbers").count() == spark.table(warehouse.catalog_name("numbers")).count() == 3
+
+    for rows in (spark.range(4), spark.range(5).selectExpr("id", "1 AS added")):
+        warehouse.write("numbers", rows)
+        assert sorted(spark.table(warehouse.catalog_name("numbers")).collect()) == rows.collect()
+    assert begun.count() == warehouse.read("numbers", version=1).count() == 3
+    assert len(warehouse.versions("numbers").unused_paths(versions_kept=1)) >= 2
+
+
+def test_sql_readers_keep_the_last_good_tables_through_failed_runs(spark, tmp_path):
+    def seen() -> list[int]:
+        mart = spark.table(f"live.{COUNTRY_MART.name}").first().total_campaigns
+        return [*(spark.table(f"live.{name}").count() for name in (RAW_TABLE, STAGING_VIEW)), mart]
+
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), "live")
+    refresh(warehouse, dump_of(tmp_path, 11))
+    shards = dump_of(tmp_path, 12, launched_at=None)
+    for asset, expected in ((RAW_TABLE, [11, 11, 11]), (COUNTRY_MART.name, [12, 12, 11])):
+        with stopped_at(files, "write_parquet", writing(asset), after=True):
+            refresh(warehouse, shards)
+        assert seen() == expected
+
+
+def test_a_bad_dump_is_undone_and_can_be_brought_back(warehouse, tmp_path):
+    for size in (11, 12):
+        refresh(warehouse, dump_of(tmp_path, size), [MERGED_FILE])
+    before = file_stamps(warehouse.root)
+    with pytest.raises(ValueError, match="has no version 3"):
+        restore(warehouse, 3)
+    assert file_stamps(warehouse.root) == before
+    for version, size in ((1, 11), (2, 12)):
+        restore(warehouse, version)
+        assert campaigns_in(warehouse) == dict.fromkeys(SUMMARIZED, size)
+
 
 def test_a_selection_runs_nothing_upstream_or_downstream(warehouse, tmp_path):
     refresh(warehouse, dump_of(tmp_path, 11))
