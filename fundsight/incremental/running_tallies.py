@@ -20,23 +20,45 @@ _ORDERS = (f"greatest(floor(log10(abs({name}))), 9)" for name in ("goal_usd", "p
 _MAGNITUDES = f"hash({', '.join(_ORDERS)}) AS magnitudes"
 
 
+class Contributions:
+    """What source rows add to the tallies behind some ``metrics`` by ``keys``."""
+
+    def __init__(self, keys: Sequence[str], metrics: Sequence[str]):
+        self.groups = (*keys, "magnitudes")
+        self.summands = summands_of(metrics)
+        self.columns = (*self.groups, *self.summands)
+
+    def of(self, rows: DataFrame, *kept: str) -> DataFrame:
+        """Each row's group, and its summands if the campaign has finished, or else zeros."""
+        cleaned = clean(rows, *kept, f"{IS_FINISHED} AS is_finished")
+        summands = (f"IF(is_finished, {summand}, 0) AS {name}" for name, summand in self.summands.items())
+        return cleaned.selectExpr(*kept, *self.groups[:-1], _MAGNITUDES, *summands)
+
+    def signed(self, contributions: DataFrame, is_added: str) -> DataFrame:
+        """Changes to the tallies: the contributions that meet the SQL condition, and the others taken back."""
+        summands = (f"IF({is_added}, {name}, -{name}) AS {name}" for name in self.summands)
+        return contributions.selectExpr(*self.groups, *summands)
+
+    def table(self, spark: SparkSession, path: str) -> VersionedTable:
+        """A table that adds such changes up."""
+        schema = self.of(literal_table(spark, [], UPDATE_SCHEMA)).schema
+        return VersionedTable.of_sums(spark, path, schema, self.groups)
+
+
 class RunningTallies:
     """The tallies behind some ``metrics`` by ``keys``, over every campaign's latest crawl, stored in a folder.
 
-    A ledger holds what each crawled campaign contributes. When a newer crawl comes, the old contribution is
-    taken back and the new one added. So late, repeated or differently batched crawls all end in the same tallies.
+    A ledger holds what each campaign contributes. When a newer crawl comes, the old contribution is taken back and
+    the new one added. So late, repeated or differently batched crawls all end in the same tallies. The ledger is
+    bucketed by id, so however large a batch is, only the batch is shuffled.
     """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], metrics: Sequence[str]):
-        self._spark = spark
         self._keys = keys
-        self._groups = (*keys, "magnitudes")
-        self._summands = summands_of(metrics)
-        self._loaded_folder = files.join(folder, "loaded")
-        entries = self._entries(literal_table(spark, [], UPDATE_SCHEMA), batch=0)
-        tallies = entries.select(*self._groups, *self._summands)
-        self._ledger = VersionedTable(spark, files.join(folder, "ledger"), entries.schema, _newest_entries)
-        self._tallies = VersionedTable.of_sums(spark, files.join(folder, "tallies"), tallies.schema, self._groups)
+        self._contributions = Contributions(keys, metrics)
+        schema = self._entries(literal_table(spark, [], UPDATE_SCHEMA), batch=0).schema
+        self._ledger = VersionedTable(spark, files.join(folder, "ledger"), schema, _newest_entries, bucket_key="id")
+        self._tallies = self._contributions.table(spark, files.join(folder, "tallies"))
 
     def start_from(self, raw: DataFrame) -> None:
         """In a new folder, count these raw rows, each until its campaign's first crawl; otherwise do nothing.
@@ -44,9 +66,8 @@ class RunningTallies:
         What they contribute is copied, so later batches neither read the raw table nor mind if it changes.
         """
         if self._tallies.last_batch() < 0:
-            files.replace_parquet(self._contributions(raw.where(IS_STAGED), "id"), self._loaded_folder)
-            self._ledger.commit(0, self._ledger.written_by())
-            self._tallies.commit(0, self._loaded().select(*self._groups, *self._summands))
+            loaded = roll_up(self._contributions.of(raw.where(IS_STAGED), "id"), ["id", *self._contributions.groups])
+            self._tallies.commit(0, self._ledger.start_from(loaded).select(*self._contributions.columns))
 
     def read(self) -> DataFrame:
         """The current tallies, one row per group that has finished campaigns."""
@@ -55,39 +76,21 @@ class RunningTallies:
     def apply(self, updates: DataFrame) -> None:
         """Take in a batch of crawls. The tallies are written last, so a stopped batch counts for nothing."""
         batch = self._tallies.last_batch() + 1
-        self._ledger.commit(batch, self._entries(updates, batch))
-        new = self._ledger.written_by(batch).where(f"batch = {batch}")
-        changes = self._corrections(new, batch) if batch else new.select(*self._groups, *self._summands)
-        self._tallies.commit(batch, changes)
-
-    def _loaded(self) -> DataFrame:
-        return files.read_parquet(self._spark, self._loaded_folder, self._ledger.schema)
+        new = self._ledger.commit(batch, self._entries(updates, batch)).where(f"batch = {batch}")
+        self._tallies.commit(batch, self._corrections(new, batch))
 
     def _entries(self, updates: DataFrame, batch: int) -> DataFrame:
-        crawls = self._contributions(updates.where("id IS NOT NULL"), "id", *CRAWL_ORDER)
+        crawls = self._contributions.of(updates.where("id IS NOT NULL"), "id", *CRAWL_ORDER)
         return crawls.withColumn("batch", F.lit(batch).cast("bigint"))
 
-    def _contributions(self, rows: DataFrame, *kept: str) -> DataFrame:
-        """What each source row would contribute: its summands if the campaign has finished, and otherwise zeros."""
-        cleaned = clean(rows, *kept, f"{IS_FINISHED} AS is_finished")
-        summands = (f"IF(is_finished, {summand}, 0) AS {name}" for name, summand in self._summands.items())
-        return cleaned.selectExpr(*kept, *self._keys, _MAGNITUDES, *summands)
-
     def _corrections(self, new: DataFrame, batch: int) -> DataFrame:
         """For each campaign whose newest crawl is in this batch: that crawl, less what counted before it."""
-        crawled = Lookup(new.select("id"), ["id"])
-        entries = new.unionByName(crawled.join_to(self._ledger.unmerged(batch - 1), "left_semi"))
-        if files.exists(self._spark, self._loaded_folder):
-            loaded = roll_up(crawled.join_to(self._loaded(), "left_semi"), ["id", *self._groups])
-            entries = entries.unionByName(loaded, allowMissingColumns=True)
+        entries = new.unionByName(self._ledger.matching(Lookup(new.select("id"), ["id"]), batch))
 
         # Loaded rows have no crawl, so they tie for the last place and are taken back together.
         by_age = Window.partitionBy("id").orderBy(*newest_first(), "batch")
-        return (
-            entries.withColumns({"place": F.rank().over(by_age), "newest_batch": F.first("batch").over(by_age)})
-            .where(f"newest_batch = {batch} AND place <= 2")
-            .selectExpr(*self._groups, *(f"IF(place = 1, {name}, -{name}) AS {name}" for name in self._summands))
-        )
+        ranked = entries.withColumns({"place": F.rank().over(by_age), "newest_batch": F.first("batch").over(by_age)})
+        return self._contributions.signed(ranked.where(f"newest_batch = {batch} AND place <= 2"), "place = 1")
 
 
 def _newest_entries(entries: DataFrame) -> DataFrame:

@@ -23,7 +23,6 @@ def build_session(name: str) -> SparkSession:
     builder = SparkSession.builder.appName(f"fundsight {name}")
     spark = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true").getOrCreate()
     keep_code_compilable(spark)
-    _unless_set(spark, "spark.sql.streaming.stateStore.providerClass", _STATE_ON_DISK)
     return spark
 
 
@@ -36,6 +35,12 @@ def keep_code_compilable(spark: SparkSession) -> None:
     _unless_set(spark, "spark.sql.codegen.hugeMethodLimit", _MAX_COMPILED_METHOD_BYTES)
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Have new streams keep their state in RocksDB and save only its changes, unless the session has its own choice."""
+    _unless_set(spark, "spark.sql.streaming.stateStore.providerClass", _STATE_ON_DISK)
+    _unless_set(spark, "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
+
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """``work`` on every item, with their Spark jobs overlapping so that no small stage idles the cluster.
 

@@ -1,67 +1,100 @@
 """From the running backer totals that crawls show to the backers gained per day and category."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fundsight.functions.columns import named
 from fundsight.functions.epochs import utc_date_of
-from fundsight.operators.dedup import CRAWL_ORDER, latest_crawls
+from fundsight.operators.dedup import CRAWL_ORDER, keep_first
 from fundsight.operators.joins import Lookup
 from fundsight.operators.ordered import with_previous
 from fundsight.operators.skew import time_bucket
 from fundsight.plans.staging import clean
 from fundsight.sources import files
-from fundsight.sources.scratch import checkpoint
+from fundsight.sources.scratch import temporary_tables
 from fundsight.sources.versioned import VersionedTable
-from fundsight.streaming.stream import Stream, each_batch
+from fundsight.streaming.stream import Stream, each_batch, latest_changes
 
 _DAY_KEYS = ("crawl_date", "main_category")
 _DAYS_SCHEMA = "crawl_date date, main_category string, steps bigint, campaigns bigint, net_backers bigint"
+_READING = ("id", *CRAWL_ORDER, *_DAY_KEYS, "backers_count")
+_PREVIOUS = "previous_backers_count"
 
 
 def daily_backers(updates: DataFrame, folder: str) -> Stream:
     """Keep the steps between each campaign's successive readings, their campaigns and their gains, per day.
 
-    A late reading takes its place in the order and changes its successor's gain. So the readings are stored,
-    and a batch corrects the days by what its campaigns' affected steps are now, less what they were before.
+    Each campaign's last reading is kept in keyed state, so readings of later days need no look at the past. A late
+    reading takes its place in the order and changes its successor's gain. For that, every reading is also stored with
+    the count before it, in order of day: a batch reads back only as far as its latest comer, and corrects those days.
     """
     spark = updates.sparkSession
     counted = clean(updates.where("id IS NOT NULL AND backers_count IS NOT NULL"), "id", *CRAWL_ORDER)
-    incoming = counted.selectExpr(
-        "id", *CRAWL_ORDER, f"{utc_date_of('crawled_at')} AS crawl_date", "main_category", "backers_count"
+    incoming = counted.selectExpr("*", f"{utc_date_of('crawled_at')} AS crawl_date").select(*_READING)
+    lasts = latest_changes(incoming, ["crawl_date", "backers_count"]).selectExpr(
+        "id", "before.crawl_date AS last_day", "before.backers_count AS last_backers"
     )
-    readings = VersionedTable(spark, files.join(folder, "readings"), incoming.schema, lambda rows: rows.distinct())
+    schema = incoming.selectExpr("*", f"backers_count AS {_PREVIOUS}", "0L AS batch").schema
+    readings = VersionedTable(spark, files.join(folder, "readings"), schema, _newest_in_order_of_day)
     days = VersionedTable.of_sums(spark, files.join(folder, "table"), StructType.fromDDL(_DAYS_SCHEMA), _DAY_KEYS)
 
-    def write(new: DataFrame, batch: int) -> None:
-        readings.commit(batch, new)
-        if batch == 0:
-            signed = readings.written_by(batch).selectExpr("*", "1 AS sign")
-        else:
-            affected = checkpoint(_affected(readings.unmerged(batch - 1), new))
-            now_and_before = affected.selectExpr("*", "explode(array(1, -1)) AS sign")
-            signed = new.selectExpr("*", "1 AS sign").unionByName(now_and_before).distinct()
-        days.commit(batch, _gains(signed))
+    def write(events: DataFrame, batch: int) -> None:
+        with temporary_tables(spark) as store:
+            events = store(events)
+            affected, baselines = _look_back(events, readings.before(batch), store)
+            new = events.where("backers_count IS NOT NULL").select(*_READING)
+            now = _chained(store(new.unionByName(affected.select(*_READING)).distinct()), baselines)
+            written = readings.commit(batch, now.selectExpr("*", f"{batch}L AS batch")).where(f"batch = {batch}")
+            signed = written.unionByName(affected).selectExpr("*", f"IF(batch = {batch}, 1, -1) AS sign")
+            days.commit(batch, _gains(signed))
+
+    return Stream([each_batch(incoming.unionByName(lasts, allowMissingColumns=True), folder, write)], days.read)
+
+
+def _look_back(
+    events: DataFrame, stored: DataFrame, store: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, Lookup]:
+    """Of each known campaign in a batch: its stored readings from its first new day on, and the count before them."""
+    known = store(
+        events.groupBy("id")
+        .agg(*named(first_new_day="min(crawl_date)", last_day="max(last_day)", baseline="max(last_backers)"))
+        .where("baseline IS NOT NULL")
+    )
+    overlapping = known.where("first_new_day <= last_day").select("id", "first_new_day")
+    baselines = known.where("first_new_day > last_day").select("id", "baseline")
+    since = overlapping.agg(F.min("first_new_day")).first()[0]
+    if since is None:
+        return stored.limit(0), Lookup(baselines, ["id"])
+    recent = Lookup(overlapping, ["id"]).join_to(stored.where(F.col("crawl_date") >= since))
+    affected = store(_newest(recent.where("crawl_date >= first_new_day").drop("first_new_day")))
+    earliest = affected.groupBy("id").agg(F.min_by(_PREVIOUS, F.struct(*CRAWL_ORDER)).alias("baseline"))
+    return affected, Lookup(baselines.unionByName(earliest), ["id"])
+
+
+def _chained(readings: DataFrame, baselines: Lookup) -> DataFrame:
+    """Distinct readings, each with the count before it."""
+    chained = with_previous(readings, ["id"], CRAWL_ORDER, time_bucket(readings, "id", "crawled_at"), "backers_count")
+    return baselines.join_to(chained, "left").selectExpr(*_READING, f"coalesce({_PREVIOUS}, baseline) AS {_PREVIOUS}")
+
 
-    return Stream([each_batch(incoming, folder, write)], days.read)
+def _newest(readings: DataFrame) -> DataFrame:
+    return keep_first(readings, ["id", *CRAWL_ORDER], [F.desc("batch")])
 
 
-def _affected(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Of each campaign with new readings: the stored ones from its first new day on, and the one before them."""
-    first_days = Lookup(new.groupBy("id").agg(*named(first_new_day="min(crawl_date)")), ["id"])
-    own = first_days.join_to(stored)
-    before = latest_crawls(own.where("crawl_date < first_new_day"))
-    return own.where("crawl_date >= first_new_day").unionByName(before).drop("first_new_day")
+def _newest_in_order_of_day(readings: DataFrame) -> DataFrame:
+    """Laid out so that Parquet's statistics let a look back skip the files of earlier days."""
+    return _newest(readings).hint("rebalance", "crawl_date").sortWithinPartitions("crawl_date")
 
 
 def _gains(signed: DataFrame) -> DataFrame:
-    """The daily figures of the distinct readings with sign 1, less those of the ones with sign -1."""
-    bucket = time_bucket(signed, "id", "crawled_at")
+    """The daily figures of the readings with sign 1, less those of the ones with sign -1."""
     return (
-        with_previous(signed, ["id", "sign"], CRAWL_ORDER, bucket, "backers_count")
-        .where("previous_backers_count IS NOT NULL")
+        signed.where(f"{_PREVIOUS} IS NOT NULL")
         .groupBy(*_DAY_KEYS, "id", "sign")
-        .agg(*named(steps="count(*)", gain="sum(backers_count - previous_backers_count)"))
+        .agg(*named(steps="count(*)", gain=f"sum(backers_count - {_PREVIOUS})"))
         .groupBy(*_DAY_KEYS)
         .agg(*named(steps="sum(sign * steps)", campaigns="sum(sign)", net_backers="sum(sign * gain)"))
     )

@@ -1,20 +1,32 @@
 """Streams that keep small tables of figures current. A batch adds its own share to the stored sums."""
 
+import logging
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundsight.functions.bands import plausible_duration
 from fundsight.functions.columns import named
 from fundsight.functions.epochs import utc_date_of
-from fundsight.incremental.running_tallies import RunningTallies
+from fundsight.incremental.running_tallies import Contributions
+from fundsight.operators.dedup import CRAWL_ORDER
 from fundsight.operators.outcomes import OUTCOME_COLUMNS, SUCCESS_RATE
-from fundsight.operators.tallies import metrics
+from fundsight.operators.tallies import metrics, roll_up
 from fundsight.plans.staging import IS_LIVE, RAW_DURATION_DAYS, clean
 from fundsight.sources import files
+from fundsight.sources.scratch import measured_checkpoint
 from fundsight.sources.versioned import VersionedTable
-from fundsight.streaming.stream import Stream, arrived_after, each_batch, first_sightings
+from fundsight.sources.versions import Versions
+from fundsight.streaming.stream import Stream, arrived_after, each_batch, first_sightings, latest_changes
+
+log = logging.getLogger(__name__)
 
 TOO_LATE_TABLE = "too_late"
+OUT_OF_ORDER_TABLE = "out_of_order"
+
+_DELIVERY = ("update_id", "id", "crawled_at", "arrived_at")
 
 # What the quality monitor counts among the distinct updates.
 FLAWS = {
@@ -27,21 +39,29 @@ FLAWS = {
 
 
 def category_success(updates: DataFrame, folder: str) -> Stream:
-    """Keep success and money per main category, counting each campaign once, by its latest crawl."""
+    """Keep success and money per main category, counting each campaign once, by its latest crawl.
+
+    What each campaign contributes is kept in keyed state. A batch takes back what its newer crawls supersede.
+    """
     reported = (*OUTCOME_COLUMNS, "total_pledged_usd")
-    tallies = RunningTallies(updates.sparkSession, folder, ["main_category"], reported)
+    contributions = Contributions(["main_category"], reported)
+    crawls = contributions.of(updates.where("id IS NOT NULL"), "id", *CRAWL_ORDER)
+    latest = latest_changes(crawls, contributions.columns)
+    sides = latest.selectExpr("stack(2, true, after, false, before) AS (is_new, side)")
+    changes = contributions.signed(sides.where("side IS NOT NULL").select("is_new", "side.*"), "is_new")
+    table = contributions.table(updates.sparkSession, files.join(folder, "table"))
 
     def figures() -> DataFrame:
-        categories = tallies.read().select("main_category", *metrics(*reported))
+        categories = roll_up(table.read(), ["main_category"]).select("main_category", *metrics(*reported))
         return categories.selectExpr("main_category", *OUTCOME_COLUMNS, SUCCESS_RATE, "total_pledged_usd")
 
-    return Stream([each_batch(updates, folder, lambda batch, _: tallies.apply(batch))], figures)
+    return Stream([each_batch(changes, folder, lambda rows, batch: table.commit(batch, rows))], figures)
 
 
 def quality_monitor(updates: DataFrame, folder: str) -> Stream:
     """Keep, per day of crawling, the deliveries, the distinct updates, and those with each of the ``FLAWS``.
 
-    No delivery is too late to be recognised, so the state holds one small row per update.
+    No delivery is too late to be recognised, so the state holds one small row per update, on disk.
     """
     deliveries = updates.select("update_id", *named(crawl_date=utc_date_of("crawled_at"), **FLAWS))
     distinct = first_sightings(deliveries, deliveries.columns)
@@ -59,10 +79,12 @@ def live_campaigns(updates: DataFrame, folder: str, period_days: int = 7, allowe
 
     Updates must come in order of arrival. Those that took longer than ``allowed_hours`` go to a side table in
     place of the counts. No other can then be behind the watermark, which clears the state of closed periods.
+    If a file does come out of order, its updates that may have missed a closed period go to a second side table.
     """
     too_late, delay = arrived_after(allowed_hours), f"{allowed_hours} hours"
     roles = "explode(IF(is_staff_pick, array('live', 'pick'), array('live'))) AS role"
-    live = clean(updates.where(f"{IS_LIVE} AND NOT {too_late}"), "crawled_at")
+    is_counted = f"{IS_LIVE} AND NOT {too_late}"
+    live = clean(updates.where(is_counted), "crawled_at")
     sightings = live.selectExpr("crawled_at", "main_category", "campaign_id", roles).withWatermark("crawled_at", delay)
 
     # Spark follows the slowest watermark. This one passes no rows, but keeps a crawl that is dated in the
@@ -72,11 +94,15 @@ def live_campaigns(updates: DataFrame, folder: str, period_days: int = 7, allowe
 
     period = F.window("crawled_at", f"{period_days} days", "1 day")
     newcomers = first_sightings(guarded, [period, "main_category", "campaign_id", "role"])
+    events = newcomers.selectExpr(f"{utc_date_of('window.start')} AS period_start", "main_category", "role")
+    deliveries = updates.selectExpr(*_DELIVERY, f"{is_counted} AS is_counted")
+    out_of_order = Versions(updates.sparkSession, files.join(folder, OUT_OF_ORDER_TABLE))
     counts = _summed(
-        newcomers.selectExpr(f"{utc_date_of('window.start')} AS period_start", "main_category", "role"),
+        events.unionByName(deliveries, allowMissingColumns=True),
         folder,
         ["period_start", "main_category"],
         {"live_campaigns": "count_if(role = 'live')", "staff_picks": "count_if(role = 'pick')"},
+        partial(_without_deliveries, out_of_order, allowed_hours),
     )
     side_table = updates.where(too_late).writeStream.format("parquet")
     side_table.option("path", files.join(folder, TOO_LATE_TABLE))
@@ -84,9 +110,35 @@ def live_campaigns(updates: DataFrame, folder: str, period_days: int = 7, allowe
     return Stream([*counts.writers, side_table], counts.read)
 
 
-def _summed(events: DataFrame, folder: str, keys: list[str], counts: dict[str, str]) -> Stream:
+def _without_deliveries(out_of_order: Versions, allowed_hours: int, events: DataFrame, batch: int) -> DataFrame:
+    """A batch's sightings, once the deliveries that earlier batches' watermark may have cut off are stored aside."""
+    noted = out_of_order.note(batch) if batch else {"folders": [], "horizon": -(2**63)}
+    is_behind = f"is_counted AND unix_micros(crawled_at) < {noted['horizon']}"
+    horizon = f"greatest(unix_micros(max(arrived_at)) - {allowed_hours * 3_600_000_000}, {noted['horizon']})"
+    events, found = measured_checkpoint(events, behind=f"count_if({is_behind})", horizon=horizon)
+    if out_of_order.latest() <= batch:
+        behind = events.where(is_behind).select(*_DELIVERY)
+        if found["behind"]:
+            log.warning("%d updates came out of order, and are stored in %s", found["behind"], out_of_order.path)
+            with out_of_order.new_folder() as (name, path):
+                files.write_parquet(behind, path)
+            noted["folders"].append(name)
+        out_of_order.publish(noted["folders"], horizon=found["horizon"], schema=behind.schema.jsonValue())
+    return events.where("role IS NOT NULL")
+
+
+def _summed(
+    events: DataFrame,
+    folder: str,
+    keys: list[str],
+    counts: dict[str, str],
+    prepare: Callable[[DataFrame, int], DataFrame] = lambda rows, _: rows,
+) -> Stream:
     def count(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*keys).agg(*named(**counts))
 
+    def write(rows: DataFrame, batch: int) -> None:
+        table.commit(batch, count(prepare(rows, batch)))
+
     table = VersionedTable.of_sums(events.sparkSession, files.join(folder, "table"), count(events).schema, keys)
-    return Stream([each_batch(events, folder, lambda rows, batch: table.commit(batch, count(rows)))], table.read)
+    return Stream([each_batch(events, folder, write)], table.read)

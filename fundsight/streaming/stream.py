@@ -1,16 +1,21 @@
-"""What the streaming jobs share: their sources, how they are run, and a deduplication that survives hot keys."""
+"""What the streaming jobs share: their sources, how they are run, and keyed state that survives hot keys."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.types import StructType
 
 from fundsight.functions.columns import named
+from fundsight.session import keep_state_on_disk
 from fundsight.sources import files
 
+_CHANGE_SCHEMA = "id bigint, before string, after string"
+
 
 @dataclass(frozen=True)
 class Stream:
@@ -49,6 +54,7 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_ba
 
 def each_batch(rows: DataFrame, folder: str, write: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """A write that hands each batch and its number to ``write``. After a stop, the last batch can come again."""
+    keep_state_on_disk(rows.sparkSession)
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", files.join(folder, "checkpoint"))
     return writer.foreachBatch(write)
 
@@ -69,6 +75,39 @@ def first_sightings(rows: DataFrame, keys: Sequence[str | Column], **aggregates:
     )
 
 
+def latest_changes(crawls: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """For each id in a batch, the ``carried`` columns of its latest crawl ``before`` and ``after`` that batch.
+
+    ``before`` is null for a new id. The state holds one crawl per id, so a batch costs what it holds, however long
+    the stream has run. Each task first cuts its rows down to one per id, so a hot id floods no task.
+    """
+    lowest, packed = -(2**63), F.struct(*carried)
+
+    def newest_of_each(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield frame.sort_values(["micros", "update_id"]).drop_duplicates("id", keep="last")
+
+    def advance(key: tuple[int], frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        before = tuple(state.get) if state.exists else (lowest, lowest, "")
+        after = max(before, *(tuple(row[1:]) for frame in frames for row in frame.to_numpy().tolist()))
+        state.update(after)
+        yield pd.DataFrame({"id": key, "before": [before[-1] or None], "after": [after[-1]]})
+
+    rows = crawls.select(
+        "id",
+        F.nvl(F.unix_micros("crawled_at"), F.lit(lowest)).alias("micros"),
+        F.nvl("update_id", F.lit(lowest)).alias("update_id"),
+        F.to_json(packed).alias("carried"),
+    )
+    changes = (
+        rows.mapInPandas(newest_of_each, rows.schema)
+        .groupBy("id")
+        .applyInPandasWithState(advance, _CHANGE_SCHEMA, rows.drop("id").schema, "update", "NoTimeout")
+    )
+    carried_type = crawls.select(*carried).schema
+    return changes.withColumns({name: F.from_json(name, carried_type) for name in ("before", "after")})
+
+
 def arrived_after(hours: int) -> str:
     """SQL for whether an update took more than that many hours to arrive. Clock changes play no part."""
     return f"(unix_micros(arrived_at) - unix_micros(crawled_at) > {hours * 3_600_000_000})"

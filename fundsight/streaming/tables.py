@@ -25,9 +25,9 @@ def ingest_shards(shards: DataFrame, folder: str) -> Stream:
 
     Shards must come as whole files and in ascending order. Files without shard_no and row_no count in order of
     name and position. The table itself is the record of what was seen, so no state grows beside it, and
-    a replayed batch adds only the rows that it had not yet written.
+    a replayed batch adds nothing.
     """
-    table = RawTable(shards.sparkSession, files.join(folder, "table"))
+    table = RawTable(shards.sparkSession, files.join(folder, "table")).create_if_missing()
     dump = conform(
         shards,
         "struct(shard_no, IF(shard_no IS NULL, _metadata.file_name, NULL) AS file_name) AS shard_no",
@@ -53,7 +53,8 @@ def stage_updates(updates: DataFrame, folder: str) -> Stream:
         return clean(rows, "update_id", "crawled_at").selectExpr("*", f"{_CRAWL_MONTH} AS crawl_month")
 
     def stored() -> DataFrame:
-        return files.read_parquet(updates.sparkSession, path, staged(updates).schema)
+        written = [path] if files.exists(updates.sparkSession, path) else []
+        return updates.sparkSession.read.schema(staged(updates).schema).parquet(*written)
 
     def unseen(batch: DataFrame) -> DataFrame:
         if not files.exists(updates.sparkSession, path):
@@ -91,21 +92,15 @@ def latest_campaigns(updates: DataFrame, folder: str) -> Stream:
 def funded_alerts(updates: DataFrame, folder: str) -> Stream:
     """Raise one alert per running campaign, at the first update to arrive that shows it at its goal.
 
-    The state holds one small row per alerted campaign. Each batch owns a partition of the table, which a
-    replay overwrites, so no alert is repeated.
+    The state holds one small row per alerted campaign, on disk. A replayed batch replaces its own alerts.
     """
-    path = files.join(folder, "table")
     funded = updates.where(f"{IS_LIVE} AND {HAS_REACHED_GOAL}")
     firsts = first_sightings(funded, ["id"], alert="min(struct(arrived_at, update_id, crawled_at, goal, pledged))")
     alerts = firsts.select("id", "alert.*").select("id", "update_id", "crawled_at", "arrived_at", "goal", "pledged")
-
-    def write(rows: DataFrame, batch: int) -> None:
-        files.replace_parquet(rows.hint("rebalance"), files.join(path, f"batch={batch}"))
-
-    def stored() -> DataFrame:
-        return files.read_parquet(updates.sparkSession, path, alerts.schema).select(*alerts.columns)
-
-    return Stream([each_batch(alerts, folder, write)], stored)
+    table = VersionedTable(
+        updates.sparkSession, files.join(folder, "table"), alerts.schema, lambda rows: rows.hint("rebalance")
+    )
+    return Stream([each_batch(alerts, folder, lambda rows, batch: table.commit(batch, rows))], table.read)
 
 
 def _instant(micros: int | None) -> Column:

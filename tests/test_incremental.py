@@ -1,3 +1,4 @@
+import re
 from datetime import date
 
 import pytest
@@ -5,10 +6,11 @@ import pytest
 from fundsight import crosscheck
 from fundsight.incremental.monthly import update_monthly_mart
 from fundsight.incremental.raw_changes import append_new, backfill, compact, upsert
+from fundsight.operators import joins
 from fundsight.schemas import UPDATE_SCHEMA
-from fundsight.sources import files
+from fundsight.sources import files, versioned
 from fundsight.sources.dataset import read_raw, read_updates
-from fundsight.sources.raw_table import RawTable
+from fundsight.sources.raw_table import RawTable, month_of
 from fundsight.sources.versioned import VersionedTable
 from tests.compare import assert_matches_sql
 from tests.rows import SCHEMAS, campaign, dump, file_stamps, frame, update, write_parquet
@@ -29,7 +31,9 @@ def contents(table) -> list[tuple]:
 
 
 def stamps(table, month) -> dict:
-    return file_stamps(files.join(table.path, f"launched_month={month}"))
+    """The files that make up a month now, and when each was written."""
+    current = tuple(folder for folder in table.folders() if month_of(folder) == month)
+    return {path: stamp for path, stamp in file_stamps(table.path).items() if path.startswith(current)}
 
 
 def test_an_upsert_moves_a_campaign_and_leaves_other_months_unwritten(spark, table):
@@ -48,15 +52,14 @@ def test_a_repeated_or_older_crawl_writes_nothing(spark, table):
     assert file_stamps(table.path) == before
 
 
-def test_an_upsert_that_stopped_with_a_month_missing_is_finished_by_the_next(spark, table):
-    crawls = frame(spark, [update(1, 1, on=FEBRUARY)], UPDATE_SCHEMA)
-    with stopped_at(files, "write_text", after=True):
+def test_a_stopped_upsert_leaves_the_table_as_it_was_and_the_next_writes_each_row_once(spark, table):
+    crawls, before = frame(spark, [update(1, 1, on=FEBRUARY)], UPDATE_SCHEMA), contents(table)
+    with stopped_at(files, "write_parquet", after=True):
         upsert(table, crawls)
-    files.replace_parquet(frame(spark, []), files.join(table.path, f"launched_month={FEBRUARY}"))
-    with pytest.raises(files.UnfinishedTableError):
-        table.read()
+    assert contents(table) == before
     upsert(table, crawls)
     assert contents(table) == [(1, FEBRUARY), (2, FEBRUARY), (3, MARCH)]
+    assert spark.read.option("recursiveFileLookup", "true").parquet(table.path).count() == len(before) + 2
 
 
 def test_appending_adds_unseen_campaigns_once_and_rewrites_no_file(spark, table):
@@ -79,7 +82,8 @@ def test_compaction_merges_the_small_files_of_fragmented_months_only(spark, tabl
     for id in range(4, 8):
         append_new(table, dump(spark, [campaign(id, MARCH)]))
     rows, before = contents(table), stamps(table, FEBRUARY)
-    compact(table, max_small_files=4)
+    assert compact(table).where("compacted").collect() == [(MARCH, 5, 1, True)]
+    assert compact(table).where("compacted").isEmpty()
     assert (contents(table), len(stamps(table, MARCH)), stamps(table, FEBRUARY)) == (rows, 1, before)
 
 
@@ -118,14 +122,43 @@ def test_a_corrected_absurd_amount_leaves_no_trace_in_its_month(spark, warehouse
     assert update_monthly_mart(warehouse, str(tmp_path / "state"), raw, batches).first().avg_goal_usd == 501.51
 
 
-def test_a_versioned_table_survives_compactions_replays_and_the_reuse_of_its_folders(spark, tmp_path):
+def test_a_versioned_table_survives_compactions_replays_and_stops(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), spark.range(0).schema, lambda rows: rows.distinct(), compact_every=2)
     for batch in range(7):
         table.commit(batch, spark.range(100, 101))
         table.commit(batch, spark.range(batch, batch + 2))
         assert sorted(row.id for row in table.read().collect()) == list(range(batch + 2))
-    with stopped_at(files, "replace_parquet", after=True):
+    with stopped_at(files, "write_parquet", after=True):
         table.commit(7, spark.range(100, 101))
     assert table.read().count() == 8
     with pytest.raises(ValueError, match="cannot take batch 9"):
         table.commit(9, spark.range(1))
+
+
+@pytest.mark.parametrize(("grace_seconds", "folders_left"), [(3600, 5), (0, 2)])
+def test_superseded_sums_stay_for_their_readers_and_go_afterwards(
+    spark, tmp_path, monkeypatch, grace_seconds, folders_left
+):
+    monkeypatch.setattr(versioned, "READERS_GRACE_SECONDS", grace_seconds)
+    one = spark.range(1).selectExpr("id", "1L AS n")
+    table, readers = VersionedTable.of_sums(spark, str(tmp_path), one.schema, ["id"]), []
+    for batch in range(5):
+        table.commit(batch, one)
+        readers.append(table.read())
+    assert [rows.first().n for rows in readers[-folders_left:]] == [1, 2, 3, 4, 5][-folders_left:]
+    assert len(list(tmp_path.glob("write_id=*"))) == folders_left
+
+
+def test_a_large_batch_neither_shuffles_nor_rewrites_the_snapshot(spark, tmp_path, monkeypatch, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    table = VersionedTable(spark, str(tmp_path), spark.range(0).schema, lambda rows: rows.distinct(), 2, "id")
+    table.start_from(spark.range(10_000))
+    for batch in range(1, 5):
+        assert table.commit(batch, spark.range(-batch, 1 - batch)).count() <= batch
+    matches = table.matching(joins.Lookup(spark.range(-2, 2), ["id"]), 5)
+    matches.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Bucketed: true") == 2
+    assert not re.search(r"Exchange.*\n(.*Filter.*\n)?.*FileScan.*Bucketed: true", plan)
+    assert sorted(row.id for row in matches.collect()) == [-2, -1, 0, 1]

@@ -10,10 +10,11 @@ import pytest
 from fundsight import crosscheck
 from fundsight.schemas import SHARD_SCHEMA, UPDATE_SCHEMA
 from fundsight.sources import files
+from fundsight.sources.versions import Versions
 from fundsight.streaming import backers, figures, tables
 from fundsight.streaming.stream import read_stream
 from tests.compare import assert_matches_sql
-from tests.rows import SCHEMAS, SOURCE, awkward_tables, campaign, update, write_parquet
+from tests.rows import SCHEMAS, SOURCE, awkward_tables, campaign, file_stamps, update, write_parquet
 from tests.stops import stopped_at
 
 
@@ -61,12 +62,12 @@ class Feed:
     ("statement", "job", "write"),
     [
         ("stream_staging", tables.stage_updates, "append_parquet"),
-        ("stream_latest_campaigns", tables.latest_campaigns, "replace_parquet"),
-        ("stream_funded_alerts", tables.funded_alerts, "replace_parquet"),
-        ("stream_category_success", figures.category_success, "replace_parquet"),
-        ("stream_quality_monitor", figures.quality_monitor, "replace_parquet"),
-        ("stream_live_campaigns_weekly", figures.live_campaigns, "replace_parquet"),
-        ("stream_daily_backers", backers.daily_backers, "replace_parquet"),
+        ("stream_latest_campaigns", tables.latest_campaigns, "write_parquet"),
+        ("stream_funded_alerts", tables.funded_alerts, "write_parquet"),
+        ("stream_category_success", figures.category_success, "write_parquet"),
+        ("stream_quality_monitor", figures.quality_monitor, "write_parquet"),
+        ("stream_live_campaigns_weekly", figures.live_campaigns, "write_parquet"),
+        ("stream_daily_backers", backers.daily_backers, "write_parquet"),
     ],
 )
 def test_a_stream_of_updates_survives_a_stop_and_a_replay(spark, tmp_path, awkward_data, statement, job, write):
@@ -81,7 +82,7 @@ def test_a_stream_of_updates_survives_a_stop_and_a_replay(spark, tmp_path, awkwa
 def test_the_stream_of_shards_survives_a_stop_and_a_replay(spark, tmp_path, awkward_data):
     rows = sorted(reversed(awkward_tables()["campaign_shards"]), key=lambda row: row["shard_no"])
     shards = [list(shard) for _, shard in groupby(rows, key=lambda row: row["shard_no"])]
-    result = Feed(spark, tmp_path, tables.ingest_shards, "campaign_shards").survive(shards, "append_parquet")
+    result = Feed(spark, tmp_path, tables.ingest_shards, "campaign_shards").survive(shards, "write_parquet")
     assert_matches_sql(result, crosscheck.statement("stream_ingest_campaigns"), awkward_data)
 
 
@@ -114,7 +115,24 @@ def test_updates_that_are_too_late_go_aside_and_a_crawl_from_the_future_closes_n
     assert [row.id for row in spark.read.parquet(str(feed.state / figures.TOO_LATE_TABLE)).collect()] == [4]
 
 
-def test_a_following_stream_takes_files_as_they_arrive(spark, tmp_path):
+def test_updates_of_a_file_that_comes_out_of_order_are_stored_aside(spark, tmp_path):
+    feed = Feed(spark, tmp_path, figures.live_campaigns)
+    feed.deliver([update(1, 1, hour=500, state=2)], [update(2, 2, state=2), update(3, 3, hour=499, state=2)]).catch_up()
+    assert [row.id for row in Versions(spark, str(feed.state / figures.OUT_OF_ORDER_TABLE)).read().collect()] == [2]
+
+
+def test_a_batch_of_later_readings_neither_reads_nor_rewrites_the_earlier_ones(spark, tmp_path):
+    feed = Feed(spark, tmp_path, backers.daily_backers)
+    feed.deliver([update(id, id, backers_count=id) for id in range(50)]).catch_up()
+    for path in (feed.state / "readings").rglob("*.parquet"):
+        path.write_text("deliberately corrupt, so that reading the history would fail")
+    history = file_stamps(feed.state / "readings")
+    gains = feed.deliver([update(99, 7, hour=24, backers_count=10)]).catch_up()
+    assert gains.select("steps", "net_backers").collect() == [(1, 3)]
+    assert history.items() < file_stamps(feed.state / "readings").items()
+
+
+def test_a_following_stream_takes_files_as_they_arrive_and_keeps_its_state_on_disk(spark, tmp_path):
     feed = Feed(spark, tmp_path, tables.funded_alerts).deliver([update(1, 1, state=2)])
     stream = feed.stream()
     (query,) = stream.follow("100 milliseconds")
@@ -124,4 +142,5 @@ def test_a_following_stream_takes_files_as_they_arrive(spark, tmp_path):
         query.processAllAvailable()
     finally:
         query.stop()
+    assert any(name.startswith("rocksdb") for name in query.recentProgress[0].stateOperators[0].customMetrics)
     assert sorted(stream.read().select("id", "update_id").collect()) == [(1, 1), (2, 3)]
