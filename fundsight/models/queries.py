@@ -10,7 +10,7 @@ from fundsight.sources.warehouse import Warehouse
 
 def success_odds_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each category, goal band, country, staff pick and duration band does to the odds of success."""
-    return odds.odds_ratios(read_staged(spark, data_dir))
+    return odds.odds_ratios(read_staged(spark, data_dir), Warehouse.scratch(spark))
 
 
 def success_factor_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,5 +49,5 @@ def success_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def goal_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per category and country, the goal and duration with the most expected money."""
-    return recommendation.recommend(read_staged(spark, data_dir))
+    """Per category and country, the goal and duration with the most expected money, and the evidence for it."""
+    return recommendation.publish(Warehouse.scratch(spark), read_staged(spark, data_dir))

@@ -5,8 +5,9 @@ per column, which reads back as at most two tests on that column.
 """
 
 import math
+import re
 from bisect import bisect_right
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.ml.feature import VectorAssembler
@@ -14,15 +15,19 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 
 from fundsight.functions.columns import named
-from fundsight.operators.outcomes import OUTCOME_COLUMNS, add_outcomes, count_outcomes
+from fundsight.operators.joins import Lookup
+from fundsight.operators.outcomes import add_outcomes, count_outcomes
+from fundsight.session import concurrently
 from fundsight.sources.literals import literal_table
 from fundsight.sources.scratch import measured_checkpoint
 
 _RULES_SCHEMA = "rule_no bigint, rule_text string, total_campaigns bigint, successful_campaigns bigint"
 
-# A rule names a level only if it has this share of the campaigns, and needs no escaping in any SQL dialect.
-_NAMED_SHARE = 0.005
-_PLAIN_TEXT = r"\A[^'\\$\p{C}]*\z"
+# A level's bin is its success rate in percent, as if so many average campaigns were among its own.
+_PRIOR_CAMPAIGNS = 10
+
+# The characters that SQL dialects escape in different ways, and that a rule therefore spells out by number.
+_SPECIAL = re.compile(r"(['\\$\x00-\x1f\x7f])")
 
 _ALWAYS = "(is_staff_pick IN (true, false) OR is_staff_pick IS NULL)"
 
@@ -51,29 +56,38 @@ class Steps(NamedTuple):
 
 
 class Levels(NamedTuple):
-    """A category's bins: one for each SQL literal, and one, marked by None, for null and all other values."""
+    """A category's bins, by success rate, so that one cut parts the good levels from the bad, however many there are.
+
+    Every level has its bin in ``lookup``, null included. One that was never seen shares the ``usual`` bin.
+    """
 
     column: str
-    literals: Sequence[str | None]
+    lookup: Lookup
+    usual: int
+
+    @classmethod
+    def of(cls, cells: DataFrame, column: str, usual_rate: float) -> "Levels":
+        rate = f"(successful_campaigns + {_PRIOR_CAMPAIGNS * usual_rate}D) / (total_campaigns + {_PRIOR_CAMPAIGNS})"
+        levels = add_outcomes(cells, [column]).selectExpr(column, f"int(rint(100 * {rate})) AS {column}_bin")
+        return cls(column, Lookup(levels, [column]), round(100 * usual_rate))
 
     @property
     def bins(self) -> range:
-        return range(len(self.literals))
-
-    def bin_no(self) -> str:
-        arms = " ".join(f"WHEN {literal or 'NULL'} THEN {number}" for number, literal in enumerate(self.literals))
-        return f"CASE {self.column} {arms} ELSE {self.literals.index(None)} END"
+        return range(101)
 
     def tests(self, chosen: range) -> list[str]:
-        inside = {self.literals[number] for number in chosen}
-        if None not in inside:
-            return [self._listed(inside, "=", "IN")]
-        outside = set(self.literals) - inside
-        return [_or_null(self._listed(outside, "<>", "NOT IN"), self.column)] if outside else []
-
-    def _listed(self, literals: set[str], for_one: str, for_many: str) -> str:
-        listed = ", ".join(sorted(literals))
-        return f"{self.column} {for_one} {listed}" if len(literals) == 1 else f"{self.column} {for_many} ({listed})"
+        """A list of the levels in the chosen bins, or of all others if the usual bin is among them."""
+        if chosen == self.bins:
+            return []
+        excludes = self.usual in chosen
+        side = self.lookup.rows.where(f"({self.column}_bin BETWEEN {chosen[0]} AND {chosen[-1]}) != {excludes}")
+        levels = [level for (level,) in side.select(self.column).collect()]
+        literals = [_literal(level) for level in sorted(level for level in levels if level is not None)]
+        if not literals:
+            return [f"{self.column} IS {'NOT ' * excludes}NULL"]
+        one, many = ("<>", "NOT IN") if excludes else ("=", "IN")
+        test = f"{self.column} " + (f"{one} {literals[0]}" if len(literals) == 1 else f"{many} ({', '.join(literals)})")
+        return [_or_null(test, self.column) if (None in levels) != excludes else test]
 
 
 Axis = Steps | Levels
@@ -81,24 +95,24 @@ Axis = Steps | Levels
 _FIXED_AXES = (
     Steps("goal_usd", [step * 10**power for power in range(1, 6) for step in (10, 15, 20, 30, 50, 75)], 5000),
     Steps("campaign_duration_days", (8, 15, 22, 29, 31, 36, 41, 46, 61, 91), 30),
-    Levels("is_staff_pick", (None, "true")),
 )
-_LISTED_COLUMNS = ("main_category", "country_code")
+_LISTED_COLUMNS = ("main_category", "country_code", "is_staff_pick")
 
 
 def learn_rules(staged: DataFrame, depth: int = 4, min_share: float = 0.01) -> DataFrame:
     """Up to 2**depth SQL conditions, best chance first, of which every campaign meets exactly one."""
-    fixed_bins = named(**_bin_columns(_FIXED_AXES))
+    fixed_bins = named(**{f"{axis.column}_bin": axis.bin_no() for axis in _FIXED_AXES})
     cells, counted = measured_checkpoint(
-        count_outcomes(staged, [*_LISTED_COLUMNS, *fixed_bins]), campaigns="sum(total_campaigns)"
+        count_outcomes(staged, [*_LISTED_COLUMNS, *fixed_bins]), rate="sum(successful_campaigns) / sum(total_campaigns)"
     )
-    if not counted["campaigns"]:
+    if counted["rate"] is None:
         return literal_table(staged.sparkSession, [], _RULES_SCHEMA)
-    listed = _levels_by_success(cells, counted["campaigns"])
+    listed = concurrently(staged.sparkSession, lambda column: Levels.of(cells, column, counted["rate"]), _LISTED_COLUMNS)
+    for axis in listed:
+        cells = axis.lookup.join_to(cells)
     axes = [*listed, *_FIXED_AXES]
-    assembler = VectorAssembler(inputCols=list(_bin_columns(axes)), outputCol="features")
-    rate = "successful_campaigns / total_campaigns"
-    examples = assembler.transform(cells.select("*", *named(label=rate, **_bin_columns(listed))))
+    assembler = VectorAssembler(inputCols=[f"{axis.column}_bin" for axis in axes], outputCol="features")
+    examples = assembler.transform(cells.selectExpr("*", "successful_campaigns / total_campaigns AS label"))
     tree = DecisionTreeRegressor(
         weightCol="total_campaigns",
         leafCol="leaf",
@@ -109,31 +123,20 @@ def learn_rules(staged: DataFrame, depth: int = 4, min_share: float = 0.01) -> D
     ).fit(examples)
 
     # PySpark wraps no tree nodes, so the splits are read from the JVM's model.
-    texts = [_rule_text(axes, leaf) for leaf in _leaves(tree._java_obj.rootNode(), [axis.bins for axis in axes])]
+    leaves = _leaves(tree._java_obj.rootNode(), [axis.bins for axis in axes])
+    texts = concurrently(staged.sparkSession, lambda leaf: _rule_text(axes, leaf), leaves)
     counts = add_outcomes(tree.transform(examples), ["leaf"]).collect()
     best_first = sorted(counts, key=lambda row: (-row.successful_campaigns / row.total_campaigns, row.leaf))
     rules = [(number, texts[int(leaf)], *outcomes) for number, (leaf, *outcomes) in enumerate(best_first, 1)]
     return literal_table(staged.sparkSession, rules, _RULES_SCHEMA)
 
 
-def _bin_columns(axes: Sequence[Axis]) -> dict[str, str]:
-    return {f"{axis.column}_bin": axis.bin_no() for axis in axes}
-
-
-def _levels_by_success(cells: DataFrame, campaigns: int) -> list[Levels]:
-    """Each listed column's common levels in order of success rate, so that one cut parts the good from the bad."""
-    stacked = cells.unpivot(list(OUTCOME_COLUMNS), list(_LISTED_COLUMNS), "column", "level")
-    levels = add_outcomes(stacked, ["column", "level"])
-    is_named = levels.level.rlike(_PLAIN_TEXT) & (levels.total_campaigns >= _NAMED_SHARE * campaigns)
-    pooled = add_outcomes(levels.withColumn("is_named", is_named), ["column", *named(name="IF(is_named, level, NULL)")])
-    rates = {column: {None: 0.0} for column in _LISTED_COLUMNS}
-    for column, name, total, successful in pooled.collect():
-        rates[column][None if name is None else f"'{name}'"] = successful / total
-    return [Levels(column, _ascending(rate_of)) for column, rate_of in rates.items()]
-
-
-def _ascending(rate_of: Mapping[str | None, float]) -> list[str | None]:
-    return sorted(rate_of, key=lambda literal: (rate_of[literal], literal or ""))
+def _literal(level: str | bool) -> str:
+    """SQL for the value that reads the same in any dialect."""
+    if isinstance(level, bool):
+        return str(level).lower()
+    parts = (f"chr({ord(part)})" if _SPECIAL.match(part) else f"'{part}'" for part in _SPECIAL.split(level) if part)
+    return " || ".join(parts) or "''"
 
 
 def _leaves(node, bins: list[range]) -> Iterator[list[range]]:

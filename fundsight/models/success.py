@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from fundsight.functions.columns import named
 from fundsight.models.evaluation import report, success_quality
 from fundsight.models.periods import FIRST_TEST_DAY, ended_before, launched_since
-from fundsight.models.predictors import predictor_cells, predictor_terms
-from fundsight.models.regression import fit_success
-from fundsight.models.scorecard import Scorecard, Term, chance, total_of
+from fundsight.models.predictors import PREDICTORS, LaunchModel, learn_rates, predictor_cells
+from fundsight.models.regression import Design, Fit, fit_success
+from fundsight.operators.joins import Lookup
 from fundsight.plans.staging import IS_LIVE, clean, stage
 from fundsight.session import concurrently
 from fundsight.sources.scratch import measured_checkpoint
@@ -32,20 +32,22 @@ _PRIOR_STRENGTH = 4
 _TOLERANCE = 1e-3
 
 
-def train(staged: DataFrame) -> Scorecard | None:
+def train(staged: DataFrame) -> LaunchModel | None:
     """The model of these finished campaigns; None if there are none."""
-    cells, counted = measured_checkpoint(predictor_cells(staged), campaigns="sum(total_campaigns)")
+    rates = learn_rates(staged)
+    cells, counted = measured_checkpoint(predictor_cells(staged, rates), campaigns="sum(total_campaigns)")
     if not counted["campaigns"]:
         log.warning("there are no finished campaigns to learn from")
         return None
-    return _fit(cells, predictor_terms(cells), counted["campaigns"])
+    design = Design(cells, PREDICTORS)
+    return LaunchModel(rates, design.scorecard(_fit(cells, design, counted["campaigns"])))
 
 
-def score(model: Scorecard | None, campaigns: DataFrame, *kept: str) -> DataFrame:
+def score(model: LaunchModel | None, campaigns: DataFrame, *kept: str) -> DataFrame:
     """The ``kept`` columns and the success_probability of each cleaned row. Without a model there are no rows."""
     if model is None:
         return campaigns.limit(0).selectExpr(*kept, "0D AS success_probability")
-    return campaigns.selectExpr(*kept, f"{model.probability()} AS success_probability")
+    return model.joined_to(campaigns).selectExpr(*kept, f"{model.scorecard.probability()} AS success_probability")
 
 
 def predict_later(warehouse: Warehouse, staged: DataFrame, first_test_day: date = FIRST_TEST_DAY) -> DataFrame:
@@ -67,48 +69,49 @@ def score_live(warehouse: Warehouse, raw: DataFrame, *, retrain: bool = True) ->
         if model is None:
             return warehouse.write(LIVE_TABLE, score(None, running, *kept))
         model.save(warehouse, LIVE_MODEL)
-    return warehouse.write(LIVE_TABLE, score(Scorecard.load(warehouse, LIVE_MODEL), running, *kept))
+    return warehouse.write(LIVE_TABLE, score(LaunchModel.load(warehouse, LIVE_MODEL), running, *kept))
 
 
 def backtest(warehouse: Warehouse, staged: DataFrame, years: Sequence[int] = BACKTEST_YEARS) -> DataFrame:
     """Score each year's launches with a model of the campaigns that ended before it, and report on each year.
 
-    However many years there are, one scan counts the cells of all their models and a second one scores.
+    However many years there are, their models share the scans: one for the rates, one for the cells, one to score.
     """
     known = staged.where(ended_before(date(max(years), 1, 1)))
     known_from = named(known_from=f"greatest(year(launched_date), year(deadline_date), {min(years) - 1}) + 1")
+    rates = learn_rates(known)
     cells, counted = measured_checkpoint(
-        predictor_cells(known, *known_from),
+        predictor_cells(known, rates, *known_from),
         **{f"before_{year}": f"sum(IF(known_from <= {year}, total_campaigns, 0))" for year in years},
     )
     training_rows = {year: counted[f"before_{year}"] for year in years if counted[f"before_{year}"]}
-    scores = warehouse.write(BACKTEST_TABLE, _score_by_year(staged, cells, training_rows))
+    scores = warehouse.write(BACKTEST_TABLE, _score_by_year(staged, rates, cells, training_rows))
     report(warehouse, BACKTEST_TABLE, success_quality(scores, ["launch_year"]))
     return scores
 
 
-def _score_by_year(staged: DataFrame, cells: DataFrame, training_rows: dict[int, int]) -> DataFrame:
+def _score_by_year(staged: DataFrame, rates: Lookup, cells: DataFrame, training_rows: dict[int, int]) -> DataFrame:
     if not training_rows:
         return score(None, staged, "launch_year", "campaign_id", "0L AS training_rows", "is_successful")
-    terms = predictor_terms(cells)
+    design = Design(cells, PREDICTORS)
 
-    def fit_before(year: int) -> Scorecard:
-        return _fit(cells.where(f"known_from <= {year}"), terms, training_rows[year])
+    def fit_before(year: int) -> Fit:
+        return _fit(cells.where(f"known_from <= {year}"), design, training_rows[year])
 
-    models = concurrently(staged.sparkSession, fit_before, training_rows)
+    model = LaunchModel(rates, design.scorecard(*concurrently(staged.sparkSession, fit_before, training_rows)))
     years, rows = (", ".join(f"{number}L" for number in numbers) for numbers in (training_rows, training_rows.values()))
     return (
-        staged.where(f"launch_year IN ({years})")
+        model.joined_to(staged.where(f"launch_year IN ({years})"))
         .selectExpr("*", f"int(array_position(array({years}), launch_year)) - 1 AS model_no")
         .selectExpr(
             "launch_year",
             "campaign_id",
             f"get(array({rows}), model_no) AS training_rows",
             "is_successful",
-            f"{chance(total_of(models, 'model_no'))} AS success_probability",
+            f"{model.scorecard.probability('model_no')} AS success_probability",
         )
     )
 
 
-def _fit(cells: DataFrame, terms: Sequence[Term], campaigns: int) -> Scorecard:
-    return fit_success(cells, terms, campaigns, _PRIOR_STRENGTH / campaigns, _TOLERANCE)
+def _fit(cells: DataFrame, design: Design, campaigns: int) -> Fit:
+    return fit_success(cells, design, campaigns, _PRIOR_STRENGTH / campaigns, _TOLERANCE)

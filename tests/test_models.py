@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -10,18 +11,19 @@ from pyspark.sql import functions as F
 
 from fundsight import crosscheck
 from fundsight.analysis.factors import FACTORS
-from fundsight.models import odds, pledges, queries, segments, success
+from fundsight.models import odds, pledges, queries, recommendation, segments, success
 from fundsight.models.evaluation import success_quality
+from fundsight.models.predictors import LaunchModel
 from fundsight.models.recommendation import recommend
-from fundsight.models.regression import find_terms, fit_success
+from fundsight.models.regression import Design, convergence, fit_mean, fit_success
 from fundsight.models.rules import learn_rules
-from fundsight.models.scorecard import Predictor, Scorecard
+from fundsight.models.scorecard import Predictor
 from fundsight.plans.staging import read_staged, stage
 from fundsight.sources.dataset import read_raw
 from fundsight.sources.literals import literal_table
 from fundsight.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows, grouped, sql_rows
-from tests.rows import campaign, frame, staged
+from tests.rows import campaign, frame, staged, write_data_folder
 
 CAMPAIGNS = f"({crosscheck.statement('banded_campaigns')})"
 TRAINING = "launched_date < '2021-01-01' AND deadline_date < '2021-01-01'"
@@ -61,6 +63,11 @@ def design(rows: list[tuple], levels: list[tuple]) -> np.ndarray:
     return np.array([[1, *(row[FACTORS.index(factor)] == level for factor, level in levels)] for row in rows], float)
 
 
+def coefficients_by_level(fitted_terms: Design, fit) -> list[float]:
+    terms = fitted_terms.scorecard(fit).to_table().collect()
+    return [term.coefficient for term in sorted(terms, key=lambda term: int(term.level or -1))]
+
+
 def factor_rows(data_dir: str, where: str = "true") -> tuple[list[tuple], list[tuple], np.ndarray]:
     """The campaigns' levels, the distinct (factor, level) pairs, and the outcomes."""
     rows = campaigns(data_dir, f"{', '.join(f'{name}::VARCHAR' for name in FACTORS)}, state_raw", where)
@@ -77,18 +84,28 @@ def test_odds_ratios_are_those_of_the_exact_solution(spark, data_dir, caplog):
     assert "converged after" in caplog.text
 
 
-def test_the_fit_converges_quickly_when_some_levels_are_a_billion_times_rarer_than_others(spark, caplog):
+def test_the_fit_converges_quickly_when_some_levels_are_a_billion_times_rarer_than_others(spark):
     trials = np.array([round(1.7**power) for power in range(50)])
     successes = np.round(trials * np.random.default_rng(0).uniform(0.1, 0.9, len(trials))).astype(int)
     rows = zip(map(str, range(len(trials))), trials.tolist(), successes.tolist())
     cells = literal_table(spark, rows, "level string, total_campaigns bigint, successful_campaigns bigint")
-    terms = find_terms(cells, [Predictor("level", "level", is_category=True)])
-    with caplog.at_level(logging.INFO, "fundsight"):
-        model = fit_success(cells, terms, int(trials.sum()), odds.PENALTY)
+    design = Design(cells, [Predictor("level", "level", is_category=True)])
+    fit = fit_success(cells, design, int(trials.sum()), odds.PENALTY)
     exact = newton(np.c_[np.ones(len(trials)), np.eye(len(trials))], successes, trials)
-    fitted = [term.coefficient for term in sorted(model.terms, key=lambda term: int(term.level or -1))]
-    assert fitted == pytest.approx(exact, abs=1e-3)
-    assert caplog.records[-1].args[1] < 60
+    assert coefficients_by_level(design, fit) == pytest.approx(exact, abs=1e-3)
+    assert fit.iterations < 60
+    stopped_early = fit._replace(coefficients=fit.coefficients * 0.9)
+    assert [convergence(cells, design, it, odds.PENALTY).first().converged for it in (fit, stopped_early)] == [True, False]
+
+
+def test_the_fit_of_means_is_the_exact_ridge_solution(spark):
+    weights, means = np.array([1, 5, 50, 500]), np.array([40.0, -20.0, 9.0, 3.0])
+    rows = zip(map(str, range(4)), weights.tolist(), means.tolist())
+    cells = literal_table(spark, rows, "level string, total_campaigns bigint, mean double")
+    design, flags = Design(cells, [Predictor("level", "level", is_category=True)]), np.c_[np.ones(4), np.eye(4)]
+    exact = np.linalg.solve(flags.T * weights @ flags + np.diag([0, 10, 10, 10, 10]), flags.T * weights @ means)
+    fit = fit_mean(cells, design, 556, 10 / 556, "mean")
+    assert coefficients_by_level(design, fit) == pytest.approx(exact, abs=0.01)
 
 
 def test_factor_importance_is_that_of_the_exact_solutions(spark, data_dir):
@@ -177,7 +194,19 @@ def test_a_saved_model_scores_unknown_levels_and_missing_predictors(spark, wareh
     assert [(row.campaign_id, 0 <= row.success_probability <= 1) for row in scores] == [(2, True), (3, True)]
     reopened = Warehouse(spark, warehouse.root)
     assert sorted(success.score_live(reopened, raw.where("state = 2"), retrain=False).collect()) == scores
-    assert "art/painting" in {term.level for term in Scorecard.load(reopened, success.LIVE_MODEL).terms}
+    saved = LaunchModel.load(reopened, success.LIVE_MODEL)
+    assert "art/painting" in {term.level for term in saved.scorecard.terms.collect()}
+    assert saved.rates.rows.collect() == [("USD", 1)]
+
+
+@pytest.mark.parametrize(("train", "score"), [(success.train, success.score), (pledges.train, pledges.predict)])
+def test_the_rarest_of_thousands_of_levels_count_and_the_rate_of_the_crawl_does_not(spark, train, score):
+    usual = [campaign(category=f"c{n}", state=k % 2, usd_pledged=100.0) for n in range(5100) for k in range(6)]
+    good, bad = ({"category": name, "state": state, "usd_pledged": 1e6 * state} for name, state in (("g", 1), ("b", 0)))
+    model = train(staged(spark, [*usual, *[campaign(**good), campaign(**bad)] * 5]))
+    probes = staged(spark, [campaign(1, **good), campaign(2, **good, fx_rate=100.0), campaign(3), campaign(4, **bad)])
+    best, same, unseen, worst = (row[1] for row in sorted(score(model, probes, "campaign_id").collect()))
+    assert best == same > 1.1 * unseen > 1.2 * worst
 
 
 @pytest.mark.parametrize("pledged", [0.0, 99.0])
@@ -199,6 +228,8 @@ def test_segments_are_compact_and_their_stored_centres_reproduce_them(spark, war
     assert set(own) == set(range(1, 9))
     assert np.mean(distances.argmin(axis=1) == own - 1) >= 0.95
     assert distances[np.arange(len(own)), own - 1].sum() <= 0.36 * points.size
+    centres = [row.centre for row in sorted(warehouse.read(segments.CENTRES_TABLE).collect())]
+    assert np.array(centres) == pytest.approx(points.groupby(own).mean().values, abs=0.02)
     assert_same_rows(segments.assign(rows, warehouse.read(segments.CENTRES_TABLE)).collect(), result)
 
 
@@ -226,6 +257,18 @@ def test_the_rules_tell_chances_apart(spark, typical_data):
     assert sum(successes * (1 - successes / totals)) <= 0.9 * successes.sum() * (1 - successes.sum() / totals.sum())
 
 
+def test_awkwardly_spelt_and_tiny_levels_form_rules_in_either_engine(spark, tmp_path):
+    funded = ["kid's", "a\\b${c}", *(f"tiny {number}" for number in range(300))]
+    rows = [campaign(category=name) for name in funded for _ in range(3)]
+    rows += [campaign(category=name, state=0) for name in ("men's", "tab\tbed", None) for _ in range(300)]
+    data_dir = write_data_folder(tmp_path, raw_campaigns=rows)
+    rules = sorted(queries.success_rules(spark, data_dir).collect())
+    assert [rule[2:] for rule in rules] == [(906, 906), (900, 0)]
+    for rule in rules:
+        assert [rule[2:]] == campaigns(data_dir, "count(*), sum(state_raw)", rule.rule_text)
+        assert read_staged(spark, data_dir).where(rule.rule_text).count() == rule.total_campaigns
+
+
 def test_campaigns_that_nothing_tells_apart_get_one_rule(spark):
     rows = staged(spark, [campaign(1, staff_pick=None), campaign(2, staff_pick=None, state=0)])
     (rule,) = learn_rules(rows).collect()
@@ -241,3 +284,25 @@ def test_the_recommended_goal_is_high_only_where_high_goals_are_met(spark):
     rows += past("hard", 2000, 20, 60) + past("hard", 6000, 20, 5) + past("hard", 2000, 60, 20)
     advice = recommend(staged(spark, rows)).select("main_category", "goal_usd", "duration_days", "cautious_goal_usd")
     assert sorted(advice.collect()) == [("easy", 6000, 20, 6000), ("hard", 2000, 20, None)]
+
+
+@pytest.mark.parametrize("copies", [20, 200])
+def test_each_market_gets_its_own_planted_optimum_at_any_size(spark, warehouse, copies):
+    optima = {("art", "US"): (1000, 20), ("art", "GB"): (10_000, 20), ("games", "US"): (22_000, 40)}
+    optima[("games", "GB")] = (2200, 40)
+    rows = [campaign(category="odd", goal=-1.0), campaign(category="art", country="NZ", state=0)]
+    for (category, country), (best_goal, best_days) in optima.items():
+        for goal, days, year in product((1000, 2200, 4600, 10_000, 22_000), (20, 40), (2019, 2022)):
+            chance = (0.8 if days == best_days else 0.4) * (goal <= best_goal)
+            shared = {"category": category, "country": country} | dict.fromkeys(("goal", "pledged", "usd_pledged"), goal)
+            rows += [campaign(n, date(year, 1, 1), days, state=int(n < chance * copies), **shared) for n in range(copies)]
+    advice = {row[:2]: row for row in recommendation.publish(warehouse, staged(spark, rows)).collect()}
+    assert {market: (advice[market].goal_usd, advice[market].duration_days) for market in optima} == optima
+    assert all(advice[market].funded_campaigns == 1.6 * copies for market in optima)
+    assert [advice[market].evidence_from for market in (("art", "US"), ("art", "NZ"), ("odd", "US"))] == [
+        "market",
+        "category",
+        "all",
+    ]
+    quality = warehouse.read(f"{recommendation.TABLE}_quality").first()
+    assert quality.usd_with_market_advice > 1.5 * quality.usd_with_common_advice
