@@ -1,49 +1,35 @@
 """Iterative proportional fitting: reweighting the cells of a table until its margins meet their targets."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundsight.functions.columns import named
 from fundsight.operators.joins import Lookup
-from fundsight.sources.scratch import measured_checkpoint, scratch_table
-
-# Each step needs the one before. Up to this many cells, one task beats a shuffle per step.
-SINGLE_TASK_CELLS = 1_000_000
+from fundsight.sources.scratch import checkpoint
 
 
 def rake(cells: DataFrame, margins: Sequence[str], *, weight: str, target: str, sweeps: int) -> DataFrame:
     """The cells with their ``weight`` rescaled, in ``sweeps`` passes over the ``margins`` in turn.
 
     A step scales the weights of each level, null included, to add up to the level's sum of ``target``.
-    A level whose weights add up to zero is left alone. The cells are counted first, to choose the method.
+    A level whose weights add up to zero is left alone.
+
+    The cells are stored once and never rewritten. A cell's weight is its first one times a factor for each of its
+    levels, so a step is one aggregate over the cells, which yields the new factors of one margin.
     """
-    stored, measured = measured_checkpoint(cells, cells="count(*)")
-    method = _rake_in_one_task if measured["cells"] <= SINGLE_TASK_CELLS else _rake_by_joins
-    return method(stored, margins, weight, target, sweeps)
-
-
-def _rake_in_one_task(cells: DataFrame, margins: Sequence[str], weight: str, target: str, sweeps: int) -> DataFrame:
-    def rake_table(table: pd.DataFrame) -> pd.DataFrame:
-        weights = table[weight].to_numpy()
-        levels = [pd.factorize(table[margin], use_na_sentinel=False)[0] for margin in margins]
-        for level in levels * sweeps:
-            wanted, current = np.bincount(level, table[target]), np.bincount(level, weights)
-            weights = weights * np.divide(wanted, current, out=np.ones_like(current), where=current > 0)[level]
-        return table.assign(**{weight: weights})
-
-    return cells.groupBy().applyInPandas(rake_table, cells.schema)
-
-
-def _rake_by_joins(cells: DataFrame, margins: Sequence[str], weight: str, target: str, sweeps: int) -> DataFrame:
-    """A checkpoint would carry on Spark's size estimate, which every step squares, so each sweep is written out."""
-    scale = named(_scale=f"coalesce(try_divide(sum({target}), sum({weight})), 1)")
-    for _ in range(sweeps):
-        for margin in margins:
-            scales = Lookup(cells.groupBy(margin).agg(*scale), [margin])
-            cells = scales.join_to(cells).withColumn(weight, F.col(weight) * F.col("_scale")).drop("_scale")
-        cells = scratch_table(cells)
-    return cells
+    stored, factors = checkpoint(cells), {}
+    if stored.isEmpty():
+        return stored
+    for margin in [*margins] * sweeps:
+        others = {name: lookup for name, lookup in factors.items() if name != margin}
+        factor = F.expr(f"coalesce(try_divide(sum({target}), sum({weight})), 1) AS _factor_{margin}")
+        levels = _weighted(stored, weight, others).groupBy(margin).agg(factor)
+        factors[margin] = factors[margin].with_values(levels) if margin in factors else Lookup(levels, [margin])
+    return _weighted(stored, weight, factors).select(*cells.columns)
+
+
+def _weighted(cells: DataFrame, weight: str, factors: Mapping[str, Lookup]) -> DataFrame:
+    for lookup in factors.values():
+        cells = lookup.join_to(cells, "left")
+    return cells.withColumn(weight, F.expr(" * ".join([weight, *(f"_factor_{margin}" for margin in factors)])))
