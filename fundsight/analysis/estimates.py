@@ -5,9 +5,13 @@ from pyspark.sql import functions as F
 
 from fundsight.functions.columns import named
 from fundsight.functions.numbers import percentage
+from fundsight.operators.copies import expand_copies
+from fundsight.operators.joins import Lookup
 from fundsight.operators.sampling import stratified_sample
 from fundsight.plans.staging import IS_STAGED, MAIN_CATEGORY, clean
+from fundsight.schemas import RAW_COLUMNS
 from fundsight.sources import files
+from fundsight.sources.scratch import temporary_tables
 
 PLEDGE_SKETCH_TABLE = "monthly_pledge_sketches"
 SAMPLE_TABLE = "campaign_sample"
@@ -42,13 +46,13 @@ def sketch_new_shards(dump: DataFrame, folder: str) -> DataFrame:
 
     Shards that have a sketch are filtered out at the scan, so ``dump`` may or may not include them.
     """
-    spark = dump.sparkSession
-    stored = files.read_parquet(spark, folder, _SHARD_SKETCH_SCHEMA)
-    sketched = [row.shard_no for row in stored.select("shard_no").collect()]
+    reader = dump.sparkSession.read.schema(_SHARD_SKETCH_SCHEMA)
+    stored = reader.parquet(folder).select("shard_no").collect() if files.exists(dump.sparkSession, folder) else []
+    sketched = [row.shard_no for row in stored]
     new_shards = dump.where(~F.col("shard_no").isin(sketched)).groupBy("shard_no")
     sketches = new_shards.agg(*named(row_count="count(*)", ids=f"hll_sketch_agg(id, {_HLL_LOG_REGISTERS})"))
     files.append_parquet(sketches, folder)
-    return files.read_parquet(spark, folder, _SHARD_SKETCH_SCHEMA)
+    return reader.parquet(folder)
 
 
 def distinct_campaigns(shard_sketches: DataFrame) -> DataFrame:
@@ -85,16 +89,22 @@ def pledge_quantiles(monthly_sketches: DataFrame) -> DataFrame:
     )
 
 
-def weighted_sample(stored_raw: DataFrame, one_in: int = 10, at_least: int = 100, seed: int = 0) -> DataFrame:
+def weighted_sample(raw: DataFrame, one_in: int = 10, at_least: int = 100, seed: int = 0) -> DataFrame:
     """A uniform sample of each main category's staged rows, each with the ``weight`` of rows that it stands for.
 
-    ``stored_raw`` must come straight from its files. A row's draw is a hash of its place there, so copies are
-    drawn independently, and the sample does not depend on the cluster, the partitioning or retried tasks.
+    A row's draw is a hash of the seed, its content and its number among identical rows. So copies are drawn one by
+    one, and the sample depends on the rows alone: not on their files, their order or the cluster.
     """
-    draw = f"xxhash64({seed}L, id, launched_date, _metadata.file_name, _metadata.row_index) AS draw"
+    nulls = ", ".join(f"{name} IS NULL" for name in RAW_COLUMNS)
+    content = f"xxhash64({', '.join(RAW_COLUMNS)}, {nulls}) AS content"
+    finished, keys = raw.where(IS_STAGED).selectExpr(*RAW_COLUMNS, content), ["id", "content"]
     size = f"greatest((group_rows + {one_in - 1}) div {one_in}, {at_least})"
-    finished = stored_raw.where(IS_STAGED).selectExpr("*", f"{MAIN_CATEGORY} AS stratum", draw)
-    sample = stratified_sample(finished, ["stratum"], "draw", size)
+    with temporary_tables(raw.sparkSession) as store:
+        copies = expand_copies(store(finished.groupBy(*keys, *named(stratum=MAIN_CATEGORY)).count()), "count")
+        draws = copies.selectExpr("*", f"xxhash64({seed}L, content, copy_no) AS draw")
+        drawn = stratified_sample(draws, ["stratum"], "draw", size)
+        taken = Lookup(drawn.groupBy(*keys, "group_rows", "sample_rows").count(), keys)
+    sample = expand_copies(taken.join_to(finished).distinct(), "count")
     return clean(sample, "group_rows AS category_campaigns", "group_rows / sample_rows AS weight")
 
 

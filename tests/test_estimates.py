@@ -85,6 +85,11 @@ def test_copies_are_sampled_one_by_one_and_a_seed_repeats_its_sample(spark, tmp_
     )
     assert len(first) == 200
     assert first == again != other
+    assert len(set(first)) > 30
+
+    raw.repartition(7).write.parquet(str(tmp_path / "reloaded"))
+    reloaded = estimates.weighted_sample(spark.read.parquet(str(tmp_path / "reloaded")), seed=1)
+    assert sorted(reloaded.select("campaign_id").collect()) == first
 
 
 def test_the_bootstrap_agrees_with_the_standard_error(spark, data_dir):
