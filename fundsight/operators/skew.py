@@ -6,17 +6,22 @@ from pyspark.sql import DataFrame
 
 from fundsight.functions.epochs import SECONDS_PER_MINUTE, period_no
 
-# A key is hot from this share of the rows on, so there are at most a thousand hot keys.
-HOT_SHARE = 0.001
+# The counters that the search for hot keys keeps per shuffle partition, and the most that Spark allows it.
+_COUNTERS_PER_PARTITION = 32
+_MAX_COUNTERS = 1_000_000
 
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> str:
     """A SQL condition that is true for every hot key of the rows, and perhaps for a few others.
 
+    A key is hot from half of a shuffle partition's fair share of the rows on, however many partitions the session has.
     Finding them takes one pass over the key columns, in bounded memory.
     """
-    key_hash = f"xxhash64({', '.join(keys)})"
-    hashes = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], HOT_SHARE).first()[0]
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key_hash, counters = f"xxhash64({', '.join(keys)})", min(_COUNTERS_PER_PARTITION * partitions, _MAX_COUNTERS)
+    commonest = f"approx_top_k({key_hash}, {min(2 * partitions, counters)}, {counters})"
+    counted = rows.selectExpr(f"{commonest} AS commonest", f"count(*) / {2 * partitions} AS hot_from")
+    hashes = counted.selectExpr("filter(commonest, key -> key.count >= hot_from).item").first()[0]
     return f"({key_hash} IN ({', '.join(f'{value}L' for value in hashes)}))" if hashes else "false"
 
 

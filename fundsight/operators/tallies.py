@@ -16,6 +16,10 @@ from fundsight.functions.columns import described, named
 from fundsight.functions.numbers import rounded_percentage, rounded_ratio
 from fundsight.sources.scratch import checkpoint
 
+# Backers are summed in two halves, neither of which a few absurd counts can overflow.
+_BACKERS_UNIT = 2**32
+_BACKERS = f"(CAST(backers_high AS DECIMAL(20, 0)) * {_BACKERS_UNIT} + backers_low)"
+
 
 def _amount_summands(name: str, amount: str, places: int = amounts.MONEY_PLACES) -> dict[str, str]:
     return {
@@ -42,7 +46,8 @@ SUMMANDS = {
     "non_picks": _one_if("NOT is_staff_pick"),
     "non_pick_successes": _one_if("NOT is_staff_pick AND is_successful"),
     "backers_rows": _one_if("backers_count IS NOT NULL"),
-    "backers_sum": "backers_count",
+    "backers_high": f"backers_count div {_BACKERS_UNIT}",
+    "backers_low": f"backers_count % {_BACKERS_UNIT}",
     "days_rows": _one_if("campaign_duration_days IS NOT NULL"),
     "days_sum": "campaign_duration_days",
     **_amount_summands("goal", "goal_usd"),
@@ -80,8 +85,11 @@ METRICS = {
         _mean("surplus"), "Mean of pledged less goal, over the campaigns that have both"
     ),
     "avg_funding_ratio": Metric(_mean("ratio", amounts.RATIO_PLACES), "Mean of pledged over goal"),
-    "avg_backers": Metric(rounded_ratio("backers_sum", "backers_rows", 1), "Mean number of backers"),
-    "total_backers": Metric("IF(backers_rows > 0, backers_sum, NULL)", "Backers in all"),
+    "avg_backers": Metric(
+        f"IF(abs({_BACKERS}) < 1e19BD, {rounded_ratio(_BACKERS, 'backers_rows', 1)}, {_BACKERS} / backers_rows)",
+        "Mean number of backers",
+    ),
+    "total_backers": Metric(f"IF(backers_rows > 0, try_cast({_BACKERS} AS BIGINT), NULL)", "Backers in all"),
     "avg_duration_days": Metric(rounded_ratio("days_sum", "days_rows", 1), "Mean length in calendar days"),
     "staff_pick_count": Metric("picks", "Campaigns picked by the site's staff"),
     "staff_pick_rate_pct": Metric(rounded_percentage("picks", "campaigns"), "Picks per hundred campaigns"),

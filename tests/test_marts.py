@@ -71,3 +71,9 @@ def test_rows_come_in_display_order_with_nulls_last(spark, typical_data, query,
     values = [row[column] for row in query(spark, typical_data).collect()]
     known = sorted((value for value in values if value is not None), reverse=descending)
     assert values == known + [None] * (len(values) - len(known))
+
+
+def test_absurd_backer_counts_overflow_no_mart(spark):
+    rows = staged(spark, [campaign(id, backers_count=2**63 - 1) for id in range(20)])
+    assert marts.DURATION_MART.build(rows).first().avg_backers == 2**63
+    assert marts.CATEGORY_MART.build(rows).select("avg_backers", "total_backers").first() == (2**63, None)
