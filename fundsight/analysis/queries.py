@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundsight.analysis import distributions, estimates, factors, pace, staff_picks, timing, wording
+from fundsight.analysis import comparables, distributions, estimates, factors, pace, staff_picks, timing, wording
 from fundsight.plans.staging import read_staged
 from fundsight.sources.dataset import read_raw, read_table, read_updates
 from fundsight.sources.scratch import scratch_folder
@@ -107,6 +107,11 @@ def funding_pace(spark: SparkSession, data_dir: str) -> DataFrame:
     return pace.funding_pace(read_updates(spark, data_dir))
 
 
-def pitch_word_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def pitch_word_effects(spark: SparkSession, data_dir: str, min_campaigns: int = wording.MIN_CAMPAIGNS) -> DataFrame:
     """The words of titles and pitches that go with more or less success than category and goal explain."""
-    return wording.word_effects(read_staged(spark, data_dir))
+    return wording.word_effects(read_staged(spark, data_dir), min_campaigns)
+
+
+def comparable_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each running campaign, the ten earlier ones of its market nearest in goal and duration, and their fates."""
+    return comparables.comparable_campaigns(read_raw(spark, data_dir))

@@ -7,11 +7,13 @@ from fundsight.operators.joins import Lookup
 from fundsight.operators.outcomes import OUTCOME_COLUMNS, SUCCESS_RATE, count_outcomes
 from fundsight.plans.staging import with_bands
 
+MIN_CAMPAIGNS = 30
+
 _PEERS = ("main_category", "goal_bucket")
 _WORD = r"[\p{L}\p{M}]+"
 
 
-def word_effects(staged: DataFrame, min_campaigns: int = 30) -> DataFrame:
+def word_effects(staged: DataFrame, min_campaigns: int = MIN_CAMPAIGNS) -> DataFrame:
     """For each word that enough campaigns use: their success, and that of peers in category and goal band.
 
     A word like "dice" would otherwise only show that games do well. z_score is the gap in standard errors.

@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from fundsight.analysis import distributions, estimates, factors, staff_picks, timing, wording
+from fundsight.analysis import comparables, distributions, estimates, factors, staff_picks, timing, wording
 from fundsight.audits import dumps, freshness, profile, quarantine, reconciliation, staged
 from fundsight.dashboard import drilldowns, tiles, trends
 from fundsight.models import odds, pledges, recommendation, rules, segments, success
@@ -41,7 +41,7 @@ def _pledge_quantiles(warehouse: Warehouse) -> DataFrame:
 
 
 def _sample_estimate(warehouse: Warehouse) -> DataFrame:
-    sample = estimates.weighted_sample(raw_table(warehouse).read())
+    sample = estimates.weighted_sample(raw_table(warehouse).rows())
     return estimates.estimated_success(warehouse.write(estimates.SAMPLE_TABLE, sample))
 
 
@@ -78,6 +78,7 @@ _COMPUTED: dict[str, Report] = {
     "launch_timing_success": _of_staging(timing.launch_slots),
     "launch_competition": _of_staging(timing.competition),
     "category_track_record": _of_staging(timing.track_record),
+    "comparable_campaigns": lambda warehouse: comparables.comparable_campaigns(raw_table(warehouse).rows()),
     "pitch_word_effects": _of_staging(wording.word_effects),
     "staff_pick_adjusted_lift": _of_staging(staff_picks.adjusted_lift),
     "staff_pick_raking": _of_staging(staff_picks.raked_success),
@@ -85,10 +86,9 @@ _COMPUTED: dict[str, Report] = {
     "goal_quantiles_approx": _of_staging(estimates.approximate_goal_quantiles),
     "pledged_quantile_rollup": _pledge_quantiles,
     "success_sample_estimate": _sample_estimate,
-    "success_odds_model": _of_staging(odds.odds_ratios),
+    "success_odds_model": lambda warehouse: odds.odds_ratios(staging_view(warehouse), warehouse),
     "success_factor_importance": _of_staging(odds.factor_importance),
     "success_rules": _of_staging(rules.learn_rules),
-    "goal_recommendation": _of_staging(recommendation.recommend),
 }
 
 # Jobs that store their own table, beside others such as a model and its quality.
@@ -98,6 +98,7 @@ _SELF_STORING: dict[str, Report] = {
     success.LIVE_TABLE: lambda warehouse: success.score_live(warehouse, raw_table(warehouse).rows()),
     success.BACKTEST_TABLE: lambda warehouse: success.backtest(warehouse, staging_view(warehouse)),
     pledges.TABLE: lambda warehouse: pledges.predict_later(warehouse, staging_view(warehouse)),
+    recommendation.TABLE: lambda warehouse: recommendation.publish(warehouse, staging_view(warehouse)),
     segments.TABLE: lambda warehouse: segments.publish(warehouse, staging_view(warehouse)),
 }
 

@@ -2,23 +2,27 @@
 
 import random
 from collections import Counter, defaultdict
+from datetime import date, timedelta
 from itertools import groupby
 
 import numpy as np
 import pytest
 
 from fundsight import crosscheck
+from fundsight.analysis import comparables
 from fundsight.analysis import queries as analysis
 from fundsight.audits.queries import staging_quarantine
 from fundsight.dashboard.queries import top_funded_campaigns
 from fundsight.functions.columns import named
 from fundsight.incremental import queries as incremental
-from fundsight.operators import intervals, joins, raking, sampling
+from fundsight.operators import copies, intervals, joins, sampling
 from fundsight.operators.ordered import collapse_runs, with_previous, with_running_totals
 from fundsight.operators.quantiles import neighbours, quantile, value_spans
+from fundsight.operators.skew import hot_key_test
 from fundsight.plans.staging import read_staged, with_bands
 from fundsight.sources.literals import literal_table
 from tests.compare import assert_matches_sql, assert_same_rows
+from tests.rows import campaign, write_data_folder
 
 _chance = random.Random(0)
 _KEYS = ["hot", "hot", "hot", "cold", None]
@@ -131,9 +135,39 @@ def test_results_are_the_same_when_nothing_is_small_enough_for_a_shortcut(
     assert_matches_sql(query(spark, awkward_data), crosscheck.statement(query.__name__), awkward_data)
 
 
-@pytest.mark.parametrize("single_task_cells", [raking.SINGLE_TASK_CELLS, 0])
-def test_raking_cells_equals_raking_the_campaigns_one_by_one(spark, awkward_data, monkeypatch, single_task_cells):
-    monkeypatch.setattr(raking, "SINGLE_TASK_CELLS", single_task_cells)
+def test_a_key_is_hot_sooner_the_more_partitions_there_are(spark, configure):
+    rows = spark.range(100_000).selectExpr("IF(id % 2000 = 0, -1, id) AS key")
+    for partitions, hot_rows in (("8", 0), ("20000", 50)):
+        configure("spark.sql.shuffle.partitions", partitions)
+        assert rows.where(hot_key_test(rows, ["key"])).count() == hot_rows
+
+
+def test_copies_are_numbered_across_their_chunks(spark):
+    rows = copies.expand_copies(literal_table(spark, [("a", 1), ("b", 250_001)], "key string, n bigint"), "n")
+    numbers = rows.groupBy("key").agg(*named(rows="count(*)", numbers="count(DISTINCT copy_no)", last="max(copy_no)"))
+    assert sorted(numbers.collect()) == [("a", 1, 1, 0), ("b", 250_001, 250_001, 250_000)]
+
+
+def test_the_search_for_comparable_campaigns_is_exact_through_every_level(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(comparables, "SMALL_CELL_ROWS", 0)
+    draw = random.Random(1)
+    rows = [
+        campaign(
+            draw.choice([7, draw.randrange(500)]),
+            date(2020, 1, 1) + timedelta(days=draw.choice([0, 50, draw.randrange(900)])),
+            draw.choice([30, 30, draw.randint(1, 60)]),
+            goal=draw.choice([500.0, 1000.0, 2000.0, 1000 + draw.randrange(50) / 100, 10 ** draw.uniform(1, 6)]),
+            state=draw.choice([0, 0, 1, 1, 2]),
+            usd_pledged=draw.choice([None, 1.0, 2.0]),
+        )
+        for _ in range(2500)
+    ]
+    data_dir = write_data_folder(tmp_path, raw_campaigns=rows)
+    found = analysis.comparable_campaigns(spark, data_dir)
+    assert_matches_sql(found, crosscheck.statement("comparable_campaigns"), data_dir)
+
+
+def test_raking_cells_equals_raking_the_campaigns_one_by_one(spark, awkward_data):
     margins = ["country_code", "duration_bucket", "goal_bucket", "main_category"]
     rows = with_bands(read_staged(spark, awkward_data)).select(*margins, "is_staff_pick", "is_successful").collect()
     picks, others = ([row for row in rows if row.is_staff_pick is flag] for flag in (True, False))
