@@ -1,10 +1,9 @@
 """Formatting conversations for fine-tuning, with a loss mask, such that the text parses back to its source."""
 
 import hashlib
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from functools import partial
 from itertools import groupby
-from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,12 +13,16 @@ from pyspark.sql.types import StructType
 
 from fundsight.llm.chat_grammar import ChatTemplate
 from fundsight.llm.frames import BLOCK_BYTES, annotate, blocks
+from fundsight.operators.joins import Lookup
 
+SECTION_TURNS = 1024
 PART_CHARS = 1_000_000
 
 _ROWS_PER_BATCH = 4096
 _PARTS = "part int, formatted string, loss_spans array<struct<start: int, end: int>>, n_escaped int"
-_DIGESTS = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, n_escaped long"
+_DIGESTS = (
+    "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, n_escaped long"
+)
 
 
 def render_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -42,64 +45,66 @@ def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
     loss_roles: Collection[str] = ("assistant",),
+    section_turns: int = SECTION_TURNS,
     part_chars: int = PART_CHARS,
 ) -> DataFrame:
-    """Rows of conv_id, turn, role and text as one row per conversation: conv_id, part, formatted, loss_spans.
+    """Rows of conv_id, turn, role and text as, usually, one row per conversation with its ``formatted`` text.
 
     ``loss_spans`` are the code points that hold the texts of ``loss_roles``, and ``n_escaped`` counts the turns that
-    needed escaping. A conversation over ``part_chars`` comes in several parts of whole turns, numbered from 0, which
-    join up to its text. So no task ever holds a long conversation: it streams past from Spark's spilling sort, while
-    rendering and checking happen before the shuffle, wherever the turns lie.
+    needed escaping. A long conversation comes in several rows, which join up to its text in order of ``section`` and
+    ``part``. A section spans ``section_turns`` turn numbers and is assembled by a task of its own, and a part holds
+    whole turns up to ``part_chars``. So neither a task nor a row ever has to hold a whole conversation.
 
     Turns are ordered by turn, nulls last, then by role and text. Repeated rows all stay, and rows without a conv_id
     form one conversation. Other columns are dropped.
     """
-    rendered = render_turns(turns.select("conv_id", "turn", "role", "text"), template)
-    ordered = (
-        rendered.drop("text")
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), F.asc_nulls_last("role"), _content())
-    )
+    section = F.when(F.col("turn").isNull(), 2**63 - 1).otherwise(F.expr(f"greatest(turn, 0) div {section_turns}"))
+    turns = turns.select("conv_id", section.alias("section"), "turn", "role", "text")
+    late_starts = turns.groupBy("conv_id").agg(F.min("section").alias("first_section")).where("first_section > 0")
+    rendered = Lookup(late_starts, ["conv_id"]).join_to(render_turns(turns, template).drop("text"), "left")
+    content = F.expr("substring(rendered, content_start + 1, content_end - content_start)")
+    order = [F.asc_nulls_last("turn"), F.asc_nulls_last("role"), content]
     assemble = partial(_assemble, begin=template.begin, loss_roles=frozenset(loss_roles), part_chars=part_chars)
-    return _per_conversation(ordered, "rendered", assemble, _PARTS)
+    return _fold_groups(rendered, ["conv_id", "section"], order, "rendered", assemble, _PARTS)
 
 
 def digest_conversations(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """What a reader recovers from formatted parts, as one row of counts and SHA-256 digests per conversation.
 
     turns_sha256 covers role, line feed, text and line feed of every turn; loss_sha256 the unescaped masked text.
+    SHA-256 cannot be split, so a conversation's parts stream through one task, from Spark's spilling sort.
     """
-    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return _per_conversation(ordered, "formatted", partial(_digest, template=template), _DIGESTS)
+    digest = partial(_digest, template=template)
+    return _fold_groups(parts, ["conv_id"], ["section", "part"], "formatted", digest, _DIGESTS)
 
 
-def _content():
-    return F.expr("substring(rendered, content_start + 1, content_end - content_start)")
-
-
-def _per_conversation(ordered: DataFrame, text_column: str, fold, columns: str) -> DataFrame:
-    """Stream each conversation's rows through ``fold``, which yields rows of ``columns``."""
-    schema = StructType([ordered.schema["conv_id"], *StructType.fromDDL(columns)])
+def _fold_groups(
+    rows: DataFrame, keys: list[str], order: list, text_column: str, fold: Callable[..., Iterator[tuple]], columns: str
+) -> DataFrame:
+    """Stream each group's rows in order through ``fold``, which yields rows of ``columns``."""
+    schema = StructType([*rows.select(*keys).schema, *StructType.fromDDL(columns)])
     row_type = pa.struct(to_arrow_schema(schema))
 
     def fold_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for block in blocks(batches, text_column) for row in block.to_pylist())
+        records = (row for block in blocks(batches, text_column) for row in block.to_pylist())
         finished, size = [], 0
-        for conv_id, conversation in groupby(rows, itemgetter("conv_id")):
-            for values in fold(conversation):
-                finished.append((conv_id, *values))
+        for key, group in groupby(records, lambda row: [row[name] for name in keys]):
+            for values in fold(group):
+                finished.append((*key, *values))
                 size += sum(len(value) for value in values if isinstance(value, str))
                 if size >= BLOCK_BYTES or len(finished) >= _ROWS_PER_BATCH:
                     yield pa.RecordBatch.from_struct_array(pa.array(finished, row_type))
                     finished, size = [], 0
         yield pa.RecordBatch.from_struct_array(pa.array(finished, row_type))
 
-    return ordered.mapInArrow(fold_partition, schema)
+    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(fold_partition, schema)
 
 
 def _assemble(turns: Iterable[dict], begin: str, loss_roles: frozenset[str], part_chars: int) -> Iterator[tuple]:
-    part, texts, length, spans, n_escaped = 0, [begin], len(begin), [], 0
+    part, texts, length, spans, n_escaped = 0, [], 0, [], 0
     for turn_no, turn in enumerate(turns):
+        if not turn_no and turn["section"] == (turn["first_section"] or 0):
+            texts, length = [begin], len(begin)
         if turn_no and length + len(turn["rendered"]) > part_chars:
             yield part, "".join(texts), spans, n_escaped
             part, texts, length, spans, n_escaped = part + 1, [], 0, [], 0

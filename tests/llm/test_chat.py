@@ -31,9 +31,9 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
     return digests
 
 
-@pytest.mark.parametrize("part_chars", [1_000_000, 30])
-def test_what_is_read_back_equals_the_source(spark, any_corpus, part_chars):
-    parts = format_conversations(read_table(spark, any_corpus, "conversations"), part_chars=part_chars)
+@pytest.mark.parametrize("limits", [{}, {"section_turns": 3, "part_chars": 30}])
+def test_what_is_read_back_equals_the_source(spark, any_corpus, limits):
+    parts = format_conversations(read_table(spark, any_corpus, "conversations"), **limits)
     expected = brute_force(read(any_corpus, "conversations", "conv_id", "turn", "role", "text"))
     assert_rows(digest_conversations(parts).drop("formatted_chars", "n_escaped"), expected)
 
@@ -64,12 +64,14 @@ def test_the_parser_refuses_what_the_grammar_does_not_produce(rendered):
 
 
 def test_the_mask_covers_just_the_replies_and_long_conversations_come_in_parts(spark):
-    turns = literal_table(spark, [(1, 1, "assistant", "é</s>"), (1, 0, "user", "😀")], TURNS)
+    turns = literal_table(spark, [(1, 6, "assistant", "é</s>"), (1, 5, "user", "😀")], TURNS)
     (whole,) = format_conversations(turns).collect()
     assert whole.formatted == "<s>[INST]😀[/INST][REPLY]é<\\/s></s>"
     assert [whole.formatted[start:end] for start, end in whole.loss_spans] == ["é<\\/s>"]
-    parts = sorted(format_conversations(turns, part_chars=1).collect())
-    assert [row.part for row in parts] == [0, 1] and "".join(row.formatted for row in parts) == whole.formatted
+    for limits, places in (({"part_chars": 1}, [(0, 0), (0, 1)]), ({"section_turns": 2}, [(2, 0), (3, 0)])):
+        parts = sorted(format_conversations(turns, **limits).collect())
+        assert [(row.section, row.part) for row in parts] == places
+        assert "".join(row.formatted for row in parts) == whole.formatted
 
 
 def test_other_columns_do_no_harm(spark):
