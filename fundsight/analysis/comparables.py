@@ -97,17 +97,15 @@ def _promising(pairs: DataFrame, matches: int) -> DataFrame:
     """The pairs of target and cell in which one of the target's matches may lie."""
     closest = (f"least(greatest(own_{name}, min_{name}), max_{name})" for name in ("goal", "days"))
     best_case = f"struct({_distance(*closest)} AS distance, -max_ended AS age)"
-    witnessed = f"struct({_distance('witness.goal', 'witness.days')} AS distance, -witness.ended AS age)"
+    of_witness = f"struct({_distance('witness.goal', 'witness.days')} AS distance, -witness.ended AS age)"
+    witnessed = f"IF(witness.match_id != campaign_id, {of_witness}, NULL)"
     in_order = Window.partitionBy("target_no").orderBy(F.asc_nulls_last("witnessed"))
     bound = F.nth_value("witnessed", matches).over(
         in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
     return (
         pairs.where("min_ended < launched")
-        .select(
-            *_TARGET,
-            *named(cell="part", best_case=best_case, witnessed=f"IF(witness.match_id != campaign_id, {witnessed}, NULL)"),
-        )
+        .select(*_TARGET, *named(cell="part", best_case=best_case, witnessed=witnessed))
         .withColumn("bound", bound)
         .where("bound IS NULL OR best_case <= bound")
         .select(*_TARGET, "cell")

@@ -107,7 +107,7 @@ def learn_rules(staged: DataFrame, depth: int = 4, min_share: float = 0.01) -> D
     )
     if counted["rate"] is None:
         return literal_table(staged.sparkSession, [], _RULES_SCHEMA)
-    listed = concurrently(staged.sparkSession, lambda column: Levels.of(cells, column, counted["rate"]), _LISTED_COLUMNS)
+    listed = concurrently(staged.sparkSession, lambda name: Levels.of(cells, name, counted["rate"]), _LISTED_COLUMNS)
     for axis in listed:
         cells = axis.lookup.join_to(cells)
     axes = [*listed, *_FIXED_AXES]

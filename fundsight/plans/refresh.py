@@ -51,7 +51,7 @@ def refresh(
     on the failed step. Failed checks are only reported, unless ``strict`` makes them such an error.
 
     Each table is replaced all at once, so its last good copy stays in service through a failure. Started again on
-    unchanged shards, a stopped run keeps the assets that it had finished; any other start rebuilds all that is selected.
+    unchanged shards, a stopped run keeps what it had finished; any other start rebuilds all that is selected.
     """
     assets = select_assets(select)
     if MERGED_FILE in assets and not shards:

@@ -11,6 +11,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _MAX_COMPILED_METHOD_BYTES = 8000
+_PYTHON_BATCH_BYTES = 7 * 1024 * 1024
 
 # Some streams remember a key for good, which would outgrow the default store on the executors' heaps.
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -41,6 +42,14 @@ def keep_state_on_disk(spark: SparkSession) -> None:
     _unless_set(spark, "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
+def keep_python_batches_small(spark: SparkSession) -> None:
+    """Bound the rows that Spark hands to a Python worker at once, unless the session has its own limit.
+
+    The executor and its worker each hold a few batches outside the heap, which for long texts adds up.
+    """
+    _unless_set(spark, "spark.sql.execution.arrow.maxBytesPerBatch", _PYTHON_BATCH_BYTES)
+
+
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """``work`` on every item, with their Spark jobs overlapping so that no small stage idles the cluster.
 

@@ -64,7 +64,7 @@ class RawTable:
     def launched_between(self, first_day: date, last_day: date) -> DataFrame:
         """The rows launched in a range of days, ends included. Files of other months are not even listed."""
         first = first_day.replace(day=1)
-        overlapping = [folder for folder in self.folders() if (month := month_of(folder)) and first <= month <= last_day]
+        overlapping = [name for name in self.folders() if (month := month_of(name)) and first <= month <= last_day]
         return self._read(overlapping).where(F.col("launched_date").between(first_day, last_day)).drop(MONTH)
 
     def lookup(self, category: str, country: str) -> DataFrame:
@@ -141,6 +141,6 @@ def _sliced(rows: DataFrame) -> DataFrame:
     beyond_first = Lookup(clusters.where(F.col("_end") > ROWS_PER_FILE), keys)
     if not beyond_first.count:
         return dated.repartition(MONTH)
-    place = "_end - 1 - pmod(xxhash64(id, spark_partition_id()), _rows)"
-    placed = beyond_first.join_to(dated, "left").selectExpr("*", f"coalesce(({place}) div {ROWS_PER_FILE}, 0) AS _slice")
+    place = "coalesce(_end - 1 - pmod(xxhash64(id, spark_partition_id()), _rows), 0)"
+    placed = beyond_first.join_to(dated, "left").selectExpr("*", f"{place} div {ROWS_PER_FILE} AS _slice")
     return placed.repartition(MONTH, "_slice").select(*dated.columns)

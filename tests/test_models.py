@@ -95,7 +95,8 @@ def test_the_fit_converges_quickly_when_some_levels_are_a_billion_times_rarer_th
     assert coefficients_by_level(design, fit) == pytest.approx(exact, abs=1e-3)
     assert fit.iterations < 60
     stopped_early = fit._replace(coefficients=fit.coefficients * 0.9)
-    assert [convergence(cells, design, it, odds.PENALTY).first().converged for it in (fit, stopped_early)] == [True, False]
+    assert convergence(cells, design, fit, odds.PENALTY).first().converged
+    assert not convergence(cells, design, stopped_early, odds.PENALTY).first().converged
 
 
 def test_the_fit_of_means_is_the_exact_ridge_solution(spark):
@@ -293,9 +294,9 @@ def test_each_market_gets_its_own_planted_optimum_at_any_size(spark, warehouse,
     rows = [campaign(category="odd", goal=-1.0), campaign(category="art", country="NZ", state=0)]
     for (category, country), (best_goal, best_days) in optima.items():
         for goal, days, year in product((1000, 2200, 4600, 10_000, 22_000), (20, 40), (2019, 2022)):
-            chance = (0.8 if days == best_days else 0.4) * (goal <= best_goal)
-            shared = {"category": category, "country": country} | dict.fromkeys(("goal", "pledged", "usd_pledged"), goal)
-            rows += [campaign(n, date(year, 1, 1), days, state=int(n < chance * copies), **shared) for n in range(copies)]
+            funded = copies * (0.8 if days == best_days else 0.4) * (goal <= best_goal)
+            shared = {"category": category, "country": country, "goal": goal, "pledged": goal, "usd_pledged": goal}
+            rows += [campaign(n, date(year, 1, 1), days, state=int(n < funded), **shared) for n in range(copies)]
     advice = {row[:2]: row for row in recommendation.publish(warehouse, staged(spark, rows)).collect()}
     assert {market: (advice[market].goal_usd, advice[market].duration_days) for market in optima} == optima
     assert all(advice[market].funded_campaigns == 1.6 * copies for market in optima)
