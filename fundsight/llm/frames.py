@@ -11,12 +11,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fundsight.llm.arrays import portions
+from fundsight.session import keep_python_batches_small
 
 BLOCK_BYTES = 1024 * 1024
 
 
 def annotate(
-    rows: DataFrame, sources: Sequence[str], schema: str, compute: Callable[..., Sequence], block_size: int = BLOCK_BYTES
+    rows: DataFrame,
+    sources: Sequence[str],
+    schema: str,
+    compute: Callable[..., Sequence],
+    block_size: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The rows with the columns of ``schema``, which ``compute`` makes from the Arrow arrays of ``sources``.
 
@@ -34,7 +39,13 @@ def annotate(
             computed = map(_as_arrow, compute(*map(block.column, inputs)), types)
             yield pa.record_batch([*map(block.column, kept), *computed], names=names)
 
-    return numbered.mapInArrow(annotate_batches, result).toDF(*(rows.columns[at] for at in kept), *added.names)
+    return map_batches(numbered, annotate_batches, result).toDF(*(rows.columns[at] for at in kept), *added.names)
+
+
+def map_batches(rows: DataFrame, transform: Callable, schema: StructType | str) -> DataFrame:
+    """Like ``mapInArrow``, for rows that hold whole texts."""
+    keep_python_batches_small(rows.sparkSession)
+    return rows.mapInArrow(transform, schema)
 
 
 def blocks(batches: Iterable[pa.RecordBatch], column: int | str, size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundsight.llm.arrays import Texts, list_array, owners, sums
-from fundsight.llm.frames import annotate, blocks, pack, unpack
+from fundsight.llm.frames import annotate, blocks, map_batches, pack, unpack
 from fundsight.llm.kneser_ney import context_key, log_ratio_weights, with_grams, word_grams
 from fundsight.llm.words import Words
 from fundsight.operators.joins import salted_join
@@ -105,7 +105,7 @@ def _gram_counts(examples: DataFrame) -> DataFrame:
         for name in ("toxic", "ordinary")
         for k in _MODELS
     }
-    words = examples.mapInArrow(_count_words, "fold int, word binary, toxic long, ordinary long")
+    words = map_batches(examples, _count_words, "fold int, word binary, toxic long, ordinary long")
     vocabulary = words.groupBy("word").agg(*(F.sum(count).alias(name) for name, count in counts.items()))
     return with_grams(vocabulary).groupBy("gram").agg(*(F.sum(name).alias(name) for name in counts))
 

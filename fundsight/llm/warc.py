@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fundsight.llm.frames import BLOCK_BYTES, blocks
+from fundsight.llm.frames import BLOCK_BYTES, blocks, map_batches
 from fundsight.llm.warc_salvage import Gap, digest, salvage
 from fundsight.operators.dedup import keep_first
 from fundsight.operators.joins import Lookup
@@ -65,11 +65,8 @@ def write_archives(
         .where("copies > 1")
     )
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    members = (
-        Lookup(originals.drop("copies"), ["content"])
-        .join_to(rows, "left")
-        .mapInArrow(partial(_members, date=date, file_bytes=file_bytes), "segment int, member binary")
-    )
+    rows = Lookup(originals.drop("copies"), ["content"]).join_to(rows, "left")
+    members = map_batches(rows, partial(_members, date=date, file_bytes=file_bytes), "segment int, member binary")
     writer = members.selectExpr("segment", "string(member)").write.partitionBy("segment")
     writer.text(folder, compression="none", lineSep=_LAST_BYTE.decode())
     written = [entry.path for entry in files.matching(spark, folder, "*/part-*.txt")]
@@ -84,7 +81,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """
     archives = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     row_type = pa.struct(to_arrow_schema(StructType.fromDDL(_ENTRIES)))
-    return archives.select("path", "content").mapInArrow(partial(_entries, row_type=row_type), _ENTRIES)
+    return map_batches(archives.select("path", "content"), partial(_entries, row_type=row_type), _ENTRIES)
 
 
 def records(entries: DataFrame) -> DataFrame:
