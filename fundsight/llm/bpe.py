@@ -19,7 +19,7 @@ from fundsight.llm.arrays import Texts, list_array, offsets_of
 from fundsight.llm.frames import annotate
 from fundsight.llm.pair_index import Merges, merge_words
 
-INDEXED_BYTES = 8 * 1024 * 1024
+INDEXED_BYTES = 4 * 1024 * 1024
 
 # The published pattern by which byte-level tokenizers split text into words.
 _WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -125,6 +125,16 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return annotate(rows, ["token_ids"], "decoded_text string", vocabulary.decode)
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, indexed_bytes: int = INDEXED_BYTES) -> DataFrame:
+    """Like ``encode`` and then ``decode``, but with one Python worker per task in place of two."""
+
+    def there_and_back(texts: pa.Array) -> list:
+        (ids,) = vocabulary.encode(texts)
+        return [ids, *vocabulary.decode(ids)]
+
+    return annotate(docs, ["text"], "token_ids array<int>, decoded_text string", there_and_back, indexed_bytes)
+
+
 def _require_plain_byte_level(spec: dict) -> None:
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}
     options = [

@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from fundsight.llm.arrays import owners, ranges, runs
+from fundsight.llm.arrays import equal_runs, owners, ranges, runs
 
 # Stands between words, and where a token has been merged into the one before it.
 _NONE = -1
@@ -44,14 +44,14 @@ class _PairIndex:
         places = np.arange(len(tokens)) + owners(offsets) + 1
         self.tokens[places] = tokens
         self.previous, self.following = np.arange(len(self.tokens)) - 1, np.arange(len(self.tokens)) + 1
-        self.occurrences: dict[int, list[int]] = {}
+        self.occurrences: dict[int, bytearray] = {}
         self.active_ranks: list[int] = []
         self._enter(places)
 
     def apply(self, rank: int) -> None:
         """Merge every occurrence of one pair, and enter the pairs that this creates."""
         left, right, merged = self.merges.rules[rank]
-        places = np.unique(self.occurrences.pop(rank))
+        places = np.sort(np.frombuffer(self.occurrences.pop(rank), np.int64))
         # Lists keep the occurrences that an earlier merge has broken up; they are skipped here.
         places = places[(self.tokens[places] == left) & (self.tokens[self.following[places]] == right)]
         if not len(places):
@@ -64,18 +64,23 @@ class _PairIndex:
         self.tokens[places], self.tokens[absorbed] = merged, _NONE
         self.following[places] = after = self.following[absorbed]
         self.previous[after] = places
-        self._enter(np.concatenate((self.previous[places], places)))
+        before = self.previous[places]
+        self._enter(np.concatenate((before[:1], before[1:][before[1:] != places[:-1]], places)))
 
     def _enter(self, places: np.ndarray) -> None:
         pairs = _pair_keys(self.tokens[places], self.tokens[self.following[places]])
         found = np.searchsorted(self.merges.sorted_pairs, pairs)
         has_rule = self.merges.sorted_pairs[found] == pairs
-        for rank, place in zip(self.merges.sorted_ranks[found[has_rule]].tolist(), places[has_rule].tolist()):
-            if rank in self.occurrences:
-                self.occurrences[rank].append(place)
-            else:
-                self.occurrences[rank] = [place]
+        if not len(ranks := self.merges.sorted_ranks[found[has_rule]]):
+            return
+        order = np.argsort(ranks)
+        starts, lengths = equal_runs(ranks[order])
+        listed = memoryview(places[has_rule][order])
+        for rank, start, length in zip(ranks[order[starts]].tolist(), starts.tolist(), lengths.tolist()):
+            if rank not in self.occurrences:
+                self.occurrences[rank] = bytearray()
                 heapq.heappush(self.active_ranks, rank)
+            self.occurrences[rank] += listed[start : start + length]
 
 
 def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:

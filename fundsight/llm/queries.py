@@ -90,8 +90,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    vocabulary = default_vocabulary()
-    return bpe.decode(bpe.encode(_texts(spark, data_dir), vocabulary).drop("text"), vocabulary).selectExpr(
+    return bpe.round_trip(_texts(spark, data_dir), default_vocabulary()).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(CAST(token_ids AS array<string>), ','), 256) AS ids_sha256",
