@@ -46,12 +46,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add token_ids and n_tokens, and round_trips, which tells that decoding gives the text back."""
-    vocabulary = default_vocabulary()
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
     round_trips = F.col("decoded_text") == F.nvl("text", F.lit(""))
-    return decoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "round_trips": round_trips}).drop(
-        "decoded_text"
-    )
+    added = {"n_tokens": F.size("token_ids").cast("long"), "round_trips": round_trips}
+    return _restored(bpe.round_trip(_set_aside(docs), default_vocabulary()).withColumns(added), "token_ids", *added)
 
 
 STAGES = [
@@ -79,5 +76,5 @@ def _set_aside(docs: DataFrame) -> DataFrame:
     return packed.withColumn("row", F.col("row").withField("text", F.lit("")))
 
 
-def _restored(rows: DataFrame) -> DataFrame:
-    return unpack(rows.withColumn("row", F.col("row").withField("text", F.col("text"))))
+def _restored(rows: DataFrame, *added: str) -> DataFrame:
+    return unpack(rows.withColumn("row", F.col("row").withField("text", F.col("text"))), *added)
