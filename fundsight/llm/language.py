@@ -12,6 +12,7 @@ from fundsight.llm import byte_cnn
 from fundsight.llm.arrays import Texts, offsets_of, owners, ranges
 from fundsight.llm.byte_cnn import WINDOW_BYTES, ByteNetwork, windows_at
 from fundsight.llm.frames import annotate
+from fundsight.operators.joins import Lookup
 
 UNDETERMINED = "und"
 MIN_SCORE = 1 / 3
@@ -96,13 +97,15 @@ def fit_language_model(
 
 
 def _sample(labelled: DataFrame, per_language: int, in_all: int, seed: int) -> pa.Table:
-    """Excerpts in order of language. Each task applies the limit per language before the shuffle."""
-    usable = labelled.selectExpr("string(lang) AS lang", "string(text) AS text").where(
-        F.col("lang").isNotNull() & F.col("text").rlike(_HAS_LETTER)
-    )
-    start = f"int(pmod(draw, greatest(octet_length(text) - {EXAMPLE_BYTES}, 0) + 1)) + 1"
-    excerpts = usable.withColumn("draw", F.xxhash64("text", F.lit(seed))).selectExpr(
-        "lang", "draw", f"substring(binary(text), {start}, {EXAMPLE_BYTES}) AS excerpt"
+    """Excerpts in order of language. Each language is thinned to about twice its limit before any is shuffled."""
+    known = labelled.selectExpr("string(lang) AS lang", "string(text) AS text").where("lang IS NOT NULL")
+    start = f"int(pmod(shiftright(draw, 32), greatest(octet_length(text) - {EXAMPLE_BYTES}, 0) + 1)) + 1"
+    excerpts = (
+        Lookup(known.groupBy("lang").count(), ["lang"])
+        .join_to(known.withColumn("draw", F.xxhash64("text", F.lit(seed))))
+        .where((F.pmod("draw", "count") < 2 * per_language) & F.col("text").rlike(_HAS_LETTER))
+        .selectExpr("lang", "draw", f"substring(binary(text), {start}, {EXAMPLE_BYTES}) AS excerpt")
+        .distinct()
     )
     ranked = excerpts.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
     chosen = ranked.where(F.col("place") <= per_language).orderBy("place", "lang").limit(in_all)
