@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundsight.llm.arrays import Texts, equal_runs, offsets_of, portions, runs
-from fundsight.llm.frames import annotate, blocks, pack, unpack, whole_groups
+from fundsight.llm.frames import annotate, blocks, map_batches, pack, unpack, whole_groups
 from fundsight.llm.pieces import Pieces, repeated_windows
 from fundsight.operators.joins import Lookup
 from fundsight.sources.scratch import release_shuffles, scratch_table, temporary_tables
@@ -68,24 +68,25 @@ def _repeated_spans(texts: DataFrame, window: int, max_group_pieces: int) -> Dat
     fan_out = min(isqrt((window + 1) // 2), _MAX_FAN_OUT)
     reaches = [fan_out**2, fan_out, 1]
     with temporary_tables(spark) as store:
-        pieces = store(_shared_pieces(texts.where(F.octet_length("text") >= window), window, reaches[0]))
+        texts = texts.where(F.octet_length("text") >= window)
+        unique = store(_unique_pieces(texts, window, reaches[0]))
+        pieces = store(_other_pieces(texts, unique, window, reaches[0]))
         release_shuffles(spark)
         found = _with_repeated_windows(pieces, reaches, max_group_pieces, store)
-        span = F.struct(F.col("first").alias("start"), (F.col("last") + window).alias("end"))
-        spans = scratch_table(found.groupBy(*_TEXT_KEY).agg(F.collect_set(span).alias("removed_spans")))
+        # Runs that start within one window's length overlap, so even a periodic text ends up with few of them.
+        span = F.struct(F.min("first").alias("start"), (F.max("last") + window).alias("end"))
+        joined = found.groupBy(*_TEXT_KEY, F.floor(F.col("first") / window)).agg(span.alias("span"))
+        spans = scratch_table(joined.groupBy(*_TEXT_KEY).agg(F.collect_list("span").alias("removed_spans")))
     release_shuffles(spark)
     return spans
 
 
-def _shared_pieces(texts: DataFrame, window: int, reach: int) -> DataFrame:
-    """The pieces whose anchor occurs more than once, with their flanks.
-
-    They are found as the complement of the unique ones, which an aggregate can name however hot the others are.
-    """
-    anchors = texts.mapInArrow(
-        partial(_hash_anchors, window=window, reach=reach), "owner long, version int, start int, anchor long"
+def _unique_pieces(texts: DataFrame, window: int, reach: int) -> DataFrame:
+    """Per text, the starts of the pieces whose anchor occurs once. An aggregate names them however hot others are."""
+    anchors = map_batches(
+        texts, partial(_hash_anchors, window=window, reach=reach), "owner long, version int, start int, anchor long"
     )
-    unique = (
+    return (
         anchors.groupBy("anchor")
         .agg(F.count("*").alias("n"), *(F.min(name).alias(name) for name in [*_TEXT_KEY, "start"]))
         .where("n = 1")
@@ -93,7 +94,12 @@ def _shared_pieces(texts: DataFrame, window: int, reach: int) -> DataFrame:
         .groupBy(*_TEXT_KEY)
         .agg(F.collect_list("start").alias("unique_starts"))
     )
-    shared = texts.join(unique, _TEXT_KEY, "left").mapInArrow(
+
+
+def _other_pieces(texts: DataFrame, unique: DataFrame, window: int, reach: int) -> DataFrame:
+    """The pieces whose anchor occurs more than once, with their flanks."""
+    shared = map_batches(
+        texts.join(unique, _TEXT_KEY, "left"),
         partial(_extract_pieces, window=window, reach=reach),
         "owner long, version int, start int, anchor binary, left binary, right binary",
     )
@@ -108,6 +114,7 @@ def _with_repeated_windows(
     distinct = store(
         pieces.groupBy("piece", "anchor", "left", "right").agg(F.least(F.sum("copies"), F.lit(2)).alias("copies"))
     )
+    release_shuffles(pieces.sparkSession)
     sizes = distinct.groupBy("anchor").agg(F.sum("copies").alias("size"))
     crowded = Lookup(sizes.where(F.col("size") > max_group_pieces).select("anchor"), ["anchor"])
 
