@@ -40,7 +40,8 @@ def linking_edges(fingerprints: DataFrame, max_distance: int, tile_size: int = T
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"the distance must be from 0 to {MAX_DISTANCE} bits")
     placed = _placements(fingerprints, max_distance // 2)
-    counts = placed.groupBy("anchor").agg(F.count_if("at_home").alias("homes"), F.count_if(~F.col("at_home")).alias("n"))
+    at_home = F.col("at_home")
+    counts = placed.groupBy("anchor").agg(F.count_if(at_home).alias("homes"), F.count_if(~at_home).alias("n"))
     # A resident also visits its own anchor, so one visitor alone means that there is nothing to compare.
     grids = counts.where("homes > 0 AND n > 1").select(
         "anchor", F.ceil(F.col("homes") / tile_size).alias("height"), F.ceil(F.col("n") / tile_size).alias("width")

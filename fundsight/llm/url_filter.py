@@ -1,4 +1,4 @@
-"""Allowing and blocking URLs by rules, and carrying blocks over to their aliases. Only DataFrame operations are used."""
+"""Allowing and blocking URLs by rules, and carrying blocks over to their aliases, in DataFrame operations alone."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -51,7 +51,7 @@ def odd_tables() -> dict[str, list[tuple]]:
         prose(5, 200_000),
     ]
     docs = [(doc_id, text, "en", "web", None) for doc_id, text in enumerate(texts)]
-    docs += [(None, prose(6, 90), None, None, None), (None, prose(7, 90), "de", None, 0), (None, None, None, None, None)]
+    docs += [(None, prose(6, 90), None, None, None), (None, prose(7, 90), "de", None, 0), (None,) * 5]
     docs += [(20, prose(8, 90), "en", "web", 1)] * 2 + [(20, prose(9, 90), "de", "web", 1)]
     return {
         "documents": docs,
@@ -86,7 +86,8 @@ def odd_tables() -> dict[str, list[tuple]]:
 
 
 def read(data_dir: str, table: str, *columns: str) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pylist()]
+    stored = pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns))
+    return [tuple(row.values()) for row in stored.to_pylist()]
 
 
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
@@ -105,7 +106,7 @@ def assert_tolerates_other_columns(operator, rows: DataFrame) -> None:
     """Columns named like its results are replaced, and all others come through untouched."""
     plain = operator(rows)
     added = [name for name in plain.columns if name not in rows.columns]
-    crowded = operator(rows.select("*", *(F.lit("mine").alias(name) for name in [*map(str.upper, added), *WORKING_NAMES])))
+    crowded = operator(rows.select("*", *map(F.lit("mine").alias, [*map(str.upper, added), *WORKING_NAMES])))
     expected = [row.asDict() | dict.fromkeys(WORKING_NAMES, "mine") for row in plain.collect()]
     assert Counter(repr(sorted(row.asDict().items())) for row in crowded.collect()) == Counter(
         repr(sorted(row.items())) for row in expected

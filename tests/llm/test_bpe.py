@@ -53,7 +53,8 @@ def test_every_code_point_splits_words_alike(tokenizer, vocabulary):
 
 
 def test_decoding_skips_unknown_ids_and_replaces_broken_characters(spark, tokenizer, vocabulary):
-    rows = literal_table(spark, enumerate([[64, None, -1, 99999, 65], [127, 64], None]), "doc_id long, token_ids array<int>")
+    id_lists = [[64, None, -1, 99999, 65], [127, 64], None]
+    rows = literal_table(spark, enumerate(id_lists), "doc_id long, token_ids array<int>")
     assert by_id(bpe.decode(rows, vocabulary), "decoded_text") == ["ab", tokenizer.decode([127, 64]), ""]
 
 

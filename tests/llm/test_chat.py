@@ -15,7 +15,7 @@ TEMPLATE = ChatTemplate()
 NAMED_ROLES = ChatTemplate({}, "<|begin|>", ("<|header|>", "<|end_header|>"), "<|end|>")
 TURNS = "conv_id long, turn long, role string, text string"
 
-_FRAGMENTS = [*TEMPLATE.control_strings, *NAMED_ROLES.control_strings, "\\", "<", "[", "s>", "/s>", "INST]", "<SYS>>", "a"]
+_FRAGMENTS = [*TEMPLATE.control_strings, *NAMED_ROLES.control_strings, *"\\ < [ s> /s> INST] <SYS>> a".split()]
 HOSTILE_TEXT = st.lists(st.sampled_from(_FRAGMENTS), max_size=8).map("".join)
 
 

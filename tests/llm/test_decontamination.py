@@ -12,6 +12,8 @@ from fundsight.llm.fm_index import FMIndex
 from fundsight.sources.literals import literal_table
 from tests.llm.corpus import assert_rows, assert_tolerates_other_columns, by_id, documents, read, sha256
 
+SYMBOLS = st.integers(1, 5)
+
 
 def words_of(text: str | None) -> tuple[bytes, ...]:
     return tuple(re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower()))
@@ -37,7 +39,7 @@ def benchmark(spark, items):
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.integers(1, 5), max_size=150), st.lists(st.integers(1, 5), min_size=1, max_size=4), st.integers(1, 9))
+@given(st.lists(SYMBOLS, max_size=150), st.lists(SYMBOLS, min_size=1, max_size=4), st.integers(1, 9))
 def test_the_index_locates_every_occurrence(text, phrase, sample_rate):
     index = FMIndex(np.array([*text, 0]), sample_rate)
     symbols = np.array([symbol if symbol in text else -1 for symbol in phrase])
@@ -69,7 +71,7 @@ def test_small_shards_and_several_passes_change_nothing(spark):
 def test_overlapping_occurrences_merge_and_none_crosses_documents(spark):
     texts = ["é: A b, c d! é a b c", "so a b", "c d", None]
     marked = mark_contamination(documents(spark, texts), benchmark(spark, [(1, "a b c d")]), window=3)
-    assert [list(map(tuple, spans)) for spans in by_id(marked, "hit_spans")] == [[(1, 5, 4, 12), (6, 9, 17, 22)], [], [], []]
+    assert by_id(marked, "hit_spans") == [[(1, 5, 4, 12), (6, 9, 17, 22)], [], [], []]
     assert by_id(marked.withColumn("rest", text_without_hits()), "rest") == ["é: ! é ", "so a b", "c d", None]
 
 

@@ -39,7 +39,8 @@ def test_a_fifth_of_outliers_does_not_move_the_estimate(spark):
     rows = [
         (stratum, point.tolist())
         for stratum, centre in centres.items()
-        for point in (*random.multivariate_normal(centre, covariance, 4000), *random.normal(centre, 5, (1000, 2)) + [150, -150])
+        for cloud in (random.multivariate_normal([0, 0], covariance, 4000), random.normal([150, -150], 5, (1000, 2)))
+        for point in cloud + centre
     ]
     estimates = mcd.robust_estimates(literal_table(spark, rows, "stratum long, x array<double>"), 2).collect()
     assert len(estimates) == 2
@@ -50,8 +51,10 @@ def test_a_fifth_of_outliers_does_not_move_the_estimate(spark):
 
 
 def test_a_text_is_compared_with_its_own_source_or_else_its_language(spark):
-    rows = [(prose(n, 100), "en", None) for n in range(200)] + [(prose(n, 100).upper(), "en", "telex") for n in range(30)]
-    probes = [(prose(0, 100).upper(), "en", source) for source in ("telex", None, "tiny")] + [(prose(0, 100), None, None)]
+    rows = [(prose(n, 100), "en", None) for n in range(200)]
+    rows += [(prose(n, 100).upper(), "en", "telex") for n in range(30)]
+    probes = [(prose(0, 100).upper(), "en", source) for source in ("telex", None, "tiny")]
+    probes += [(prose(0, 100), None, None)]
     docs = literal_table(spark, [(n, *row) for n, row in enumerate(probes + rows)], DOCUMENTS)
     kept = by_id(quality.judge_quality(quality.with_statistics(docs), min_peers=20), "kept")
     assert kept == [True, False, False, True] + [True] * len(rows)

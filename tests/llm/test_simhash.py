@@ -51,7 +51,8 @@ def test_anchors_lose_no_link_however_they_are_tiled(spark, max_distance, tile_s
         centre = draw.getrandbits(64)
         prints += [centre ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(0, 4))) for _ in range(size)]
     rows = [(doc_id, bits - 2**63) for doc_id, bits in enumerate(prints)]
-    grouped = simhash.with_components(literal_table(spark, rows, "doc_id long, fingerprint long"), max_distance, tile_size)
+    table = literal_table(spark, rows, "doc_id long, fingerprint long")
+    grouped = simhash.with_components(table, max_distance, tile_size)
     assert by_id(grouped, "component_id") == brute_force_components(rows, max_distance)
 
 
@@ -66,8 +67,8 @@ def test_components_follow_long_chains_and_hubs(spark, monkeypatch, broadcast_li
 
 def test_one_row_of_each_group_stays_whatever_its_id(spark):
     text, other = prose(0, 2000), prose(1, 50)
-    rows = [(5, text), (4, text + " more"), (None, text.upper()), (7, other), (7, other), (7, "x"), (None, "y"), (9, None)]
-    kept = simhash.drop_near_duplicates(literal_table(spark, [*rows, (10, " ")], "doc_id long, text string"))
+    rows = [(5, text), (4, text + " more"), (None, text.upper()), (7, other), (7, other), (7, "x"), (None, "y")]
+    kept = simhash.drop_near_duplicates(literal_table(spark, [*rows, (9, None), (10, " ")], "doc_id long, text string"))
     assert_rows(kept.drop("fingerprint"), [(4, text + " more"), (7, other), (7, "x"), (None, "y"), (9, None)])
 
 

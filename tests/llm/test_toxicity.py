@@ -55,10 +55,8 @@ def shared_model(counts: Counter):
 
 
 def brute_force_ratios(texts: list[str | None]) -> list[float]:
-    counts = [
-        Counter(gram for text, toxic in EXAMPLES if toxic == label for word in set(words_of(text)) for gram in grams_of(word))
-        for label in (0, 1)
-    ]
+    words = [[word for text, toxic in EXAMPLES if toxic == label for word in set(words_of(text))] for label in (0, 1)]
+    counts = [Counter(gram for word in of_class for gram in grams_of(word)) for of_class in words]
     shared, share = shared_model(counts[0] + counts[1]), toxicity.TOXIC_WORD_SHARE
     ordinary, toxic = (discounted(of_class, kneser_ney.SHARED_STRENGTH, shared) for of_class in counts)
     assert sum(toxic(b"\0\0grob" + bytes([byte])) for byte in range(256)) == pytest.approx(1)

@@ -72,7 +72,8 @@ def test_canonical_links_and_redirects_are_read_from_live_markup(spark):
         (None, '<link rel="canonical" href="http://a.test/">'),
     ]
     expected = ["http://a.test/x?a=1&b=2", "http://a.test/d/next", "http://a.test/4?id=1"]
-    assert_rows(urls.page_aliases(literal_table(spark, pages, "url string, html string")).select("target"), zip(expected))
+    aliases = urls.page_aliases(literal_table(spark, pages, "url string, html string"))
+    assert_rows(aliases.select("target"), zip(expected))
 
 
 def test_references_resolve_as_browsers_resolve_them(spark):
