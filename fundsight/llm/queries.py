@@ -10,16 +10,16 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundsight.functions.text import quoted
 from fundsight.llm import bpe, quality, simhash, warc
 from fundsight.llm.decontamination import mark_contamination
 from fundsight.llm.language import fit_language_model
 from fundsight.llm.repeats import remove_repeats
 from fundsight.llm.toxicity import fit_toxicity_model
-from fundsight.llm.url_filter import RULE_SCHEMA, judge_urls
+from fundsight.llm.url_filter import judge_urls
 from fundsight.llm.urls import page_aliases
 from fundsight.operators.joins import Lookup
 from fundsight.sources.dataset import read_table
-from fundsight.sources.literals import literal_table
 from fundsight.sources.scratch import scratch_folder
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -53,7 +53,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages")
-    rules = literal_table(spark, URL_RULES, RULE_SCHEMA)
+    listed = ", ".join(f"({', '.join(map(quoted, rule))})" for rule in URL_RULES)
+    rules = spark.sql(f"VALUES {listed} AS rules (verdict, host, path)")
     return judge_urls(pages.select("page_id", "url"), rules, page_aliases(pages)).drop("url")
 
 
