@@ -10,8 +10,7 @@ difference that matters. A coordinate that is constant in most rows then does no
 
 from collections.abc import Callable
 from functools import partial
-from itertools import product
-from math import sqrt
+from math import inf, sqrt
 from statistics import NormalDist
 
 import numpy as np
@@ -19,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundsight.functions.columns import as_rows, named
 from fundsight.llm.frames import annotate
 from fundsight.operators.dedup import keep_first
 from fundsight.operators.joins import Lookup
@@ -66,20 +66,30 @@ def _cube_root_law(degrees: int) -> NormalDist:
 
 
 def _starts(vectors: DataFrame, dimensions: int) -> DataFrame:
-    """Two estimates per stratum that ignore correlations. The median's scale is the distance to the nearer quartile."""
-
-    def start(name: str, centres: list[Column], variances: list[Column]) -> Column:
-        cells = product(range(dimensions), repeat=2)
-        whitening = F.array(*(1 / F.sqrt(1 + variances[row]) if row == at else F.lit(0.0) for row, at in cells))
-        return F.struct(F.lit(name).alias("start"), F.array(*centres).alias("centre"), whitening.alias("whitening"))
-
-    coordinates = [F.col("x")[at] for at in range(dimensions)]
-    quartiles = [F.percentile_approx(x, [0.25, 0.5, 0.75], 1000) for x in coordinates]
-    spreads = [(F.least(q[2] - q[1], q[1] - q[0]) / NormalDist().inv_cdf(0.75)) ** 2 for q in quartiles]
-    mean = start("mean", list(map(F.avg, coordinates)), list(map(F.var_pop, coordinates)))
-    median = start("median", [q[1] for q in quartiles], spreads)
-    both = vectors.groupBy("stratum").agg(F.array(mean, median).alias("starts"))
-    return both.selectExpr("stratum", "inline(starts)", "double('inf') AS log_det", "double('inf') AS gain")
+    """Two estimates per stratum that ignore correlations, from a histogram of each coordinate.
+
+    The median's scale is its distance to the nearer quartile, which outliers on one side do not move.
+    """
+    values = vectors.select("stratum", F.posexplode("x").alias("at", "value")).withColumn("value", F.rint("value"))
+    figures = named(
+        mean="sum(value * count) / sum(count)",
+        square="sum(value * value * count) / sum(count)",
+        q="percentile(value, array(0.25, 0.5, 0.75), count)",
+    )
+    spread = f"least(q[2] - q[1], q[1] - q[0]) / {NormalDist().inv_cdf(0.75)}"
+    starts = [("'mean'", "mean", "square - mean * mean"), ("'median'", "q[1]", f"pow({spread}, 2)")]
+    matrix_row = f"transform(sequence(0, {dimensions - 1}), other -> IF(other = at, 1 / sqrt(1 + variance), 0))"
+    return (
+        values.groupBy("stratum", "at", "value")
+        .count()
+        .groupBy("stratum", "at")
+        .agg(*figures)
+        .selectExpr("stratum", "at", as_rows(dict(zip(("start", "centre", "variance"), start)) for start in starts))
+        .groupBy("stratum", "start")
+        .agg(*named(axes=f"sort_array(collect_list(struct(at, centre, {matrix_row} AS whitening)))"))
+        .selectExpr("stratum", "start", "axes.centre", "flatten(axes.whitening) AS whitening")
+        .withColumns(dict.fromkeys(("log_det", "gain"), F.lit(inf)))
+    )
 
 
 def _refitted(vectors: DataFrame, estimates: Lookup, dimensions: int, weigh: Callable, coverage: float) -> DataFrame:
