@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fundsight.functions.columns import named
 from fundsight.llm.chat_grammar import ChatTemplate
-from fundsight.llm.frames import BLOCK_BYTES, annotate, blocks
+from fundsight.llm.frames import BLOCK_BYTES, annotate, blocks, map_batches
 from fundsight.operators.joins import Lookup
 
 SECTION_TURNS = 1024
 PART_CHARS = 1_000_000
 
 _ROWS_PER_BATCH = 4096
-_PARTS = "part int, formatted string, loss_spans array<struct<start: int, end: int>>, n_escaped int"
+_PARTS = "part int, formatted string, loss_spans array<struct<start: int, end: int>>, n_escaped int, is_whole boolean"
 _DIGESTS = (
     "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, n_escaped long"
 )
@@ -54,34 +55,47 @@ def format_conversations(
     needed escaping. A long conversation comes in several rows, which join up to its text in order of ``section`` and
     ``part``. A section spans ``section_turns`` turn numbers and is assembled by a task of its own, and a part holds
     whole turns up to ``part_chars``. So neither a task nor a row ever has to hold a whole conversation.
+    ``is_whole`` marks a row that is its conversation's only one.
 
     Turns are ordered by turn, nulls last, then by role and text. Repeated rows all stay, and rows without a conv_id
     form one conversation. Other columns are dropped.
     """
     section = F.when(F.col("turn").isNull(), 2**63 - 1).otherwise(F.expr(f"greatest(turn, 0) div {section_turns}"))
     turns = turns.select("conv_id", section.alias("section"), "turn", "role", "text")
-    late_starts = turns.groupBy("conv_id").agg(F.min("section").alias("first_section")).where("first_section > 0")
-    rendered = Lookup(late_starts, ["conv_id"]).join_to(render_turns(turns, template).drop("text"), "left")
-    content = F.expr("substring(rendered, content_start + 1, content_end - content_start)")
-    order = [F.asc_nulls_last("turn"), F.asc_nulls_last("role"), content]
+    extents = turns.groupBy("conv_id").agg(*named(first_section="min(section)", last_section="max(section)"))
+    # A text is shuffled beside its rendering only where escaping has changed it, and with it its place among ties.
+    rendered = render_turns(turns, template).withColumn("text", F.expr("IF(escape_rounds > 0, text, NULL)"))
+    rendered = Lookup(extents.where("last_section > 0"), ["conv_id"]).join_to(rendered, "left")
+    text = F.expr("nvl(text, substring(rendered, content_start + 1, content_end - content_start))")
+    order = [F.asc_nulls_last("turn"), F.asc_nulls_last("role"), text]
     assemble = partial(_assemble, begin=template.begin, loss_roles=frozenset(loss_roles), part_chars=part_chars)
-    return _fold_groups(rendered, ["conv_id", "section"], order, "rendered", assemble, _PARTS)
+    keys = ["conv_id", "section"]
+    return _fold_groups(_in_groups(rendered, keys, order), keys, "rendered", assemble, _PARTS)
 
 
 def digest_conversations(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """What a reader recovers from formatted parts, as one row of counts and SHA-256 digests per conversation.
 
     turns_sha256 covers role, line feed, text and line feed of every turn; loss_sha256 the unescaped masked text.
-    SHA-256 cannot be split, so a conversation's parts stream through one task, from Spark's spilling sort.
+    A whole conversation is read where it lies. SHA-256 cannot be split, so the parts of any other stream through one
+    task, from Spark's spilling sort.
     """
-    digest = partial(_digest, template=template)
-    return _fold_groups(parts, ["conv_id"], ["section", "part"], "formatted", digest, _DIGESTS)
+    reunited = _in_groups(parts.where("NOT is_whole"), ["conv_id"], ["section", "part"])
+
+    def digests(rows: DataFrame) -> DataFrame:
+        return _fold_groups(rows, ["conv_id"], "formatted", partial(_digest, template=template), _DIGESTS)
+
+    return digests(parts.where("is_whole")).union(digests(reunited))
+
+
+def _in_groups(rows: DataFrame, keys: list[str], order: list) -> DataFrame:
+    return rows.repartition(*keys).sortWithinPartitions(*keys, *order)
 
 
 def _fold_groups(
-    rows: DataFrame, keys: list[str], order: list, text_column: str, fold: Callable[..., Iterator[tuple]], columns: str
+    rows: DataFrame, keys: list[str], text_column: str, fold: Callable[..., Iterator[tuple]], columns: str
 ) -> DataFrame:
-    """Stream each group's rows in order through ``fold``, which yields rows of ``columns``."""
+    """Stream each run of rows with equal keys through ``fold``, which yields rows of ``columns``."""
     schema = StructType([*rows.select(*keys).schema, *StructType.fromDDL(columns)])
     row_type = pa.struct(to_arrow_schema(schema))
 
@@ -97,7 +111,7 @@ def _fold_groups(
                     finished, size = [], 0
         yield pa.RecordBatch.from_struct_array(pa.array(finished, row_type))
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(fold_partition, schema)
+    return map_batches(rows, fold_partition, schema)
 
 
 def _assemble(turns: Iterable[dict], begin: str, loss_roles: frozenset[str], part_chars: int) -> Iterator[tuple]:
@@ -106,14 +120,14 @@ def _assemble(turns: Iterable[dict], begin: str, loss_roles: frozenset[str], par
         if not turn_no and turn["section"] == (turn["first_section"] or 0):
             texts, length = [begin], len(begin)
         if turn_no and length + len(turn["rendered"]) > part_chars:
-            yield part, "".join(texts), spans, n_escaped
+            yield part, "".join(texts), spans, n_escaped, False
             part, texts, length, spans, n_escaped = part + 1, [], 0, [], 0
         if turn["role"] in loss_roles:
             spans.append((length + turn["content_start"], length + turn["content_end"]))
         texts.append(turn["rendered"])
         length += len(turn["rendered"])
         n_escaped += turn["escape_rounds"] > 0
-    yield part, "".join(texts), spans, n_escaped
+    yield part, "".join(texts), spans, n_escaped, not part and turn["first_section"] == turn["last_section"]
 
 
 def _digest(parts: Iterable[dict], template: ChatTemplate) -> Iterator[tuple]:

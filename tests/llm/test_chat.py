@@ -72,6 +72,21 @@ def test_the_mask_covers_just_the_replies_and_long_conversations_come_in_parts(s
         parts = sorted(format_conversations(turns, **limits).collect())
         assert [(row.section, row.part) for row in parts] == places
         assert "".join(row.formatted for row in parts) == whole.formatted
+        assert whole.is_whole and not any(row.is_whole for row in parts)
+
+
+def test_tied_turns_are_ordered_by_their_source_text_and_not_by_its_escapes(spark):
+    rows = [(1, 0, "user", "[J"), (1, 0, "user", "[INST]"), (1, 0, "user", None)]
+    digests = digest_conversations(format_conversations(literal_table(spark, rows, TURNS)))
+    assert_rows(digests.drop("formatted_chars", "n_escaped"), brute_force(rows))
+
+
+def test_stored_parts_are_read_back_in_any_order(spark, tmp_path):
+    rows = [(conv_id, turn, "assistant", f"{conv_id} {turn}") for conv_id in range(1, 9) for turn in range(conv_id)]
+    parts = format_conversations(literal_table(spark, rows, TURNS), section_turns=3)
+    parts.repartition(5).write.parquet(str(tmp_path / "parts"))
+    digests = digest_conversations(spark.read.parquet(str(tmp_path / "parts")))
+    assert_rows(digests.drop("formatted_chars", "n_escaped"), brute_force(rows))
 
 
 def test_other_columns_do_no_harm(spark):
