@@ -4,14 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _AFTER_SCHEME = r"://([^/?#]*)([^?#]*)([^#]*)"
+_AROUND_PATH = r"(?s)^([^?#]*?://[^/?#]*)([^?#]*)(.*)"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 # Query parameters that only track a visit, and host labels under which sites serve the same pages.
 _TRACKING_PARAMETERS = ("utm_[a-z]+", "gclid", "fbclid", "ref")
 _MIRROR_LABELS = ("www", "m")
 
-_MAX_PARENT_STEPS = 8
-
 _INERT_MARKUP = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script|\z)"
 _CANONICAL_TAG = r"""(?i)<link\b[^<>]*?\srel\s*=\s*["']?canonical\b[^<>]*>"""
 _REFRESH_TAG = r"""(?i)<meta\b[^<>]*?\shttp-equiv\s*=\s*["']?refresh\b[^<>]*>"""
@@ -44,10 +43,8 @@ def resolve(base: Column, reference: Column) -> Column:
         .when(reference.startswith("?"), F.concat(page, reference))
         .otherwise(F.concat(folder, reference))
     )
-    absolute = F.regexp_replace(absolute, r"/\.(?=/)", "")
-    for _ in range(_MAX_PARENT_STEPS):
-        absolute = F.regexp_replace(absolute, r"^([^?#]*?://[^/?#]*+[^?#]*?)(?:/[^/?#]*)??/\.\./", "$1/")
-    return absolute
+    # As the element of an array, the URL is computed once however often the function uses it.
+    return F.transform(F.array(absolute), _without_dot_segments)[0]
 
 
 def page_aliases(pages: DataFrame, conventional: bool = True) -> DataFrame:
@@ -68,6 +65,18 @@ def page_aliases(pages: DataFrame, conventional: bool = True) -> DataFrame:
     return declared.where("reference != '' AND reference != url").select("url", target.alias("target"))
 
 
+def _without_dot_segments(url: Column) -> Column:
+    """The URL with each ``.`` and ``..`` of its path walked, as in RFC 3986. No step leads above the root."""
+
+    def step(walked: Column, segment: Column) -> Column:
+        parent, child = F.regexp_replace(walked, r"/[^/]*\z", ""), F.concat(walked, segment)
+        return F.when(segment == "/.", walked).when(segment == "/..", parent).otherwise(child)
+
+    origin, route, rest = (F.regexp_extract(url, _AROUND_PATH, part) for part in (1, 2, 3))
+    segments = F.regexp_extract_all(F.regexp_replace(route, r"(/\.\.?)\z", "$1/"), F.lit("/[^/]*"), 0)
+    return F.when(route.contains("/."), F.concat(origin, F.aggregate(segments, F.lit(""), step), rest)).otherwise(url)
+
+
 def _conventional_form(url: Column) -> Column:
     for pattern, replacement in (
         (r"(?s)#.*", ""),

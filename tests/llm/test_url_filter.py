@@ -85,6 +85,12 @@ def test_references_resolve_as_browsers_resolve_them(spark):
         "?y": "http://a/b/c/d?y",
         "../g": "http://a/b/g",
         "../../../g?../x/../": "http://a/g?../x/../",
+        "..": "http://a/b/",
+        "g/.": "http://a/b/c/g/",
+        ".g/..g/g..": "http://a/b/c/.g/..g/g..",
+        "g?y/./x": "http://a/b/c/g?y/./x",
+        "g//../h": "http://a/b/c/g/h",
+        "x/" * 40 + "../" * 41 + "g": "http://a/b/g",
         "https://z/": "https://z/",
         "#s": None,
     }
