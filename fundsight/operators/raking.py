@@ -1,13 +1,20 @@
 """Iterative proportional fitting: reweighting the cells of a table until its margins meet their targets."""
 
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundsight.functions.text import quoted
 from fundsight.operators.joins import Lookup
+from fundsight.session import concurrently
 from fundsight.sources.scratch import checkpoint
 
+# Up to so many levels, searching a constant map costs less than the job that a broadcast takes.
+INLINED_LEVELS = 128
+
 
 def rake(cells: DataFrame, margins: Sequence[str], *, weight: str, target: str, sweeps: int) -> DataFrame:
     """The cells with their ``weight`` rescaled, in ``sweeps`` passes over the ``margins`` in turn.
@@ -18,18 +25,40 @@ def rake(cells: DataFrame, margins: Sequence[str], *, weight: str, target: str,
     The cells are stored once and never rewritten. A cell's weight is its first one times a factor for each of its
     levels, so a step is one aggregate over the cells, which yields the new factors of one margin.
     """
-    stored, factors = checkpoint(cells), {}
+    stored = checkpoint(cells)
     if stored.isEmpty():
         return stored
-    for margin in [*margins] * sweeps:
-        others = {name: lookup for name, lookup in factors.items() if name != margin}
-        factor = F.expr(f"coalesce(try_divide(sum({target}), sum({weight})), 1) AS _factor_{margin}")
-        levels = _weighted(stored, weight, others).groupBy(margin).agg(factor)
-        factors[margin] = factors[margin].with_values(levels) if margin in factors else Lookup(levels, [margin])
-    return _weighted(stored, weight, factors).select(*cells.columns)
-
-
-def _weighted(cells: DataFrame, weight: str, factors: Mapping[str, Lookup]) -> DataFrame:
-    for lookup in factors.values():
-        cells = lookup.join_to(cells, "left")
-    return cells.withColumn(weight, F.expr(" * ".join([weight, *(f"_factor_{margin}" for margin in factors)])))
+    fitted = concurrently(cells.sparkSession, partial(_Margin, stored), margins)
+    for margin in fitted * sweeps:
+        joined, weighted = _weighted(stored, weight, [other for other in fitted if other is not margin])
+        margin.refit(joined, f"coalesce(try_divide(sum({target}), sum({weighted})), 1D)")
+    joined, weighted = _weighted(stored, weight, fitted)
+    return joined.withColumn(weight, F.expr(weighted)).select(*cells.columns)
+
+
+class _Margin:
+    """The factor of each level of one column: a constant map if the levels count few, and else a table to join."""
+
+    def __init__(self, cells: DataFrame, column: str):
+        self.column = column
+        self.levels = Lookup(cells.selectExpr(column, f"1D AS _factor_{column}").distinct(), [column])
+        self.is_inlined = self.levels.count <= INLINED_LEVELS
+        self.factor = "1D" if self.is_inlined else f"_factor_{column}"
+
+    def refit(self, cells: DataFrame, aggregate: str) -> None:
+        """Make each level's factor this SQL aggregate of its cells."""
+        factor = F.expr(f"{aggregate} AS _factor_{self.column}")
+        if self.is_inlined:
+            key = f"concat_ws('=', '', string({self.column}))"
+            by_key = dict(cells.groupBy(F.expr(key)).agg(factor).collect())
+            self.factor = f"from_json({quoted(json.dumps(by_key))}, 'map<string, double>')[{key}]"
+        else:
+            self.levels = self.levels.with_values(cells.groupBy(self.column).agg(factor))
+
+
+def _weighted(cells: DataFrame, weight: str, margins: Sequence[_Margin]) -> tuple[DataFrame, str]:
+    """The cells with the factors of these margins at hand, and SQL for the weight times those factors."""
+    for margin in margins:
+        if not margin.is_inlined:
+            cells = margin.levels.join_to(cells, "left")
+    return cells, " * ".join([weight, *(margin.factor for margin in margins)])

@@ -15,7 +15,7 @@ from fundsight.audits.queries import staging_quarantine
 from fundsight.dashboard.queries import top_funded_campaigns
 from fundsight.functions.columns import named
 from fundsight.incremental import queries as incremental
-from fundsight.operators import copies, intervals, joins, sampling
+from fundsight.operators import copies, intervals, joins, raking, sampling
 from fundsight.operators.ordered import collapse_runs, with_previous, with_running_totals
 from fundsight.operators.quantiles import neighbours, quantile, value_spans
 from fundsight.operators.skew import hot_key_test
@@ -187,3 +187,14 @@ def test_raking_cells_equals_raking_the_campaigns_one_by_one(spark, awkward_data
         rates = (100 * sum(picked) / len(picked) if picked else None, 100 * funded / total if total else None)
         expected.append((category, len(picked), len(own), total, *rates))
     assert_same_rows(analysis.staff_pick_raking(spark, awkward_data).collect(), expected)
+
+
+@pytest.mark.parametrize(("inlined_levels", "broadcast_limit"), [(128, 2**20), (2, 2**20), (0, 0)])
+def test_raking_meets_the_margins_however_its_factors_travel(spark, monkeypatch, inlined_levels, broadcast_limit):
+    monkeypatch.setattr(raking, "INLINED_LEVELS", inlined_levels)
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    sizes = {None: 1, "": 2, "=": 3, "kid's \"${x}\"\\\n😀": 4}
+    rows = [(level, side, 1.0, size * side) for level, size in sizes.items() for side in (1, 3)]
+    cells = literal_table(spark, rows, "level string, side int, weight double, wanted bigint")
+    raked = raking.rake(cells, ["level", "side"], weight="weight", target="wanted", sweeps=2)
+    assert_same_rows(raked.collect(), [(level, side, float(wanted), wanted) for level, side, _, wanted in rows])
