@@ -1,4 +1,8 @@
-"""Identifying the language of texts with a byte convolutional network that is trained on the corpus's own labels."""
+"""Identifying the language of texts with a byte convolutional network that is trained on the corpus's own labels.
+
+A softmax over the known languages alone would be sure of one of them even for a script that it has never seen. So the
+network has one more class, learned from random characters, which takes the probability of such texts.
+"""
 
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -25,9 +29,11 @@ _HAS_LETTER = r"\p{L}"
 _TRAINING_WINDOWS = 64
 _WINDOWS_AT_ONCE = 4096
 
+_NOISE_EXCERPTS, _NOISE_CHARS, _NOISE_ALPHABET, _NOISE_WORD_CHARS = 1000, 256, 32, 7
+
 
 class LanguageModel(NamedTuple):
-    """A network and the languages of its classes. Without any training text it has neither."""
+    """A network and the languages of its classes, all but the last. Without any training text it has neither."""
 
     languages: list[str]
     network: ByteNetwork | None
@@ -35,8 +41,9 @@ class LanguageModel(NamedTuple):
     def identify(self, docs: DataFrame) -> DataFrame:
         """Adds ``lang_pred`` and its ``score`` from 0 to 1, which depend on ``text`` alone.
 
-        The whole text is cut into windows, and their probabilities are averaged by length. A text that is null
-        or has no letter is ``und`` with score 0, and so is every text if the model knows no language.
+        The whole text is cut into windows, and their probabilities are averaged by length. A text unlike every
+        known language gets the nearest one, with a low score. A text that is null or has no letter is ``und`` with
+        score 0, and so is every text if the model knows no language.
         """
         predicted = annotate(docs, ["text"], "lang_pred string, score double", self._predict)
         has_letter = F.col("text").rlike(_HAS_LETTER)
@@ -69,7 +76,7 @@ class LanguageModel(NamedTuple):
         for first in range(0, len(starts), _WINDOWS_AT_ONCE):
             batch = slice(first, first + _WINDOWS_AT_ONCE)
             probabilities = self.network.probabilities(windows_at(texts.data, starts[batch], ends[batch]))
-            np.add.at(scores, text_no[batch], probabilities * shares[batch, None])
+            np.add.at(scores, text_no[batch], probabilities[:, :-1] * shares[batch, None])
         return pa.array(self.languages).take(scores.argmax(axis=1)), scores.max(axis=1).clip(0, 1)
 
 
@@ -91,9 +98,10 @@ def fit_language_model(
         return LanguageModel([], None)
     classes = sample["lang"].combine_chunks().dictionary_encode()
     languages, random = classes.dictionary.to_pylist(), np.random.default_rng(seed)
-    examples = _batches(Texts.of(sample["excerpt"].combine_chunks()), np.bincount(classes.indices), random)
-    steps = steps_per_language * len(languages)
-    return LanguageModel(languages, byte_cnn.train(examples, len(languages), filters_per_width, steps, random))
+    excerpts = pa.array([*sample["excerpt"].to_pylist(), *_noise(random)], pa.binary())
+    sizes = np.append(np.bincount(classes.indices), _NOISE_EXCERPTS)
+    examples, steps = _batches(Texts.of(excerpts), sizes, random), steps_per_language * len(sizes)
+    return LanguageModel(languages, byte_cnn.train(examples, len(sizes), filters_per_width, steps, random))
 
 
 def _sample(labelled: DataFrame, per_language: int, in_all: int, seed: int) -> pa.Table:
@@ -112,12 +120,27 @@ def _sample(labelled: DataFrame, per_language: int, in_all: int, seed: int) -> p
     return chosen.toArrow().sort_by([("lang", "ascending"), ("place", "ascending")])
 
 
+def _noise(random: np.random.Generator) -> Iterator[bytes]:
+    """Excerpts in no language: random words, each time from another short stretch of Unicode's basic plane."""
+    for first in np.geomspace(ord("!"), 0xD800 - _NOISE_ALPHABET, _NOISE_EXCERPTS, dtype=int):
+        code_points = first + random.integers(_NOISE_ALPHABET, size=_NOISE_CHARS)
+        code_points[random.integers(_NOISE_WORD_CHARS, size=_NOISE_CHARS) == 0] = ord(" ")
+        yield "".join(map(chr, code_points)).encode()
+
+
 def _batches(excerpts: Texts, sizes: np.ndarray, random: np.random.Generator) -> Iterator[tuple[np.ndarray, ...]]:
-    """Windows from all languages alike. Half are cut short, as short texts and the ends of texts are."""
+    """Windows from all classes alike. Half are cut short, as short texts and the ends of texts are.
+
+    Half have noise in up to half of their bytes, lest a foreign name or a code make a text count as unknown.
+    """
     firsts, lengths = offsets_of(sizes), excerpts.lengths
     while True:
         classes = random.integers(len(sizes), size=_TRAINING_WINDOWS)
         chosen = firsts[classes] + random.integers(sizes[classes])
         widths = np.minimum(random.integers(8, 2 * WINDOW_BYTES, _TRAINING_WINDOWS), lengths[chosen])
         starts = excerpts.offsets[chosen] + random.integers(lengths[chosen] - widths + 1)
-        yield windows_at(excerpts.data, starts, starts + widths), classes
+        windows = windows_at(excerpts.data, starts, starts + widths)
+        in_noise = excerpts.offsets[random.integers(firsts[-2], firsts[-1], _TRAINING_WINDOWS)]
+        noise = windows_at(excerpts.data, in_noise, in_noise + WINDOW_BYTES)
+        noisy_bytes = random.uniform(-0.5, 0.5, _TRAINING_WINDOWS) * np.minimum(widths, WINDOW_BYTES)
+        yield np.where(np.arange(len(windows))[:, None] < noisy_bytes, noise, windows), classes

@@ -43,6 +43,15 @@ def test_the_whole_text_counts_and_not_just_its_start(spark, model):
     assert by_id(model.keep_identified(documents(spark, texts)), "text") == texts[:2]
 
 
+def test_unknown_scripts_are_rejected_and_bilingual_texts_stay(spark, model):
+    soft, hard = (prose(99, 150, syllables) for syllables in _SYLLABLES.values())
+    unknown = [prose(1, 80, syllables) for syllables in ("на по ст ер", "κα το λη ος", "的 一 是 不 了", "ال من في")]
+    known = [soft, f"{soft} {hard}", f"{hard[:60]} {unknown[0][:10]}", f"“{soft[:50]}” XQ7ZW9"]
+    docs = documents(spark, [*known, *unknown])
+    assert by_id(model.keep_identified(docs), "text") == known
+    assert set(by_id(model.identify(docs), "lang_pred")) == set(_SYLLABLES)
+
+
 def test_the_model_does_not_depend_on_partitioning(labelled, model):
     again = fit_language_model(labelled.repartition(5), steps_per_language=40)
     assert again.languages == model.languages == ["hard", "soft"]
