@@ -40,7 +40,9 @@ _TEXT_KEY = ["owner", "version"]
 _SPANS = "array<struct<start: int, end: int>>"
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES, max_group_pieces: int = MAX_GROUP_PIECES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, window: int = WINDOW_BYTES, max_group_pieces: int = MAX_GROUP_PIECES, min_words: int = 0
+) -> DataFrame:
     """Cut from ``text`` every byte that is covered by ``window`` bytes which also start anywhere else.
 
     All copies go, the first included. A match may overlap itself but never crosses documents. Adds:
@@ -50,6 +52,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES, max_group_pieces
 
     A null text has no spans, empty kept_bytes and a null kept_text. ``doc_id`` may be null or repeated; repeated
     rows are copies of each other. ``max_group_pieces`` bounds a suffix array and has no effect on the result.
+
+    With a short window, ``min_words`` spares stock phrases: a span with fewer words, separated by ASCII white space,
+    stays unless it has ``WINDOW_BYTES``, as a passage in a script without spaces may.
     """
     if window < 1 or max_group_pieces < 2:
         raise ValueError("the window needs at least one byte, and a group at least two pieces")
@@ -59,7 +64,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES, max_group_pieces
     spans = _repeated_spans(keyed.select(*_TEXT_KEY, "row.text"), window, max_group_pieces)
     marked = unpack(keyed.join(spans, _TEXT_KEY, "left"), "removed_spans")
     schema = f"removed_spans {_SPANS}, n_removed long, kept_bytes binary, kept_text string"
-    return annotate(marked, ["text", "removed_spans"], schema, _cut)
+    return annotate(marked, ["text", "removed_spans"], schema, partial(_cut, min_words=min_words))
 
 
 def _repeated_spans(texts: DataFrame, window: int, max_group_pieces: int) -> DataFrame:
@@ -221,17 +226,22 @@ def _search_groups(batches: Iterable[pa.RecordBatch], reach: int) -> Iterator[pa
             yield pa.record_batch(found, names=["piece", "first", "last"]).filter(is_first_copy[piece_no])
 
 
-def _cut(column: pa.Array, found: pa.Array) -> tuple[list, ...]:
+def _cut(column: pa.Array, found: pa.Array, min_words: int) -> tuple[list, ...]:
     results = []
     for data, is_valid, windows in zip(Texts.of(column).each(), column.is_valid().to_pylist(), found):
-        starts, ends = _merged(*map(np.asarray, windows.values.flatten())) if windows.is_valid else ([], [])
+        spans = [
+            (start, end)
+            for start, end in (_merged(*map(np.asarray, windows.values.flatten())) if windows.is_valid else ())
+            if end - start >= WINDOW_BYTES or len(data[start:end].split()) >= min_words
+        ]
+        starts, ends = zip(*spans) if spans else ((), ())
         kept = [data[start:end] for start, end in zip([0, *ends], [*starts, len(data)])]
         kept_text = "".join(part.decode(errors="ignore") for part in kept) if is_valid else None
-        results.append((list(zip(starts, ends)), sum(ends) - sum(starts), b"".join(kept), kept_text))
+        results.append((spans, sum(ends) - sum(starts), b"".join(kept), kept_text))
     return tuple(map(list, zip(*results)))
 
 
-def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[list[int], list[int]]:
+def _merged(starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int]]:
     starts, ends = np.sort(starts), np.sort(ends)
     firsts, sizes = runs(starts[1:] <= ends[:-1])
-    return starts[firsts].tolist(), ends[firsts + sizes - 1].tolist()
+    return zip(starts[firsts].tolist(), ends[firsts + sizes - 1].tolist())
