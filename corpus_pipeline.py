@@ -17,6 +17,10 @@ from fundsight.llm.simhash import drop_near_duplicates
 from fundsight.sources.dataset import read_table
 from fundsight.sources.scratch import scratch_table, temporary_tables
 
+# A repeated passage has over fifty words, and fifty words of prose seldom take under five bytes each.
+PASSAGE_WORDS = 51
+PASSAGE_WINDOW_BYTES = 250
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without a letter or a likely language. Without any label to learn from, only the former."""
@@ -31,7 +35,8 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every copy of each repeated passage, and drop the documents of which that leaves only white space."""
-    cut = remove_repeats(_set_aside(docs)).where((F.col("n_removed") == 0) | F.col("kept_text").rlike(r"\S"))
+    cut = remove_repeats(_set_aside(docs), PASSAGE_WINDOW_BYTES, min_words=PASSAGE_WORDS)
+    cut = cut.where((F.col("n_removed") == 0) | F.col("kept_text").rlike(r"\S"))
     if "n_chars" in docs.columns:
         n_chars = F.when(F.col("n_removed") > 0, F.length("kept_text")).otherwise(F.col("row.n_chars"))
         cut = cut.withColumn("row", F.col("row").withField("n_chars", n_chars))
