@@ -2,7 +2,7 @@ import corpus_pipeline
 from fundsight.sources.dataset import read_table
 from fundsight.sources.literals import literal_table
 from fundsight.sources.scratch import scratch_table
-from tests.llm.corpus import WORKING_NAMES, prose, read
+from tests.llm.corpus import WORKING_NAMES, by_id, documents, prose, read
 
 
 def test_each_stage_catches_its_cases_and_leaves_clean_documents_alone(spark, typical_data):
@@ -36,6 +36,15 @@ def test_each_stage_catches_its_cases_and_leaves_clean_documents_alone(spark, ty
         assert {row[name] for name in others} == {"web"}
 
 
+def test_passages_of_over_fifty_words_are_cut_and_stock_phrases_stay(spark, typical_data):
+    phrase, passage = (" ".join(f"{letter}{n:04}" for n in range(words)) for letter, words in (("a", 50), ("b", 51)))
+    unspaced = prose(1, 100).replace(" ", "")
+    frames = ("one <{}> two", "three ({}) four")
+    docs = documents(spark, [frame.format(shared) for shared in (phrase, passage, unspaced) for frame in frames])
+    kept = by_id(corpus_pipeline.cut_repeated_passages(spark, docs, typical_data), "text")
+    assert kept == [frame.format(shared) for shared in (phrase, "", "") for frame in frames]
+
+
 def test_odd_rows_go_through_and_only_one_of_repeated_rows_stays(spark, odd_corpus):
     rows = corpus_pipeline.run(spark, odd_corpus).collect()
     assert all(row.round_trips for row in rows)
