@@ -59,8 +59,9 @@ def remove_repeats(
     if window < 1 or max_group_pieces < 2:
         raise ValueError("the window needs at least one byte, and a group at least two pieces")
     text = F.col("text").cast("string")
-    owner = F.coalesce(F.col("doc_id").try_cast("long"), F.xxhash64(text))
-    keyed = pack(docs, owner=owner, version=F.hash(text))
+    # Texts that share an id are told apart by a 64-bit hash, and texts without an id by two independent ones.
+    owner = F.coalesce(F.col("doc_id").try_cast("long"), F.xxhash64(F.lit("owner"), text))
+    keyed = pack(docs, owner=owner, version=F.xxhash64(text))
     spans = _repeated_spans(keyed.select(*_TEXT_KEY, "row.text"), window, max_group_pieces)
     marked = unpack(keyed.join(spans, _TEXT_KEY, "left"), "removed_spans")
     schema = f"removed_spans {_SPANS}, n_removed long, kept_bytes binary, kept_text string"
@@ -89,7 +90,7 @@ def _repeated_spans(texts: DataFrame, window: int, max_group_pieces: int) -> Dat
 def _unique_pieces(texts: DataFrame, window: int, reach: int) -> DataFrame:
     """Per text, the starts of the pieces whose anchor occurs once. An aggregate names them however hot others are."""
     anchors = map_batches(
-        texts, partial(_hash_anchors, window=window, reach=reach), "owner long, version int, start int, anchor long"
+        texts, partial(_hash_anchors, window=window, reach=reach), "owner long, version long, start int, anchor long"
     )
     return (
         anchors.groupBy("anchor")
@@ -106,7 +107,7 @@ def _other_pieces(texts: DataFrame, unique: DataFrame, window: int, reach: int)
     shared = map_batches(
         texts.join(unique, _TEXT_KEY, "left"),
         partial(_extract_pieces, window=window, reach=reach),
-        "owner long, version int, start int, anchor binary, left binary, right binary",
+        "owner long, version long, start int, anchor binary, left binary, right binary",
     )
     return shared.withColumns({"piece": _piece_digest(), "copies": F.lit(1)})
 

@@ -5,12 +5,14 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from fundsight.llm import queries
 from fundsight.llm.arrays import offsets_of
 from fundsight.llm.lyndon import suffix_arrays
 from fundsight.llm.repeats import remove_repeats
 from fundsight.operators import joins
+from fundsight.sources.literals import literal_table
 from tests.llm.corpus import assert_rows, assert_tolerates_other_columns, by_id, documents, prose, read, sha256
 
 
@@ -70,5 +72,13 @@ def test_kept_text_has_no_broken_characters_and_matches_do_not_cross_documents(s
     assert by_id(cut, "kept_bytes")[:3] == [b"1\xc3\xa92", b"3\xc2\xa84", b""]
 
 
+def test_texts_that_share_an_id_and_a_short_hash_keep_their_own_spans(spark):
+    candidates = spark.range(300_000).selectExpr("md5(string(id)) AS text")
+    alike = candidates.groupBy(F.hash("text")).agg(F.min("text").alias("copied"), F.max("text").alias("clean"))
+    _, copied, clean = alike.where("copied != clean").first()
+    docs = literal_table(spark, [(1, copied), (1, clean), (2, copied)], "doc_id long, text string")
+    assert_rows(remove_repeats(docs, 20).select("doc_id", "kept_text"), [(1, ""), (1, clean), (2, "")])
+
+
 def test_other_columns_do_no_harm(spark):
     assert_tolerates_other_columns(lambda docs: remove_repeats(docs, 4), documents(spark, ["abcde", "bcdef", None]))
