@@ -4,8 +4,8 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
+from fundsight.functions.columns import named
 from fundsight.operators.dedup import keep_first
 from fundsight.schemas import RAW_SCHEMA
 from fundsight.sources.shards import READING_ORDER, Shard, as_raw, read_shards
@@ -13,6 +13,9 @@ from fundsight.sources.versions import Versions
 
 log = logging.getLogger(__name__)
 
+# The most counters that Spark allows its sketch of frequent items.
+_MAX_COUNTERS = 1_000_000
+
 
 def merge_dump(dump: DataFrame) -> DataFrame:
     """The first sighting of each id in reading order, whatever its state, in the raw schema."""
@@ -23,16 +26,22 @@ def ingest(spark: SparkSession, shards: Sequence[Shard], target: str) -> DataFra
     """Publish the merged shards as the next version of the table at ``target``, and return what was written.
 
     The earlier versions stay, so a bad dump can be undone, and one that cannot be read changes nothing.
+    The shards are read once, and counted for the log on the way; a shard that is read again after the loss of an
+    executor counts again there.
     """
     if not target:
         raise ValueError("the folder for the merged rows is required")
-    dump = read_shards(spark, shards)
-    shard_rows = sorted(dump.groupBy("shard_no").count().collect())
-    for number, rows in shard_rows:
+    read, kept = Observation(), Observation()
+    # With a counter for every shard, the sketch's counts are exact.
+    counters = min(len(shards), _MAX_COUNTERS)
+    sizes = named(rows="count(*)", by_shard=f"approx_top_k(shard_no, {counters}, {counters})")
+    dump = read_shards(spark, shards).observe(read, *sizes)
+    written = Versions(spark, target).replace(merge_dump(dump).observe(kept, *named(rows="count(*)")))
+
+    # Spark drops a stage without rows from the plan, and what was observed in it too.
+    counted = read.get if kept.get["rows"] else {"rows": 0, "by_shard": []}
+    for number, rows in sorted(counted["by_shard"]):
         log.info("shard %d has %d rows", number, rows)
-    log.info("read %d rows in total", sum(rows for _, rows in shard_rows))
-
-    kept = Observation()
-    written = Versions(spark, target).replace(merge_dump(dump).observe(kept, F.count("*").alias("rows")))
+    log.info("read %d rows in total", counted["rows"])
     log.info("kept %d rows after deduplication in %s", kept.get["rows"], target)
     return spark.read.schema(RAW_SCHEMA).parquet(written)

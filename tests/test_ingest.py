@@ -38,6 +38,18 @@ def test_the_first_copy_wins_by_listed_order_and_then_by_place_in_the_file(spark
         assert message in caplog.text
 
 
+@pytest.mark.parametrize("sizes", [[1], range(1, 26), [0, 0]])
+def test_each_shard_is_counted_exactly_with_its_copies(spark, tmp_path, caplog, sizes):
+    shards = [
+        Shard(number, write_parquet(tmp_path / f"{number}.parquet", [campaign(1)] * rows, SOURCE))
+        for number, rows in enumerate(sizes)
+    ]
+    with caplog.at_level(logging.INFO, "fundsight"):
+        ingest(spark, shards, str(tmp_path / "merged"))
+    by_shard = [f"shard {number} has {rows} rows" for number, rows in enumerate(sizes) if rows]
+    assert caplog.messages[:-1] == [*by_shard, f"read {sum(sizes)} rows in total"]
+
+
 def test_a_shard_may_be_a_folder_and_its_path_may_hold_unusual_characters(spark, tmp_path):
     source = tmp_path / "dump 100% [é]"
     write_parquet(source / "1" / "part-0.parquet", [campaign(2, name="other"), campaign(1, name="first")], SOURCE)
