@@ -43,9 +43,17 @@ def annotate(
 
 
 def map_batches(rows: DataFrame, transform: Callable, schema: StructType | str) -> DataFrame:
-    """Like ``mapInArrow``, for rows that hold whole texts."""
+    """Like ``mapInArrow``, for rows that hold texts.
+
+    Workers are reused, and Arrow keeps what it has freed, so each task ends by handing that back to the system.
+    """
+
+    def transform_and_release(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from transform(batches)
+        pa.default_memory_pool().release_unused()
+
     keep_python_batches_small(rows.sparkSession)
-    return rows.mapInArrow(transform, schema)
+    return rows.mapInArrow(transform_and_release, schema)
 
 
 def blocks(batches: Iterable[pa.RecordBatch], column: int | str, size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:

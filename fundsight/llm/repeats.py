@@ -33,7 +33,7 @@ WINDOW_BYTES = 400
 MAX_GROUP_PIECES = 64
 
 _MAX_FAN_OUT = 12
-_SORTED_TOGETHER = 1 << 19
+_SORTED_TOGETHER = 1 << 18
 _PIECES_PER_BATCH = 8192
 
 _TEXT_KEY = ["owner", "version"]
@@ -125,13 +125,13 @@ def _with_repeated_windows(
     crowded = Lookup(sizes.where(F.col("size") > max_group_pieces).select("anchor"), ["anchor"])
 
     # Groups of like size are sorted side by side, so that they finish in about as many steps.
-    found = (
+    groups = (
         crowded.join_to(distinct, "left_anti")
         .withColumn("size", F.sum("copies").over(Window.partitionBy("anchor")))
         .where("size > 1")
         .sortWithinPartitions("size", "anchor")
-        .mapInArrow(partial(_search_groups, reach=reach), "piece binary, first int, last int")
     )
+    found = map_batches(groups, partial(_search_groups, reach=reach), "piece binary, first int, last int")
     if crowded.count:
         parts = store(_split(crowded.join_to(distinct, "left_semi"), reach, shorter[0]))
         in_parts = _with_repeated_windows(parts, shorter, max_group_pieces, store)
