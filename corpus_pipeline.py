@@ -17,9 +17,9 @@ from fundsight.llm.simhash import drop_near_duplicates
 from fundsight.sources.dataset import read_table
 from fundsight.sources.scratch import scratch_table, temporary_tables
 
-# A repeated passage has over fifty words, and fifty words of prose seldom take under five bytes each.
+# A repeated passage has over fifty words, and the shortest has words of one byte with one space between them.
 PASSAGE_WORDS = 51
-PASSAGE_WINDOW_BYTES = 250
+PASSAGE_WINDOW_BYTES = 2 * PASSAGE_WORDS - 1
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,3 +1,5 @@
+import string
+
 import corpus_pipeline
 from fundsight.sources.dataset import read_table
 from fundsight.sources.literals import literal_table
@@ -45,6 +47,16 @@ def test_passages_of_over_fifty_words_are_cut_and_stock_phrases_stay(spark, typi
     assert kept == [frame.format(shared) for shared in (phrase, "", "") for frame in frames]
 
 
+def test_passages_of_the_shortest_words_are_cut_too(spark, typical_data):
+    shortest = " ".join(string.ascii_letters[:51])
+    phrase, passage = (" ".join(f"{letter}{n:02}" for n in range(words)) for letter, words in (("a", 50), ("b", 51)))
+    frames = ("one <{}> two", "three ({}) four")
+    framed = [frame.format(shared) for shared in (phrase, passage, shortest) for frame in frames]
+    docs = documents(spark, [*framed, shortest])
+    kept = by_id(corpus_pipeline.cut_repeated_passages(spark, docs, typical_data), "text")
+    assert kept == [frame.format(shared) for shared in (phrase, "", "") for frame in frames]
+
+
 def test_odd_rows_go_through_and_only_one_of_repeated_rows_stays(spark, odd_corpus):
     rows = corpus_pipeline.run(spark, odd_corpus).collect()
     assert all(row.round_trips for row in rows)
