@@ -105,13 +105,20 @@ def fit_language_model(
 
 
 def _sample(labelled: DataFrame, per_language: int, in_all: int, seed: int) -> pa.Table:
-    """Excerpts in order of language. Each language is thinned to about twice its limit before any is shuffled."""
-    known = labelled.selectExpr("string(lang) AS lang", "string(text) AS text").where("lang IS NOT NULL")
+    """Excerpts in order of language. Each language is thinned to about twice its limit before any is shuffled.
+
+    Copies share a draw and give one excerpt, so the rate of thinning comes from the number of distinct draws.
+    """
+    known = (
+        labelled.selectExpr("string(lang) AS lang", "string(text) AS text")
+        .where(F.col("lang").isNotNull() & F.col("text").rlike(_HAS_LETTER))
+        .withColumn("draw", F.xxhash64("text", F.lit(seed)))
+    )
     start = f"int(pmod(shiftright(draw, 32), greatest(octet_length(text) - {EXAMPLE_BYTES}, 0) + 1)) + 1"
     excerpts = (
-        Lookup(known.groupBy("lang").count(), ["lang"])
-        .join_to(known.withColumn("draw", F.xxhash64("text", F.lit(seed))))
-        .where((F.pmod("draw", "count") < 2 * per_language) & F.col("text").rlike(_HAS_LETTER))
+        Lookup(known.select("lang", "draw").distinct().groupBy("lang").count(), ["lang"])
+        .join_to(known)
+        .where(F.pmod("draw", "count") < 2 * per_language)
         .selectExpr("lang", "draw", f"substring(binary(text), {start}, {EXAMPLE_BYTES}) AS excerpt")
         .distinct()
     )

@@ -79,3 +79,14 @@ def test_gradients_match_finite_differences(model):
 
 def test_other_columns_do_no_harm(spark, model):
     assert_tolerates_other_columns(model.identify, documents(spark, ["lala", None]))
+
+
+@pytest.mark.parametrize("filler", ["'lalé'", "string(id)"], ids=["copies", "no letters"])
+def test_copies_and_texts_without_a_letter_do_not_thin_the_sample(spark, labelled, filler):
+    def fit(n_fillers: int):
+        fillers = spark.range(n_fillers).selectExpr("'soft' AS lang", f"{filler} AS text")
+        return fit_language_model(labelled.unionByName(fillers), examples_per_language=10, steps_per_language=5)
+
+    plain, flooded = fit(1), fit(100_000)
+    assert flooded.languages == plain.languages == ["hard", "soft"]
+    assert np.array_equal(flooded.network.filters, plain.network.filters)
