@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fundsight.llm.frames import BLOCK_BYTES, blocks, map_batches
-from fundsight.llm.warc_salvage import Gap, digest, salvage
+from fundsight.llm.warc_salvage import MAX_RECORD_BYTES, Gap, digest, salvage
 from fundsight.operators.dedup import keep_first
 from fundsight.operators.joins import Lookup
 from fundsight.session import concurrently
@@ -73,15 +73,17 @@ def write_archives(
     concurrently(spark, lambda path: files.rename(spark, path, path.removesuffix(".txt") + ".warc.gz"), written)
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
     """Every sound record and every damaged stretch of the archives under a path, one file per task at a time.
 
     Each row has its file and its byte range from start to end. A record has fields and payload; a gap has damage,
     the check that failed. Pass the result to ``records`` and ``gaps``. A file must fit a task and be under 2 GB.
+    It may inflate to any size, but a single record that inflates to over ``max_record_bytes`` is a gap.
     """
     archives = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     row_type = pa.struct(to_arrow_schema(StructType.fromDDL(_ENTRIES)))
-    return map_batches(archives.select("path", "content"), partial(_entries, row_type=row_type), _ENTRIES)
+    scan = partial(_entries, row_type=row_type, max_record_bytes=max_record_bytes)
+    return map_batches(archives.select("path", "content"), scan, _ENTRIES)
 
 
 def records(entries: DataFrame) -> DataFrame:
@@ -157,11 +159,13 @@ def _record_id(page_id: int | None, content: bytes) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_OID, f'{page_id} {content.hex()}').urn}>"
 
 
-def _entries(batches: Iterable[pa.RecordBatch], row_type: pa.DataType) -> Iterator[pa.RecordBatch]:
+def _entries(
+    batches: Iterable[pa.RecordBatch], row_type: pa.DataType, max_record_bytes: int
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for file, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
             rows, size = [], 0
-            for found in salvage(content.as_py()):
+            for found in salvage(content.as_py(), max_record_bytes):
                 if isinstance(found, Gap):
                     log.warning("quarantined bytes %d to %d of %s: %s", found.start, found.end, file, found.reason)
                     rows.append((file, found.start, found.end, None, None, found.reason))

@@ -7,15 +7,17 @@ import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
-MAX_MEMBER_BYTES = 1024 * 1024 * 1024
+MAX_RECORD_BYTES = 1024 * 1024 * 1024
 
 _GZIP_START = b"\x1f\x8b\x08"
 _CANDIDATE = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
+_VERSION_LINE_BYTES = len(b"WARC/1.1\r\n")
 _FOLDED_LINE = re.compile(r"\r\n[ \t]+")
 _BLANK_LINE = b"\r\n\r\n"
 _MANDATORY_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _MAX_HEADER_BYTES = 16 * 1024 * 1024
+_KEPT_MEMBER_BYTES = 16 * 1024 * 1024
 _READ_BYTES = 16 * 1024
 
 
@@ -40,16 +42,17 @@ class _Damage(Exception):
     """A failed check."""
 
 
-def salvage(data: bytes, max_member_bytes: int = MAX_MEMBER_BYTES) -> Iterator[Record | Gap]:
+def salvage(data: bytes, max_record_bytes: int = MAX_RECORD_BYTES) -> Iterator[Record | Gap]:
     """The records and gaps of an archive in order. It may be plain, or gzipped in members of whole records.
 
     After a failed check, each later gzip header or version line is tried until one begins something sound.
+    A member may inflate to any size. A record in it that alone takes over ``max_record_bytes`` is a gap.
     """
     position, gap = 0, None
     while position < len(data):
         try:
             if data.startswith(_GZIP_START, position):
-                found, end = _read_member(data, position, max_member_bytes)
+                found, end = _read_member(data, position, max_record_bytes)
             else:
                 record = _read_record(data, position)
                 found, end = [record], record.end
@@ -58,7 +61,9 @@ def salvage(data: bytes, max_member_bytes: int = MAX_MEMBER_BYTES) -> Iterator[R
             end = candidate.start() if candidate else len(data)
             gap = (gap or Gap(position, end, str(damage)))._replace(end=end)
         else:
-            yield from [gap, *found] if gap else found
+            if gap:
+                yield gap
+            yield from found
             gap = None
         position = end
     if gap:
@@ -70,24 +75,76 @@ def digest(content: bytes, algorithm: str = "sha1") -> str:
     return f"{algorithm}:{base64.b32encode(hashlib.new(algorithm, content).digest()).decode()}"
 
 
-def _read_member(data: bytes, start: int, max_bytes: int) -> tuple[list[Record | Gap], int]:
-    inflater, parts, end, size = zlib.decompressobj(16 + zlib.MAX_WBITS), [], start, 0
+def _read_member(data: bytes, start: int, max_record_bytes: int) -> tuple[Iterator[Record | Gap], int]:
+    """A member's checksum comes last. So one too large to keep is inflated twice: to check it, and to read it."""
+    kept, end, size = [], start, 0
+    for part, n_read in _inflated(data, start):
+        end, size = end + n_read, size + len(part)
+        if size <= _KEPT_MEMBER_BYTES:
+            kept.append(part)
+    parts = iter(kept) if size <= _KEPT_MEMBER_BYTES else (part for part, _ in _inflated(data, start))
+    return (found._replace(start=start, end=end) for found in _salvage_parts(parts, size, max_record_bytes)), end
+
+
+def _inflated(data: bytes, position: int) -> Iterator[tuple[bytes, int]]:
+    """The content of a member part by part, each with the number of compressed bytes that it took."""
+    inflater = zlib.decompressobj(16 + zlib.MAX_WBITS)
     while not inflater.eof:
-        if end >= len(data):
+        if position >= len(data):
             raise _Damage("truncated gzip member")
-        if size >= max_bytes:
-            raise _Damage("oversized gzip member")
-        chunk = data[end : end + _READ_BYTES]
+        chunk = data[position : position + _READ_BYTES]
         try:
-            parts.append(inflater.decompress(chunk))
+            part = inflater.decompress(chunk)
         except zlib.error as error:
             raise _Damage("corrupt gzip member") from error
-        end, size = end + len(chunk) - len(inflater.unused_data), size + len(parts[-1])
-    # A member inside a member is a payload, not part of the archive.
-    return [found._replace(start=start, end=end) for found in salvage(b"".join(parts), 0)], end
+        position += len(chunk)
+        yield part, len(chunk) - len(inflater.unused_data)
+
+
+def _salvage_parts(parts: Iterator[bytes], size: int, max_record_bytes: int) -> Iterator[Record | Gap]:
+    """The records and gaps in ``size`` bytes that come in parts. What has been passed is no longer held."""
+    held, position, gap = bytearray(), 0, None
+
+    def hold(n_bytes: int) -> None:
+        while len(held) < min(n_bytes, size - position):
+            held.extend(next(parts))
+
+    while position < size:
+        hold(_MAX_HEADER_BYTES)
+        try:
+            fields, block_start, block_end = _read_header(held, 0)
+            length = block_end + len(_BLANK_LINE)
+            if length > size - position:
+                raise _Damage("wrong content length")
+            if length > max_record_bytes:
+                raise _Damage("oversized record")
+            hold(length)
+            record = Record(position, position + length, fields, _read_payload(held, fields, block_start, block_end))
+        except _Damage as damage:
+            # A member inside a member is a payload, not part of the archive, so only version lines are tried.
+            if candidate := _VERSION_LINE.search(held, 1):
+                length = candidate.start()
+            elif position + len(held) < size:
+                length = len(held) - _VERSION_LINE_BYTES  # the next part may complete one
+            else:
+                length = len(held)
+            gap = (gap or Gap(position, position, str(damage)))._replace(end=position + length)
+        else:
+            yield from [gap, record] if gap else [record]
+            gap = None
+        del held[:length]
+        position += length
+    if gap:
+        yield gap
 
 
 def _read_record(data: bytes, start: int) -> Record:
+    fields, block_start, block_end = _read_header(data, start)
+    return Record(start, block_end + len(_BLANK_LINE), fields, _read_payload(data, fields, block_start, block_end))
+
+
+def _read_header(data: bytes | bytearray, start: int) -> tuple[dict[str, str], int, int]:
+    """The fields of a record, and where they say that its block starts and ends."""
     if not (version := _VERSION_LINE.match(data, start)):
         raise _Damage("no version line")
     header_end = data.find(_BLANK_LINE, start, start + _MAX_HEADER_BYTES)
@@ -95,11 +152,14 @@ def _read_record(data: bytes, start: int) -> Record:
         raise _Damage("unterminated header")
     fields = _fields(data[version.end() : header_end].decode(errors="replace"))
     block_start = header_end + len(_BLANK_LINE)
-    block_end = block_start + int(fields["content-length"])
+    return fields, block_start, block_start + int(fields["content-length"])
+
+
+def _read_payload(data: bytes | bytearray, fields: dict[str, str], block_start: int, block_end: int) -> bytes:
     if not data.startswith(_BLANK_LINE, block_end):
         raise _Damage("wrong content length")
 
-    block = data[block_start:block_end]
+    block = bytes(memoryview(data)[block_start:block_end])
     is_http = fields.get("content-type", "").lower().startswith("application/http")
     payload = block.partition(_BLANK_LINE)[2] if is_http else block
     if not _matches(fields.get("warc-block-digest"), block):
@@ -107,7 +167,7 @@ def _read_record(data: bytes, start: int) -> Record:
     describes_other_payload = fields["warc-type"] == "revisit" or "warc-segment-number" in fields
     if not describes_other_payload and not _matches(fields.get("warc-payload-digest"), payload):
         raise _Damage("wrong payload digest")
-    return Record(start, block_end + len(_BLANK_LINE), fields, payload)
+    return payload
 
 
 def _fields(header: str) -> dict[str, str]:

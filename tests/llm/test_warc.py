@@ -1,13 +1,15 @@
 import base64
 import gzip
 import hashlib
+import tracemalloc
+import zlib
 from collections import defaultdict
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fundsight.llm import queries, warc
+from fundsight.llm import queries, warc, warc_salvage
 from fundsight.llm.warc_salvage import Gap, Record, digest, salvage
 from fundsight.sources.literals import literal_table
 from tests.llm.corpus import assert_rows, prose, read
@@ -73,6 +75,40 @@ def test_an_archive_inside_a_sound_payload_is_left_alone():
     assert recovered(record(inner) + gzip.compress(record(inner) + record(b"second"))) == [inner, inner, b"second"]
 
 
+def test_a_member_of_over_a_gibibyte_is_read_in_little_memory():
+    payload, n_records = bytes(1 << 20), 1100
+    unit, deflater = record(payload), zlib.compressobj(1, wbits=16 + zlib.MAX_WBITS)
+    member = b"".join(deflater.compress(unit) for _ in range(n_records)) + deflater.flush()
+    tracemalloc.start()
+    try:
+        sound = [isinstance(found, Record) and found.payload == payload for found in salvage(b"junk" + member)]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert sound == [False] + [True] * n_records
+    assert peak < 128 << 20
+
+
+@pytest.mark.parametrize("read_bytes", [1, 7, 100])
+def test_records_and_damage_may_straddle_the_parts_of_a_member(monkeypatch, read_bytes):
+    monkeypatch.setattr(warc_salvage, "_READ_BYTES", read_bytes)
+    monkeypatch.setattr(warc_salvage, "_KEPT_MEMBER_BYTES", 0)
+    monkeypatch.setattr(warc_salvage, "_MAX_HEADER_BYTES", 200)
+    too_long = record(b"abc").replace(b"Length: 3", b"Length: 900")
+    for n_junk in range(1, 450):
+        content = prose(0, 200).encode()[:n_junk] + record(b"first") + too_long + b"".join(map(record, PAYLOADS))
+        expected = ["no version line", b"first", "wrong content length", *PAYLOADS[:-1], "wrong content length"]
+        assert recovered(gzip.compress(content[:-1])) == expected
+
+
+def test_an_oversized_record_costs_no_other_record_of_its_member(spark, tmp_path):
+    large = record(bytes(1000))
+    (tmp_path / "one.warc.gz").write_bytes(gzip.compress(record(b"first") + large + record(b"last")))
+    for bound, middle in ((len(large), (1000, None)), (len(large) - 1, (None, "oversized record"))):
+        entries = warc.read_archives(spark, str(tmp_path), max_record_bytes=bound)
+        assert_rows(entries.selectExpr("length(payload)", "damage"), [(5, None), middle, (4, None)])
+
+
 def test_written_files_are_ordinary_gzip_and_damage_to_them_is_logged(spark, tmp_path):
     rows = [(n, f"http://a.test/{n}", prose(n, 300)) for n in range(20)] + [(20, None, "x" * (17 << 20))]
     pages = literal_table(spark, rows, PAGES).selectExpr("*", "1 AS payload", "2 AS segment").coalesce(1)
