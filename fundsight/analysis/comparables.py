@@ -1,18 +1,23 @@
 """For each running campaign, the finished ones of its category and country that were most like it.
 
-This is an exact nearest-neighbour search that never pairs a campaign with its whole market. The finished campaigns
-are summarised in ever finer cells of goal and duration, and then of deadline. Every running campaign descends through
-those levels. Each cell offers a witness, the campaign in it that ended first, and the tenth best witness rules out
-every cell whose best case is worse. So only a few dozen cells per campaign are alive at any level.
+This is an exact nearest-neighbour search that never pairs a campaign with its whole market:
+
+1. A market's finished campaigns are cut, in the order of duration, goal and deadline, into cells of about equal size.
+   A market that grows gets more cells, not fuller ones.
+2. Each running campaign goes to the cell in which it would lie itself, and takes its best matches there.
+3. The last of those rules out every other cell whose best case is no better. It goes to the few that remain, if any,
+   and all that it has found is ranked.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundsight.analysis.nearest import MATCH_SCHEMA, TIE_BREAKS, search_cell
 from fundsight.functions.bands import plausible_duration
 from fundsight.functions.columns import named
+from fundsight.functions.numbers import INFINITY
 from fundsight.operators.copies import expand_copies
 from fundsight.operators.joins import Lookup
 from fundsight.plans.staging import IS_LIVE, clean, stage
@@ -20,20 +25,16 @@ from fundsight.sources.scratch import scratch_table, temporary_tables
 
 MATCHES = 10
 
-# The descent ends early once no cell holds more campaigns than this. That changes the plan, but not the result.
-SMALL_CELL_ROWS = 256
-
-_MARKET = ("category_slug", "country_code")
+# A market is cut into cells of about this many campaigns, and a task searches one for about so many targets at a time.
+# Both change the plan, but not the result.
+SMALL_CELL_ROWS = 65_536
+TARGETS_PER_SEARCH = 32_768
 
-# What the campaigns of one cell share, from the coarsest level to the finest. Each level subdivides the one before.
-_LEVELS = (
-    "''",
-    *(f"floor(ln(goal) * {steps}), floor(ln(days) * {steps})" for steps in (1, 8, 128, 8192)),
-    "goal, days",
-    *(f"goal, days, shiftright(ended, {bits})" for bits in (24, 16, 8, 0)),
-)
+_SAMPLES_PER_CELL = 32
 
-_TARGET = ("target_no", "campaign_id", *_MARKET, "own_goal", "own_days", "launched")
+_MARKET = ("category_slug", "country_code")
+_CELL = (*_MARKET, "cell")
+_TARGET = ("target_no", "campaign_id", "own_goal", "own_days", "launched")
 
 
 def comparable_campaigns(raw: DataFrame, matches: int = MATCHES) -> DataFrame:
@@ -53,8 +54,8 @@ def comparable_campaigns(raw: DataFrame, matches: int = MATCHES) -> DataFrame:
     with temporary_tables(raw.sparkSession) as store:
         distinct = running.groupBy("campaign_id", *_MARKET, *own).agg(*named(copies="count(*)"))
         targets = store(distinct.withColumn("target_no", F.monotonically_increasing_id()))
-        candidates = store(finished.select(*_MARKET, *place, *outcome))
-        found = _nearest(targets.select(*_TARGET), candidates, matches, store)
+        candidates = store(finished.select(*_MARKET, *place, *outcome, F.monotonically_increasing_id().alias("row_no")))
+        found = _nearest(targets.select(*_MARKET, *_TARGET), candidates, matches, store)
         result = scratch_table(targets.select("target_no", "campaign_id", "copies").join(found, "target_no", "left"))
     return expand_copies(result, "copies").drop("target_no", "copy_no")
 
@@ -62,19 +63,15 @@ def comparable_campaigns(raw: DataFrame, matches: int = MATCHES) -> DataFrame:
 def _nearest(
     targets: DataFrame, candidates: DataFrame, matches: int, store: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    alive = targets.withColumn("cell", F.lit(""))
-    for coarser, level in zip(_LEVELS, _LEVELS[1:]):
-        cells = Lookup(_summaries(candidates, coarser, level), [*_MARKET, "cell"])
-        alive = store(_promising(cells.join_to(alive), matches))
-        if cells.rows.where(f"campaigns > {SMALL_CELL_ROWS}").isEmpty():
-            break
-
-    members = Lookup(_contenders(candidates, matches).selectExpr("*", f"{_cell(level)} AS cell"), [*_MARKET, "cell"])
-    order = Window.partitionBy("target_no").orderBy("distance", F.desc("ended"), *_last_tie_breaks())
+    position = _position("days", "goal", "ended", "match_id", "row_no")
+    with_cell = _cut_into_cells(candidates, position)
+    members = with_cell(candidates, position)
+    at_home = with_cell(targets, _position("own_days", "own_goal", "launched", "campaign_id", "target_no"))
+    found = store(_search(at_home.selectExpr("*", f"{INFINITY} AS reach"), members, matches))
+    visits = store(_other_cells(at_home, found.where(F.col("place") == matches), members))
+    order = Window.partitionBy("target_no").orderBy("distance", *_tie_breaks())
     return (
-        members.join_to(alive)
-        .where("ended < launched AND match_id != campaign_id")
-        .withColumn("distance", F.expr(_distance("goal", "days")))
+        found.unionByName(_search(visits, members, matches))
         .withColumn("match_rank", F.row_number().over(order))
         .where(F.col("match_rank") <= matches)
         .withColumn("match_rank", F.col("match_rank").cast("bigint"))
@@ -82,51 +79,73 @@ def _nearest(
     )
 
 
-def _summaries(candidates: DataFrame, coarser: str, level: str) -> DataFrame:
-    """For each cell of a level, under the ``cell`` that it is part of: its extent, and its witness."""
-    return candidates.groupBy(*_MARKET, *named(cell=_cell(coarser), part=_cell(level))).agg(
-        *named(
-            campaigns="count(*)",
-            **{f"{end}_{name}": f"{end}({name})" for name in ("goal", "days", "ended") for end in ("min", "max")},
-            witness="min(struct(ended, match_id, goal, days))",
-        )
-    )
-
+def _cut_into_cells(candidates: DataFrame, position: Column) -> Callable[[DataFrame, Column], DataFrame]:
+    """A function that adds the ``cell`` of a position to some rows, and whether their market ``is_cut`` at all.
 
-def _promising(pairs: DataFrame, matches: int) -> DataFrame:
-    """The pairs of target and cell in which one of the target's matches may lie."""
-    closest = (f"least(greatest(own_{name}, min_{name}), max_{name})" for name in ("goal", "days"))
-    best_case = f"struct({_distance(*closest)} AS distance, -max_ended AS age)"
-    of_witness = f"struct({_distance('witness.goal', 'witness.days')} AS distance, -witness.ended AS age)"
-    witnessed = f"IF(witness.match_id != campaign_id, {of_witness}, NULL)"
-    in_order = Window.partitionBy("target_no").orderBy(F.asc_nulls_last("witnessed"))
-    bound = F.nth_value("witnessed", matches).over(
-        in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    The borders come from a sample, which only decides how even the cells are.
+    """
+    stride = SMALL_CELL_ROWS // _SAMPLES_PER_CELL + 1
+    sample = candidates.select(*_MARKET, position.alias("position")).where(f"xxhash64(position) % {stride} = 0")
+    spaced = sample.withColumn("place", F.row_number().over(Window.partitionBy(*_MARKET).orderBy("position")))
+    of_market = spaced.where(f"place % {SMALL_CELL_ROWS // stride + 1} = 0").groupBy(*_MARKET)
+    borders = Lookup(of_market.agg(*named(borders="sort_array(collect_list(position))")), _MARKET)
+    most_borders = borders.rows.selectExpr("max(size(borders))").first()[0] or 0
+
+    def with_cell(rows: DataFrame, own_position: Column) -> DataFrame:
+        rows = borders.join_to(rows, "left").withColumns({"position": own_position, "cell": F.lit(0)})
+        # A binary search for the number of borders up to the position.
+        for bit in reversed(range(most_borders.bit_length())):
+            is_beyond = f"get(borders, cell + {2**bit - 1}) <= position"
+            rows = rows.withColumn("cell", F.expr(f"cell + IF({is_beyond}, {2**bit}, 0)"))
+        return rows.withColumn("is_cut", F.col("borders").isNotNull()).drop("borders", "position")
+
+    return with_cell
+
+
+def _search(visits: DataFrame, members: DataFrame, matches: int) -> DataFrame:
+    """The best matches for each pair of target and cell. A cell with very many targets is copied to several tasks."""
+    visited = visits.groupBy(*_CELL).agg(*named(shares=f"ceil(count(*) / {TARGETS_PER_SEARCH})"))
+    cells = Lookup(visited.withColumn("cell_no", F.monotonically_increasing_id()), _CELL)
+    seeking = cells.join_to(visits).select(
+        *named(search_no="cell_no", share="pmod(xxhash64(target_no), shares)"), *_TARGET, "reach"
+    )
+    offered = cells.join_to(members).select(
+        *named(search_no="cell_no", share="explode(sequence(0L, shares - 1))"), "goal", "days", *dict(TIE_BREAKS)
     )
+    together = seeking.groupBy("search_no", "share").cogroup(offered.groupBy("search_no", "share"))
+    return together.applyInArrow(lambda targets, candidates: search_cell(targets, candidates, matches), MATCH_SCHEMA)
+
+
+def _other_cells(at_home: DataFrame, last_matches: DataFrame, members: DataFrame) -> DataFrame:
+    """The further pairs of target and cell in which one of the target's matches may lie, with its ``reach``."""
+    extent = {"min_goal": "min(goal)", "max_goal": "max(goal)", "min_ended": "min(ended)"}
+    leading = {name: f"{'max' if order == 'descending' else 'min'}({name})" for name, order in TIE_BREAKS}
+    by_duration = members.where("is_cut").groupBy(*_CELL, "days").agg(*named(**extent, **leading))
+    bounds = last_matches.selectExpr("target_no", f"{_standing('distance')} AS bound")
+    bounded = at_home.where("is_cut").withColumnRenamed("cell", "home").join(bounds, "target_no", "left")
+    best_case = _standing(_distance("least(greatest(own_goal, min_goal), max_goal)", "days"))
     return (
-        pairs.where("min_ended < launched")
-        .select(*_TARGET, *named(cell="part", best_case=best_case, witnessed=witnessed))
-        .withColumn("bound", bound)
-        .where("bound IS NULL OR best_case <= bound")
-        .select(*_TARGET, "cell")
+        Lookup(by_duration, _MARKET)
+        .join_to(bounded)
+        .where(f"cell != home AND min_ended < launched AND (bound IS NULL OR {best_case} < bound)")
+        .select(*_CELL, *_TARGET, *named(reach=f"coalesce(bound.distance, {INFINITY})"))
+        .distinct()
     )
 
 
-def _contenders(candidates: DataFrame, matches: int) -> DataFrame:
-    """Without the rows that lose to enough others of the same goal, duration and deadline, whichever id is excluded."""
-    tied = (*_MARKET, "goal", "days", "ended")
-    within_id = F.row_number().over(Window.partitionBy(*tied, "match_id").orderBy(*_last_tie_breaks()))
-    among_ids = F.dense_rank().over(Window.partitionBy(*tied).orderBy("match_id"))
-    few_each = candidates.withColumn("_place", within_id).where(F.col("_place") <= matches)
-    return few_each.withColumn("_place", among_ids).where(F.col("_place") <= matches + 1).drop("_place")
+def _tie_breaks() -> list[Column]:
+    return [F.desc_nulls_last(name) if order == "descending" else F.asc_nulls_last(name) for name, order in TIE_BREAKS]
 
 
-def _last_tie_breaks() -> list:
-    return ["match_id", F.desc("match_successful"), F.desc_nulls_last("match_pledged_usd")]
+def _standing(distance: str) -> str:
+    """A value that is lower for the better of two matches, and equal only if either would give the same row."""
+    outcome = f"NOT match_successful AS failed, coalesce(-match_pledged_usd, {INFINITY}) AS less_money"
+    return f"struct({distance} AS distance, -ended AS age, match_id, {outcome})"
 
 
-def _cell(level: str) -> str:
-    return f"concat_ws('/', {level})"
+def _position(days: str, goal: str, time: str, campaign_id: str, number: str) -> Column:
+    """A row's place in the order of its market. The number lets a border fall between copies of one row."""
+    return F.struct(*named(days=days, goal=goal, age=f"-{time}", id=campaign_id, number=number))
 
 
 def _distance(goal: str, days: str) -> str:

@@ -6,10 +6,11 @@ from datetime import date, timedelta
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fundsight import crosscheck
-from fundsight.analysis import comparables
+from fundsight.analysis import comparables, nearest
 from fundsight.analysis import queries as analysis
 from fundsight.audits.queries import staging_quarantine
 from fundsight.dashboard.queries import top_funded_campaigns
@@ -167,6 +168,79 @@ def test_the_search_for_comparable_campaigns_is_exact_through_every_level(spark,
     assert_matches_sql(found, crosscheck.statement("comparable_campaigns"), data_dir)
 
 
+def crowded_market(folder, size: int) -> str:
+    """One market with a very common id, goal, duration and launch day, and a few extreme goals."""
+    draw = random.Random(size)
+    rows = [
+        campaign(
+            draw.choice([7, number, number]),
+            date(2015, 1, 1) + timedelta(days=draw.choice([900, draw.randrange(3000), draw.randrange(3000)])),
+            draw.choice([30, 30, draw.randint(1, 120)]),
+            goal=draw.choice([500.0, 1000.0, 10 ** draw.uniform(2, 4)] if number % 100 else [0.01, 1e15]),
+            state=draw.choice([0, 0, 1, 1, 2]),
+            usd_pledged=draw.choice([None, 1.0, 2.0]),
+        )
+        for number in range(size)
+    ]
+    return write_data_folder(folder, raw_campaigns=rows + rows[:20] * 15)
+
+
+def test_no_join_multiplies_the_campaigns_of_a_crowded_market(spark, tmp_path, monkeypatch):
+    join_to, sizes = joins.Lookup.join_to, []
+
+    def counted_join(*arguments):
+        joined = join_to(*arguments)
+        sizes.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(joins.Lookup, "join_to", counted_join)
+    analysis.comparable_campaigns(spark, crowded_market(tmp_path, 6000))
+    assert max(sizes) <= 6000
+
+
+@pytest.mark.parametrize(("cell_rows", "targets_per_search"), [(100_000, 100_000), (1000, 100), (60, 10)])
+def test_comparable_campaigns_do_not_depend_on_how_the_work_is_cut(
+    spark, tmp_path, monkeypatch, cell_rows, targets_per_search
+):
+    monkeypatch.setattr(comparables, "SMALL_CELL_ROWS", cell_rows)
+    monkeypatch.setattr(comparables, "TARGETS_PER_SEARCH", targets_per_search)
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 100 * cell_rows)
+    data_dir = crowded_market(tmp_path, 6000)
+    found = analysis.comparable_campaigns(spark, data_dir)
+    assert_matches_sql(found, crosscheck.statement("comparable_campaigns"), data_dir)
+
+
+@pytest.mark.parametrize("size", [1, 12, 1500])
+def test_the_search_of_a_cell_equals_brute_force_even_where_distances_overflow(monkeypatch, size):
+    monkeypatch.setattr(nearest, "_MAX_PAIRS", 200)
+    draw = random.Random(size)
+
+    def drawn() -> tuple:
+        goal = draw.choice([0.01, 500.0, 1000.0, 1e308, draw.uniform(900, 1100)])
+        return draw.choice([7, draw.randrange(99)]), goal, draw.choice([30, draw.randint(1, 120)]), draw.randrange(300)
+
+    def table(rows: list[tuple], names: str) -> pa.Table:
+        return pa.table(list(map(list, zip(*rows))), names=names.split())
+
+    rows = [(*drawn(), draw.random() < 0.5, draw.choice([None, 1.0, 2.0]) if no else 1.0) for no in range(size)]
+    targets = [(no, *drawn(), draw.choice([1.0, 2.0, np.inf, np.inf])) for no in range(200)]
+    expected = []
+    for no, own_id, own_goal, own_days, launched, reach in targets:
+        offers = [
+            (max(goal / own_goal, own_goal / goal) * max(days / own_days, own_days / days), ended, other_id, *outcome)
+            for other_id, goal, days, ended, *outcome in rows
+            if ended < launched and other_id != own_id
+        ]
+        offers.sort(key=lambda offer: (offer[0], -offer[1], offer[2], not offer[3], -(offer[4] or 0)))
+        expected += [(no, place, *offer) for place, offer in enumerate(offers[:10], 1) if offer[0] <= reach]
+    found = nearest.search_cell(
+        table(targets, "target_no campaign_id own_goal own_days launched reach"),
+        table(rows, "match_id goal days ended match_successful match_pledged_usd"),
+        10,
+    )
+    assert Counter(zip(*found.to_pydict().values())) == Counter(expected)
+
+
 def test_raking_cells_equals_raking_the_campaigns_one_by_one(spark, awkward_data):
     margins = ["country_code", "duration_bucket", "goal_bucket", "main_category"]
     rows = with_bands(read_staged(spark, awkward_data)).select(*margins, "is_staff_pick", "is_successful").collect()
