@@ -12,13 +12,12 @@ from fundsight.llm.decontamination import mark_contamination
 from fundsight.llm.frames import pack, unpack
 from fundsight.llm.language import fit_language_model
 from fundsight.llm.queries import default_vocabulary
-from fundsight.llm.repeats import remove_repeats
+from fundsight.llm.repeats import PASSAGE_WORDS, remove_repeats
 from fundsight.llm.simhash import drop_near_duplicates
 from fundsight.sources.dataset import read_table
 from fundsight.sources.scratch import scratch_table, temporary_tables
 
 # A repeated passage has over fifty words, and the shortest has words of one byte with one space between them.
-PASSAGE_WORDS = 51
 PASSAGE_WINDOW_BYTES = 2 * PASSAGE_WORDS - 1
 
 

@@ -14,7 +14,7 @@ from fundsight.functions.text import quoted
 from fundsight.llm import bpe, quality, simhash, warc
 from fundsight.llm.decontamination import mark_contamination
 from fundsight.llm.language import fit_language_model
-from fundsight.llm.repeats import remove_repeats
+from fundsight.llm.repeats import PASSAGE_WORDS, remove_repeats
 from fundsight.llm.toxicity import fit_toxicity_model
 from fundsight.llm.url_filter import judge_urls
 from fundsight.llm.urls import page_aliases
@@ -76,12 +76,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return remove_repeats(_texts(spark, data_dir)).selectExpr(
+    """What cutting the repeats of 400 bytes leaves, and the repeated passages of over fifty words, cut or not."""
+    return remove_repeats(_texts(spark, data_dir), passage_words=PASSAGE_WORDS).selectExpr(
         "doc_id",
         "n_removed + octet_length(kept_bytes) AS n_bytes",
         "n_removed",
         "bigint(size(removed_spans)) AS n_spans",
         "sha2(kept_bytes, 256) AS kept_sha256",
+        "aggregate(passage_spans, 0L, (total, span) -> total + span.end - span.start) AS n_passage_bytes",
+        "bigint(size(passage_spans)) AS n_passages",
     )
 
 

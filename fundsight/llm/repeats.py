@@ -9,6 +9,9 @@ One suffix array of the corpus would not fit any task, so the work is cut into m
    windows. An anchor with too many pieces is first split, by lengthening it, until its groups are small.
 4. The windows found go back to every copy of their piece, and are merged into spans per document.
 
+A passage of many short words can have fewer bytes than a window. A second search, with a shorter window, finds those.
+It sorts only the anchors that have a piece outside the spans of the first, as the others can add nothing to them.
+
 Nothing is capped or sampled. Anchors and pieces are identified by 128-bit digests.
 """
 
@@ -23,13 +26,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundsight.llm.arrays import Texts, equal_runs, offsets_of, portions, runs
+from fundsight.llm.arrays import Texts, equal_runs, offsets_of, owner_of, portions, runs
 from fundsight.llm.frames import annotate, blocks, map_batches, pack, unpack, whole_groups
 from fundsight.llm.pieces import Pieces, repeated_windows
 from fundsight.operators.joins import Lookup
 from fundsight.sources.scratch import release_shuffles, scratch_table, temporary_tables
 
 WINDOW_BYTES = 400
+PASSAGE_WORDS = 51
 MAX_GROUP_PIECES = 64
 
 _MAX_FAN_OUT = 12
@@ -38,10 +42,15 @@ _PIECES_PER_BATCH = 8192
 
 _TEXT_KEY = ["owner", "version"]
 _SPANS = "array<struct<start: int, end: int>>"
+_ANCHORS = "owner long, version long, start int, anchor long"
 
 
 def remove_repeats(
-    docs: DataFrame, window: int = WINDOW_BYTES, max_group_pieces: int = MAX_GROUP_PIECES, min_words: int = 0
+    docs: DataFrame,
+    window: int = WINDOW_BYTES,
+    max_group_pieces: int = MAX_GROUP_PIECES,
+    min_words: int = 0,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Cut from ``text`` every byte that is covered by ``window`` bytes which also start anywhere else.
 
@@ -55,58 +64,95 @@ def remove_repeats(
 
     With a short window, ``min_words`` spares stock phrases: a span with fewer words, separated by ASCII white space,
     stays unless it has ``WINDOW_BYTES``, as a passage in a script without spaces may.
+
+    ``passage_words`` adds passage_spans, and cuts nothing more. These are the maximal byte ranges, in order, that are
+    covered by repeats as short as that many words can be, and that have that many words or ``WINDOW_BYTES``. So they
+    hold every repeated passage of that many words, whether or not it fills a window.
     """
     if window < 1 or max_group_pieces < 2:
         raise ValueError("the window needs at least one byte, and a group at least two pieces")
+    if passage_words is not None and passage_words < 1:
+        raise ValueError("a passage needs at least one word")
     text = F.col("text").cast("string")
     # Texts that share an id are told apart by a 64-bit hash, and texts without an id by two independent ones.
     owner = F.coalesce(F.col("doc_id").try_cast("long"), F.xxhash64(F.lit("owner"), text))
     keyed = pack(docs, owner=owner, version=F.xxhash64(text))
-    spans = _repeated_spans(keyed.select(*_TEXT_KEY, "row.text"), window, max_group_pieces)
-    marked = unpack(keyed.join(spans, _TEXT_KEY, "left"), "removed_spans")
+    texts = keyed.select(*_TEXT_KEY, "row.text")
+    spans = _repeated_spans(texts, window, max_group_pieces)
+    marked = keyed.join(spans.withColumnRenamed("spans", "removed_spans"), _TEXT_KEY, "left")
+    found, cut = ["removed_spans"], partial(_cut, min_words=min_words)
     schema = f"removed_spans {_SPANS}, n_removed long, kept_bytes binary, kept_text string"
-    return annotate(marked, ["text", "removed_spans"], schema, partial(_cut, min_words=min_words))
+    if passage_words is not None:
+        # The shortest passage has words of one byte with one space between them.
+        further = _repeated_spans(texts, min(window, 2 * passage_words - 1), max_group_pieces, known=spans)
+        marked = marked.join(further.withColumnRenamed("spans", "passage_spans"), _TEXT_KEY, "left")
+        found, cut = [*found, "passage_spans"], partial(_cut_and_list, min_words=min_words, passage_words=passage_words)
+        schema += f", passage_spans {_SPANS}"
+    return annotate(unpack(marked, *found), ["text", *found], schema, cut)
+
 
+def _repeated_spans(texts: DataFrame, window: int, max_group_pieces: int, known: DataFrame | None = None) -> DataFrame:
+    """For each text that has any, the byte ranges of its repeated windows, not yet merged.
 
-def _repeated_spans(texts: DataFrame, window: int, max_group_pieces: int) -> DataFrame:
-    """For each text that has any, the byte ranges of its repeated windows, not yet merged."""
+    ``known`` is such a result for a longer window. Windows that lie within its spans may then be left out.
+    """
     spark = texts.sparkSession
     fan_out = min(isqrt((window + 1) // 2), _MAX_FAN_OUT)
     reaches = [fan_out**2, fan_out, 1]
     with temporary_tables(spark) as store:
         texts = texts.where(F.octet_length("text") >= window)
-        unique = store(_unique_pieces(texts, window, reaches[0]))
-        pieces = store(_other_pieces(texts, unique, window, reaches[0]))
+        if known is None:
+            listed = texts.join(store(_unique_pieces(texts, window, reaches[0])), _TEXT_KEY, "left")
+        else:
+            listed = texts.join(store(_undecided_pieces(texts, known, window, reaches[0], store)), _TEXT_KEY)
+            release_shuffles(spark)
+        pieces = store(_flanked_pieces(listed, window, reaches[0], unlisted=known is None))
         release_shuffles(spark)
         found = _with_repeated_windows(pieces, reaches, max_group_pieces, store)
         # Runs that start within one window's length overlap, so even a periodic text ends up with few of them.
         span = F.struct(F.min("first").alias("start"), (F.max("last") + window).alias("end"))
         joined = found.groupBy(*_TEXT_KEY, F.floor(F.col("first") / window)).agg(span.alias("span"))
-        spans = scratch_table(joined.groupBy(*_TEXT_KEY).agg(F.collect_list("span").alias("removed_spans")))
+        spans = scratch_table(joined.groupBy(*_TEXT_KEY).agg(F.collect_list("span").alias("spans")))
     release_shuffles(spark)
     return spans
 
 
 def _unique_pieces(texts: DataFrame, window: int, reach: int) -> DataFrame:
     """Per text, the starts of the pieces whose anchor occurs once. An aggregate names them however hot others are."""
-    anchors = map_batches(
-        texts, partial(_hash_anchors, window=window, reach=reach), "owner long, version long, start int, anchor long"
-    )
+    anchors = map_batches(texts, partial(_hash_anchors, window=window, reach=reach), _ANCHORS)
     return (
         anchors.groupBy("anchor")
         .agg(F.count("*").alias("n"), *(F.min(name).alias(name) for name in [*_TEXT_KEY, "start"]))
         .where("n = 1")
         .repartition(*_TEXT_KEY)
         .groupBy(*_TEXT_KEY)
-        .agg(F.collect_list("start").alias("unique_starts"))
+        .agg(F.collect_list("start").alias("starts"))
     )
 
 
-def _other_pieces(texts: DataFrame, unique: DataFrame, window: int, reach: int) -> DataFrame:
-    """The pieces whose anchor occurs more than once, with their flanks."""
+def _undecided_pieces(
+    texts: DataFrame, known: DataFrame, window: int, reach: int, store: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Per text, the starts of the pieces whose anchor occurs more than once, and not only within known spans."""
+    hash_anchors = partial(_hash_anchors, window=window, reach=reach)
+    anchors = store(map_batches(texts.join(known, _TEXT_KEY, "left"), hash_anchors, f"{_ANCHORS}, covered boolean"))
+    release_shuffles(texts.sparkSession)
+    counted = anchors.groupBy("anchor").agg(F.count("*").alias("n"), F.every("covered").alias("covered"))
+    undecided = Lookup(counted.where("n > 1 AND NOT covered").select("anchor"), ["anchor"])
+    return (
+        undecided.join_to(anchors, "left_semi")
+        .select(*_TEXT_KEY, "start")
+        .distinct()
+        .groupBy(*_TEXT_KEY)
+        .agg(F.collect_list("start").alias("starts"))
+    )
+
+
+def _flanked_pieces(texts: DataFrame, window: int, reach: int, unlisted: bool) -> DataFrame:
+    """The pieces that each text lists in ``starts``, or else all its other pieces, with their flanks."""
     shared = map_batches(
-        texts.join(unique, _TEXT_KEY, "left"),
-        partial(_extract_pieces, window=window, reach=reach),
+        texts,
+        partial(_extract_pieces, window=window, reach=reach, unlisted=unlisted),
         "owner long, version long, start int, anchor binary, left binary, right binary",
     )
     return shared.withColumns({"piece": _piece_digest(), "copies": F.lit(1)})
@@ -189,15 +235,28 @@ def _hash_anchors(batches: Iterable[pa.RecordBatch], window: int, reach: int) ->
         texts = Texts.of(block["text"])
         pieces = Pieces.of(texts, window, reach)
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, pieces.anchors(texts)), np.uint64)
-        yield pa.record_batch(_addresses(block, texts, pieces) | {"anchor": hashes.view(np.int64)})
+        content = {"anchor": hashes.view(np.int64)}
+        if "spans" in block.column_names:
+            content["covered"] = _covered(pieces, texts, block["spans"])
+        yield pa.record_batch(_addresses(block, texts, pieces) | content)
+
+
+def _covered(pieces: Pieces, texts: Texts, spans: pa.Array) -> np.ndarray:
+    """Whether each piece lies within one of the spans of its text."""
+    bases = texts.offsets[pc.list_parent_indices(spans).to_numpy()]
+    starts, ends = (np.append(0, bases + bounds.to_numpy()) for bounds in spans.flatten().flatten())
+    order = np.argsort(starts)
+    return np.maximum.accumulate(ends[order])[owner_of(starts[order], pieces.start)] >= pieces.end
 
 
-def _extract_pieces(batches: Iterable[pa.RecordBatch], window: int, reach: int) -> Iterator[pa.RecordBatch]:
+def _extract_pieces(
+    batches: Iterable[pa.RecordBatch], window: int, reach: int, unlisted: bool
+) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches, "text"):
-        texts, listed = Texts.of(block["text"]), block["unique_starts"]
-        unique = texts.offsets[pc.list_parent_indices(listed).to_numpy()] + listed.flatten().to_numpy()
+        texts, listed = Texts.of(block["text"]), block["starts"]
+        starts = texts.offsets[pc.list_parent_indices(listed).to_numpy()] + listed.flatten().to_numpy()
         every = Pieces.of(texts, window, reach)
-        shared = every.take(~np.isin(every.start, unique))
+        shared = every.take(np.isin(every.start, starts, invert=unlisted))
         for first in range(0, len(shared.start), _PIECES_PER_BATCH):
             pieces = shared.take(slice(first, first + _PIECES_PER_BATCH))
             content = {
@@ -230,11 +289,7 @@ def _search_groups(batches: Iterable[pa.RecordBatch], reach: int) -> Iterator[pa
 def _cut(column: pa.Array, found: pa.Array, min_words: int) -> tuple[list, ...]:
     results = []
     for data, is_valid, windows in zip(Texts.of(column).each(), column.is_valid().to_pylist(), found):
-        spans = [
-            (start, end)
-            for start, end in (_merged(*map(np.asarray, windows.values.flatten())) if windows.is_valid else ())
-            if end - start >= WINDOW_BYTES or len(data[start:end].split()) >= min_words
-        ]
+        spans = _passages(data, min_words, windows)
         starts, ends = zip(*spans) if spans else ((), ())
         kept = [data[start:end] for start, end in zip([0, *ends], [*starts, len(data)])]
         kept_text = "".join(part.decode(errors="ignore") for part in kept) if is_valid else None
@@ -242,6 +297,23 @@ def _cut(column: pa.Array, found: pa.Array, min_words: int) -> tuple[list, ...]:
     return tuple(map(list, zip(*results)))
 
 
+def _cut_and_list(
+    column: pa.Array, found: pa.Array, further: pa.Array, min_words: int, passage_words: int
+) -> tuple[list, ...]:
+    rows = zip(Texts.of(column).each(), found, further)
+    return *_cut(column, found, min_words), [_passages(data, passage_words, *windows) for data, *windows in rows]
+
+
+def _passages(data: bytes, min_words: int, *found: pa.ListScalar) -> list[tuple[int, int]]:
+    """The windows found in a text, merged, without the spans that have both few words and few bytes."""
+    lists = [windows.values for windows in found if windows.is_valid]
+    return [
+        (start, end)
+        for start, end in (_merged(*map(np.asarray, pa.concat_arrays(lists).flatten())) if lists else ())
+        if end - start >= WINDOW_BYTES or len(data[start:end].split()) >= min_words
+    ]
+
+
 def _merged(starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int]]:
     starts, ends = np.sort(starts), np.sort(ends)
     firsts, sizes = runs(starts[1:] <= ends[:-1])

@@ -27,6 +27,14 @@ def brute_force_spans(texts: list[str | None], window: int) -> list[list[tuple[i
     return spans
 
 
+def brute_force_passages(texts: list[str | None], n_words: int) -> list[list[tuple[int, int]]]:
+    encoded = [(text or "").encode() for text in texts]
+    return [
+        [(start, end) for start, end in spans if end - start >= 400 or len(data[start:end].split()) >= n_words]
+        for data, spans in zip(encoded, brute_force_spans(texts, 2 * n_words - 1), strict=True)
+    ]
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.integers(1, 3), max_size=60), min_size=1, max_size=5))
 def test_lyndon_grouping_sorts_the_suffixes_of_each_text(texts):
@@ -40,15 +48,41 @@ def test_lyndon_grouping_sorts_the_suffixes_of_each_text(texts):
 
 def test_the_query_matches_brute_force(spark, any_corpus):
     rows = read(any_corpus, "documents", "doc_id", "text")
+    texts = [text for _, text in rows]
+    found = zip(rows, brute_force_spans(texts, 400), brute_force_passages(texts, 51), strict=True)
     expected = []
-    for (doc_id, text), spans in zip(rows, brute_force_spans([text for _, text in rows], 400), strict=True):
+    for (doc_id, text), spans, passages in found:
         kept = bytearray(data := (text or "").encode())
         for start, end in reversed(spans):
             del kept[start:end]
-        expected.append((doc_id, len(data), len(data) - len(kept), len(spans), sha256(bytes(kept))))
+        cut = (doc_id, len(data), len(data) - len(kept), len(spans), sha256(bytes(kept)))
+        expected.append((*cut, sum(end - start for start, end in passages), len(passages)))
     assert_rows(queries.repeated_passages(spark, any_corpus), expected)
 
 
+def test_the_query_reports_passages_of_over_fifty_words_that_are_too_short_to_cut(spark, tmp_path):
+    # Made up for the test: words of one letter, which give the shortest passages that there can be.
+    passage, phrase = (" ".join(random.Random(n).choices("abcdefgh", k=n)) for n in (51, 50))
+    copied = f"{prose(1, 80)}<{passage}>{prose(2, 80)}"
+    texts = [f"({passage})", copied, copied, f"(xx{phrase})", f"[xx{phrase}]", None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.repeated_passages(spark, str(tmp_path))
+    whole, nothing = (len(copied), len(copied), 1), (0, 0, 0)
+    expected = [(0, 0, 101, 1), (1, *whole), (2, *whole), (3, *nothing), (4, *nothing), (5, *nothing)]
+    assert_rows(found.select("doc_id", "n_removed", "n_passage_bytes", "n_passages"), expected)
+
+
+@pytest.mark.parametrize(("max_group_pieces", "broadcast_limit"), [(64, joins.BROADCAST_LIMIT_BYTES), (3, 0)])
+def test_passages_that_overlap_removed_spans_are_whole(spark, monkeypatch, max_group_pieces, broadcast_limit):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    draw = random.Random(0)
+    phrases = [prose(n, draw.randint(2, 14), "a b é") for n in range(150)]
+    texts = [" ".join(draw.choices(phrases, k=draw.randint(0, 6))) for _ in range(60)]
+    found = remove_repeats(documents(spark, texts), 40, max_group_pieces, passage_words=7)
+    assert [list(map(tuple, spans)) for spans in by_id(found, "removed_spans")] == brute_force_spans(texts, 40)
+    assert [list(map(tuple, spans)) for spans in by_id(found, "passage_spans")] == brute_force_passages(texts, 7)
+
+
 @pytest.mark.parametrize(("window", "max_group_pieces"), [(1, 2), (12, 2), (20, 3), (20, 64)])
 def test_splitting_crowded_anchors_changes_nothing(spark, window, max_group_pieces):
     draw = random.Random(window)
